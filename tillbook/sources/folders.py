@@ -1,0 +1,68 @@
+"""Small bookkeeping files on any file system that Spark can reach."""
+
+import json
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def literally(path: str) -> str:
+    """Escape a path so that Spark's readers do not take `*`, `[` or `{` in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark reports it: absolute and with its file system's scheme."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+class Commits:
+    """The finished writes to a folder, one small JSON file each under `_commits`.
+
+    A writer puts its data under a new version name and records that name last. Readers look only at
+    recorded versions, so they never see half a write. One writer at a time is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = _locate(spark, f"{folder}/_commits")
+
+    def _file(self, name: str):
+        return self._folder.suffix(f"/{name}")
+
+    def versions(self) -> list[str]:
+        """The recorded versions, oldest first."""
+        if not self._files.exists(self._folder):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._folder))
+        return sorted(name.removesuffix(".json") for name in names if name.endswith(".json"))
+
+    def next_version(self) -> str:
+        """A name that sorts after every recorded version and that no stopped write has used."""
+        number = max((int(version.partition("-")[0]) for version in self.versions()), default=0) + 1
+        return f"{number:010d}-{uuid.uuid4().hex[:8]}"
+
+    def record(self, version: str, details: dict) -> None:
+        """Make a version visible, in one step."""
+        draft = self._file(f"{version}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(details).encode())
+        finally:
+            stream.close()
+        if not self._files.rename(draft, self._file(f"{version}.json")):
+            raise OSError(f"could not record version {version} in {self._folder}")
+
+    def details(self, version: str) -> dict:
+        """What was recorded with a version."""
+        stream = self._files.open(self._file(f"{version}.json"))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
