@@ -140,10 +140,15 @@ INGEST_GROUPED_SALES = f"""
         {_number("average_price", "DOUBLE")} AS unit_price, {_number("price_total", "DECIMAL(18,2)")} AS total_price
     FROM {records_of("model = 'report.pos.order'")}"""
 
+
+def fetched_categories() -> str:
+    """The latest copy of each category."""
+    return _latest("product.category", f"{integer('id')} AS category_id, {_text('display_name')} AS category")
+
+
 CATEGORY_PICK_LIST = f"""
     SELECT *, (SELECT count(*) FROM product_variants v WHERE v.category = c.category) AS variant_count
-    FROM ({_latest("product.category", f"{integer('id')} AS category_id, {_text('display_name')} AS category")}) c
-    WHERE category IS NOT NULL"""
+    FROM ({fetched_categories()}) c WHERE category IS NOT NULL"""
 
 _TEMPLATES = _latest(
     "product.template",

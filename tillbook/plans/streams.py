@@ -1,5 +1,7 @@
 """The live tables, backfilled: each query replays the exported tables as streams and returns the result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.defaults import open_archive
@@ -9,38 +11,38 @@ from tillbook.streaming.feeds import replay
 from tillbook.streaming.upkeep import Upkeep
 
 
-def _backfill(job, spark: SparkSession, data_dir: str, out_dir: str | None, *inputs: str) -> DataFrame:
+def _backfill(job: Callable, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     tables, archive = Tables(spark, data_dir), open_archive(spark, out_dir)
-    streams = [replay(tables, name, f"{archive.folder}/landing") for name in inputs]
+    streams = [replay(tables, name, f"{archive.folder}/landing") for name in jobs.INPUTS[job]]
     return job(*streams, Upkeep(archive)).read()
 
 
 def stream_variant_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily sales per product, kept up to date as sold lines arrive."""
-    return _backfill(jobs.daily_variant_sales, spark, data_dir, out_dir, "pos_lines")
+    return _backfill(jobs.daily_variant_sales, spark, data_dir, out_dir)
 
 
 def stream_hourly_takings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Takings per company and hour, kept up to date as payments arrive."""
-    return _backfill(jobs.hourly_takings, spark, data_dir, out_dir, "pos_payments")
+    return _backfill(jobs.hourly_takings, spark, data_dir, out_dir)
 
 
 def stream_stock_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each product's net stock per location, kept up to date as moves arrive out of order."""
-    return _backfill(jobs.stock_balances, spark, data_dir, out_dir, "stock_moves")
+    return _backfill(jobs.stock_balances, spark, data_dir, out_dir)
 
 
 def stream_customer_deposits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Account payments posted to customers as payments and orders arrive on separate streams."""
-    return _backfill(jobs.customer_deposits, spark, data_dir, out_dir, "pos_payments", "pos_orders")
+    return _backfill(jobs.customer_deposits, spark, data_dir, out_dir)
 
 
 def stream_unsettled_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The live list of orders that were not paid in full within an hour."""
-    return _backfill(jobs.unsettled_orders, spark, data_dir, out_dir, "pos_orders", "pos_payments")
+    return _backfill(jobs.unsettled_orders, spark, data_dir, out_dir)
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current stock, kept up to date as the ERP's answers land, with the answer each row came from."""
-    stock = _backfill(jobs.current_stock, spark, data_dir, out_dir, "erp_responses")
+    stock = _backfill(jobs.current_stock, spark, data_dir, out_dir)
     return stock.select("quant_id", "product_id", "location", "quantity", "response_id", "fetched_at")

@@ -89,12 +89,14 @@ def in_sections(lines: DataFrame, lists: Sequence[str], rules: Sequence[PackRule
     )
 
 
-def file_inventory_list(
-    lines: DataFrame, archive: Archive, month: Column, rules: Sequence[PackRule] = PACK_RULES
-) -> DataFrame:
+def inventory_list(lines: DataFrame, rules: Sequence[PackRule] = PACK_RULES) -> DataFrame:
+    """`in_sections` for the lines of a single list."""
+    return in_sections(lines.withColumn("report", F.lit(INVENTORY_NAME)), ["report"], rules).drop("report")
+
+
+def file_inventory_list(lines: DataFrame, archive: Archive, month: Column) -> DataFrame:
     """Lay out the lines of one list, file it in place of that month's earlier one, and return it."""
-    rows = in_sections(lines.withColumn("month", month), ["month"], rules).drop("month")
-    return archive.file_report(INVENTORY, rows, month, F.lit(INVENTORY_NAME))
+    return archive.file_report(INVENTORY, inventory_list(lines), month, F.lit(INVENTORY_NAME))
 
 
 def _selections(requests: DataFrame) -> DataFrame:

@@ -66,6 +66,13 @@ def triage(responses: DataFrame) -> DataFrame:
     )
 
 
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """The answers that are not `ok`, with their status, error message and `raw` body."""
+    judged = triage(responses).drop("records")
+    # Spark would move a plain filter below the parse and then parse the failed bodies again above it.
+    return judged.select(F.inline(F.when(F.col("status") != "ok", F.array(F.struct(*judged.columns)))))
+
+
 def records(responses: DataFrame) -> DataFrame:
     """One row per `record`, with its `position` from 1. An answer without any keeps one row of nulls.
 

@@ -17,7 +17,7 @@ from tillbook.retail.payments import made_by, method_sums, with_deposit_sides, w
 from tillbook.settings import LOCAL_ZONE, METHODS, PaymentMethods, Zone
 from tillbook.sources.ingest import latest_copies, parse
 from tillbook.sources.models import QUANTS
-from tillbook.sources.responses import triage
+from tillbook.sources.responses import failed_responses
 from tillbook.sources.store import StoredTable
 from tillbook.streaming.upkeep import Journal, Upkeep
 
@@ -119,6 +119,16 @@ def unsettled_orders(
 
 def current_stock(responses: DataFrame, upkeep: Upkeep) -> StoredTable:
     """The latest fetched copy of every stock row. Failed answers go to the journal `failed_responses`."""
-    failed = triage(responses).drop("records").where(F.col("status") != "ok")
-    upkeep.append("failed_responses", failed.dropDuplicates(["response_id"]))
+    upkeep.append("failed_responses", failed_responses(responses).dropDuplicates(["response_id"]))
     return upkeep.update("current_stock", latest_copies(parse(responses, QUANTS), QUANTS), key=[QUANTS.key])
+
+
+# The tables that each job reads as streams, in the order of its parameters.
+INPUTS = {
+    daily_variant_sales: ("pos_lines",),
+    hourly_takings: ("pos_payments",),
+    stock_balances: ("stock_moves",),
+    customer_deposits: ("pos_payments", "pos_orders"),
+    unsettled_orders: ("pos_orders", "pos_payments"),
+    current_stock: ("erp_responses",),
+}
