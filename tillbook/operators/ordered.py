@@ -31,7 +31,7 @@ def running(
     last non-null value before the row. `order` should leave no ties between rows that contribute.
     """
     sums, earlier = sums or {}, earlier or {}
-    sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = _in_slices(rows, [*keys, *order])
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -62,6 +62,13 @@ def running(
     return joined.withColumns(corrected).drop("_slice", "_into", "_carry")
 
 
+def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut rows by range and number the slices, in a way that a window over `_slice` can build on."""
+    sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    # Left to itself, the window would hash the slice numbers and pile several slices into one task.
+    return sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+
+
 def _group(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
@@ -77,6 +84,7 @@ def _carried_into_slices(local: DataFrame, sums: list[str], earlier: list[str])
         .groupBy("_slice")
         .agg(F.array_distinct(F.array(F.min_by(closing, group), F.max_by(closing, group))).alias("_ends"))
         .select(F.col("_slice").alias("_into"), F.inline("_ends"))
+        .coalesce(1)
     )
     before = Window.partitionBy("_group").orderBy("_into").rowsBetween(Window.unboundedPreceding, -1)
     carry = F.struct(

@@ -16,6 +16,10 @@ from tillbook.retail.payments import method_totals_by_period
 from tillbook.retail.sales import VARIANT, sales_by_period_and_variant
 from tillbook.sources.tables import Tables
 
+REQUESTED_INVENTORY_COLUMNS = (
+    "request_id month section_no title row_no product_id product quant_id quantity qty_text".split()
+)
+
 
 def sales_report(
     spark: SparkSession,
@@ -46,9 +50,7 @@ def movement_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def requested_inventory_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Inventory lists for the requested categories and locations, keeping each month's latest."""
     queue = ReportQueue(Tables(spark, data_dir), open_archive(spark, out_dir))
-    return queue.run_kind(requests.INVENTORY).read().select(
-        "request_id", "month", "section_no", "title", "row_no", "product_id", "product", "quant_id", "quantity", "qty_text"
-    )
+    return queue.run_kind(requests.INVENTORY).read().select(*REQUESTED_INVENTORY_COLUMNS)
 
 
 def requested_sales_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -88,5 +88,5 @@ def requested_sales_reports(
         deposits_section(payments.with_total_row(posted, reports)),
         payments_section(payments.summary_rows(totals, "request_id", methods=methods)),
     ]
-    labels = requests.select("request_id", "month", "report", "period")
-    return lookup(assemble(sections, reports), labels, ["request_id"])
+    cells, labels = assemble(sections, reports), ["month", "report", "period"]
+    return lookup(cells, requests.select("request_id", *labels), ["request_id"]).select(*labels, *cells.columns)
