@@ -10,14 +10,15 @@ from datetime import datetime, timedelta
 TIMES = [
     "2023-12-31 23:30", "2024-01-01 00:00", "2024-02-29 23:00", "2024-03-01 00:00", "2024-03-01 07:59:59.999999",
     "2024-03-01 08:00", "2024-03-10 01:30", "2024-03-10 02:30", "2024-04-15 11:00", "2024-04-15 12:00",
-    "2024-07-04 09:00", "2024-07-05 09:00:00.5", "2024-10-02 23:59:59", "2024-10-03 00:00", "2024-11-03 01:30",
+    "2024-07-04 09:00", "2024-07-05 09:00:00.500", "2024-10-02 23:59:59", "2024-10-03 00:00", "2024-11-03 01:30",
     "2024-11-29 23:59:59", "2024-11-30 00:00", "2024-11-30 17:00", "2024-11-30 17:00:00.000001",
     "2024-12-02 00:00", "2024-12-31 23:30", "2025-01-01 00:00", "2025-02-01 10:00",
 ]
 DATES = ["2023-06-01", "2024-03-01", "2024-03-10", "2024-07-05", "2024-11-30", "2025-03-01", None]
-CLOCKS = ["9:00:00"] * 4 + ["18:0:0"] * 4 + ["0:30:0", "2:30:00", "10:00:00", "12:00:59", "24:00:00", "8:60:0", "9:00:00\n", None]
-NAMES = ["LC1", "LC12", "lc1", "Soft LC2", "Bag", "Bag ()", "Étoile 100%", "a_b", "🌸x", "", " ", "(New) Big Cap", "Hat "]
-SUFFIXES = ["", "", " (Red)", " (Navy Blue)", " (SIZE: XL)", "(Red)", "  (Red)"]
+CLOCKS = ["9:00:00", "18:0:0"] * 4 + ["0:30:0", "2:30:00", "10:00:00", "12:00:59", "24:00:00", "8:60:0", None]
+NAMES = ["LC1", "LC12", "lc1", "Soft LC2", "Bag", "Bag ()", "Étoile 100%", "a_b", "🌸x", "", " ", "(New) A Cap", "Hat "]
+SUFFIXES = ["", "", "", " (Red)", " (Red)", " (Navy Blue)", " (SIZE: XL)", "(Red)", "  (Red)"]
+ATTRIBUTES = ["COLOUR: Red", "COLOUR: Navy Blue", "SIZE: XL", "COLOUR: ", None, "COLOUR: COLOUR: Red", "Colour: Red"]
 CATEGORIES = ["LACE", "LACE", "Lace", "SEGO", "ASO OKE", "3D NET-LACE", "men's / crêpe", "", None]
 UNITS = ["Yards", "Yards", "yards", "Units", ""]
 LOCATIONS = ["SP/Stock", "SP/Stock", "SP/Stock", "WH/Stock", "WH/Stock", "WH/Stock/Annex", "Customers", "Customers", ""]
@@ -25,12 +26,12 @@ QUANTITIES = ["0", "1", "1", "2.5", "8", "15", "29.999", "0.005", "0.015", "-0.0
 AMOUNTS = ["0", "0.01", "0.02", "-0.01", "100", "100", "-100", "250.50", "1234567.89"]
 METHODS = ["Cash", "Transfer", "POS", "POS ", "cash", "Customer Account", "Customer Account", "Customer Account"]
 CUSTOMERS = [
-    "Ada", "TOTAL", "", " padded ", 'say "hi", then', "two\nlines", "carriage\r\nreturn", "lone\rreturn", "back\\slash\\",
-    '""', '"', "\\N", "null", "#1", "Ọ̀ṣun", "\t", None,
+    "Ada", "TOTAL", "", " padded ", 'say "hi", then', "two\nlines", "carriage\r\nreturn", "lone\rreturn",
+    "back\\slash\\", '""', '"', "\\N", "null", "#1", "Ọ̀ṣun", "<b>&amp;", "\t", None,
 ]
 FILE_NAMES = [
-    "LC1.jpg", "lc12 (red).JPG", "LC1 (Red).png", "LC2.edit.jpg", "Bag (Red).jpg", "Bag", "Cab.jpg", "Caps 2.jpg", "ab.jpg",
-    "a-b.jpg", "x.jpg", "🌸y.jpg", ".nomedia", "..jpg", "100% #2*.jpg", "_draft.jpg", "Hat.", "old",
+    "LC1.jpg", "lc12 (red).JPG", "LC1 (Red).png", "LC2.edit.jpg", "Bag (Red).jpg", "Bag", "Cab.jpg", "Caps 2.jpg",
+    "ab.jpg", "a-b.jpg", "x.jpg", "🌸y.jpg", ".nomedia", "..jpg", "100% #2*.jpg", "_draft.jpg", "Hat.", "old",
 ]
 FOLDERS = ["LACE/", "LACE/", "lace/", "SEGO/", "LACE/old/", "Unsorted/", "men's / crêpe/", "v1.2/", "/", ""]
 BROKEN_BODIES = [
@@ -39,144 +40,243 @@ BROKEN_BODIES = [
     '{"\\u0065rror": {"message": "session \\"expired\\""}}', '{"result": false}', '{"result": {"records": "[1]"}}',
     '{"Result": []}', '\n{"result": {"records": [],\n "error": 1}}\n', '{"result": []}', "{}",
 ]
+JSON_TIMES = [(ts + ":00")[:19] for ts in TIMES] + ["2024-02-30 10:00:00", "2024-3-1 8:00:00", "2024-03-01T08:00:00"]
+JSON_NUMBERS = [0, 7, 2.675, -2.0005, 0.1 + 0.2, 1844.9999999999998, 37.5, 1e3, -100.0]
 WRONG_VALUES = [False, False, None, True, "n/a", "7", 7.5, [], [7], [7, False], {"id": 7}, [1, None], ["1"], 1e30]
 
 
-def generate(seed: int) -> dict[str, list[dict]]:
-    """The rows of every table."""
-    chance = random.Random(seed)
-    pick, up_to = chance.choice, lambda most: chance.randint(1, most)
+def _relations(names: list) -> list[list]:
+    return [[number, name] for number in range(1, 9) for name in names if name is not None]
 
-    def maybe(value):
-        return pick([value, value, None])
 
-    def label() -> str:
-        return pick(NAMES) + pick(SUFFIXES)
+# For each ERP model, the values that each field of a record is drawn from.
+FIELDS = {
+    "pos.order": {
+        "date_order": JSON_TIMES,
+        "session_id": _relations(["POS/1"]),
+        "partner_id": _relations(CUSTOMERS),
+        "amount_total": JSON_NUMBERS,
+        "state": ["done"],
+    },
+    "pos.payment": {
+        "payment_date": JSON_TIMES,
+        "payment_method_id": _relations(METHODS),
+        "pos_order_id": _relations(["Order"]),
+        "amount": JSON_NUMBERS,
+    },
+    "stock.move.line": {
+        "date": JSON_TIMES,
+        "reference": ["WH/1"],
+        "product_id": _relations(NAMES),
+        "location_id": _relations(LOCATIONS),
+        "location_dest_id": _relations(LOCATIONS),
+        "qty_done": JSON_NUMBERS,
+        "state": ["done", "done", "done", "draft"],
+    },
+    "stock.quant": {
+        "location_id": _relations(LOCATIONS),
+        "product_id": _relations(NAMES),
+        "product_categ_id": _relations(CATEGORIES),
+        "lot_id": _relations(["Lot"]),
+        "package_id": [False, [1, "Box"]],
+        "owner_id": [False],
+        "quantity": JSON_NUMBERS,
+        "product_uom_id": _relations(UNITS),
+        "inventory_date": ["2024-12-31", "2024-02-30", "2024-1-1", "2024-12-31 00:00:00"],
+    },
+    "product.product": {
+        "name": NAMES[:2],
+        "product_template_variant_value_ids": [[], [1], [2, 1]],
+        "lst_price": [7, 7.0, 7.005],
+        "categ_id": _relations(CATEGORIES[:4]),
+        "uom_id": _relations(UNITS),
+        "product_tmpl_id": _relations(NAMES),
+        "active": [True, False],
+    },
+    "product.template": {
+        "name": NAMES,
+        "type": ["product", "consu", "service"],
+        "product_variant_count": [2],
+        "product_variant_ids": [[], [3, 1]],
+    },
+    "product.category": {"display_name": CATEGORIES},
+    "product.template.attribute.value": {"display_name": ATTRIBUTES},
+    "report.pos.order": {
+        "product_id": _relations(NAMES),
+        "product_categ_id": _relations(CATEGORIES),
+        "product_qty": JSON_NUMBERS,
+        "average_price": JSON_NUMBERS,
+        "price_total": JSON_NUMBERS,
+    },
+}
+NOT_SEARCHED = {"product.template.attribute.value": "read", "report.pos.order": "read_group"}
 
-    def synced(rows: list[dict], key: str) -> list[dict]:
-        for number, row in enumerate(rows, start=1):
-            ts = datetime.fromisoformat(pick(TIMES))
-            row.update({key: number, "ts": ts, "synced_at": ts + timedelta(hours=pick([0, 0, 24, 25, 1000]))})
-        return rows + chance.choices(rows, k=len(rows) // 5)
 
-    def category_of_sales() -> str | None:
-        return pick([*CATEGORIES, "NO VARIANT"])
+class Draw(random.Random):
+    """Draws one row of each table at a time."""
 
-    lines = [
-        dict(order_id=up_to(45), product_id=up_to(up_to(32)), label=pick(NAMES) + pick(SUFFIXES[:3]) if n % 4 else label(),
-             category=category_of_sales(), qty=pick(QUANTITIES), unit_price=maybe(pick(AMOUNTS)), price_total=pick(AMOUNTS))
-        for n in range(400)
-    ]
-    orders = [
-        dict(session_id=up_to(9), customer_id=maybe(up_to(8)), customer=CUSTOMERS[n % len(CUSTOMERS)],
-             amount_total=pick(AMOUNTS), state=pick(["done", "paid", "draft", "cancel"]), company_id=up_to(2))
-        for n in range(42)
-    ]
-    payments = [dict(method=pick(METHODS), order_id=up_to(48), amount=pick(AMOUNTS), company_id=up_to(3)) for _ in range(200)]
-    moves = [
-        dict(reference=maybe("WH/1"), product_id=up_to(up_to(32)), label=pick(NAMES), src=pick(LOCATIONS), dst=pick(LOCATIONS),
-             qty=pick(QUANTITIES), state=pick(["done"] * 6 + ["cancel", "Done", None]))
-        for _ in range(400)
-    ]
-    entries = [
-        dict(file_id=f"{pick('aZ_')}{n}", name=pick(["LACE", "LACE", "SEGO", "Lace", "", "a/b"] if n < 14 else FILE_NAMES),
-             is_folder=n < 12, trashed=chance.random() < 0.15, url=maybe(f"https://drive.example.invalid/{n}"),
-             size_bytes=maybe(up_to(2)))
-        for n in range(90)
-    ]
-    for entry in entries:
-        entry["parent_id"] = pick([None, "unlisted", *(parent["file_id"] for parent in entries[:14])])
+    def up_to(self, most: int) -> int:
+        return self.randint(1, most)
 
-    return {
-        "pos_lines": synced(lines, "line_id"),
-        "pos_orders": synced(orders, "order_id"),
-        "pos_payments": synced(payments, "payment_id"),
-        "stock_moves": synced(moves, "move_id"),
-        "pos_sessions": [dict(start_at=maybe(pick(TIMES[:12])), stop_at=maybe(pick(TIMES))) for _ in range(8)],
-        "product_variants": [
-            dict(template_id=up_to(10), name=pick(NAMES), value_ids=pick([None, [], [], [None, 1], [1], [1, 3], [up_to(8)]]),
-                 category=pick(CATEGORIES), uom=pick(UNITS), product_type=pick(["product", "consu", "service"]),
-                 list_price=pick(AMOUNTS), cost=maybe(pick(AMOUNTS)), active=chance.random() < 0.8)
-            for _ in range(30)
-        ],
-        "attribute_values": [
-            dict(display_name=name)
-            for name in ("COLOUR: Red", "COLOUR: Navy Blue", "SIZE: XL", "COLOUR: ", None, "COLOUR: COLOUR: Red", "Colour: Red")
-        ],
-        "stock_quants": [
-            dict(product_id=up_to(up_to(33)), label=pick([label(), pick(NAMES)]), category=pick(CATEGORIES), location=pick(LOCATIONS),
-                 usage=pick(["internal"] * 4 + ["customer"]), uom=pick(UNITS), quantity=pick(QUANTITIES),
-                 inventory_date=pick(DATES[-3:]), package_id=maybe(up_to(2)), lot_id=maybe(up_to(2)), owner_id=maybe(1))
-            for _ in range(160)
-        ],
-        "picture_files": [
-            dict(path=path, size_bytes=up_to(2)) for path in sorted({pick(FOLDERS) + pick(FILE_NAMES) for _ in range(50)})
-        ],
-        "drive_files": entries + chance.choices(entries, k=15),
-        "erp_responses": _responses(chance),
-        "report_requests": [
-            dict(requested_at=pick(TIMES), kind=pick(["sales", "sales", "inventory", "movement", "movement", "movement", "Sales", None]),
-                 start_date=pick(DATES[:4] + DATES), start_time=pick(CLOCKS), end_date=pick(DATES[2:-1] + DATES), end_time=pick(CLOCKS),
-                 product=pick([label(), pick(NAMES), pick(NAMES), "c", "TOILE 1", None]), location=maybe(pick(LOCATIONS)),
-                 categories=maybe(chance.choices(CATEGORIES, k=up_to(5) - 1)), shop=pick([True, False, None]),
-                 warehouse=pick([True, True, False, None]))
-            for _ in range(250)
-        ],
-    }
+    def maybe(self, value):
+        return self.choice([value, value, None])
 
+    def product_id(self) -> int:
+        """Low ids are frequent, and the highest are not in the catalog."""
+        return self.up_to(self.up_to(34))
 
-def _responses(chance: random.Random) -> list[dict]:
-    pick = chance.choice
-
-    def relation(names: list) -> list:
-        return [chance.randint(1, 8), pick([name for name in names if name is not None])]
-
-    def time() -> str:
-        return pick([(ts + ":00")[:19] for ts in TIMES] + ["2024-02-30 10:00:00", "2024-3-1 8:00:00", "2024-03-01T08:00:00"])
-
-    def number() -> float:
-        return pick([0, 7, 2.675, -2.0005, 0.1 + 0.2, 1844.9999999999998, 37.5, 1e3, -100.0])
-
-    models = {
-        "pos.order": lambda: dict(
-            date_order=time(), session_id=relation(["POS/1"]), partner_id=relation(CUSTOMERS), amount_total=number(), state="done"),
-        "pos.payment": lambda: dict(
-            payment_date=time(), payment_method_id=relation(METHODS), pos_order_id=relation(["Order"]), amount=number()),
-        "stock.move.line": lambda: dict(
-            date=time(), reference="WH/1", product_id=relation(NAMES), location_id=relation(LOCATIONS),
-            location_dest_id=relation(LOCATIONS), qty_done=number(), state=pick(["done", "done", "done", "draft"])),
-        "stock.quant": lambda: dict(
-            location_id=relation(LOCATIONS), product_id=relation(NAMES), product_categ_id=relation(CATEGORIES),
-            lot_id=relation(["Lot"]), package_id=False, owner_id=False, quantity=number(), product_uom_id=relation(UNITS),
-            inventory_date=pick(["2024-12-31", "2024-02-30", "2024-1-1", time()])),
-        "product.product": lambda: dict(
-            name=pick(NAMES[:2]), product_template_variant_value_ids=pick([[], [1], [2, 1]]), lst_price=pick([7, 7.0, 7.005]),
-            categ_id=relation(CATEGORIES[:4]), uom_id=relation(UNITS), product_tmpl_id=relation(NAMES), active=pick([True, False])),
-        "product.template": lambda: dict(
-            name=pick(NAMES), type=pick(["product", "consu", "service"]), product_variant_count=2, product_variant_ids=[3, 1]),
-        "product.category": lambda: dict(display_name=pick(CATEGORIES)),
-        "product.template.attribute.value": lambda: dict(display_name=pick(["COLOUR: Red", "SIZE: XL", "Écru"])),
-        "report.pos.order": lambda: dict(
-            product_id=relation(NAMES), product_categ_id=relation(CATEGORIES), product_qty=number(),
-            average_price=number(), price_total=number()),
-    }
+    def label(self) -> str:
+        return self.choice(NAMES) + self.choice(SUFFIXES)
+
+    def exported(self, key: str, row, count: int) -> list[dict]:
+        """Numbered and timed rows, some of them late and some repeated."""
+        rows = []
+        for number in range(1, count + 1):
+            ts = datetime.fromisoformat(self.choice(TIMES))
+            delay = timedelta(hours=self.choice([0, 0, 24, 25, 1000]))
+            rows.append({key: number, "ts": ts, "synced_at": ts + delay, **row()})
+        return rows + self.choices(rows, k=count // 5)
+
+    def line(self) -> dict:
+        return dict(
+            order_id=self.up_to(45),
+            product_id=self.product_id(),
+            label=self.label(),
+            category=self.choice([*CATEGORIES, "NO VARIANT"]),
+            qty=self.choice(QUANTITIES),
+            unit_price=self.maybe(self.choice(AMOUNTS)),
+            price_total=self.choice(AMOUNTS),
+        )
+
+    def order(self) -> dict:
+        return dict(
+            session_id=self.up_to(9),
+            customer_id=self.maybe(self.up_to(8)),
+            customer=self.choice(CUSTOMERS),
+            amount_total=self.choice(AMOUNTS),
+            state=self.choice(["done", "paid", "draft", "cancel"]),
+            company_id=self.up_to(2),
+        )
+
+    def payment(self) -> dict:
+        return dict(
+            method=self.choice(METHODS), order_id=self.up_to(48), amount=self.choice(AMOUNTS), company_id=self.up_to(3)
+        )
 
-    def record(model: str):
-        if chance.random() < 0.05:
-            return pick([None, 7, "text", []])
-        fields = {"id": chance.randint(1, 14), **models[model]()}
-        kept = (field for field in fields.items() if chance.random() > 0.03)
-        return {name: pick(WRONG_VALUES) if chance.random() < 0.08 else value for name, value in kept}
+    def session(self) -> dict:
+        return dict(start_at=self.maybe(self.choice(TIMES[:12])), stop_at=self.maybe(self.choice(TIMES)))
 
-    rows = [
-        dict(model=pick(list(models)), method=method, body=body)
+    def variant(self) -> dict:
+        return dict(
+            template_id=self.up_to(10),
+            name=self.choice(NAMES),
+            value_ids=self.choice([None, [], [], [None, 1], [1], [1, 3], [self.up_to(8)]]),
+            category=self.choice(CATEGORIES),
+            uom=self.choice(UNITS),
+            product_type=self.choice(["product", "consu", "service"]),
+            list_price=self.choice(AMOUNTS),
+            cost=self.maybe(self.choice(AMOUNTS)),
+            active=self.random() < 0.8,
+        )
+
+    def quant(self) -> dict:
+        return dict(
+            product_id=self.product_id(),
+            label=self.label(),
+            category=self.choice(CATEGORIES),
+            location=self.choice(LOCATIONS),
+            usage="internal" if self.random() < 0.8 else "customer",
+            uom=self.choice(UNITS),
+            quantity=self.choice(QUANTITIES),
+            inventory_date=self.choice(DATES[-3:]),
+            package_id=self.maybe(self.up_to(2)),
+            lot_id=self.maybe(self.up_to(2)),
+            owner_id=self.maybe(1),
+        )
+
+    def move(self) -> dict:
+        return dict(
+            reference=self.maybe("WH/1"),
+            product_id=self.product_id(),
+            label=self.label(),
+            src=self.choice([*LOCATIONS, "Vendors"]),
+            dst=self.choice(LOCATIONS),
+            qty=self.choice(QUANTITIES),
+            state=self.choice(["done"] * 6 + ["cancel", "Done", None]),
+        )
+
+    def drive_listing(self, folders: int, files: int) -> list[dict]:
+        """Parents are drawn freely, so some are missing, some are files and some form cycles."""
+        entries = [
+            dict(
+                file_id=f"{self.choice('aZ_')}{number}",
+                name=self.choice(["LACE", "LACE", "SEGO", "Lace", "", "a/b"] if number < folders else FILE_NAMES),
+                is_folder=number < folders,
+                trashed=self.random() < 0.15,
+                url=self.maybe(f"https://drive.example.invalid/{number}"),
+                size_bytes=self.maybe(self.up_to(2)),
+            )
+            for number in range(folders + files)
+        ]
+        parents = [None, "unlisted", *(entry["file_id"] for entry in entries[: folders + 2])]
+        placed = [{**entry, "parent_id": self.choice(parents)} for entry in entries]
+        return placed + self.choices(placed, k=15)
+
+    def request(self) -> dict:
+        return dict(
+            requested_at=self.choice(TIMES),
+            kind=self.choice(["sales", "sales", "inventory", "movement", "movement", "movement", "Sales", None]),
+            start_date=self.choice(DATES[:4] + DATES),
+            start_time=self.choice(CLOCKS),
+            end_date=self.choice(DATES[2:-1] + DATES),
+            end_time=self.choice(CLOCKS),
+            product=self.choice([self.label(), self.label(), self.choice(NAMES), "c", "TOILE 1", None]),
+            location=self.maybe(self.choice(LOCATIONS)),
+            categories=self.maybe(self.choices(CATEGORIES, k=self.randint(0, 4))),
+            shop=self.choice([True, False, None]),
+            warehouse=self.choice([True, True, False, None]),
+        )
+
+    def record(self, model: str):
+        if self.random() < 0.05:
+            return self.choice([None, 7, "text", []])
+        return {
+            field: self.choice(WRONG_VALUES if self.random() < 0.08 else values)
+            for field, values in {"id": range(1, 15), **FIELDS[model]}.items()
+            if self.random() > 0.03
+        }
+
+    def response(self, model: str) -> dict:
+        records = [self.record(model) for _ in range(self.randint(0, 14))]
+        result = records if model in NOT_SEARCHED else {"records": records}
+        return dict(
+            fetched_at=self.choice(TIMES[4:10]),
+            model=model,
+            method=NOT_SEARCHED.get(model, "search_read"),
+            body=json.dumps({"result": result}, indent=self.maybe(1), ensure_ascii=self.random() < 0.5),
+        )
+
+
+def generate(seed: int) -> dict[str, list[dict]]:
+    """The rows of every table."""
+    draw = Draw(seed)
+    paths = sorted({draw.choice(FOLDERS) + draw.choice(FILE_NAMES) for _ in range(50)})
+    broken = [
+        dict(model=draw.choice(list(FIELDS)), method=method, body=body)
         for body in BROKEN_BODIES
         for method in ("search_read", "read")
     ]
-    for model in list(models) * 6:
-        method = {"product.template.attribute.value": "read", "report.pos.order": "read_group"}.get(model, "search_read")
-        records = [record(model) for _ in range(chance.randint(0, 14))]
-        result = {"records": records} if method == "search_read" else records
-        body = json.dumps({"result": result}, indent=pick([None, 1]), ensure_ascii=pick([True, False]))
-        rows.append(dict(fetched_at=pick(TIMES[4:10]), model=model, method=method, body=body))
-    return rows
+    return {
+        "pos_lines": draw.exported("line_id", draw.line, 400),
+        "pos_orders": draw.exported("order_id", draw.order, 42),
+        "pos_payments": draw.exported("payment_id", draw.payment, 200),
+        "pos_sessions": [draw.session() for _ in range(8)],
+        "product_variants": [draw.variant() for _ in range(30)],
+        "attribute_values": [dict(display_name=name) for name in ATTRIBUTES],
+        "stock_quants": [draw.quant() for _ in range(160)],
+        "stock_moves": draw.exported("move_id", draw.move, 400),
+        "picture_files": [dict(path=path, size_bytes=draw.up_to(2)) for path in paths],
+        "drive_files": draw.drive_listing(folders=12, files=80),
+        "erp_responses": broken + [draw.response(model) for model in FIELDS for _ in range(6)],
+        "report_requests": [draw.request() for _ in range(250)],
+    }

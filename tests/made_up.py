@@ -82,4 +82,5 @@ def answer(*records, **columns) -> dict:
 def request(kind: str, start: str, end: str, **columns) -> dict:
     """A row of `report_requests` between two local times like `2024-06-01 9:00:00`."""
     (start_date, start_time), (end_date, end_time) = start.split(), end.split()
-    return dict(kind=kind, start_date=start_date, start_time=start_time, end_date=end_date, end_time=end_time, **columns)
+    period = dict(start_date=start_date, start_time=start_time, end_date=end_date, end_time=end_time)
+    return {"kind": kind, **period, **columns}

@@ -27,3 +27,14 @@ def test_without_a_period_the_sales_report_covers_the_current_shift(archive, tmp
     cli.main(["sales", "--input", exports, "--output", archive.folder, "--now", "2024-06-01 14:00"])
     filed = archive.reports("sales").read().select("month", "period").distinct()
     assert filed.collect() == [("Jun 24", "01 Jun 24_12-30 AM - 01 Jun 24_03-00 PM")]
+
+
+def test_a_filed_inventory_list_can_be_printed(archive, tmp_path):
+    exports = made_up.write_tables(tmp_path / "exports", product_variants=[dict(category="BAGS")])
+    cli.main(["inventory", "--input", exports, "--output", archive.folder, "--now", "2024-06-01"])
+    folders = ["--input", archive.folder, "--output", str(tmp_path / "printed")]
+    cli.main(["print", "inventory", "Jun 24", "Inventory List", *folders])
+    html = "".join(part.read_text() for part in sorted((tmp_path / "printed").glob("part-*")))
+    assert "<h2>Bags-Shop</h2>" in html and "<td>Bag</td><td>0.0 Units</td>" in html
+    with pytest.raises(SystemExit, match="no inventory report"):
+        cli.main(["print", "inventory", "May 24", "Inventory List", *folders])

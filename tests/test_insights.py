@@ -16,6 +16,8 @@ from tillbook.plans.directory import all_queries
 from tillbook.retail import estimates
 from tillbook.sources.tables import Tables
 
+INSIGHTS = {name: query for name, query in all_queries().items() if query.__module__ == insights.__name__}
+
 PURCHASES = """
     SELECT customer_id, product_id, category, l.ts FROM pos_lines l JOIN pos_orders USING (order_id)
     WHERE qty > 0 AND customer_id IS NOT NULL"""
@@ -26,9 +28,9 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if query.__module__ == insights.__name__])
+@pytest.mark.parametrize("name", INSIGHTS)
 def test_empty_tables_give_the_same_columns_as_awkward_ones(spark, empty_dir, awkward_dir, name):
-    nothing, something = (all_queries()[name](spark, folder) for folder in (empty_dir, awkward_dir))
+    nothing, something = (INSIGHTS[name](spark, folder) for folder in (empty_dir, awkward_dir))
     assert nothing.dtypes == something.dtypes and something.collect()
     assert nothing.collect() == ([("all", None, None, 0)] if name == "approx_customer_reach" else [])
 
@@ -58,7 +60,8 @@ def test_customer_counts_stay_close_far_beyond_the_size_of_a_sketch(spark):
     sketches = estimates.monthly_sketches(lines, orders)
     reach = {row.category: row.customers for row in estimates.customer_reach(sketches).collect()}
     assert reach == pytest.approx({"A": 300_000, "B": 200_000, None: 400_000}, rel=0.02)
-    assert estimates.category_overlap(sketches.drop("month")).first().shared_customers == pytest.approx(100_000, rel=0.04)
+    (overlap,) = estimates.category_overlap(sketches.drop("month")).collect()
+    assert overlap.shared_customers == pytest.approx(100_000, rel=0.04)
 
 
 def test_quantiles_are_order_values_of_about_the_right_rank(spark, data_dir):
@@ -79,8 +82,8 @@ def test_quantiles_are_order_values_of_about_the_right_rank(spark, data_dir):
 
 def test_the_forecast_beats_repeating_the_last_weeks(spark, medium_dir):
     def demand(first: date) -> dict:
-        weeks = f"ts >= DATE '{first}' AND ts < DATE '{first}' + 56"
-        sql = f"SELECT product_id, sum(qty) FROM (SELECT DISTINCT * FROM pos_lines) WHERE qty > 0 AND {weeks} GROUP BY 1"
+        sold = f"qty > 0 AND ts >= DATE '{first}' AND ts < DATE '{first}' + 56"
+        sql = f"SELECT product_id, sum(qty) FROM (SELECT DISTINCT * FROM pos_lines) WHERE {sold} GROUP BY 1"
         return defaultdict(int, duckdb_over(medium_dir).sql(sql).fetchall())
 
     before, after = demand(FORECAST_FROM - timedelta(weeks=8)), demand(FORECAST_FROM)
@@ -114,7 +117,8 @@ def test_no_variant_learns_from_its_own_base_product(table):
     alone = categories.suggest_categories(table("product_variants", *siblings, dict(template_id=2, name="Zebra")))
     assert [row[2:] for row in alone.orderBy("product_id").collect()] == [(None, None)] * 3 + [("ONLY HERE", 1.0)]
 
-    others = [dict(template_id=n, name=name, category=name.upper()) for n, name in enumerate(["Bag", "Zebra", "Bag"], 2)]
+    names = {2: "Bag", 3: "Zebra", 4: "Bag"}
+    others = [dict(template_id=template, name=name, category=name.upper()) for template, name in names.items()]
     as_filed, refiled = (
         categories.suggest_categories(table("product_variants", {**siblings[0], "category": own}, *others))
         .where("product_id = 1")
@@ -184,16 +188,21 @@ def test_planted_sessions_are_picked_for_the_right_reason(table):
     shifts, orders, lines, payments = [], [], [], []
     for session in range(1, 41):
         odd = planted.get(session)
-        shifts.append(dict(start_at="2024-06-01 08:00", stop_at=datetime(2024, 6, 4 if odd == "hours_open" else 1, 17, session)))
+        closing_day = 4 if odd == "hours_open" else 1
+        rung_up_at = datetime(2024, 6, 1, 2 if odd == "night_orders" else 12)
+        shifts.append(dict(start_at="2024-06-01 08:00", stop_at=datetime(2024, 6, closing_day, 17, session)))
         for number in range(12):
             order_id = len(orders) + 1
-            orders.append(dict(session_id=session, amount_total=10, ts=datetime(2024, 6, 1, 2 if odd == "night_orders" else 12)))
-            is_refund = odd == "refunds" or (number == 0 and session % 3 == 0)
-            lines.append(dict(order_id=order_id, qty=-1 if is_refund else 1, unit_price=5 if odd == "discounts" else 10))
+            qty = -1 if odd == "refunds" or (number == 0 and session % 3 == 0) else 1
+            orders.append(dict(session_id=session, amount_total=10, ts=rung_up_at))
+            lines.append(dict(order_id=order_id, qty=qty, unit_price=5 if odd == "discounts" else 10))
             payments.append(dict(order_id=order_id, amount=9 if odd == "short_payments" else 10))
     never_opened = {}
     signs = unusual_sessions.session_signs(
-        table("pos_sessions", *shifts, never_opened), table("pos_orders", *orders), table("pos_lines", *lines), table("pos_payments", *payments)
+        table("pos_sessions", *shifts, never_opened),
+        table("pos_orders", *orders),
+        table("pos_lines", *lines),
+        table("pos_payments", *payments),
     )
     scored = unusual_sessions.score_sessions(signs).collect()
     assert len(scored) == 41

@@ -66,7 +66,8 @@ def test_one_large_group_is_spread_over_tasks(spark, configure):
 @pytest.mark.parametrize("strictly_before", [False, True])
 def test_as_of_join(spark, strictly_before):
     chance = random.Random(3)
-    probes, events = ([(chance.choice([1, 1, 1, 2, None]), chance.randint(0, 30), n) for n in range(size)] for size in (200, 40))
+    rows = [(chance.choice([1, 1, 1, 2, None]), chance.randint(0, 30), n) for n in range(240)]
+    probes, events = rows[:200], rows[200:]
 
     def latest(key, ts):
         earlier = [(at, n) for k, at, n in events if k == key and key is not None and at <= ts - strictly_before]
@@ -114,7 +115,8 @@ def _column(spark, name: str, words: list[str]):
 def test_prefix_matches(spark):
     chance = random.Random(5)
     texts, prefixes = _words(chance, 100, 8), _words(chance, 40, 5) + ["a" * 50]
-    found = text_matching.with_prefixes(_column(spark, "text", texts), F.col("text"), _column(spark, "prefix", prefixes * 2))
+    listed_twice = _column(spark, "prefix", prefixes * 2)
+    found = text_matching.with_prefixes(_column(spark, "text", texts), F.col("text"), listed_twice)
     assert_same_rows(found.collect(), [(text, p) for text in texts for p in prefixes if p and text.startswith(p)])
 
 
@@ -166,8 +168,8 @@ def test_frequent_pairs_count_groups_of_every_size(spark, at_least):
     groups = [sorted(chance.sample(range(40), size)) for size in [40, 30, 30, 12, 9, 6, 5] + [1, 2, 3, 4] * 10]
     together = Counter(pair for items in groups for pair in itertools.combinations(items, 2))
     alone = Counter(item for items in groups for item in items)
-    members = spark.createDataFrame([(g, item) for g, items in enumerate(groups) for item in items], "group int, item int")
-    found = pairs.frequent_pairs(members, at_least, tile_items=4)
+    members = [(group, item) for group, items in enumerate(groups) for item in items]
+    found = pairs.frequent_pairs(spark.createDataFrame(members, "group int, item int"), at_least, tile_items=4)
     expected = [(a, b, alone[a], alone[b], count) for (a, b), count in together.items() if count >= at_least]
     assert_same_rows(found.select("a", "b", "groups_a", "groups_b", "together").collect(), expected)
 
@@ -193,7 +195,7 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_table(spark, configur
     rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") - 50_000, F.lit(0)))
     table = spark.range(10_000).groupBy((F.col("id") % 5_000).alias("key")).count()
     result = joins.lookup(rows, table, ["key"], how)
-    assert sorted(row.id for row in result.collect()) == sorted(row.id for row in rows.join(table, "key", how).collect())
+    assert_same_rows(result.collect(), rows.join(table, "key", how).select(*result.columns).collect())
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 

@@ -30,7 +30,8 @@ def test_own_colour_and_own_folder_are_preferred(products, files):
 
 
 def test_a_misfiled_picture_is_planned_into_its_category(products, files):
-    assert pictures.plan_moves(products, files).collect() == [("Unsorted/Cap (Red).jpg", "BAGS/Cap (Red).jpg", 1, False)]
+    planned = pictures.plan_moves(products, files)
+    assert planned.collect() == [("Unsorted/Cap (Red).jpg", "BAGS/Cap (Red).jpg", 1, False)]
 
 
 def test_a_typo_in_a_file_name_is_found(products, files):

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import assert_matches_sql
-from tillbook.plans import insights
+from tillbook.plans import insights, printouts
 from tillbook.plans.directory import all_queries
 
-EXACT = {name: query for name, query in all_queries().items() if query.__module__ != insights.__name__}
+WITHOUT_SQL = (insights.__name__, printouts.__name__)
+EXACT = {name: query for name, query in all_queries().items() if query.__module__ not in WITHOUT_SQL}
 
 # Joins of every row with every other, Python in the row path, and windows over one partition.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\([^,]* (ASC|DESC) ")

@@ -46,7 +46,8 @@ def test_each_colour_is_a_row_and_its_price_is_the_plain_mean(table):
 def test_a_sale_takes_the_unit_of_its_category_or_drops_out(table):
     variants = table("product_variants", dict(category="LACE", uom="Yards", active=False), dict(category="LACE"))
     lines = table("pos_lines", *(line(2, "LC2", 20, 1, category=category) for category in ("LACE", "Lace", None)))
-    assert sales.sales_by_variant(lines, variants, JUNE).select("category", "qty_text").collect() == [("LACE", "1 B - 5 Y")]
+    sold = sales.sales_by_variant(lines, variants, JUNE)
+    assert sold.select("category", "qty_text").collect() == [("LACE", "1 B - 5 Y")]
 
 
 def test_an_empty_period_gives_no_rows_but_the_same_columns(table):
@@ -83,7 +84,12 @@ def test_deposits_need_a_customer_and_an_order_in_the_period(table, paid):
     orders = table("pos_orders", ada, {}, bola, {**ada, "ts": "2024-05-01"})
     assert_same_rows(
         payments.with_total_row(payments.deposits(paid, orders, JUNE)).collect(),
-        [(False, 2, "Ada", 400, None), (False, 5, "Bola", None, 700), (False, 6, "Bola", None, 0), (True, None, "TOTAL", 400, 700)],
+        [
+            (False, 2, "Ada", 400, None),
+            (False, 5, "Bola", None, 700),
+            (False, 6, "Bola", None, 0),
+            (True, None, "TOTAL", 400, 700),
+        ],
     )
 
 

@@ -36,7 +36,8 @@ def test_extra_columns_are_dropped_and_the_declared_order_is_kept(spark, tmp_pat
 
 
 def test_companies_see_their_own_rows_and_shared_ones(spark, tmp_path):
-    folder = made_up.write_tables(tmp_path, stock_quants=[dict(company_id=1), dict(company_id=2), {}], product_variants=[{}])
+    quants = [dict(company_id=1), dict(company_id=2), {}]
+    folder = made_up.write_tables(tmp_path, stock_quants=quants, product_variants=[{}])
     limited = Tables(spark, folder, companies=[2])
     assert sorted(row.quant_id for row in limited.stock_quants.collect()) == [2, 3]
     assert limited.product_variants.count() == 1
@@ -101,7 +102,8 @@ class TestStoredTable:
 
 def test_handed_over_files_lose_nothing_and_a_new_edition_replaces_the_old(spark, tmp_path):
     schema = "n int, month string, customer string, amount decimal(18,2)"
-    rows = [(n, "Mar 24", name, Decimal("9999999999999999.99") if n % 2 else None) for n, name in enumerate(awkward_tables.CUSTOMERS)]
+    amounts = [None, Decimal("0.00"), Decimal("9999999999999999.99")]
+    rows = [(n, "Mar 24", name, amounts[n % 3]) for n, name in enumerate(awkward_tables.CUSTOMERS)]
     handover = Handover(spark, str(tmp_path))
     handover.publish(spark.createDataFrame([(0, "Feb 24", "earlier", None)], schema), "month")
     handover.publish(spark.createDataFrame(rows, schema), "month")
@@ -146,16 +148,18 @@ def test_the_status_of_an_answer(table):
 
 
 def test_answers_survive_being_saved_as_files(spark, table, tmp_path):
-    responses = table("erp_responses", *(dict(body=body, fetched_at="2024-03-10 02:30:00.000001") for body in awkward_tables.BROKEN_BODIES))
+    saved = [dict(body=body, fetched_at="2024-03-10 02:30:00.000001") for body in awkward_tables.BROKEN_BODIES]
+    responses = table("erp_responses", *saved)
     save_responses(responses, str(tmp_path))
     assert_same_rows(read_responses(spark, str(tmp_path)).collect(), responses.collect())
 
 
 def test_ingest_keeps_the_latest_copy_whole_and_quarantines_the_rest(table, archive):
     # Answers made up for the test; the last is cut off on purpose.
+    corrected = {"id": 1, "partner_id": False, "date_order": "2024-06-01 10:00:00"}
     responses = table(
         "erp_responses",
-        answer({"id": 1, "partner_id": False, "date_order": "2024-06-01 10:00:00"}, {"id": "2"}, fetched_at="2024-06-02"),
+        answer(corrected, {"id": "2"}, fetched_at="2024-06-02"),
         answer({"id": 1, "partner_id": [7, "Ada"], "amount_total": 600.0}, fetched_at="2024-06-01"),
         dict(body='{"error": {"message": "session expired"}}'),
         dict(body='{"result": {"rec'),
@@ -174,7 +178,7 @@ def test_ingest_keeps_the_latest_copy_whole_and_quarantines_the_rest(table, arch
 
 
 def test_a_record_whose_latest_copy_is_unusable_is_not_taken_from_an_older_one(table):
-    responses = table("erp_responses", answer({"id": 1, "amount": 5.0}, {"id": 1, "amount": False}, model="pos.payment"))
-    payments = ingest.ingest(responses, models.PAYMENTS).having("amount")
+    fetched_twice = answer({"id": 1, "amount": 5.0}, {"id": 1, "amount": False}, model="pos.payment")
+    payments = ingest.ingest(table("erp_responses", fetched_twice), models.PAYMENTS).having("amount")
     assert payments.table.isEmpty()
     assert payments.rejects.select("position", "reason").collect() == [(2, "no_amount")]

@@ -45,7 +45,10 @@ def test_a_late_line_corrects_its_day_and_a_late_copy_does_not(deliver):
     first = dict(line_id=1, ts="2024-01-01 23:30", unit_price=10, price_total=10)
     deliver(jobs.daily_variant_sales, pos_lines=[first, dict(line_id=2, ts="2024-12-01")])
     days = deliver(jobs.daily_variant_sales, pos_lines=[first, {**first, "line_id": 3, "unit_price": 20}])
-    assert days.orderBy("day").collect() == [(date(2024, 1, 2), 1, 2, 2, 15.0, 20), (date(2024, 12, 1), 1, 1, 1, None, 0)]
+    assert days.orderBy("day").collect() == [
+        (date(2024, 1, 2), 1, 2, 2, 15.0, 20),
+        (date(2024, 12, 1), 1, 1, 1, None, 0),
+    ]
 
 
 @pytest.mark.parametrize("stop_in", ["replace", "compact"], ids=["before writing", "after writing"])
@@ -82,14 +85,16 @@ def test_a_deposit_waits_for_its_order_across_a_restart(deliver):
 def test_a_timely_payment_that_arrives_late_clears_its_order(deliver):
     orders = [dict(order_id=order_id, amount_total=100) for order_id in (1, 2)]
     assert deliver(jobs.unsettled_orders, pos_orders=orders).count() == 2
-    payments = [dict(order_id=1, amount=100, ts="2024-06-01 13:00"), dict(order_id=2, amount=100, ts="2024-06-01 13:00:01")]
-    unsettled = deliver(jobs.unsettled_orders, pos_orders=orders, pos_payments=payments)
+    just_in_time = dict(order_id=1, amount=100, ts="2024-06-01 13:00")
+    just_too_late = dict(order_id=2, amount=100, ts="2024-06-01 13:00:01")
+    unsettled = deliver(jobs.unsettled_orders, pos_orders=orders, pos_payments=[just_in_time, just_too_late])
     assert unsettled.select("order_id", "paid", "shortfall").collect() == [(2, 0, 100)]
 
 
 def test_an_older_answer_never_overwrites_a_newer_one(spark, deliver, archive):
     def stock(response_id: int, fetched_at: str, quantity: float) -> dict:
-        return answer({"id": 1, "quantity": quantity}, response_id=response_id, fetched_at=fetched_at, model="stock.quant")
+        record = {"id": 1, "quantity": quantity}
+        return answer(record, response_id=response_id, fetched_at=fetched_at, model="stock.quant")
 
     # An error page made up for the test.
     failed = dict(response_id=9, body="<html>")

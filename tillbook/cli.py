@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.directory import all_queries
 from tillbook.plans.reports import inventory_report, sales_report
+from tillbook.reports.printing import pages
 from tillbook.reports.queue import ReportQueue
+from tillbook.reports.requests import KINDS
 from tillbook.retail.sessions import default_period
 from tillbook.session import build_session
 from tillbook.sources.store import Archive
@@ -39,6 +41,15 @@ def _file_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
     inventory_report(spark, args.input, args.now, args.output).orderBy("section_no", "row_no").show(truncate=40)
 
 
+def _print_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    filed = Archive(spark, args.input).reports(args.kind).read()
+    report = filed.where((filed["month"] == args.month) & (filed["report"] == args.report))
+    if report.isEmpty():
+        raise SystemExit(f"no {args.kind} report is filed as {args.report!r} under {args.month!r}")
+    in_order = pages(args.kind, report, args.pictures).orderBy("section_no", "page_no")
+    in_order.select("html").write.text(args.output)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = all_queries()[args.name]
     writes = {"out_dir": args.output} if "out_dir" in inspect.signature(query).parameters else {}
@@ -63,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable, summary: str, needs_output: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--input", required=True, help="the folder of exported tables")
+        sub.add_argument("--input", required=True, help="the folder to read from")
         sub.add_argument("--output", required=needs_output, help="the folder to write to")
         sub.set_defaults(run=run)
         return sub
@@ -79,6 +90,12 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (sales, inventory):
         sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="the UTC time to take as now")
 
+    printer = command("print", _print_report, "write a report filed in <input> as HTML parts to a new folder")
+    printer.add_argument("kind", choices=KINDS)
+    printer.add_argument("month", help="like 'Mar 24'")
+    printer.add_argument("report", help="like 'Inventory List'")
+    printer.add_argument("--pictures", default=".", help="the address of the picture catalog, for thumbnails")
+
     query = command("query", _run_query, "run a ready-made query, storing it given an output", needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
 

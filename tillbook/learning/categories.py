@@ -8,7 +8,7 @@ again. That gives every base product a model of all the others, at the cost of t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import FanOut, lookup
+from tillbook.operators.joins import lookup
 from tillbook.workspace import checkpoint
 
 SMOOTHING = 0.05
@@ -24,40 +24,63 @@ def _traits() -> Column:
     return F.array_union(F.transform(words, lambda word: F.concat(F.lit("word "), word)), others)
 
 
-def suggest_categories(variants: DataFrame) -> DataFrame:
-    """Each variant's own `category`, the `suggested` one, and the model's `confidence` in it."""
-    traits = checkpoint(
-        variants.select("product_id", "template_id", "category", F.explode(_traits()).alias("trait"))
+def _counts_from_other_templates(profiles: DataFrame) -> DataFrame:
+    """Per profile and trait, `counts`: how many other base products of each category have that trait."""
+    traits = profiles.select("profile", "template_id", "categories", F.explode("traits").alias("trait"))
+    examples = traits.select("template_id", "trait", F.explode("categories").alias("category")).distinct()
+    own = examples.groupBy("template_id", "trait").agg(F.collect_list("category").alias("own"))
+    overall = (
+        examples.groupBy("trait", "category")
+        .count()
+        .groupBy("trait")
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", "count")))).alias("counts"))
     )
-    examples = traits.select("template_id", F.col("category").alias("suggested"), "trait").dropna().distinct()
-    model = FanOut.measure(examples.groupBy("trait", "suggested").agg(F.count("*").alias("templates")))
-
-    votes = model.join(traits.drop("category"), ["trait"])
-    votes = lookup(votes, examples.withColumn("own", F.lit(1)), examples.columns, "left")
-    seen, is_evidence = F.col("templates") - F.coalesce("own", F.lit(0)), F.col("trait") != _ANY
-    # Summed as decimals, so that no suggestion depends on the order in which rows arrive.
-    weight = F.log1p(seen / SMOOTHING).cast("decimal(18,9)")
-    candidates = (
-        votes.where(seen > 0)
-        .groupBy("product_id", "suggested")
-        .agg(
-            F.max(F.when(~is_evidence, seen)).alias("size"),
-            F.sum(F.when(is_evidence, weight).otherwise(0)).cast("double").alias("weight"),
-            F.collect_list(F.when(is_evidence, F.col("trait"))).alias("traits"),
-        )
-        .groupBy("product_id")
-        .agg(F.sort_array(F.collect_list(F.struct("suggested", "size", "weight", "traits"))).alias("options"))
-        .withColumn("known_traits", F.size(F.array_distinct(F.flatten("options.traits"))))
+
+    def without_own(category: Column, count: Column) -> Column:
+        return F.when(F.array_contains("own", category), count - 1).otherwise(count)
+
+    others = F.map_filter(F.transform_values("counts", without_own), lambda _, count: count > 0)
+    counted = lookup(lookup(traits, own, ["template_id", "trait"], "left"), overall, ["trait"])
+    return counted.select("profile", "trait", F.map_entries(others).alias("counts"))
+
+
+def _likeliest_category(counts: DataFrame) -> DataFrame:
+    """Per profile, the category with the greatest posterior probability, and that probability."""
+    is_any, is_known = F.col("trait") == _ANY, F.size("counts") > 0
+    # Sorted, so that the sums below do not depend on the order in which rows arrive.
+    evidence = F.sort_array(F.collect_list(F.when(~is_any & is_known, F.col("counts"))))
+    gathered = counts.groupBy("profile").agg(
+        F.max(F.when(is_any, F.col("counts"))).alias("sizes"),
+        F.transform(evidence, F.map_from_entries).alias("evidence"),
     )
 
-    def log_odds(option: Column) -> Column:
-        unseen = F.col("known_traits") * F.log(option["size"] + 2 * SMOOTHING)
-        return F.log(option["size"]) + option["weight"] - unseen
+    def log_probability(entry: Column) -> Column:
+        category, size = entry["key"], entry["value"]
+
+        def with_trait(total: Column, trait_counts: Column) -> Column:
+            return total + F.log((F.coalesce(trait_counts[category], F.lit(0)) + SMOOTHING) / (size + 2 * SMOOTHING))
+
+        return F.aggregate("evidence", F.log(size), with_trait)
 
     best = F.array_max("scores")
-    scored = candidates.withColumn("scores", F.transform("options", log_odds)).select(
-        "product_id",
-        F.element_at("options.suggested", F.array_position("scores", best).cast("int")).alias("suggested"),
-        (1 / F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))).alias("confidence"),
+    all_over_best = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    scored = gathered.where(F.size("sizes") > 0).withColumn("scores", F.transform("sizes", log_probability))
+    return scored.select(
+        "profile",
+        F.element_at("sizes.key", F.array_position("scores", best).cast("int")).alias("suggested"),
+        (1 / all_over_best).alias("confidence"),
+    )
+
+
+def suggest_categories(variants: DataFrame) -> DataFrame:
+    """Each variant's own `category`, the `suggested` one, and the model's `confidence` in it."""
+    # The variants of a base product that have the same traits are one profile, and are scored once.
+    alike = ["template_id", "traits"]
+    described = variants.select("product_id", "category", "template_id", _traits().alias("traits"))
+    profiles = checkpoint(
+        described.groupBy(*alike).agg(
+            F.min("product_id").alias("profile"), F.collect_set("category").alias("categories")
+        )
     )
-    return variants.select("product_id", "category").join(scored, "product_id", "left")
+    suggestions = profiles.join(_likeliest_category(_counts_from_other_templates(profiles)), "profile")
+    return lookup(described, suggestions, alike, "left").select("product_id", "category", "suggested", "confidence")

@@ -26,17 +26,21 @@ def _rules(sequences: DataFrame) -> DataFrame:
     both_ways = F.stack(F.lit(2), "product_id", "previous", "previous", "product_id").alias("product_id", "offer")
     steps = sequences.dropna(subset=["previous"]).select(both_ways).groupBy("product_id", "offer").count()
     totals = steps.groupBy("product_id").agg(F.sum("count").alias("steps"))
-    confidence = (F.col("count") / (F.col("steps") + PRIOR_STEPS)).cast("decimal(10,9)")
+    confidence = (F.col("count") / (F.col("steps") + PRIOR_STEPS)).cast("decimal(8,7)")
     rated = lookup(steps, totals, ["product_id"]).select("product_id", "offer", confidence.alias("confidence"))
     return rated.where(F.col("confidence") >= MIN_CONFIDENCE)
 
 
 def _best_sellers(owned: DataFrame, places: int) -> DataFrame:
-    """For each customer, just enough of the most bought products that `places` of them must be new to them."""
+    """For each customer, the `places` most bought products and one more for every product they own.
+
+    However many of those they own already, `places` of them are then new to them.
+    """
     buyers = owned.groupBy(F.col("product_id").alias("offer")).count()
     chart = numbered(buyers, "popularity", [F.desc("count"), "offer"]).drop("count")
-    needed = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("popularity")
-    return lookup(owned.groupBy("customer_id").count().select("customer_id", needed), chart, ["popularity"])
+    one_more = F.col("number") + places
+    needed = F.sequence(F.when(F.col("number") == 1, 1).otherwise(one_more), one_more)
+    return lookup(owned.select("customer_id", F.explode(needed).alias("popularity")), chart, ["popularity"])
 
 
 def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int = 10) -> DataFrame:
@@ -49,21 +53,32 @@ def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int =
     first_purchases = (
         with_customer(known.select("line_id", "order_id", "product_id", "ts"), orders)
         .groupBy("customer_id", "product_id")
-        .agg(F.min(F.struct("ts", "line_id")).alias("first"))
+        .agg(F.min("ts").alias("ts"), F.min("line_id").alias("line_id"))
+    )
+    owned = running(
+        first_purchases,
+        ["customer_id"],
+        ["ts", "line_id"],
+        sums={"number": F.lit(1)},
+        earlier={"previous": F.col("product_id")},
     )
-    owned = running(first_purchases, ["customer_id"], ["first"], earlier={"previous": F.col("product_id")})
 
-    led_to = lookup(owned.select("customer_id", "product_id"), _rules(owned), ["product_id"]).drop("product_id")
-    scored = (
-        stack(led_to, _best_sellers(owned, places), owned.select("customer_id", F.col("product_id").alias("offer"), "first"))
-        .groupBy("customer_id", "offer")
-        .agg(F.sum("confidence").alias("score"), F.min("popularity").alias("popularity"), F.count("first").alias("has"))
-        .where(F.col("has") == 0)
+    purchases = owned.select("customer_id", "product_id")
+    candidates = stack(
+        lookup(purchases, _rules(owned), ["product_id"]).drop("product_id"),
+        _best_sellers(owned, places),
+        purchases.toDF("customer_id", "offer").withColumn("is_owned", F.lit(True)),
+    )
+    scored = candidates.groupBy("customer_id", "offer").agg(
+        F.sum("confidence").alias("score"),
+        F.min("popularity").alias("popularity"),
+        F.bool_or("is_owned").alias("is_owned"),
     )
-    # With the filter below, each task keeps only its best few per customer before the shuffle.
+    # With the filter on its place, each task keeps only its best few per customer before the shuffle.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("popularity"), "offer")
     return (
-        scored.withColumn("place", F.row_number().over(best_first))
+        scored.where(F.col("is_owned").isNull())
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
         .select("customer_id", "place", F.col("offer").alias("product_id"))
     )

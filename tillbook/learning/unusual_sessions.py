@@ -99,7 +99,6 @@ def score_sessions(signs: DataFrame, review_from: float = REVIEW_FROM) -> DataFr
 
     excesses = {reason: F.greatest(deviation, F.lit(0.0)) for reason, deviation in deviations.items()}
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))
-    largest = F.greatest(*(F.struct(e.alias("excess"), F.lit(reason).alias("reason")) for reason, e in excesses.items()))
-    return signs.withColumns(
-        {"score": score, "main_reason": F.when(score > 0, largest["reason"]), "needs_review": score >= review_from}
-    )
+    named = [F.struct(excess.alias("excess"), F.lit(reason).alias("reason")) for reason, excess in excesses.items()]
+    main_reason = F.when(score > 0, F.greatest(*named)["reason"])
+    return signs.withColumns({"score": score, "main_reason": main_reason, "needs_review": score >= review_from})

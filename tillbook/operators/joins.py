@@ -48,7 +48,7 @@ class FanOut:
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows that `join` would repeat at least once."""
         wanted = self.table.select(*keys).distinct()
-        return lookup(rows, F.broadcast(wanted) if self.is_small else wanted, keys, "left_semi")
+        return lookup(rows, wanted.hint("broadcast" if self.is_small else "merge"), keys, "left_semi")
 
     def join(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every row once for each row of this side that has its keys."""

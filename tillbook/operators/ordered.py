@@ -55,7 +55,7 @@ def running(
     carried = F.broadcast(_carried_into_slices(local, list(sums), list(earlier)))
     continues = (F.col("_slice") == F.col("_into")) & (_group(keys) == F.col("_carry._group"))
     corrected = {
-        **{name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in sums},
+        **{name: F.coalesce(F.col(name) + F.col("_carry")[name], name) for name in sums},
         **{name: F.coalesce(F.col(name), F.col("_carry")[name]) for name in earlier},
     }
     joined = local.drop("_closing").join(carried, continues, "left")
@@ -97,7 +97,17 @@ def _carried_into_slices(local: DataFrame, sums: list[str], earlier: list[str])
 
 def numbered(rows: DataFrame, name: str, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Add the column `name`, which counts from 1 along `order` within each group of `keys`."""
-    return running(rows, keys, order, sums={name: F.lit(1)})
+    if keys:
+        return running(rows, keys, order, sums={name: F.lit(1)})
+
+    # Without groups no window is needed: ids run on within a sorted slice, which only has to be shifted.
+    marks = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = checkpoint(rows.orderBy(*order).withColumns(marks))
+    shifts, next_number = {}, 1
+    for number, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+        shifts[number], next_number = next_number - first_id, next_number + size
+    shift = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])[F.col("_slice")]
+    return sliced.withColumn(name, F.col(name) + shift).drop("_slice")
 
 
 def as_of_join(

@@ -51,3 +51,9 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int | None
     """`rows` in order; only the first `count` if one is given."""
     ordered = rows.orderBy(*order)
     return ordered if count is None else ordered.limit(count)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has fewer splits than that, ahead of costly work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

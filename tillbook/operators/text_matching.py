@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import FanOut, lookup
+from tillbook.workspace import checkpoint
 
 # A search text is looked up by a piece of the greatest of these lengths that fits into it.
 _PIECE_LENGTHS = (0, 1, 2, 4, 8, 16)
@@ -30,38 +31,34 @@ def with_prefixes(rows: DataFrame, text: Column, prefixes: DataFrame) -> DataFra
     return lookup(starts, wanted, ["prefix"], "left_semi")
 
 
-def _pieces(text: str) -> Column:
-    """One output row per distinct piece of `text` that is `_length` code points long."""
-    length = F.col("_length")
-    starts = F.when(length <= F.length(text), F.sequence(F.lit(1), F.length(text) - length + 1))
-    return F.explode(F.array_distinct(F.transform(starts, lambda at: F.substr(text, at, length))))
+def _with_pieces(rows: DataFrame, text: str, at: str) -> DataFrame:
+    """One row per `_piece` of `text` that is `_length` code points long, with the place it starts `at`."""
+    places = F.sequence(F.lit(1), F.length(text) - F.col("_length") + 1)
+    placed = rows.where(F.col("_length") <= F.length(text)).withColumn(at, F.explode(places))
+    return placed.withColumn("_piece", F.substr(text, at, "_length")).drop("_length")
 
 
 def containing(texts: DataFrame, needles: DataFrame) -> DataFrame:
     """Each row of `texts` once for every distinct `needles.needle` that its `text` contains.
 
-    A text that contains a needle contains each piece of it. So every needle is looked up by the one
-    piece that the fewest texts have, and only those texts are checked.
+    A text that contains a needle contains each piece of it. So every needle is filed under one of its
+    pieces, the one that the fewest other needles have, and a text is checked only against the needles
+    filed under its own pieces.
     """
     fitting = F.filter(F.lit(list(_PIECE_LENGTHS)), lambda length: length <= F.length("needle"))
-    sized = needles.select("needle").distinct().withColumn("_length", F.array_max(fitting))
-    needle_pieces = FanOut.measure(sized.withColumn("_piece", _pieces("needle")))
-    text_pieces = needle_pieces.matching(
-        texts.withColumn("_length", _every_length_in(needle_pieces.table.select("_length")))
-        .withColumn("_piece", _pieces("text"))
-        .drop("_length"),
-        ["_piece"],
-    )
-
-    frequency = text_pieces.groupBy("_piece").agg(F.count("*").alias("_texts"))
-    # A piece that no text has gets a null count, which sorts first and so finds no candidates.
-    rarest = (
-        lookup(needle_pieces.table, frequency, ["_piece"], "left")
+    sized = checkpoint(needles.select("needle").distinct().withColumn("_length", F.array_max(fitting)))
+    options = _with_pieces(sized, "needle", "_in_needle")
+    filed = (
+        lookup(options, options.groupBy("_piece").count(), ["_piece"])
         .groupBy("needle")
-        .agg(F.min(F.struct("_texts", "_piece"))["_piece"].alias("_piece"))
+        .agg(F.min(F.struct("count", "_in_needle", "_piece")).alias("rarest"))
+        .select("needle", "rarest._piece", "rarest._in_needle")
     )
-    candidates = FanOut.measure(rarest).join(text_pieces, ["_piece"])
-    return candidates.where(F.col("text").contains(F.col("needle"))).drop("_piece")
+    pieces = _with_pieces(texts.withColumn("_length", _every_length_in(sized.select("_length"))), "text", "_in_text")
+    # Accepting only a needle's first occurrence gives one row however often it occurs.
+    is_first = F.position("needle", "text") == F.col("_in_text") - F.col("_in_needle") + 1
+    candidates = FanOut.measure(filed).join(pieces, ["_piece"]).where(F.col("_in_text") >= F.col("_in_needle"))
+    return candidates.where(is_first).select(*texts.columns, "needle")
 
 
 def _with_gaps(rows: DataFrame, word: str) -> DataFrame:

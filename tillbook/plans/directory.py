@@ -11,6 +11,7 @@ from tillbook.plans import (
     insights,
     payments,
     pictures,
+    printouts,
     reports,
     responses,
     sales,
@@ -20,7 +21,7 @@ from tillbook.plans import (
     streams,
 )
 
-_MODULES = (reports, sales, payments, catalog, stock, pictures, responses, streams, insights)
+_MODULES = (reports, printouts, sales, payments, catalog, stock, pictures, responses, streams, insights)
 _STEP_MODULES = (extracts, sales_steps, stock_steps)
 
 

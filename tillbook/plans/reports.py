@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook.functions.times import local_day, moment, month_text
 from tillbook.operators.joins import lookup

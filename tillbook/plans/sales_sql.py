@@ -26,6 +26,22 @@ def season_sales() -> str:
 
 SALES_BY_VARIANT = f"SELECT {_COLUMNS} FROM {season_sales()}"
 
+_SEASON_LINES = f"(SELECT * FROM {sql.LINES} WHERE ts >= {sql.SEASON_START} AND ts < {sql.SEASON_END})"
+
+UNREPORTED_SALES = f"""
+    SELECT *, CASE WHEN category IS NULL THEN 'no_category' ELSE 'category_not_in_catalog' END AS reason
+    FROM (
+        SELECT product_id, label, category, {sql.qty_sum("qty")} AS qty, {sql.money_sum("price_total")} AS total_price
+        FROM {_SEASON_LINES} GROUP BY product_id, label, category
+        EXCEPT SELECT product_id, label, category, qty, total_price FROM {season_sales()})"""
+
+GROSS_MARGIN = f"""
+    SELECT product_id, {sql.qty_sum("l.qty")} AS qty, {sql.money_sum("price_total")} AS total_price,
+        sum(l.qty::DECIMAL(19,3) * cost)::DECIMAL(38,5) AS cost_value,
+        (total_price - cost_value)::DECIMAL(38,5) AS margin,
+        CASE WHEN total_price > 0 THEN margin::DOUBLE / total_price::DOUBLE END AS margin_rate
+    FROM {_SEASON_LINES} l LEFT JOIN product_variants USING (product_id) GROUP BY product_id"""
+
 _SHIFT = f"""(
     SELECT 0 AS request_id, start_local - INTERVAL 1 HOUR AS start_utc, end_local - INTERVAL 1 HOUR AS end_utc
     FROM ({payments_sql.DEFAULT_PERIOD}))"""

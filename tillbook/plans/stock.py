@@ -1,7 +1,7 @@
 """Queries on current stock and its moves."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.packs import Style, in_packs
 from tillbook.plans.catalog import variant_catalog
 from tillbook.plans.defaults import NOW, SEASON, YEAR
-from tillbook.retail import ledger, stock, stock_analysis
+from tillbook.retail import catalog, ledger, stock, stock_analysis
 from tillbook.settings import PACK_RULES, SHOP, WAREHOUSE, PackRule, Period
 from tillbook.sources.tables import Tables
 
@@ -111,6 +111,13 @@ def stock_ageing(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
     return stock_analysis.ageing(tables.stock_moves, tables.stock_quants, now.date())
 
 
+def idle_stock(spark: SparkSession, data_dir: str, now: datetime = NOW, days: int = 90) -> DataFrame:
+    """Variants in stock that have not sold for `days` days, and the money tied up in them."""
+    tables = Tables(spark, data_dir)
+    costed = catalog.variant_catalog(tables.product_variants, tables.attribute_values, "cost")
+    return stock_analysis.idle_stock(costed, tables.stock_quants, tables.pos_lines, now - timedelta(days=days))
+
+
 def stock_turnover(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """How often each product's shop stock turned over in a year, against its time-weighted average."""
     tables = Tables(spark, data_dir)

@@ -165,6 +165,13 @@ STOCK_AGEING = f"""
         (quantity - {sql.qty_sum("taken")})::DECIMAL(28,3) AS qty_unknown
     FROM assigned GROUP BY product_id, location, quantity"""
 
+IDLE_STOCK = f"""
+    SELECT product_id, product, total_qty, (total_qty::DECIMAL(20,3) * cost)::DECIMAL(38,5) AS cost_value,
+        (SELECT max(ts) FROM pos_lines l WHERE l.product_id = v.product_id AND qty > 0) AS last_sold_at
+    FROM {_LEVELS} JOIN product_variants v USING (product_id)
+    WHERE total_qty > 0
+        AND product_id NOT IN (SELECT product_id FROM pos_lines WHERE qty > 0 AND ts >= DATE '2024-10-03')"""
+
 STOCK_TURNOVER = f"""
     WITH shop AS (
         SELECT *, row_number() OVER history AS step, lead(ts, 1, TIMESTAMP '9999-01-01') OVER history AS next_ts

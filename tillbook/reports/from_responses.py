@@ -13,16 +13,16 @@ from tillbook.retail import ledger, payments
 from tillbook.retail.catalog import category_units, variant_catalog
 from tillbook.retail.sales import as_printed
 from tillbook.sources import models
-from tillbook.sources.ingest import Ingested, ingest, quarantine
+from tillbook.sources.ingest import Ingested, ingest_all, quarantine
 from tillbook.sources.store import Archive
 
 
 def product_sales(responses: DataFrame, archive: Archive) -> DataFrame:
     """File one product table per grouped-sales answer, numbered by short label, and return them."""
-    variants = ingest(responses, models.VARIANTS).having("uom")
-    sold = ingest(responses, models.GROUPED_SALES).having("label", "qty")
+    sold, variants = ingest_all(responses, models.GROUPED_SALES, models.VARIANTS)
+    variants = variants.having("uom")
     with_units = lookup(sold.rows, category_units(variants.table), ["category"], "left")
-    sold = Ingested(sold.model, with_units, sold.rejects).having("uom")
+    sold = Ingested(sold.model, with_units, sold.rejects).having("label", "qty", "category", "uom")
     quarantine(archive, "product_sales", sold, variants)
 
     # A window's rows all came out of one answer's body, so they fit one task.
@@ -45,8 +45,8 @@ def product_sales(responses: DataFrame, archive: Archive) -> DataFrame:
 
 def payment_sections(responses: DataFrame, archive: Archive) -> DataFrame:
     """Every `deposit`, the `deposit_total` and the `takings` of all fetched payments."""
-    paid = ingest(responses, models.PAYMENTS).having("amount")
-    orders = ingest(responses, models.ORDERS)
+    paid, orders = ingest_all(responses, models.PAYMENTS, models.ORDERS)
+    paid = paid.having("amount")
     quarantine(archive, "payment_sections", paid, orders)
 
     deposit_rows = payments.with_total_row(payments.deposits(paid.table, orders.table)).withColumns(
@@ -58,9 +58,8 @@ def payment_sections(responses: DataFrame, archive: Archive) -> DataFrame:
 
 def inventory_list(responses: DataFrame, archive: Archive, month: Column) -> DataFrame:
     """File the inventory list under `month`, and return it."""
-    variants = ingest(responses, models.VARIANTS).having("name", "uom")
-    values = ingest(responses, models.ATTRIBUTE_VALUES)
-    quants = ingest(responses, models.QUANTS).having("quantity")
+    variants, values, quants = ingest_all(responses, models.VARIANTS, models.ATTRIBUTE_VALUES, models.QUANTS)
+    variants, quants = variants.having("name", "uom"), quants.having("quantity")
     quarantine(archive, "inventory_list", variants, values, quants)
     lines = inventory.stock_lines(variant_catalog(variants.table, values.table), quants.table)
     return inventory.file_inventory_list(lines, archive, month)
@@ -68,8 +67,8 @@ def inventory_list(responses: DataFrame, archive: Archive, month: Column) -> Dat
 
 def stock_ledger(responses: DataFrame, archive: Archive) -> DataFrame:
     """The ledger of shop and warehouse over all fetched moves."""
-    moves = ingest(responses, models.MOVES).having("state", "ts", "product_id", "src", "dst", "qty")
+    moves, quants = ingest_all(responses, models.MOVES, models.QUANTS)
+    moves, quants = moves.having("state", "ts", "product_id", "src", "dst", "qty"), quants.having("quantity")
     moves = moves.rejecting(F.when(F.col("state") != "done", "not_done"))
-    quants = ingest(responses, models.QUANTS).having("quantity")
     quarantine(archive, "stock_ledger", moves, quants)
     return ledger.stock_ledger(moves.table, quants.table)

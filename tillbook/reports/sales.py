@@ -14,7 +14,9 @@ from tillbook.reports.requests import periods_of
 from tillbook.retail import payments, pictures, sales
 from tillbook.settings import LOCAL_ZONE, METHODS, PACK_RULES, PackRule, PaymentMethods, Period, Zone
 from tillbook.sources.tables import Tables
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, side_by_side
+
+INPUT_TABLES = ("pos_lines", "pos_orders", "pos_payments", "product_variants", "picture_files", "drive_files")
 
 
 def with_pictures(sold: DataFrame, files: DataFrame, drive: DataFrame | None) -> DataFrame:
@@ -56,6 +58,7 @@ def sales_report(
     rules: Sequence[PackRule] = PACK_RULES,
 ) -> DataFrame:
     """The cells of the report for the period between two local times, with its month, name and heading."""
+    tables.check(*INPUT_TABLES)
     period = Period.from_local(start, end, zone)
     sold = sales.sales_by_variant(tables.pos_lines, tables.product_variants, period, rules)
     posted = payments.deposits(tables.pos_payments, tables.pos_orders, period, methods.account)
@@ -80,13 +83,19 @@ def requested_sales_reports(
 ) -> DataFrame:
     """`sales_report` for each labelled sales request, reading every table once for all of them."""
     periods, reports = periods_of(requests), requests.select("request_id")
-    sold = sales.sales_by_period_and_variant(tables.pos_lines, tables.product_variants, periods, rules)
-    posted = payments.deposits_by_period(tables.pos_payments, tables.pos_orders, periods, methods.account)
-    totals = payments.method_totals_by_period(tables.pos_payments, periods, methods)
-    sections = [
-        products_section(with_pictures(sold, tables.picture_files, tables.drive_files)),
-        deposits_section(payments.with_total_row(posted, reports)),
-        payments_section(payments.summary_rows(totals, "request_id", methods=methods)),
-    ]
+
+    def products() -> Section:
+        sold = sales.sales_by_period_and_variant(tables.pos_lines, tables.product_variants, periods, rules)
+        return products_section(with_pictures(sold, tables.picture_files, tables.drive_files))
+
+    def deposits() -> Section:
+        posted = payments.deposits_by_period(tables.pos_payments, tables.pos_orders, periods, methods.account)
+        return deposits_section(payments.with_total_row(posted, reports))
+
+    def takings() -> Section:
+        totals = payments.method_totals_by_period(tables.pos_payments, periods, methods)
+        return payments_section(payments.summary_rows(totals, "request_id", methods=methods))
+
+    sections = side_by_side(tables.spark, products, deposits, takings)
     cells, labels = assemble(sections, reports), ["month", "report", "period"]
     return lookup(cells, requests.select("request_id", *labels), ["request_id"]).select(*labels, *cells.columns)

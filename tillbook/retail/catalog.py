@@ -11,6 +11,7 @@ from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import numbered, running
 from tillbook.operators.shaping import greatest_per
 from tillbook.operators.text_matching import containing
+from tillbook.workspace import checkpoint
 
 # The ERP's product types that are goods rather than services.
 GOODS = ("consu", "product")
@@ -112,7 +113,7 @@ def search(catalog: DataFrame, texts: Sequence[str]) -> DataFrame:
 
 def best_matches(catalog: DataFrame, searches: DataFrame) -> DataFrame:
     """Search for a whole table of `search_text`s: how many variants match each, and the shortest that does."""
-    needles = searches.select("search_text").distinct().withColumn("needle", F.lower("search_text"))
+    needles = checkpoint(searches.select("search_text").distinct().withColumn("needle", F.lower("search_text")))
     shortest = F.min(F.struct(F.length("product"), "product_id", "product"))
     texts = catalog.groupBy(F.lower("product").alias("text")).agg(
         F.count("*").alias("variants"), shortest.alias("best")

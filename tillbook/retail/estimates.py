@@ -57,7 +57,8 @@ def category_overlap(sketches: DataFrame) -> DataFrame:
 def order_value_quantiles(orders: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFrame:
     """The median, 90th and 99th percentile of positive order totals per company and local month."""
     month = local_month(F.col("ts"), zone).alias("month")
-    counted = once(not_cancelled(orders).where(F.col("amount_total") > 0), "order_id", "company_id", month, "amount_total")
+    billed = not_cancelled(orders).where(F.col("amount_total") > 0)
+    counted = once(billed, "order_id", "company_id", month, "amount_total")
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("amount_total", list(shares.values()), QUANTILE_ACCURACY)
     return counted.groupBy("company_id", "month").agg(

@@ -81,6 +81,13 @@ def sales_by_variant(
     return as_printed(with_category_unit(variant_totals(sold_in(lines, period)), variants), rules)
 
 
+def unreported_sales(lines: DataFrame, variants: DataFrame, period: Period | None) -> DataFrame:
+    """The `variant_totals` that `sales_by_variant` drops, with the `reason`. The two add up to all sales."""
+    dropped = lookup(variant_totals(sold_in(lines, period)), category_units(variants), ["category"], "left_anti")
+    reason = F.when(F.col("category").isNull(), "no_category").otherwise("category_not_in_catalog")
+    return dropped.select(*VARIANT, "qty", "total_price", reason.alias("reason"))
+
+
 def sales_by_period_and_variant(
     lines: DataFrame, variants: DataFrame, periods: DataFrame, rules: Sequence[PackRule] = PACK_RULES
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY_SUM, VALUE_SUM, money_sum, or_zero, qty_sum, ratio
@@ -26,13 +26,17 @@ def monthly_pivot(lines: DataFrame, year: int, zone: Zone = LOCAL_ZONE) -> DataF
     return counted.groupBy("product_id").agg(*months, F.sum("price_total").alias("sales_total"))
 
 
-def by_base_product(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Sales per base product with its best-selling variant. `catalog` must include `template_id`."""
-    per_variant = (
+def _product_totals(lines: DataFrame) -> DataFrame:
+    return (
         once(lines, "line_id", "product_id", "qty", "price_total")
         .groupBy("product_id")
-        .agg(F.sum("qty").alias("qty"), F.sum("price_total").alias("sales"))
+        .agg(F.sum("qty").alias("qty"), F.sum("price_total").alias("total_price"))
     )
+
+
+def by_base_product(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales per base product with its best-selling variant. `catalog` must include `template_id`."""
+    per_variant = _product_totals(lines).withColumnRenamed("total_price", "sales")
     sales = F.col("sales")
     ranking = F.when(sales.isNotNull(), F.struct(-sales, "product_id", "product", "sales"))
     per_template = (
@@ -118,11 +122,25 @@ def discounts(lines: DataFrame, fetched: DataFrame) -> DataFrame:
     return totals.withColumn("discount_rate", ratio(list_value - F.col("sold_value"), list_value))
 
 
+def gross_margin(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """Per product, its sales less the cost of what was sold, at today's cost; null where that is unknown."""
+    sold = _product_totals(lines).join(variants.select("product_id", "cost"), "product_id", "left")
+    sales, cost_value = F.col("total_price"), (F.col("qty") * F.col("cost")).cast(VALUE_SUM)
+    return sold.select(
+        "product_id",
+        "qty",
+        sales,
+        cost_value.alias("cost_value"),
+        (sales - cost_value).cast(VALUE_SUM).alias("margin"),
+        F.when(sales > 0, ratio(sales - cost_value, sales)).alias("margin_rate"),
+    )
+
+
 def match_refunds(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Each refunded line with the same customer's latest earlier purchase of that product, if any."""
     buyer = ["customer_id", "product_id"]
 
-    def counted(condition, how: str) -> DataFrame:
+    def counted(condition: Column, how: str) -> DataFrame:
         chosen = once(lines.where(condition), "line_id", "order_id", "product_id", "ts", "qty")
         return with_customer(chosen, orders, how=how).drop("order_id")
 

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import QTY_SUM, or_zero, qty_sum, ratio
+from tillbook.functions.numbers import QTY_SUM, VALUE_SUM, or_zero, qty_sum, ratio
 from tillbook.functions.packs import pack_size, whole_packs
 from tillbook.functions.times import local_day, moment, seconds_between, within
 from tillbook.operators.joins import lookup
@@ -23,36 +23,33 @@ def month_ends(
     moves: DataFrame, quants: DataFrame, year: int, locations: Sequence[str] = (SHOP, WAREHOUSE)
 ) -> DataFrame:
     """Opening stock, receipts, issues and closing stock for each product, location and UTC month of `year`."""
-    after_the_year = 13
-    month_no = F.when(F.year("ts") > year, after_the_year).otherwise(F.month("ts")).alias("month_no")
-    relevant = moves.where((F.col("src") != F.col("dst")))
-    flows = ledger.entries_at(relevant, locations, F.when(F.year("ts") < year, 0).otherwise(month_no).alias("month_no"))
-    stock = own_stock(quants, locations).select(*_PLACE, "quantity", F.lit(after_the_year).alias("month_no"))
-    per_month = stack(flows, stock).groupBy(*_PLACE, "month_no").agg(
-        *(qty_sum(name).alias(name) for name in ("qty_in", "qty_out", "quantity"))
-    )
-    calendar = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("qty_in", "qty_out"))))
+    # Everything before the year is month 0. Everything after it, and the current stock, is month 13.
+    month_no = F.when(F.year("ts") < year, 0).when(F.year("ts") > year, 13).otherwise(F.month("ts"))
+    flows = ledger.entries_at(moves.where(F.col("src") != F.col("dst")), locations, month_no.alias("month_no"))
+    stock = own_stock(quants, locations).select(*_PLACE, "quantity", F.lit(13).alias("month_no"))
+
+    sides = ("qty_in", "qty_out")
+    calendar = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct(*sides))))
     every_month = (
-        per_month.groupBy(*_PLACE)
+        stack(flows, stock)
+        .groupBy(*_PLACE, "month_no")
+        .agg(*(F.sum(name).alias(name) for name in (*sides, "quantity")))
+        .groupBy(*_PLACE)
         .agg(qty_sum("quantity").alias("current"), calendar.alias("calendar"))
-        .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(after_the_year))))
-        .withColumns(
-            {side: or_zero(F.col("calendar")[F.col("month_no")][side], QTY_SUM) for side in ("qty_in", "qty_out")}
-        )
+        .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(13))))
+        .withColumns({side: or_zero(F.col("calendar")[F.col("month_no")][side], QTY_SUM) for side in sides})
     )
+
     net = F.col("qty_in") - F.col("qty_out")
-    from_here_on = Window.partitionBy(*_PLACE).orderBy(F.desc("month_no")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        every_month.withColumn("opening", (F.col("current") - F.sum(net).over(from_here_on)).cast(QTY_SUM))
-        .where(F.col("month_no") < after_the_year)
-        .select(
-            *_PLACE,
-            F.make_date(F.lit(year), "month_no", F.lit(1)).alias("month"),
-            "opening",
-            "qty_in",
-            "qty_out",
-            (F.col("opening") + net).cast(QTY_SUM).alias("closing"),
-        )
+    backwards = Window.partitionBy(*_PLACE).orderBy(F.desc("month_no"))
+    net_since = F.sum(net).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    opened = every_month.withColumn("opening", (F.col("current") - net_since).cast(QTY_SUM))
+    return opened.where(F.col("month_no") <= 12).select(
+        *_PLACE,
+        F.make_date(F.lit(year), "month_no", F.lit(1)).alias("month"),
+        "opening",
+        *sides,
+        (F.col("opening") + net).cast(QTY_SUM).alias("closing"),
     )
 
 
@@ -169,6 +166,17 @@ def ageing(moves: DataFrame, quants: DataFrame, today: date, limits: Sequence[in
     return sides.groupBy(*_PLACE).agg(on_hand.alias("on_hand"), *bands).where(F.col("on_hand") > 0)
 
 
+def idle_stock(catalog: DataFrame, quants: DataFrame, lines: DataFrame, unsold_since: datetime) -> DataFrame:
+    """The variants in stock that have not sold since a time, and what they cost. `catalog` must include `cost`."""
+    last_sales = lines.where(F.col("qty") > 0).groupBy("product_id").agg(F.max("ts").alias("last_sold_at"))
+    in_stock = with_stock_levels(catalog, quants).where(F.col("total_qty") > 0)
+    last_sold = F.col("last_sold_at")
+    is_idle = last_sold.isNull() | (last_sold < moment(unsold_since))
+    idle = in_stock.join(last_sales, "product_id", "left").where(is_idle)
+    cost_value = (F.col("total_qty") * F.col("cost")).cast(VALUE_SUM)
+    return idle.select("product_id", "product", "total_qty", cost_value.alias("cost_value"), last_sold)
+
+
 def turnover(moves: DataFrame, quants: DataFrame, period: Period, location: str = SHOP) -> DataFrame:
     """Per product, what a location sold in the period over its time-weighted average stock.
 
@@ -178,10 +186,9 @@ def turnover(moves: DataFrame, quants: DataFrame, period: Period, location: str
     is_sale = _between(location, CUSTOMERS) & within(F.col("ts"), period, include_end=False)
     entries = ledger.entries_at(moves, [location], "ts").withColumn("sold", F.when(is_sale, F.col("qty")))
     stock = own_stock(quants, [location])
-    history = ledger.with_balance(
-        ledger.with_change(entries, net_self_moves=True).drop("qty_in", "qty_out").where(stock.exists()),
-        summed_stock(stock),
-    )
+    changes = ledger.with_change(entries, net_self_moves=True).drop("qty_in", "qty_out")
+    # A location without any own stock row is not the retailer's and has no ledger.
+    history = ledger.with_balance(changes.where(stock.exists()), summed_stock(stock))
 
     start, end = moment(period.start), moment(period.end)
     level = F.greatest("balance", F.lit(0))

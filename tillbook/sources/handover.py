@@ -1,6 +1,7 @@
 """Files for other tools: the same rows as CSV, JSON and Parquet, written so that nothing is lost."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.shaping import stack
 from tillbook.sources.folders import Commits, literally
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, side_by_side
 
 FORMATS = ("csv", "json", "parquet")
 
@@ -31,9 +32,12 @@ class Handover:
         """Write `rows` as the new edition, in a folder per format and value of `partition_by`."""
         edition = self._commits.next_version()
         arranged = checkpoint(rows.hint("rebalance", partition_by))
-        for name in formats:
+
+        def write_format(name: str) -> None:
             writer = arranged.write.partitionBy(partition_by).options(**(_CSV if name == "csv" else {}))
             writer.save(f"{self.folder}/{edition}/{name}", format=name)
+
+        side_by_side(self.spark, *(partial(write_format, name) for name in formats))
         self._commits.record(edition, {"formats": list(formats), "schema": rows.schema.jsonValue()})
         return self
 
@@ -49,7 +53,7 @@ class Handover:
         edition = self.current_edition()
         details = self._commits.details(edition)
         schema = StructType.fromJson(details["schema"])
-        # The reader takes a text equal to `nullValue` for null; no row can hold its own edition's name.
+        # By default the reader takes "" for null as well. Given another `nullValue`, only an empty field is.
         csv = {**_CSV, "multiLine": True, "lineSep": "\n", "nullValue": f"null in {edition}"}
 
         def read_format(name: str) -> DataFrame:

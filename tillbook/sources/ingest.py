@@ -1,6 +1,7 @@
 """From saved ERP answers to typed tables, accounting for everything that is left out."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tillbook.operators.shaping import greatest_per, stack
 from tillbook.sources.models import Model
 from tillbook.sources.responses import records
 from tillbook.sources.store import Archive, StoredTable
-from tillbook.workspace import checkpoint
+from tillbook.workspace import checkpoint, side_by_side
 
 # Where a copy of a record came from; the greatest in this order is the latest.
 ORIGIN = ["fetched_at", "response_id", "position"]
@@ -87,6 +88,11 @@ def ingest(responses: DataFrame, model: Model) -> Ingested:
     return Ingested(model, latest_copies(parsed, model), rejected(parsed))
 
 
+def ingest_all(responses: DataFrame, *models: Model) -> list[Ingested]:
+    """`ingest` several models at the same time."""
+    return side_by_side(responses.sparkSession, *(partial(ingest, responses, model) for model in models))
+
+
 def quarantine(archive: Archive, name: str, *ingested: Ingested) -> None:
     """Keep everything that a job left out, in place of what its last run left out."""
     archive.quarantine(name).replace_all(stack(*(part.rejects for part in ingested)))
@@ -94,6 +100,8 @@ def quarantine(archive: Archive, name: str, *ingested: Ingested) -> None:
 
 def store(responses: DataFrame, model: Model, archive: Archive) -> StoredTable:
     """Rebuild a model's typed table and its quarantine from all saved answers."""
-    ingested = ingest(responses, model)
-    quarantine(archive, model.table, ingested)
-    return archive.table(model.table).replace_all(ingested.table)
+    ingested, table = ingest(responses, model), archive.table(model.table)
+    side_by_side(
+        archive.spark, partial(table.replace_all, ingested.table), partial(quarantine, archive, model.table, ingested)
+    )
+    return table

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.json_fields import member, text
+from tillbook.operators.shaping import spread
 from tillbook.sources.folders import literally
 from tillbook.sources.tables import SCHEMAS
 
@@ -37,6 +38,8 @@ def triage(responses: DataFrame) -> DataFrame:
     The other statuses are `empty`, `malformed`, `error` (even beside a result) and `no_records`.
     The body is kept, as `raw`, only where the answer is not `ok`.
     """
+    # An object that repeats a key is still JSON, and its last value counts. Only the session can be told so.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, parsed = F.col("body"), F.col("_parsed")
     # The parser stops after the first JSON value and ignores what follows. Parsed as a list together
     # with its own hash, a body counts as complete only if that hash comes right after the first value.
@@ -54,8 +57,8 @@ def triage(responses: DataFrame) -> DataFrame:
         .when(F.col("_listed").isNull(), "no_records")
         .otherwise("ok")
     )
-    judged = responses.withColumn("_parsed", sealed).withColumn("_listed", listed).withColumn("status", status)
-    return judged.select(
+    judged = spread(responses).withColumn("_parsed", sealed).withColumn("_listed", listed)
+    return judged.withColumn("status", status).select(
         "response_id",
         "fetched_at",
         "model",

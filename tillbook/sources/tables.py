@@ -1,6 +1,7 @@
 """The exported tables and their declared schemas. All times are UTC."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.shaping import require_columns
 from tillbook.sources.folders import literally
+from tillbook.workspace import side_by_side
 
 SCHEMAS = {
     "pos_lines": """
@@ -74,6 +76,10 @@ class Tables:
         self.data_dir = data_dir
         self.companies = companies
 
+    def check(self, *names: str) -> None:
+        """Open tables now, so that a missing table or column stops a job before it has written anything."""
+        side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no table is called {name!r}")

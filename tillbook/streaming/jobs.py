@@ -26,8 +26,10 @@ ORDER_SPREAD = 4
 
 
 def _first_copies(stream: DataFrame, key: str, *columns: str) -> DataFrame:
-    """The wanted columns of each row the first time it comes. Only the key is remembered."""
-    # Copies within a batch that hold one key are all sent to one task, but only as these few columns.
+    """The wanted columns of each row the first time it comes. Only the key is remembered.
+
+    All copies in one batch meet in one task, so it is the feed's batch size that bounds a task's work.
+    """
     return stream.select(key, *columns).dropDuplicates([key])
 
 

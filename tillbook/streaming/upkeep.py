@@ -1,5 +1,6 @@
 """Running streams into the tables of an archive, exactly once."""
 
+import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
 # A table is written out afresh once reading it means merging more than this many batches.
 COMPACT_BEYOND = 32
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -84,7 +87,7 @@ class Upkeep:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.archive.folder}/progress/{name}")
         # A stream copies the session's settings as it starts.
-        with _settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with _STARTING, _settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             self.queries.append(writer.start())
         if not self.every:
             self.queries[-1].awaitTermination()

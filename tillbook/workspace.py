@@ -1,8 +1,11 @@
-"""Intermediate results, kept in the folder that every executor can reach."""
+"""Intermediate results, kept in the folder that every executor can reach, and steps that run together."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -28,3 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at the same time, so that one's last tasks do not leave the cluster idle.
+
+    Gives their results in order. If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
