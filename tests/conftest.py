@@ -12,6 +12,8 @@ from tillbook.sources.tables import SCHEMAS
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Keeps even these small tables in several partitions, as large ones would be.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -19,8 +19,15 @@ def either_join(request, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
 
 
+@pytest.fixture
+def many_slices(configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.mark.parametrize("slices", ["1", "16"])
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_running_values_continue_across_slices(spark, keys):
+def test_running_values_continue_across_slices(spark, many_slices, configure, keys, slices):
+    configure({"spark.sql.shuffle.partitions": slices})
     chance = random.Random(1)
     rows = [
         (chance.choice(["hot"] * 6 + ["a", "z", None, f"k{step}"]), step, chance.choice([None] * 20 + [-3, 5]))
@@ -45,8 +52,7 @@ def test_running_values_continue_across_slices(spark, keys):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_numbers_have_no_gaps(spark, configure, keys):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_numbers_have_no_gaps(spark, many_slices, keys):
     chance = random.Random(2)
     rows = [(chance.choice(["hot"] * 4 + ["a", "z", None]), step) for step in range(500)]
     counters = defaultdict(lambda: itertools.count(1))
@@ -56,15 +62,14 @@ def test_numbers_have_no_gaps(spark, configure, keys):
     assert_same_rows(result.collect(), expected)
 
 
-def test_one_large_group_is_spread_over_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_one_large_group_is_spread_over_tasks(spark, many_slices):
     result = ordered.running(spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], sums={"n": F.lit(1)})
     largest = result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 20_000 / 4
 
 
 @pytest.mark.parametrize("strictly_before", [False, True])
-def test_as_of_join(spark, strictly_before):
+def test_as_of_join(spark, many_slices, strictly_before):
     chance = random.Random(3)
     rows = [(chance.choice([1, 1, 1, 2, None]), chance.randint(0, 30), n) for n in range(240)]
     probes, events = rows[:200], rows[200:]

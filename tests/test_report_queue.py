@@ -9,10 +9,10 @@ from tests import awkward_tables, made_up
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import request
 from tillbook import cli
+from tillbook.folders import Commits
 from tillbook.plans import reports, reports_sql
 from tillbook.reports.queue import ReportQueue
 from tillbook.reports.requests import KINDS
-from tillbook.sources.folders import Commits
 from tillbook.sources.store import Archive
 from tillbook.sources.tables import Tables
 

@@ -43,12 +43,16 @@ def test_companies_see_their_own_rows_and_shared_ones(spark, tmp_path):
     assert limited.product_variants.count() == 1
 
 
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    before = set(Path(shared).glob("*/rdd-*"))
+def test_checkpoints_go_to_the_shared_folder_and_only_a_block_s_own_are_discarded(spark):
+    def tables_in_shared_folder() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("tillbook-*/*"))
+
     kept = workspace.checkpoint(spark.range(3))
-    assert set(Path(shared).glob("*/rdd-*")) - before and kept.count() == 3
-    assert workspace.fresh_folder(spark).startswith(shared)
+    before = tables_in_shared_folder()
+    with workspace.discarding_checkpoints(spark):
+        assert workspace.checkpoint(spark.range(2)).count() == 2
+        assert len(tables_in_shared_folder() - before) == 1
+    assert tables_in_shared_folder() == before and kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

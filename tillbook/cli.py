@@ -19,6 +19,7 @@ from tillbook.sources.tables import Tables
 from tillbook.streaming.feeds import read_feed
 from tillbook.streaming.jobs import INPUTS
 from tillbook.streaming.upkeep import Upkeep
+from tillbook.workspace import discarding_checkpoints
 
 _STREAM_JOBS = {job.__name__: job for job in INPUTS}
 
@@ -112,5 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        return
+    spark = SparkSession.getActiveSession() or build_session()
+    with discarding_checkpoints(spark):
+        args.run(spark, args)

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on any file system that Spark can reach."""
+"""Paths and small bookkeeping files on any file system that Spark can reach."""
 
 import json
 import re
@@ -12,14 +12,15 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """A path's Hadoop `FileSystem` and `Path`."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path as Spark reports it: absolute and with its file system's scheme."""
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.makeQualified(located).toString()
 
 
@@ -31,7 +32,7 @@ class Commits:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._files, self._folder = _locate(spark, f"{folder}/_commits")
+        self._files, self._folder = locate(spark, f"{folder}/_commits")
 
     def _file(self, name: str):
         return self._folder.suffix(f"/{name}")

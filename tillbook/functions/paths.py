@@ -16,7 +16,7 @@ def folder(path: Column) -> Column:
 
 def extension(name: Column) -> Column:
     """A file name from its last dot on. Leading dots, as in `.nomedia`, start no extension."""
-    has_one = F.ltrim(name, F.lit(".")).contains(".")
+    has_one = name.rlike(r"[^.]\.")
     return F.when(has_one, F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise("")
 
 

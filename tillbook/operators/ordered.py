@@ -31,32 +31,17 @@ def running(
     last non-null value before the row. `order` should leave no ties between rows that contribute.
     """
     sums, earlier = sums or {}, earlier or {}
-    sliced = _in_slices(rows, [*keys, *order])
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-
-    totals = {name: F.sum(F.coalesce(value, F.lit(0))).over(so_far) for name, value in sums.items()}
-    closing = {**totals, **{name: F.last(value, True).over(so_far) for name, value in earlier.items()}}
-    is_last = F.lead(F.lit(True)).over(in_slice).isNull()
-    local = checkpoint(
-        sliced.withColumns(
-            {
-                **totals,
-                **{name: F.last(value, True).over(before) for name, value in earlier.items()},
-                "_closing": F.when(
-                    is_last,
-                    F.struct(_group(keys).alias("_group"), *(v.alias(name) for name, v in closing.items())),
-                ),
-            }
-        )
-    )
+    local = checkpoint(_within_slices(_in_slices(rows, [*keys, *order]), keys, order, sums, earlier))
+    # Each slice is written to a file of its own, and a single slice needs no correcting.
+    if len(local.inputFiles()) <= 1:
+        return local.drop("_slice", "_closing")
 
     carried = F.broadcast(_carried_into_slices(local, list(sums), list(earlier)))
-    continues = (F.col("_slice") == F.col("_into")) & (_group(keys) == F.col("_carry._group"))
+    carry = F.col("_carry")
+    continues = (F.col("_slice") == F.col("_into")) & (_group(keys) == carry["_group"])
     corrected = {
-        **{name: F.coalesce(F.col(name) + F.col("_carry")[name], name) for name in sums},
-        **{name: F.coalesce(F.col(name), F.col("_carry")[name]) for name in earlier},
+        **{name: F.coalesce((F.col(name) + carry[name]).cast(local.schema[name].dataType), name) for name in sums},
+        **{name: F.coalesce(name, carry[name]) for name in earlier},
     }
     joined = local.drop("_closing").join(carried, continues, "left")
     return joined.withColumns(corrected).drop("_slice", "_into", "_carry")
@@ -73,6 +58,25 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(*keys) if keys else F.lit(0)
 
 
+def _within_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], earlier: Mapping[str, Column]
+) -> DataFrame:
+    """The running values as if each slice stood alone. A group's last row in it has them as `_closing`."""
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    windowed = sliced.withColumns(
+        {
+            **{name: F.sum(F.coalesce(value, F.lit(0))).over(so_far) for name, value in sums.items()},
+            **{name: F.last(value, ignorenulls=True).over(before) for name, value in earlier.items()},
+            "_is_last": F.lead(F.lit(False), default=True).over(in_slice),
+        }
+    )
+    latest = (F.coalesce(value, name).alias(name) for name, value in earlier.items())
+    closing = F.struct(_group(keys).alias("_group"), *sums, *latest)
+    return windowed.withColumn("_closing", F.when(F.col("_is_last"), closing)).drop("_is_last")
+
+
 def _carried_into_slices(local: DataFrame, sums: list[str], earlier: list[str]) -> DataFrame:
     """What earlier slices hand on to each slice: at most two rows per shuffle partition.
 
@@ -103,8 +107,9 @@ def numbered(rows: DataFrame, name: str, order: Order, keys: Sequence[str] = ())
     # Without groups no window is needed: ids run on within a sorted slice, which only has to be shifted.
     marks = {"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     sliced = checkpoint(rows.orderBy(*order).withColumns(marks))
+    one_row_per_slice = sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()
     shifts, next_number = {}, 1
-    for number, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min(name), F.count("*")).collect()):
+    for number, first_id, size in sorted(one_row_per_slice):
         shifts[number], next_number = next_number - first_id, next_number + size
     shift = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])[F.col("_slice")]
     return sliced.withColumn(name, F.col(name) + shift).drop("_slice")

@@ -9,8 +9,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop a checkpoint once no DataFrame refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One report compiles more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes wide plans slow to build.

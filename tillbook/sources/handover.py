@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.folders import Commits, literally
 from tillbook.operators.shaping import stack
-from tillbook.sources.folders import Commits, literally
 from tillbook.workspace import checkpoint, side_by_side
 
 FORMATS = ("csv", "json", "parquet")

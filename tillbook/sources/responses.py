@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.folders import literally
 from tillbook.functions.json_fields import member, text
 from tillbook.operators.shaping import spread
-from tillbook.sources.folders import literally
 from tillbook.sources.tables import SCHEMAS
 
 # The fields that the reports cannot do without, by ERP model.

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillbook.folders import Commits, literally
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import stack
-from tillbook.sources.folders import Commits, literally
 
 
 class StoredTable:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.folders import literally
 from tillbook.operators.shaping import require_columns
-from tillbook.sources.folders import literally
 from tillbook.workspace import side_by_side
 
 SCHEMAS = {

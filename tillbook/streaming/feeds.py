@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.folders import literally
+from tillbook.folders import literally
 from tillbook.sources.tables import SCHEMAS, Tables
 
 

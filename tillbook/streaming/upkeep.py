@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillbook.sources.folders import literally
+from tillbook.folders import literally
 from tillbook.sources.store import Archive, StoredTable
-from tillbook.workspace import checkpoint
 
 # Rows count however late they come, so no state ever expires. It is therefore kept on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -68,8 +67,8 @@ class Upkeep:
             if keep is None:
                 table.replace(changed)
             else:
-                changed = checkpoint(changed)
-                table.replace(changed.where(keep), keys=changed)
+                table.replace(changed.persist().where(keep), keys=changed)
+                changed.unpersist()
             table.compact(beyond=COMPACT_BEYOND)
 
         self._start(name, totals.writeStream.outputMode("update").foreachBatch(write_batch))

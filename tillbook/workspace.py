@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.folders import literally, locate
+
+_checkpoints: list[str] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -17,20 +22,41 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tillbook-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/tillbook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and keep them as a table in the shared folder, where they outlive any executor.
+
+    Unlike `DataFrame.checkpoint`, a Parquet table lets later steps read only the columns they need, and
+    tells the optimizer its real size instead of an estimate that every join has multiplied.
+    """
+    spark = rows.sparkSession
+    folder = fresh_folder(spark)
+    rows.write.parquet(folder)
+    _checkpoints.append(folder)
+    return spark.read.schema(rows.schema).parquet(literally(folder))
+
+
+@contextmanager
+def discarding_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints that this process writes during the block when it ends.
+
+    DataFrames built in the block may rest on them, so use or store those before leaving it.
+    """
+    earlier = len(_checkpoints)
+    try:
+        yield
+    finally:
+        while len(_checkpoints) > earlier:
+            files, folder = locate(spark, _checkpoints.pop())
+            files.delete(folder, True)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
