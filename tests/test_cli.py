@@ -1,9 +1,13 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests import made_up
 from tillbook import cli
+from tillbook.sources.responses import save_responses
+from tillbook.sources.tables import Tables
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -16,10 +20,30 @@ def test_an_unknown_query_is_refused(small_dir):
         cli.main(["query", "profit", "--input", small_dir])
 
 
-def test_a_query_is_shown_and_stored(archive, small_dir, capsys):
-    cli.main(["query", "payment_summary", "--input", small_dir, "--output", archive.folder])
+def test_a_query_is_shown(spark, small_dir, capsys):
+    cli.main(["query", "payment_summary", "--input", small_dir])
     assert "TOTAL" in capsys.readouterr().out
-    assert archive.table("payment_summary").read().count() == 4
+
+
+def test_a_query_is_written_in_the_chosen_format(spark, small_dir, tmp_path, capsys):
+    cli.main(["query", "payment_summary", "--input", small_dir, "--output", str(tmp_path), "--format", "csv"])
+    (written,) = Path(capsys.readouterr().out.removeprefix("written to ").strip()).glob("*.csv")
+    header, *rows = written.read_text().splitlines()
+    assert header == "position,name,total" and len(rows) == 4
+
+
+def test_saved_answers_become_typed_tables(table, archive, tmp_path, capsys):
+    save_responses(table("erp_responses", made_up.answer({"id": 7}, {"id": False})), str(tmp_path / "answers"))
+    cli.main(["ingest", "--input", str(tmp_path / "answers"), "--output", archive.folder])
+    assert "orders: 1 rows, 1 set aside" in capsys.readouterr().out
+    assert archive.table("orders").read().first().order_id == 7
+
+
+def test_a_listed_picture_tree_can_be_read_as_an_export(spark, tmp_path):
+    (tmp_path / "pictures" / "BAGS").mkdir(parents=True)
+    (tmp_path / "pictures" / "BAGS" / "Bag.jpg").write_bytes(b"x")
+    cli.main(["pictures", "--input", str(tmp_path / "pictures"), "--output", str(tmp_path)])
+    assert Tables(spark, str(tmp_path)).picture_files.first().path == "BAGS/Bag.jpg"
 
 
 def test_without_a_period_the_sales_report_covers_the_current_shift(archive, tmp_path):

@@ -3,7 +3,6 @@
 import os.path
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,9 +118,9 @@ def test_printed_numbers(evaluate):
 def test_the_mean_price_is_rounded_once_and_exactly(evaluate):
     cases = [(f"{cents / 100:.2f}", str(count)) for cents in range(-9, 10) for count in (1, 2, 3, 4)]
     cases.append(("5000000000000.01", "1000000000000000"))
-    expected = {case: Decimal(round(Fraction(case[0]) * 100 / int(case[1]))) / 100 for case in cases}
-    expected["1", "0"] = None
-    assert evaluate(numbers.mean_to_the_cent, expected, numbers.MONEY_SUM, "bigint") == expected
+    expected = {case: f"{Decimal(case[0]) / int(case[1]):,.2f}" for case in cases}
+    expected[None, "0"] = ""
+    assert evaluate(numbers.mean_text, expected, numbers.MONEY_SUM, "bigint") == expected
 
 
 def test_typed_times(evaluate):

@@ -184,12 +184,12 @@ def test_later_purchases_change_no_recommendation(spark, awkward_dir):
 
 
 def test_planted_sessions_are_picked_for_the_right_reason(table):
-    planted = {1: "refunds", 2: "discounts", 3: "short_payments", 4: "night_orders", 5: "hours_open"}
+    planted = {1: "refunds", 2: "discounts", 3: "short_payments", 4: "stray_orders", 5: "hours_open"}
     shifts, orders, lines, payments = [], [], [], []
     for session in range(1, 41):
         odd = planted.get(session)
         closing_day = 4 if odd == "hours_open" else 1
-        rung_up_at = datetime(2024, 6, 1, 2 if odd == "night_orders" else 12)
+        rung_up_at = datetime(2024, 6, 1, 2 if odd == "stray_orders" else 12)
         shifts.append(dict(start_at="2024-06-01 08:00", stop_at=datetime(2024, 6, closing_day, 17, session)))
         for number in range(12):
             order_id = len(orders) + 1

@@ -109,8 +109,8 @@ def test_handed_over_files_lose_nothing_and_a_new_edition_replaces_the_old(spark
     amounts = [None, Decimal("0.00"), Decimal("9999999999999999.99")]
     rows = [(n, "Mar 24", name, amounts[n % 3]) for n, name in enumerate(awkward_tables.CUSTOMERS)]
     handover = Handover(spark, str(tmp_path))
-    handover.publish(spark.createDataFrame([(0, "Feb 24", "earlier", None)], schema), "month")
-    handover.publish(spark.createDataFrame(rows, schema), "month")
+    handover.publish(spark.createDataFrame([(0, "Feb 24", "earlier", None)], schema), ["month"])
+    handover.publish(spark.createDataFrame(rows, schema), ["month"])
     assert_same_rows(handover.read().collect(), [(name, *row) for name in ("csv", "json", "parquet") for row in rows])
 
     (written,) = (tmp_path / handover.current_edition() / "csv" / "month=Mar 24").glob("*.csv")

@@ -14,12 +14,17 @@ from tillbook.reports.queue import ReportQueue
 from tillbook.reports.requests import KINDS
 from tillbook.retail.sessions import default_period
 from tillbook.session import build_session
+from tillbook.sources import ingest
+from tillbook.sources.handover import FORMATS, Handover
+from tillbook.sources.models import ALL_MODELS
+from tillbook.sources.picture_folder import list_pictures
+from tillbook.sources.responses import read_responses
 from tillbook.sources.store import Archive
 from tillbook.sources.tables import Tables
 from tillbook.streaming.feeds import read_feed
 from tillbook.streaming.jobs import INPUTS
 from tillbook.streaming.upkeep import Upkeep
-from tillbook.workspace import discarding_checkpoints
+from tillbook.workspace import checkpoint, discarding_checkpoints
 
 _STREAM_JOBS = {job.__name__: job for job in INPUTS}
 
@@ -56,8 +61,22 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     writes = {"out_dir": args.output} if "out_dir" in inspect.signature(query).parameters else {}
     result = query(spark, args.input, **writes)
     if args.output:
-        result = Archive(spark, args.output).table(args.name).replace_all(result).read()
-    result.show(truncate=40)
+        handover = Handover(spark, f"{args.output}/handover/{args.name}").publish(result, formats=[args.format])
+        print(f"written to {handover.folder}/{handover.current_edition()}/{args.format}")
+    else:
+        result.show(truncate=40)
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    # As Parquet, the answers of one model can be picked out without decoding all the JSON lines again.
+    responses, archive = checkpoint(read_responses(spark, args.input)), Archive(spark, args.output)
+    for model in ALL_MODELS:
+        rows = ingest.store(responses, model, archive).read().count()
+        print(f"{model.table}: {rows} rows, {archive.quarantine(model.table).read().count()} set aside")
+
+
+def _list_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
+    list_pictures(spark, args.input).write.parquet(f"{args.output}/picture_files.parquet")
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,8 +116,12 @@ def _parser() -> argparse.ArgumentParser:
     printer.add_argument("report", help="like 'Inventory List'")
     printer.add_argument("--pictures", default=".", help="the address of the picture catalog, for thumbnails")
 
-    query = command("query", _run_query, "run a ready-made query, storing it given an output", needs_output=False)
+    query = command("query", _run_query, "show a ready-made query, or write it given an output", needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
+    query.add_argument("--format", choices=FORMATS, default="parquet")
+
+    command("ingest", _ingest, "turn a folder of saved ERP answers (JSON lines) into typed tables")
+    command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
 
     stream = command("stream", _run_stream, "keep a live table from the files landing in <input>/<table>/")
     stream.add_argument("name", choices=_STREAM_JOBS)

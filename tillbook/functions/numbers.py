@@ -3,6 +3,8 @@
 Quantities and money are decimals throughout, so no total depends on how rows were partitioned.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -35,30 +37,30 @@ def ratio(top: Column, bottom: Column) -> Column:
     return F.try_divide(top.cast("double"), bottom.cast("double"))
 
 
-def mean_to_the_cent(total: Column, count: Column) -> Column:
-    """`total / count` rounded half-even to two places; null where `count` is 0.
-
-    Decimal division rounds its own result first, which can turn a near tie into a tie, so the
-    decision is taken on the remainder in whole cents.
-    """
-    count = F.nullif(count, F.lit(0))
-    cents = (total * 100).cast(DecimalType(30, 0))
-    remainder = F.pmod(cents, count)
-    lower = ((cents - remainder) / count).cast(DecimalType(30, 0))
-    goes_up = remainder * 2 + F.pmod(lower, F.lit(2)) > count
-    return ((lower + goes_up.cast("int")) / 100).cast(MONEY_SUM)
-
-
 def formatted(value: Column, pattern: str) -> Column:
     """`value` printed by a `java.text.DecimalFormat` pattern, rounding half-even."""
     return F.call_function("format_number", value, F.lit(pattern))
 
 
 def number_text(value: Column | str) -> Column:
-    """A number as the reports print it, like `-1,234.50`; null prints as an empty text."""
+    """A number as the reports print it, like `-1,234.50`, rounded half-even; null prints as an empty text."""
     return F.coalesce(F.format_number(value, 2), F.lit(""))
 
 
+def mean_text(total: Column, count: Column) -> Column:
+    """The exact mean of `count` amounts that add up to `total`, printed like `number_text`.
+
+    Decimal division rounds its own result first, which can turn a near tie into a tie, so whether to
+    round up is decided on the remainder in whole cents.
+    """
+    cents = (F.abs(total) * 100).cast(DecimalType(30, 0))
+    lower = F.floor(F.try_divide(cents, count))
+    remainder = (cents - lower * count).cast("bigint")
+    goes_up = remainder * 2 + lower.cast("bigint") % 2 > count
+    size = F.format_number((lower + goes_up.cast("int")) * Decimal("0.01"), 2)
+    return F.concat_ws("", F.when(total < 0, "-"), size)
+
+
 def number_or_dashes(value: Column) -> Column:
     """Like `number_text`, but exactly zero prints as `--`."""
     return F.when(value == 0, "--").otherwise(number_text(value))

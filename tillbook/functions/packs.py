@@ -37,7 +37,8 @@ def pack_size(category: Column, uom: Column, rules: Sequence[PackRule] = PACK_RU
 
 def whole_packs(qty: Column, size: Column) -> Column:
     """`qty / size` rounded towards minus infinity, exactly."""
-    return ((qty - F.pmod(qty, size)) / size).cast("bigint")
+    units = F.floor(qty).cast("bigint")
+    return F.call_function("div", units - F.pmod(units, size), size)
 
 
 def in_packs(
@@ -57,14 +58,14 @@ def in_packs(
         number = F.when(qty < 0, formatted(qty, "0.0#")).otherwise(number)
 
     packs = whole_packs(qty, size)
-    rest = F.bround(F.pmod(qty, size), 2).cast(MONEY)
+    rest = F.bround(qty - packs * size, 2).cast(MONEY)
     pack_name = _from_first_rule(category, uom, rules, lambda rule: getattr(rule, style)[0])
     unit_name = _from_first_rule(category, uom, rules, lambda rule: getattr(rule, style)[1])
     packed = F.when(packs != 0, F.concat_ws(" ", packs, pack_name))
     loose = F.when(
         (packs == 0) | ((rest != 0) & (size > 1)), F.concat_ws(" ", formatted(rest, "0.##"), unit_name)
     )
-    text = F.when(packs.isNull(), F.concat(number, F.lit(" "), uom)).otherwise(
+    text = F.when(size.isNull() | qty.isNull(), F.concat(number, F.lit(" "), uom)).otherwise(
         F.concat_ws(" - ", packed, loose)
     )
     return Packed(packs, rest, text)

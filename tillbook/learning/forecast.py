@@ -18,8 +18,9 @@ def _smoothed_rate(half_life: int, weeks: range) -> Column:
     """The aggregate for a product's weighted mean demand over `weeks`; a week without sales counts as 0."""
     age = F.col("weeks_ago") - weeks.start
     all_weights = sum(0.5 ** (week / half_life) for week in range(len(weeks)))
-    weighted = F.sum(F.when(age >= 0, F.col("qty").cast("double") * F.pow(0.5, age / half_life)))
-    return F.coalesce(weighted, F.lit(0.0)) / all_weights
+    # Whole millionths add up exactly, so the forecast does not depend on the order in which rows arrive.
+    millionths = F.rint(F.col("qty").cast("double") * F.pow(0.5, age / half_life) * 1e6)
+    return F.sum(F.when(age >= 0, millionths).otherwise(0)) / 1e6 / all_weights
 
 
 def _recent_demand(horizon: int) -> Column:

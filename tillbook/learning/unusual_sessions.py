@@ -4,14 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum, or_zero
-from tillbook.functions.times import local_month, seconds_between, to_local
+from tillbook.functions.times import local_month, seconds_between
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import once, stack
 from tillbook.retail.orders import not_cancelled
 from tillbook.settings import LOCAL_ZONE, Zone
 from tillbook.workspace import checkpoint
 
-TRADING_HOURS = range(7, 22)
 REVIEW_FROM = 3.0
 
 # Each counted warning sign, with the count that says how often a session had the chance to show it.
@@ -19,9 +18,9 @@ _SIGNS = {
     "refunds": ("refund_lines", "line_count"),
     "discounts": ("discounted_lines", "line_count"),
     "short_payments": ("short_orders", "order_count"),
-    "night_orders": ("night_orders", "order_count"),
+    "stray_orders": ("stray_orders", "order_count"),
 }
-_COUNTS = ("order_count", "line_count", "refund_lines", "discounted_lines", "short_orders", "night_orders")
+_COUNTS = ("order_count", "line_count", "refund_lines", "discounted_lines", "short_orders", "stray_orders")
 
 
 def _flagged_lines(lines: DataFrame, zone: Zone) -> DataFrame:
@@ -44,11 +43,16 @@ def _flagged_lines(lines: DataFrame, zone: Zone) -> DataFrame:
 def session_signs(
     sessions: DataFrame, orders: DataFrame, lines: DataFrame, payments: DataFrame, zone: Zone = LOCAL_ZONE
 ) -> DataFrame:
-    """Per session: how long it was open, its orders and lines, and how many show each warning sign."""
-    at_night = ~F.hour(to_local(F.col("ts"), zone)).between(TRADING_HOURS[0], TRADING_HOURS[-1])
+    """Per session: how long it was open, its orders and lines, and how many show each warning sign.
+
+    A stray order is one that was rung up before its session was opened or after it was closed.
+    """
+    billed = once(not_cancelled(orders), "order_id", "session_id", "ts", "amount_total")
+    is_stray = ~F.col("ts").between(F.col("start_at"), F.col("stop_at"))
+    placed = lookup(billed, sessions.select("session_id", "start_at", "stop_at"), ["session_id"])
     per_order = (
         stack(
-            once(not_cancelled(orders), "order_id", "session_id", "amount_total", at_night.alias("at_night")),
+            placed.select("order_id", "session_id", "amount_total", is_stray.alias("is_stray")),
             once(payments, "payment_id", "order_id", "amount"),
             _flagged_lines(lines, zone),
         )
@@ -60,7 +64,7 @@ def session_signs(
             F.count_if("is_refund").alias("refund_lines"),
             F.count_if("is_discounted").alias("discounted_lines"),
             (money_sum("amount") < F.max("amount_total")).cast("int").alias("short_orders"),
-            F.count_if("at_night").alias("night_orders"),
+            F.count_if("is_stray").alias("stray_orders"),
         )
     )
     counts = per_order.groupBy("session_id").agg(*(F.sum(name).alias(name) for name in _COUNTS))
@@ -79,23 +83,22 @@ def score_sessions(signs: DataFrame, review_from: float = REVIEW_FROM) -> DataFr
     """Add a `score` in standard deviations, its `main_reason`, and whether the session `needs_review`.
 
     Each count is set against what a session of that size would show at the overall rate, so one refund
-    in a quiet shift is not an alarm. Opening hours are set against the median and quartiles, which the
-    odd sessions themselves cannot shift.
+    in a quiet shift is not an alarm. Opening hours are compared on a log scale, and too short counts too.
     """
     signs = checkpoint(signs)
     log_hours = F.when(F.col("hours_open").isNotNull(), F.log1p(F.greatest("hours_open", F.lit(0.0))))
     overall = signs.agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
-        F.percentile_approx(log_hours, [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.avg(log_hours).alias("usual_hours"),
+        # Where all shifts are about equally long, a tenth more or less is still no surprise.
+        F.greatest(F.stddev_pop(log_hours), F.lit(0.1)).alias("spread_of_hours"),
     ).first()
 
     deviations = {
         reason: _excess(F.col(count), F.col(chances) * ((overall[count] or 0) / (overall[chances] or 1)))
         for reason, (count, chances) in _SIGNS.items()
     }
-    lower, median, upper = overall["quartiles"] or (0.0, 0.0, 0.0)
-    # Quartiles lie 1.35 standard deviations apart. Shifts of all but equal length still get a tenth of slack.
-    deviations["hours_open"] = F.abs(log_hours - median) / max((upper - lower) / 1.35, 0.1)
+    deviations["hours_open"] = F.abs(log_hours - F.lit(overall["usual_hours"])) / overall["spread_of_hours"]
 
     excesses = {reason: F.greatest(deviation, F.lit(0.0)) for reason, deviation in deviations.items()}
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))

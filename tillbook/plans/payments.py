@@ -46,8 +46,8 @@ def export_deposit_files(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = payments.deposits(tables.pos_payments, tables.pos_orders).select(
         "payment_id", month_text(local_day(F.col("ts"))).alias("month"), "customer", "amount_in", "amount_out"
     )
-    folder = f"{open_archive(spark, out_dir).folder}/handover/customer_deposits"
-    return Handover(spark, folder).publish(rows, partition_by="month").read()
+    folder = f"{open_archive(spark, out_dir).folder}/handover/monthly_deposits"
+    return Handover(spark, folder).publish(rows, partition_by=["month"]).read()
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def utc_to_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_variant_sales(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """Quantity, total and mean price per variant, before any row is dropped for its category."""
-    return sales.variant_totals(sales.sold_in(Tables(spark, data_dir).pos_lines, period)).drop("rounded_price")
+    return sales.variant_totals(sales.sold_in(Tables(spark, data_dir).pos_lines, period)).drop("price_text")
 
 
 def first_uom_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def products_section(pictured: DataFrame) -> Section:
     texts = {
         "Product": F.col("product"),
         "Qty": F.col("qty_text"),
-        "Unit Price": number_text("rounded_price"),
+        "Unit Price": F.col("price_text"),
         "Total Price": number_text("total_price"),
         "Image": F.col("link"),
     }

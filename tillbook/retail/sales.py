@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.labels import base_name, colour, short_label
-from tillbook.functions.numbers import MONEY_SUM, QTY_SUM, mean_to_the_cent, ratio
+from tillbook.functions.numbers import MONEY_SUM, QTY_SUM, mean_text, ratio
 from tillbook.functions.packs import pack_text
 from tillbook.functions.times import within
 from tillbook.operators.intervals import totals_in_periods
@@ -49,7 +49,7 @@ def _with_mean_price(totals: DataFrame) -> DataFrame:
             "qty": F.col("qty").cast(QTY_SUM),
             "total_price": F.col("total_price").cast(MONEY_SUM),
             "unit_price": ratio(price_sum, priced_lines),
-            "rounded_price": mean_to_the_cent(price_sum, priced_lines),
+            "price_text": mean_text(price_sum, priced_lines),
         }
     ).drop("price_sum", "priced_lines")
 
@@ -57,7 +57,7 @@ def _with_mean_price(totals: DataFrame) -> DataFrame:
 def variant_totals(lines: DataFrame) -> DataFrame:
     """Signed `qty` and `total_price` per variant, and `unit_price`, the plain mean of its lines' prices.
 
-    That mean is not the total over the quantity. `rounded_price` is the same mean, exact to the cent.
+    That mean is not the total over the quantity. `price_text` is the same mean as it is printed.
     """
     counted = once(lines, "line_id", *VARIANT, "qty", "unit_price", "price_total")
     totals = counted.groupBy(*VARIANT).agg(*(total.alias(name) for name, total in _line_totals().items()))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,13 @@ class Handover:
         self.folder = folder
         self._commits = Commits(spark, folder)
 
-    def publish(self, rows: DataFrame, partition_by: str, formats: Sequence[str] = FORMATS) -> "Handover":
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), formats: Sequence[str] = FORMATS) -> Self:
         """Write `rows` as the new edition, in a folder per format and value of `partition_by`."""
         edition = self._commits.next_version()
-        arranged = checkpoint(rows.hint("rebalance", partition_by))
+        arranged = checkpoint(rows.hint("rebalance", *partition_by))
 
         def write_format(name: str) -> None:
-            writer = arranged.write.partitionBy(partition_by).options(**(_CSV if name == "csv" else {}))
+            writer = arranged.write.partitionBy(*partition_by).options(**(_CSV if name == "csv" else {}))
             writer.save(f"{self.folder}/{edition}/{name}", format=name)
 
         side_by_side(self.spark, *(partial(write_format, name) for name in formats))

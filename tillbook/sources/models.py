@@ -159,3 +159,5 @@ GROUPED_SALES = Model(
         "total_price": ("price_total", money),
     },
 )
+
+ALL_MODELS = (ORDERS, PAYMENTS, MOVES, QUANTS, VARIANTS, TEMPLATES, ATTRIBUTE_VALUES, CATEGORIES, GROUPED_SALES)

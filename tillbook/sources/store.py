@@ -6,6 +6,7 @@ recorded. Nothing that an earlier write left is changed or deleted.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,11 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._commits.versions())
 
-    def replace_all(self, rows: DataFrame) -> "StoredTable":
+    def replace_all(self, rows: DataFrame) -> Self:
         """Make `rows` the whole table."""
         return self._write(rows, replaces="all")
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> "StoredTable":
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> Self:
         """Put `rows` in place of the stored rows with the same keys and leave the others as written.
 
         `keys`, if given, lists all the keys to replace; those without new rows are thereby cleared.
@@ -76,7 +77,7 @@ class StoredTable:
         live = self._live_versions()
         return [version for version in self._commits.versions() if version not in live]
 
-    def _write(self, rows: DataFrame, replaces: str, keys: DataFrame | None = None) -> "StoredTable":
+    def _write(self, rows: DataFrame, replaces: str, keys: DataFrame | None = None) -> Self:
         version = self._commits.next_version()
         rows.write.parquet(self._path("rows", version), partitionBy=self.partition_by)
         if keys is not None:

@@ -22,6 +22,7 @@ from tillbook.sources.store import StoredTable
 from tillbook.streaming.upkeep import Journal, Upkeep
 
 # A stream's join is never split at run time, so each order's payments are spread over this many keys.
+# The keys are part of the stored state: a stream must be started afresh if this changes.
 ORDER_SPREAD = 4
 
 
