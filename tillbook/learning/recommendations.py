@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import moment
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import numbered, running
-from tillbook.operators.shaping import stack
+from tillbook.operators.shaping import once, stack
 from tillbook.retail.orders import with_customer
 
 # One product leads to another if that makes up this share of all steps to or from it.
@@ -51,7 +51,7 @@ def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int =
     """
     known = lines.where((F.col("qty") > 0) & (F.col("ts") < moment(now)))
     first_purchases = (
-        with_customer(known.select("line_id", "order_id", "product_id", "ts"), orders)
+        with_customer(once(known, "line_id", "order_id", "product_id", "ts"), orders)
         .groupBy("customer_id", "product_id")
         .agg(F.min("ts").alias("ts"), F.min("line_id").alias("line_id"))
     )

@@ -19,6 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     but only when both sides come straight out of a shuffle. A table that was just grouped by the same
     keys would skip its shuffle and leave the hot key in one task. Null-safe equality hashes the keys
     differently, which gives each side a shuffle of its own.
+
+    Drop repeated rows first: copies compress so well that Spark would not see their partition as large.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     known = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
@@ -45,10 +47,11 @@ class FanOut:
         size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         return cls(kept, size <= BROADCAST_BYTES)
 
-    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows that `join` would repeat at least once."""
-        wanted = self.table.select(*keys).distinct()
-        return lookup(rows, wanted.hint("broadcast" if self.is_small else "merge"), keys, "left_semi")
+    def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Drop early the rows whose keys this side lacks, if that can be done without a shuffle."""
+        if not self.is_small:
+            return rows
+        return rows.join(F.broadcast(self.table.select(*keys)), list(keys), "left_semi")
 
     def join(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every row once for each row of this side that has its keys."""

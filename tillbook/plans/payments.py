@@ -75,6 +75,6 @@ def default_period(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 def audit_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repeated, late and orphaned rows per exported table. The orphans are set aside."""
-    tables = Tables(spark, data_dir)
-    orphaned = open_archive(spark, out_dir).quarantine("orphans").replace_all(audit.orphans(tables))
-    return audit.export_health(tables, orphaned.read())
+    findings = audit.examine(Tables(spark, data_dir))
+    open_archive(spark, out_dir).quarantine("orphans").replace_all(audit.orphans(findings))
+    return audit.export_health(findings)

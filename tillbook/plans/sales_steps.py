@@ -73,7 +73,7 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_folder_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """What lies in the cloud drive's folders that are named after a sold category."""
     contents = drive.folder_contents(Tables(spark, data_dir).drive_files, distinct_categories(spark, data_dir))
-    return contents.select("folder", "file_id", "name", "url").distinct()
+    return contents.select("folder", "file_id", "name", "url")
 
 
 def filter_payment_methods(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:

@@ -9,6 +9,7 @@ from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import stack
 from tillbook.sources.tables import Tables
+from tillbook.workspace import checkpoint
 
 # For each audited table, its columns that point at the column of the same name in another table.
 REFERENCES = {
@@ -19,39 +20,42 @@ REFERENCES = {
 }
 
 
-def orphans(tables: Tables) -> DataFrame:
-    """Each row, as JSON, once for every `failed_reference` of it that leads nowhere."""
-    found = []
-    for name, references in REFERENCES.items():
-        rows = getattr(tables, name)
-        for column, target in references.items():
-            known = getattr(tables, target).select(column).distinct()
-            found.append(
-                lookup(rows, known, [column], "left_anti").select(
-                    F.lit(name).alias("table_name"),
-                    F.col(rows.columns[0]).alias("row_id"),
-                    F.lit(f"{target}.{column}").alias("failed_reference"),
-                    F.col(column).alias("missing_id"),
-                    F.to_json(F.struct(*rows.columns)).alias("raw"),
-                )
-            )
-    return stack(*found).distinct()
-
-
-def export_health(tables: Tables, orphaned: DataFrame, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Per audited table: its rows, and how many are repeats, arrived late or are among `orphaned`."""
-    counts = []
-    for name in REFERENCES:
-        rows = getattr(tables, name)
-        is_late = (F.col("synced_at") - F.col("ts") > F.lit(late_after)).alias("is_late")
-        copies = rows.groupBy(rows.columns[0], is_late).agg(F.count("*").alias("copies"))
-        counts.append(
-            copies.agg(
-                F.lit(name).alias("table_name"),
-                or_zero(F.sum("copies")).alias("row_count"),
-                or_zero(F.sum(F.col("copies") - 1)).alias("repeated_rows"),
-                F.count_if("is_late").alias("late_rows"),
-            )
-        )
-    orphan_counts = orphaned.groupBy("table_name").agg(F.count_distinct("row_id").alias("orphan_rows"))
-    return stack(*counts).join(orphan_counts, "table_name", "left").fillna({"orphan_rows": 0})
+def _examine(tables: Tables, name: str, late_after: timedelta) -> DataFrame:
+    rows = getattr(tables, name)
+    checked = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    failures = []
+    for column, target in REFERENCES[name].items():
+        known = getattr(tables, target).select(column).distinct().withColumn(target, F.lit(True))
+        checked = lookup(checked, known, [column], "left")
+        failures.append(F.when(F.col(target).isNull(), f"{target}.{column}"))
+
+    is_orphan = F.coalesce(*failures).isNotNull()
+    return checked.groupBy(
+        F.lit(name).alias("table_name"),
+        F.when(is_orphan, F.col(rows.columns[0])).alias("row_id"),
+        F.when(is_orphan, F.to_json(F.struct(*rows.columns))).alias("raw"),
+        F.array(*failures).alias("failures"),
+    ).agg(
+        F.sum("_copies").alias("row_count"),
+        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.count_if(F.col("synced_at") - F.col("ts") > F.lit(late_after)).alias("late_rows"),
+        F.count_if(is_orphan).alias("orphan_rows"),
+    )
+
+
+def examine(tables: Tables, late_after: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Go through the audited tables once. The findings are a row per orphan and one per table for the rest."""
+    return checkpoint(stack(*(_examine(tables, name, late_after) for name in REFERENCES)))
+
+
+def orphans(findings: DataFrame) -> DataFrame:
+    """Each orphaned row, as JSON, once for every `failed_reference` of it that leads nowhere."""
+    failed = F.explode(F.array_compact("failures")).alias("failed_reference")
+    return findings.select("table_name", "row_id", failed, "raw")
+
+
+def export_health(findings: DataFrame) -> DataFrame:
+    """Per audited table, even an empty one: its rows, and how many are repeats, late or orphaned."""
+    every_table = findings.sparkSession.range(1).select(F.explode(F.lit(list(REFERENCES))).alias("table_name"))
+    counts = [or_zero(F.sum(name)).alias(name) for name in ("row_count", "repeated_rows", "late_rows", "orphan_rows")]
+    return stack(findings, every_table).groupBy("table_name").agg(*counts)

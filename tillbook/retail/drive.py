@@ -16,7 +16,7 @@ def folder_contents(drive: DataFrame, names: DataFrame) -> DataFrame:
     """
     live = once(drive.where(F.col("is_folder") & ~F.col("trashed")), "file_id", "name").toDF("parent_id", "folder")
     chosen = lookup(live, names.toDF("folder"), ["folder"], "left_semi")
-    return lookup(drive, chosen, ["parent_id"])
+    return lookup(drive.distinct(), chosen, ["parent_id"])
 
 
 def link_index(drive: DataFrame, categories: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def customer_sketches(lines: DataFrame, orders: DataFrame, *by: Column) -> DataF
     """A `sketch` of the customers who bought each category, for each value of `by`."""
     bought = lines.where((F.col("qty") > 0) & F.col("category").isNotNull()).select("category", *by, "order_id")
     groups = bought.columns[:-1]
-    buyers = with_customer(bought, orders)
+    buyers = with_customer(bought.distinct(), orders)
     return buyers.groupBy(*groups).agg(F.theta_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
 
 
