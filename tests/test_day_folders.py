@@ -1,0 +1,75 @@
+"""Exports with a folder per day give the same results, and only the days in question are opened."""
+
+import shutil
+from datetime import date, datetime
+from pathlib import Path
+
+import pytest
+
+from tests import made_up
+from tests.comparing import assert_matches_sql
+from tests.test_queries_against_sql import EXACT, sql_of
+from tillbook.plans import reports, sales, stock
+from tillbook.sources.tables import SCHEMAS, Tables, write_by_day
+
+TIMED = ("pos_lines", "pos_orders", "pos_payments", "stock_moves")
+
+
+def in_day_folders(spark, source: str, target: Path) -> str:
+    target.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        if name in TIMED:
+            write_by_day(getattr(Tables(spark, source), name), str(target), name)
+        else:
+            shutil.copy(f"{source}/{name}.parquet", target)
+    return str(target)
+
+
+@pytest.fixture(scope="module")
+def awkward_days(spark, awkward_dir, tmp_path_factory) -> str:
+    return in_day_folders(spark, awkward_dir, tmp_path_factory.mktemp("days"))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "sales_by_variant",
+        "customer_deposits",
+        "stock_ledger",
+        "shop_replenishment",
+        "refile_late_sales",
+        "requested_payment_totals",
+        "requested_sales_reports",
+        "movement_report",
+    ],
+)
+def test_day_folders_change_no_result(spark, awkward_dir, awkward_days, name):
+    assert_matches_sql(EXACT[name](spark, awkward_days), sql_of(name), awkward_dir)
+
+
+def test_reports_never_open_earlier_days(spark, tmp_path):
+    june = ("2024-06-01 9:00:00", "2024-06-02 9:00:00")
+    exports = made_up.write_tables(
+        tmp_path / "exports",
+        product_variants=[dict(category="BAGS")],
+        pos_sessions=[dict(start_at="2024-06-01")],
+        report_requests=[made_up.request("sales", *june), made_up.request("movement", *june, product="Bag")],
+        **dict.fromkeys(TIMED, [dict(ts="2024-01-01"), dict(ts="2024-05-31"), dict(ts="2024-06-01 12:00")]),
+    )
+    days = in_day_folders(spark, exports, tmp_path / "days")
+    for earlier in Path(days).glob("*/ts_date=2024-05-31/*.parquet"):
+        # Ruined on purpose: a job that opens this file fails.
+        earlier.write_bytes(b"not Parquet")
+
+    assert {row.outcome for row in reports.run_report_queue(spark, days).collect()} == {"filed"}
+    assert reports.sales_report(spark, days, datetime(2024, 6, 1, 9), datetime(2024, 6, 2)).count() > 0
+    assert stock.stock_ledger(spark, days, start=date(2024, 6, 1)).count() == 1
+    with pytest.raises(Exception, match="ts_date=2024-05-31"):
+        sales.sales_by_variant(spark, days).collect()
+
+
+def test_filters_and_columns_reach_the_scan(spark, small_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = EXACT["customer_deposits"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(method,Customer Account)" in plan and "IsNotNull(customer_id)" in plan
+    assert "synced_at" not in plan and "amount_total" not in plan

@@ -42,8 +42,9 @@ def comparisons(request, spark):
 
     def compare(name: str, data_dir: str) -> tuple[int, str]:
         current.plans = []
-        result = EXACT[name](spark, data_dir)
-        return assert_matches_sql(result, sql_of(name), data_dir), "\n".join([*current.plans, plan_of(result)])
+        result = all_queries()[name](spark, data_dir)
+        row_count = assert_matches_sql(result, sql_of(name), data_dir) if name in EXACT else len(result.collect())
+        return row_count, "\n".join([*current.plans, plan_of(result)])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
@@ -65,6 +66,13 @@ def test_query_matches_its_sql(comparisons, name, tables):
         assert row_count > 0, "the awkward tables should give every query something to show"
 
 
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in EXACT])
+@pytest.mark.parametrize("tables", ["small_dir"])
+def test_query_without_sql_has_a_plan_that_scales(comparisons, name, tables):
+    row_count, plans = comparisons[name, tables].result()
+    assert row_count > 0 and not UNSCALABLE.search(plans)
+
+
 def test_the_plan_check_sees_what_it_is_meant_to(spark):
     assert UNSCALABLE.search(plan_of(spark.sql("SELECT row_number() OVER (ORDER BY id) FROM range(3)")))
     assert UNSCALABLE.search(plan_of(spark.sql("SELECT * FROM range(3) a JOIN range(3) b ON a.id < b.id")))

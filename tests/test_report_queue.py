@@ -96,6 +96,14 @@ def test_a_later_request_replaces_a_filed_report_whatever_its_name_holds(spark,
     )
 
 
+def test_refiling_brings_late_rows_into_a_filed_report(spark, tmp_path, archive):
+    asked = [request("movement", "2024-06-01 9:00:00", "2024-06-02 9:00:00", product="Bag")]
+    for moves in (1, 2):
+        exports = made_up.write_tables(tmp_path / str(moves), report_requests=asked, stock_moves=[{}] * moves, **BAGS)
+        ReportQueue(Tables(spark, exports), archive).run(refile=True)
+    assert archive.reports("movement").read().count() == 2
+
+
 def test_a_sales_report_replaces_itself_even_when_empty_and_no_other(spark, tmp_path, archive, empty_dir):
     exports = made_up.write_tables(tmp_path / "exports", **BAGS)
     start = datetime(2024, 6, 1)

@@ -30,7 +30,7 @@ _STREAM_JOBS = {job.__name__: job for job in INPUTS}
 
 
 def _run_queue(spark: SparkSession, args: argparse.Namespace) -> None:
-    outcomes = ReportQueue(Tables(spark, args.input, args.companies), Archive(spark, args.output)).run()
+    outcomes = ReportQueue(Tables(spark, args.input, args.companies), Archive(spark, args.output)).run(args.refile)
     outcomes.groupBy("outcome", "reason").count().orderBy("outcome", "reason").show(truncate=False)
 
 
@@ -100,7 +100,8 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     queue = command("queue", _run_queue, "file every requested report, resuming after a stop")
-    queue.add_argument("--companies", type=int, nargs="+", help="limit the reports to these companies")
+    queue.add_argument("--companies", type=int, nargs="+", help="limit payments and stock to these companies")
+    queue.add_argument("--refile", action="store_true", help="also make the filed reports again, with late rows")
 
     sales = command("sales", _file_sales, "file the sales report of one period")
     sales.add_argument("--start", type=datetime.fromisoformat, help="local time; default: the latest session's start")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.numbers import qty_sum
 from tillbook.functions.times import moment
 from tillbook.operators.shaping import once
+from tillbook.operators.time_filters import until
 from tillbook.workspace import checkpoint
 
 HALF_LIVES_IN_WEEKS = (8, 16, 32, 64)
@@ -49,7 +50,7 @@ def forecast_demand(
     Most products sell now and then, so their last few weeks say little and a long, fading memory does
     better. `recent_qty`, the demand of the last `horizon` weeks, is given for comparison.
     """
-    known = lines.where((F.col("qty") > 0) & (F.col("ts") < moment(first_week)))
+    known = until(lines, moment(first_week), include_end=False).where(F.col("qty") > 0)
     weeks_ago = F.floor((F.datediff(F.lit(first_week), F.col("ts").cast("date")) - 1) / 7).alias("weeks_ago")
     weekly = checkpoint(
         once(known, "line_id", "product_id", weeks_ago, "qty")

@@ -9,6 +9,7 @@ from tillbook.functions.times import moment
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import numbered, running
 from tillbook.operators.shaping import once, stack
+from tillbook.operators.time_filters import until
 from tillbook.retail.orders import with_customer
 
 # One product leads to another if that makes up this share of all steps to or from it.
@@ -49,7 +50,7 @@ def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int =
     A product scores the summed confidence of the rules that lead to it from what the customer owns.
     Best sellers fill the places that the rules leave open.
     """
-    known = lines.where((F.col("qty") > 0) & (F.col("ts") < moment(now)))
+    known = until(lines, moment(now), include_end=False).where(F.col("qty") > 0)
     first_purchases = (
         with_customer(once(known, "line_id", "order_id", "product_id", "ts"), orders)
         .groupBy("customer_id", "product_id")

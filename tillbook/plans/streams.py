@@ -1,6 +1,7 @@
 """The live tables, backfilled: each query replays the exported tables as streams and returns the result."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,13 @@ from tillbook.sources.tables import Tables
 from tillbook.streaming import jobs
 from tillbook.streaming.feeds import replay
 from tillbook.streaming.upkeep import Upkeep
+from tillbook.workspace import side_by_side
 
 
 def _backfill(job: Callable, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     tables, archive = Tables(spark, data_dir), open_archive(spark, out_dir)
-    streams = [replay(tables, name, f"{archive.folder}/landing") for name in jobs.INPUTS[job]]
+    landing = f"{archive.folder}/landing"
+    streams = side_by_side(spark, *(partial(replay, tables, name, landing) for name in jobs.INPUTS[job]))
     return job(*streams, Upkeep(archive)).read()
 
 

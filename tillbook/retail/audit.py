@@ -27,7 +27,8 @@ def _examine(tables: Tables, name: str, late_after: timedelta) -> DataFrame:
     for column, target in REFERENCES[name].items():
         known = getattr(tables, target).select(column).distinct().withColumn(target, F.lit(True))
         checked = lookup(checked, known, [column], "left")
-        failures.append(F.when(F.col(target).isNull(), f"{target}.{column}"))
+        failure = F.struct(F.lit(f"{target}.{column}").alias("failed_reference"), F.col(column).alias("missing_id"))
+        failures.append(F.when(F.col(target).isNull(), failure))
 
     is_orphan = F.coalesce(*failures).isNotNull()
     return checked.groupBy(
@@ -50,8 +51,7 @@ def examine(tables: Tables, late_after: timedelta = timedelta(hours=24)) -> Data
 
 def orphans(findings: DataFrame) -> DataFrame:
     """Each orphaned row, as JSON, once for every `failed_reference` of it that leads nowhere."""
-    failed = F.explode(F.array_compact("failures")).alias("failed_reference")
-    return findings.select("table_name", "row_id", failed, "raw")
+    return findings.select("table_name", "row_id", F.inline(F.array_compact("failures")), "raw")
 
 
 def export_health(findings: DataFrame) -> DataFrame:

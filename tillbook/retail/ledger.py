@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import QTY, QTY_SUM
-from tillbook.functions.times import moment, within
+from tillbook.functions.times import moment
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import numbered, running
 from tillbook.operators.shaping import once, stack
+from tillbook.operators.time_filters import during, since
 from tillbook.retail.stock import first_stock_rows, own_locations, own_stock, summed_stock
 from tillbook.settings import SHOP, WAREHOUSE, Period
 
@@ -34,7 +35,7 @@ def done_moves(moves: DataFrame, *also: Column | str) -> DataFrame:
 
 def moved_in(moves: DataFrame, period: Period | None) -> DataFrame:
     """The moves of the period, both ends included."""
-    return moves.where(within(F.col("ts"), period, include_end=True))
+    return during(moves, period, include_end=True)
 
 
 def journal(moves: DataFrame, period: Period | None) -> DataFrame:
@@ -117,7 +118,7 @@ def stock_ledger(
         moves, stock = (rows.where(F.col(match_on).isin(list(products))) for rows in (moves, stock))
     if start is not None:
         # A balance depends only on later moves, so older ones need not be read. Later ones must be.
-        moves = moves.where(F.col("ts") >= moment(start))
+        moves = since(moves, moment(start))
 
     label = ["label"] if match_on == "label" else []
     entries = with_change(entries_at(moves, locations, "ts", "reference", *label), net_self_moves)

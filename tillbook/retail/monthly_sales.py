@@ -1,12 +1,13 @@
 """A stored table of sales per month that stays right when offline tills deliver weeks late."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import local_month, moment
+from tillbook.functions.times import local_month, moment, to_utc
 from tillbook.operators.shaping import once
+from tillbook.operators.time_filters import since, until
 from tillbook.settings import LOCAL_ZONE, Zone
 from tillbook.sources.store import Archive, StoredTable
 
@@ -43,9 +44,10 @@ def file_monthly_sales(
 def _in_touched_months(lines: DataFrame, arrived_since: datetime, zone: Zone) -> DataFrame:
     month = local_month(F.col("ts"), zone)
     arrivals = lines.where(F.col("synced_at") >= moment(arrived_since))
-    # One value per calendar month. As literals they let the scan skip files from other times.
+    # One value per calendar month. As literals they let the scan skip the days around them.
     touched = arrivals.agg(F.collect_set(month)).first()[0]
     if not touched:
         return lines.limit(0)
-    around = F.col("ts").between(moment(min(touched)) - timedelta(days=1), moment(max(touched)) + timedelta(days=32))
-    return lines.where(around & month.isin(touched))
+    start = to_utc(moment(min(touched)), zone)
+    end = to_utc(moment(max(touched)) + F.expr("INTERVAL 1 MONTH"), zone)
+    return until(since(lines, start), end, include_end=False).where(month.isin(touched))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum
-from tillbook.functions.times import within
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import once, stack
+from tillbook.operators.time_filters import during
 from tillbook.settings import Period
 from tillbook.sources.store import StoredTable
 from tillbook.workspace import checkpoint
@@ -14,7 +14,7 @@ from tillbook.workspace import checkpoint
 
 def placed_in(orders: DataFrame, period: Period | None) -> DataFrame:
     """The orders placed in the period, both ends included."""
-    return orders.where(within(F.col("ts"), period, include_end=True))
+    return during(orders, period, include_end=True)
 
 
 def not_cancelled(orders: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY_SUM, money_sum
-from tillbook.functions.times import within
 from tillbook.operators.intervals import rows_in_periods
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running
 from tillbook.operators.shaping import once, stack
+from tillbook.operators.time_filters import days_around, during
 from tillbook.retail.orders import of_known_customers, placed_in, with_customer
 from tillbook.settings import METHODS, PaymentMethods, Period
 
@@ -19,7 +19,7 @@ TOTAL = "TOTAL"
 
 def made_in(payments: DataFrame, period: Period | None) -> DataFrame:
     """The payments made in the period, both ends included."""
-    return payments.where(within(F.col("ts"), period, include_end=True))
+    return during(payments, period, include_end=True)
 
 
 def made_by(payments: DataFrame, *methods: str) -> DataFrame:
@@ -60,8 +60,9 @@ def method_totals_by_period(
     grows with payments plus periods, however much the periods overlap.
     """
     keys = [name for name in periods.columns if name not in ("start", "end")]
+    known = made_by(days_around(payments, periods), *methods.known.values())
     paid = (
-        once(made_by(payments, *methods.known.values()), "payment_id", "ts", "method", "amount")
+        once(known, "payment_id", "ts", "method", "amount")
         .groupBy("ts")
         .agg(*method_sums(methods.known), F.lit(0).alias("side"))
     )
@@ -117,6 +118,7 @@ def deposits_by_period(
     payments: DataFrame, orders: DataFrame, periods: DataFrame, account: str = METHODS.account
 ) -> DataFrame:
     """`deposits` for a whole table of periods from `start` to `end`, both included."""
+    payments, orders = days_around(payments, periods), days_around(orders, periods)
     customers = once(of_known_customers(orders), "order_id", "customer", F.col("ts").alias("ordered_at"))
     posted = lookup(account_payments(payments, account), customers, ["order_id"])
     to_the_next_second = periods.withColumns(

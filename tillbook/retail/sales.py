@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.labels import base_name, colour, short_label
 from tillbook.functions.numbers import MONEY_SUM, QTY_SUM, mean_text, ratio
 from tillbook.functions.packs import pack_text
-from tillbook.functions.times import within
 from tillbook.operators.intervals import totals_in_periods
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import once
+from tillbook.operators.time_filters import days_around, during
 from tillbook.retail.catalog import category_units
 from tillbook.settings import PACK_RULES, PackRule, Period
 
@@ -21,7 +21,7 @@ VARIANT = ["product_id", "label", "category"]
 
 def sold_in(lines: DataFrame, period: Period | None) -> DataFrame:
     """The lines sold from the start of the period to before its end."""
-    return lines.where(within(F.col("ts"), period, include_end=False))
+    return during(lines, period, include_end=False)
 
 
 def with_short_label(rows: DataFrame) -> DataFrame:
@@ -92,6 +92,6 @@ def sales_by_period_and_variant(
     lines: DataFrame, variants: DataFrame, periods: DataFrame, rules: Sequence[PackRule] = PACK_RULES
 ) -> DataFrame:
     """`sales_by_variant` for a whole table of periods, from `start` to before `end`, in one pass."""
-    counted = once(lines, "line_id", "ts", *VARIANT, "qty", "unit_price", "price_total")
+    counted = once(days_around(lines, periods), "line_id", "ts", *VARIANT, "qty", "unit_price", "price_total")
     totals = totals_in_periods(counted, periods, VARIANT, _line_totals())
     return as_printed(with_category_unit(_with_mean_price(totals), variants), rules)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import QTY_SUM, VALUE_SUM, or_zero, qty_sum, ratio
 from tillbook.functions.packs import pack_size, whole_packs
-from tillbook.functions.times import local_day, moment, seconds_between, within
+from tillbook.functions.times import local_day, moment, seconds_between
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running
 from tillbook.operators.shaping import once, stack
+from tillbook.operators.time_filters import during
 from tillbook.retail import ledger
 from tillbook.retail.stock import own_locations, own_stock, summed_stock, with_stock_levels
 from tillbook.settings import CUSTOMERS, LOCAL_ZONE, PACK_RULES, SHOP, WAREHOUSE, PackRule, Period, Zone
@@ -124,7 +125,7 @@ def replenishment(
 ) -> DataFrame:
     """Whole packs to send to the shop so that it can sell as much in the next `cover` as in the last."""
     sold, returned = _between(SHOP, CUSTOMERS), _between(CUSTOMERS, SHOP)
-    recent = moves.where(within(F.col("ts"), Period(now - cover, now), include_end=False) & (sold | returned))
+    recent = during(moves, Period(now - cover, now), include_end=False).where(sold | returned)
     demand = (
         ledger.done_moves(recent)
         .groupBy("product_id")
@@ -183,14 +184,14 @@ def turnover(moves: DataFrame, quants: DataFrame, period: Period, location: str
     Stock below zero counts as none. The average is the final stock less, for every move, the step it
     made times the share of the period that had passed before it.
     """
-    is_sale = _between(location, CUSTOMERS) & within(F.col("ts"), period, include_end=False)
+    start, end = moment(period.start), moment(period.end)
+    is_sale = _between(location, CUSTOMERS) & (F.col("ts") >= start) & (F.col("ts") < end)
     entries = ledger.entries_at(moves, [location], "ts").withColumn("sold", F.when(is_sale, F.col("qty")))
     stock = own_stock(quants, [location])
     changes = ledger.with_change(entries, net_self_moves=True).drop("qty_in", "qty_out")
     # A location without any own stock row is not the retailer's and has no ledger.
     history = ledger.with_balance(changes.where(stock.exists()), summed_stock(stock))
 
-    start, end = moment(period.start), moment(period.end)
     level = F.greatest("balance", F.lit(0))
     step = level - F.greatest(F.col("balance") - F.col("change"), F.lit(0))
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.folders import literally
 from tillbook.operators.shaping import require_columns
+from tillbook.operators.time_filters import DAY_COLUMN
 from tillbook.workspace import side_by_side
 
 SCHEMAS = {
@@ -50,7 +51,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with its declared columns and types.
+    """Read `<data_dir>/<name>.parquet` with its declared columns and types, and its days if it has them.
 
     Handing Spark the schema would fill a missing column with nulls and yield a plausible, wrong report,
     so the columns are checked against the files first.
@@ -58,11 +59,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[name])
     rows = spark.read.parquet(literally(f"{data_dir}/{name}.parquet"))
     require_columns(rows, declared.names, name)
-    return rows.to(declared)
+    return rows.to(declared.add(DAY_COLUMN, "date") if DAY_COLUMN in rows.columns else declared)
+
+
+def write_by_day(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Add rows to an exported table that has a folder per UTC day, so that reports read only their own days."""
+    dated = rows.withColumn(DAY_COLUMN, F.col("ts").cast("date")).hint("rebalance", DAY_COLUMN)
+    dated.write.parquet(f"{data_dir}/{name}.parquet", mode="append", partitionBy=DAY_COLUMN)
 
 
 def of_companies(rows: DataFrame, companies: Sequence[int] | None) -> DataFrame:
-    """The rows that the given companies may see: their own and those of no company. None allows all."""
+    """The rows that the given companies may see: their own and those of no company. None allows all.
+
+    Sold lines and the catalog name no company, so they are never limited.
+    """
     if companies is None or "company_id" not in rows.columns:
         return rows
     return rows.where(F.col("company_id").isNull() | F.col("company_id").isin(list(companies)))
