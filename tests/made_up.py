@@ -67,10 +67,11 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 
 def write_tables(folder: Path, **rows) -> str:
-    """A folder of all the exported tables; those not given are empty."""
+    """A folder of all the exported tables; those not given are empty, and those given as None are absent."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
-        pq.write_table(arrow_table(name, rows.get(name, [])), folder / f"{name}.parquet")
+        if (given := rows.get(name, [])) is not None:
+            pq.write_table(arrow_table(name, given), folder / f"{name}.parquet")
     return str(folder)
 
 

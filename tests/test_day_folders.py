@@ -41,6 +41,7 @@ def awkward_days(spark, awkward_dir, tmp_path_factory) -> str:
         "requested_payment_totals",
         "requested_sales_reports",
         "movement_report",
+        "stream_variant_sales",
     ],
 )
 def test_day_folders_change_no_result(spark, awkward_dir, awkward_days, name):

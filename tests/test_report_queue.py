@@ -114,6 +114,12 @@ def test_a_sales_report_replaces_itself_even_when_empty_and_no_other(spark, tmp_
     assert products.select("month", "report", "text").collect() == [("Jun 24", "01 Jun 24 - 03 Jun 24", "Bag")]
 
 
+def test_a_shop_without_a_cloud_drive_gets_local_links(spark, tmp_path):
+    exports = made_up.write_tables(tmp_path, picture_files=[dict(path="BAGS/Bag.jpg")], drive_files=None, **BAGS)
+    images = reports.sales_report(spark, exports).where("heading = 'Image'")
+    assert images.select("text", "picture").collect() == [("file:///BAGS/Bag.jpg", "BAGS/Bag.jpg")]
+
+
 def test_an_inventory_list_replaces_only_its_own_month(spark, tmp_path, archive, empty_dir):
     exports = made_up.write_tables(tmp_path / "exports", **BAGS)
     for folder, month in [(exports, 5), (exports, 6), (empty_dir, 5)]:

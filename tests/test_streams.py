@@ -12,7 +12,7 @@ from tests.made_up import answer
 from tillbook import cli
 from tillbook.sources.store import StoredTable
 from tillbook.streaming import jobs, upkeep
-from tillbook.streaming.feeds import read_feed
+from tillbook.streaming.feeds import read_feed, replay
 
 
 @pytest.fixture
@@ -41,6 +41,12 @@ def deliver(spark, archive, land):
     return run
 
 
+def test_a_single_export_is_replayed_in_several_batches(spark, archive, small_dir, tmp_path):
+    running = upkeep.Upkeep(archive, state_partitions=2)
+    jobs.hourly_takings(replay(spark, small_dir, "pos_payments", str(tmp_path / "landing")), running)
+    assert len(running.queries[0].recentProgress) == 3
+
+
 def test_a_late_line_corrects_its_day_and_a_late_copy_does_not(deliver):
     first = dict(line_id=1, ts="2024-01-01 23:30", unit_price=10, price_total=10)
     deliver(jobs.daily_variant_sales, pos_lines=[first, dict(line_id=2, ts="2024-12-01")])

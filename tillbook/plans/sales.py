@@ -44,7 +44,7 @@ def current_shift_sales(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """What sold since the latest till session began, with each product's picture and link."""
     tables = Tables(spark, data_dir)
     sold = sales_by_variant(spark, data_dir, current_shift(tables.pos_sessions, now))
-    return with_pictures(sold, tables.picture_files, tables.drive_files)
+    return with_pictures(sold, tables)
 
 
 def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:

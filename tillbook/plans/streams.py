@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.defaults import open_archive
-from tillbook.sources.tables import Tables
 from tillbook.streaming import jobs
 from tillbook.streaming.feeds import replay
 from tillbook.streaming.upkeep import Upkeep
@@ -14,9 +13,9 @@ from tillbook.workspace import side_by_side
 
 
 def _backfill(job: Callable, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    tables, archive = Tables(spark, data_dir), open_archive(spark, out_dir)
+    archive = open_archive(spark, out_dir)
     landing = f"{archive.folder}/landing"
-    streams = side_by_side(spark, *(partial(replay, tables, name, landing) for name in jobs.INPUTS[job]))
+    streams = side_by_side(spark, *(partial(replay, spark, data_dir, name, landing) for name in jobs.INPUTS[job]))
     return job(*streams, Upkeep(archive)).read()
 
 

@@ -16,14 +16,14 @@ from tillbook.settings import LOCAL_ZONE, METHODS, PACK_RULES, PackRule, Payment
 from tillbook.sources.tables import Tables
 from tillbook.workspace import checkpoint, side_by_side
 
-INPUT_TABLES = ("pos_lines", "pos_orders", "pos_payments", "product_variants", "picture_files", "drive_files")
+INPUT_TABLES = ("pos_lines", "pos_orders", "pos_payments", "product_variants", "picture_files")
 
 
-def with_pictures(sold: DataFrame, files: DataFrame, drive: DataFrame | None) -> DataFrame:
-    """Add the `path` of each row's own picture and the `link` to print for it."""
+def with_pictures(sold: DataFrame, tables: Tables) -> DataFrame:
+    """Add the `path` of each row's own picture and its `link`, which is local if there is no drive listing."""
     sold = checkpoint(sold)
-    links = pictures.picture_links(pictures.products_in(sold), files, drive).drop("source")
-    return lookup(sold, links, ["label", "category"], "left")
+    links = pictures.picture_links(pictures.products_in(sold), tables.picture_files, tables.if_present("drive_files"))
+    return lookup(sold, links.drop("source"), ["label", "category"], "left")
 
 
 def products_section(pictured: DataFrame) -> Section:
@@ -63,7 +63,7 @@ def sales_report(
     sold = sales.sales_by_variant(tables.pos_lines, tables.product_variants, period, rules)
     posted = payments.deposits(tables.pos_payments, tables.pos_orders, period, methods.account)
     sections = [
-        products_section(with_pictures(sold, tables.picture_files, tables.drive_files)),
+        products_section(with_pictures(sold, tables)),
         deposits_section(payments.with_total_row(posted)),
         payments_section(payments.payment_summary(tables.pos_payments, period, methods)),
     ]
@@ -86,7 +86,7 @@ def requested_sales_reports(
 
     def products() -> Section:
         sold = sales.sales_by_period_and_variant(tables.pos_lines, tables.product_variants, periods, rules)
-        return products_section(with_pictures(sold, tables.picture_files, tables.drive_files))
+        return products_section(with_pictures(sold, tables))
 
     def deposits() -> Section:
         posted = payments.deposits_by_period(tables.pos_payments, tables.pos_orders, periods, methods.account)

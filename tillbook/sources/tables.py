@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.folders import literally
+from tillbook.folders import literally, locate
 from tillbook.operators.shaping import require_columns
 from tillbook.operators.time_filters import DAY_COLUMN
 from tillbook.workspace import side_by_side
@@ -90,6 +90,11 @@ class Tables:
         """Open tables now, so that a missing table or column stops a job before it has written anything."""
         side_by_side(self.spark, *(partial(getattr, self, name) for name in names))
 
+    def if_present(self, name: str) -> DataFrame | None:
+        """A table that not every shop has, or None."""
+        files, path = locate(self.spark, f"{self.data_dir}/{name}.parquet")
+        return getattr(self, name) if files.exists(path) else None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no table is called {name!r}")

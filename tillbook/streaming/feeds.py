@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.folders import literally
-from tillbook.sources.tables import SCHEMAS, Tables
+from tillbook.sources.tables import SCHEMAS, read_table
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -16,9 +16,15 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.parquet(literally(folder))
 
 
-def replay(tables: Tables, table: str, landing: str, batches: int = 3) -> DataFrame:
-    """Backfill a feed from a whole exported table: land it under `landing` and stream it in batches."""
-    rows, folder = getattr(tables, table), f"{landing}/{table}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
-    files = len(tables.spark.read.schema(rows.schema).parquet(literally(folder)).inputFiles())
-    return read_feed(tables.spark, folder, table, files_per_batch=max(1, math.ceil(files / batches)))
+def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
+    """A whole exported table as a stream of about `batches` batches, to backfill a live table with.
+
+    A batch is made of whole files, so a table with too few of them is first split up under `landing`.
+    """
+    rows = read_table(spark, data_dir, table)
+    folder, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
+    if files < max(batches, 2):
+        folder = f"{landing}/{table}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
+        files = len(spark.read.schema(rows.schema).parquet(literally(folder)).inputFiles())
+    return read_feed(spark, folder, table, files_per_batch=max(1, files // batches))
