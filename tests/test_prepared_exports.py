@@ -1,6 +1,5 @@
-"""Exports with a folder per day give the same results, and only the days in question are opened."""
+"""Prepared exports give the same results, with one shuffle less and only the days in question opened."""
 
-import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,26 +7,21 @@ import pytest
 
 from tests import made_up
 from tests.comparing import assert_matches_sql
-from tests.test_queries_against_sql import EXACT, sql_of
+from tests.test_queries_against_sql import EXACT, plan_of, sql_of
+from tillbook import cli
 from tillbook.plans import reports, sales, stock
-from tillbook.sources.tables import SCHEMAS, Tables, write_by_day
 
 TIMED = ("pos_lines", "pos_orders", "pos_payments", "stock_moves")
 
 
-def in_day_folders(spark, source: str, target: Path) -> str:
-    target.mkdir(exist_ok=True)
-    for name in SCHEMAS:
-        if name in TIMED:
-            write_by_day(getattr(Tables(spark, source), name), str(target), name)
-        else:
-            shutil.copy(f"{source}/{name}.parquet", target)
+def prepared(source: str, target: Path) -> str:
+    cli.main(["prepare", "--input", source, "--output", str(target)])
     return str(target)
 
 
 @pytest.fixture(scope="module")
 def awkward_days(spark, awkward_dir, tmp_path_factory) -> str:
-    return in_day_folders(spark, awkward_dir, tmp_path_factory.mktemp("days"))
+    return prepared(awkward_dir, tmp_path_factory.mktemp("days"))
 
 
 @pytest.mark.parametrize(
@@ -42,12 +36,25 @@ def awkward_days(spark, awkward_dir, tmp_path_factory) -> str:
         "requested_sales_reports",
         "movement_report",
         "stream_variant_sales",
+        "order_reconciliation",
+        "sales_against_moves",
+        "refund_matching",
     ],
 )
-def test_day_folders_change_no_result(spark, awkward_dir, awkward_days, name):
+def test_preparing_changes_no_result(spark, awkward_dir, awkward_days, name):
     assert_matches_sql(EXACT[name](spark, awkward_days), sql_of(name), awkward_dir)
 
 
+def test_repeats_are_not_looked_for_again(spark, awkward_dir, awkward_days):
+    raw, ready = (plan_of(sales.sales_by_variant(spark, folder)) for folder in (awkward_dir, awkward_days))
+    assert ready.count("HashAggregate") == raw.count("HashAggregate") - 2 and "line_id" not in ready
+
+
+def test_an_existing_table_is_never_overwritten(spark, awkward_dir, awkward_days):
+    with pytest.raises(Exception, match="already exists"):
+        prepared(awkward_dir, Path(awkward_days))
+
+
 def test_reports_never_open_earlier_days(spark, tmp_path):
     june = ("2024-06-01 9:00:00", "2024-06-02 9:00:00")
     exports = made_up.write_tables(
@@ -57,7 +64,7 @@ def test_reports_never_open_earlier_days(spark, tmp_path):
         report_requests=[made_up.request("sales", *june), made_up.request("movement", *june, product="Bag")],
         **dict.fromkeys(TIMED, [dict(ts="2024-01-01"), dict(ts="2024-05-31"), dict(ts="2024-06-01 12:00")]),
     )
-    days = in_day_folders(spark, exports, tmp_path / "days")
+    days = prepared(exports, tmp_path / "days")
     for earlier in Path(days).glob("*/ts_date=2024-05-31/*.parquet"):
         # Ruined on purpose: a job that opens this file fails.
         earlier.write_bytes(b"not Parquet")

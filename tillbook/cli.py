@@ -18,6 +18,7 @@ from tillbook.sources import ingest
 from tillbook.sources.handover import FORMATS, Handover
 from tillbook.sources.models import ALL_MODELS
 from tillbook.sources.picture_folder import list_pictures
+from tillbook.sources.prepare import prepare_exports
 from tillbook.sources.responses import read_responses
 from tillbook.sources.store import Archive
 from tillbook.sources.tables import Tables
@@ -75,6 +76,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{model.table}: {rows} rows, {archive.quarantine(model.table).read().count()} set aside")
 
 
+def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
+    prepare_exports(Tables(spark, args.input), args.output)
+
+
 def _list_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
     list_pictures(spark, args.input).write.parquet(f"{args.output}/picture_files.parquet")
 
@@ -121,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
     query.add_argument("--format", choices=FORMATS, default="parquet")
 
+    command("prepare", _prepare, "copy the exports to a new folder, without repeats and split by day")
     command("ingest", _ingest, "turn a folder of saved ERP answers (JSON lines) into typed tables")
     command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
 

@@ -6,14 +6,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_NO_REPEATS = "tillbook.no_repeats"
+
 
 def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """`key` and `columns` of every row, with copies from overlapping exports counted once.
 
     Rows that share `key` must be exact copies. They then stay equal under any projection, so only
     the wanted columns are shuffled, and each task drops its own copies before it sends anything.
+    Rows that went through `without_repeats` are not shuffled at all.
+    """
+    wanted = rows.select(key, *columns)
+    return wanted if rows.schema[key].metadata.get(_NO_REPEATS) else wanted.distinct()
+
+
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Drop all copies, and note that on the `key` column, where it survives being written as Parquet.
+
+    The note would also survive a union with overlapping rows, so call this after any such union.
     """
-    return rows.select(key, *columns).distinct()
+    return rows.distinct().withMetadata(key, {_NO_REPEATS: True})
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

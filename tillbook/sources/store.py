@@ -127,6 +127,6 @@ class Archive:
         table = self.reports(kind).replace(rows.withColumns(labels), keys=self.spark.range(1).withColumns(labels))
         return table.read().where((F.col("month") == month) & (F.col("report") == name)).select(*rows.columns)
 
-    def quarantine(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+    def quarantine(self, name: str) -> StoredTable:
         """The table of unusable input under `quarantine/<name>`."""
-        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}", key)
+        return StoredTable(self.spark, f"{self.folder}/quarantine/{name}")

@@ -62,12 +62,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.to(declared.add(DAY_COLUMN, "date") if DAY_COLUMN in rows.columns else declared)
 
 
-def write_by_day(rows: DataFrame, data_dir: str, name: str) -> None:
-    """Add rows to an exported table that has a folder per UTC day, so that reports read only their own days."""
-    dated = rows.withColumn(DAY_COLUMN, F.col("ts").cast("date")).hint("rebalance", DAY_COLUMN)
-    dated.write.parquet(f"{data_dir}/{name}.parquet", mode="append", partitionBy=DAY_COLUMN)
-
-
 def of_companies(rows: DataFrame, companies: Sequence[int] | None) -> DataFrame:
     """The rows that the given companies may see: their own and those of no company. None allows all.
 

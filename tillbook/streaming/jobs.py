@@ -5,6 +5,7 @@ counts once and a late row counts in full, whenever it comes.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillbook.sources.models import QUANTS
 from tillbook.sources.responses import failed_responses
 from tillbook.sources.store import StoredTable
 from tillbook.streaming.upkeep import Journal, Upkeep
+from tillbook.workspace import side_by_side
 
 # A stream's join is never split at run time, so each order's payments are spread over this many keys.
 # The keys are part of the stored state: a stream must be started afresh if this changes.
@@ -122,8 +124,14 @@ def unsettled_orders(
 
 def current_stock(responses: DataFrame, upkeep: Upkeep) -> StoredTable:
     """The latest fetched copy of every stock row. Failed answers go to the journal `failed_responses`."""
-    upkeep.append("failed_responses", failed_responses(responses).dropDuplicates(["response_id"]))
-    return upkeep.update("current_stock", latest_copies(parse(responses, QUANTS), QUANTS), key=[QUANTS.key])
+    failed = failed_responses(responses).dropDuplicates(["response_id"])
+    latest = latest_copies(parse(responses, QUANTS), QUANTS)
+    stock, _ = side_by_side(
+        responses.sparkSession,
+        partial(upkeep.update, "current_stock", latest, key=[QUANTS.key]),
+        partial(upkeep.append, "failed_responses", failed),
+    )
+    return stock
 
 
 # The tables that each job reads as streams, in the order of its parameters.
