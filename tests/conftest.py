@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, to show that no result depends on this setting.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

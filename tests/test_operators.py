@@ -24,7 +24,7 @@ def many_slices(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-@pytest.mark.parametrize("slices", ["1", "16"])
+@pytest.mark.parametrize("slices", ["1", "16", "40"])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_continue_across_slices(spark, many_slices, configure, keys, slices):
     configure({"spark.sql.shuffle.partitions": slices})
@@ -62,9 +62,19 @@ def test_numbers_have_no_gaps(spark, many_slices, keys):
     assert_same_rows(result.collect(), expected)
 
 
+def test_slices_that_share_a_task_are_still_corrected(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "500", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "20k"})
+    result = ordered.running(spark.range(0, 3000, numPartitions=8).repartition(8), [], ["id"], sums={"n": F.lit(1)})
+    assert_same_rows(result.collect(), [(number, number + 1) for number in range(3000)])
+
+
 def test_one_large_group_is_spread_over_tasks(spark, many_slices):
     result = ordered.running(spark.range(20_000).withColumn("key", F.lit(1)), ["key"], ["id"], sums={"n": F.lit(1)})
-    largest = result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    # A file's name starts with the number of the task that worked through it.
+    rows_per_task = Counter()
+    for path in result.inputFiles():
+        rows_per_task[path.rpartition("/part-")[2][:5]] += spark.read.parquet(path).count()
+    largest = max(rows_per_task.values())
     assert largest < 20_000 / 4
 
 

@@ -16,6 +16,8 @@ from tillbook.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+_FEW_TASKS_PER_CORE = 4
+
 
 def running(
     rows: DataFrame,
@@ -31,8 +33,9 @@ def running(
     last non-null value before the row. `order` should leave no ties between rows that contribute.
     """
     sums, earlier = sums or {}, earlier or {}
-    local = checkpoint(_within_slices(_in_slices(rows, [*keys, *order]), keys, order, sums, earlier))
-    # Each slice is written to a file of its own, and a single slice needs no correcting.
+    sliced = _in_slices(rows, [*keys, *order])
+    local = checkpoint(_within_slices(sliced, keys, order, sums, earlier), partition_by=["_slice"])
+    # One file is one slice, which needs no correcting.
     if len(local.inputFiles()) <= 1:
         return local.drop("_slice", "_closing")
 
@@ -50,8 +53,13 @@ def running(
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Cut rows by range and number the slices, in a way that a window over `_slice` can build on."""
     sliced = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    # Left to itself, the window would hash the slice numbers and pile several slices into one task.
-    return sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The window would hash the slice numbers and pile some slices into one task. That evens out over many
+    # tasks per core; with few, the fullest task decides the time, so each slice is given its own.
+    if partitions <= _FEW_TASKS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return sliced.repartitionById(partitions, "_slice")
+    return sliced
 
 
 def _group(keys: Sequence[str]) -> Column:

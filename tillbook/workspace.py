@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -31,7 +31,7 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tillbook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` now and keep them as a table in the shared folder, where they outlive any executor.
 
     Unlike `DataFrame.checkpoint`, a Parquet table lets later steps read only the columns they need, and
@@ -39,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     _checkpoints.append(folder)
     return spark.read.schema(rows.schema).parquet(literally(folder))
 
