@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.folders import literally, locate
 
 _checkpoints: list[str] = []
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
         context.setCheckpointDir(folder)
@@ -41,7 +43,16 @@ def checkpoint(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = fresh_folder(spark)
     rows.write.parquet(folder, partitionBy=list(partition_by))
     _checkpoints.append(folder)
-    return spark.read.schema(rows.schema).parquet(literally(folder))
+    kept = spark.read.schema(rows.schema).parquet(literally(folder))
+    _folder_of[kept] = folder
+    return kept
+
+
+def discard(*kept: DataFrame) -> None:
+    """Remove tables that `checkpoint` returned, once nothing will read them again."""
+    for rows in kept:
+        files, folder = locate(rows.sparkSession, _folder_of.pop(rows))
+        files.delete(folder, True)
 
 
 @contextmanager
