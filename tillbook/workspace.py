@@ -56,17 +56,18 @@ def discard(*kept: DataFrame) -> None:
 
 
 @contextmanager
-def discarding_checkpoints(spark: SparkSession) -> Iterator[None]:
+def discarding_checkpoints(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
     """Remove the checkpoints that this process writes during the block when it ends.
 
-    DataFrames built in the block may rest on them, so use or store those before leaving it.
+    DataFrames built in the block may rest on them, so use or store those before leaving it, or make the
+    result the last checkpoint and ask to keep that.
     """
     earlier = len(_checkpoints)
     try:
         yield
     finally:
-        while len(_checkpoints) > earlier:
-            files, folder = locate(spark, _checkpoints.pop())
+        while len(_checkpoints) > earlier + keep_last:
+            files, folder = locate(spark, _checkpoints.pop(earlier))
             files.delete(folder, True)
 
 
