@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from tillbook.folders import literally
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.kneser_ney import train_kneser_ney
 from tillbook.llm.mixing import plan_mix, rotating_weights
+from tillbook.llm.pitman_yor import score_with_pitman_yor
 from tillbook.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from tillbook.llm.quality_rules import apply_quality_rules
 from tillbook.llm.simhash import near_duplicate_groups
-from tillbook.llm.texts import in_fold
+from tillbook.llm.substring_dedup import remove_repeated_passages
+from tillbook.llm.suffix_dedup import remove_repeated_bytes
+from tillbook.llm.texts import in_fold, or_empty, words
 from tillbook.llm.warc import index_pages, read_warc, write_warc
 from tillbook.workspace import fresh_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_TEST_FOLD = 0
+LANGUAGE_MODEL_TEST_FOLD = 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +70,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = score_quality(docs, trained_quality_model(docs, read_corpus_table(spark, data_dir, "labels")))
     return scored.select("doc_id", in_fold(F.col("doc_id"), QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Pitman-Yor model, beside that under a unigram model."""
+    trains = ~in_fold(F.col("doc_id"), LANGUAGE_MODEL_TEST_FOLD)
+    scores = score_with_pitman_yor(read_corpus_table(spark, data_dir, "documents"), trains)
+    figures = "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    return scores.select("doc_id", (~F.col("trained")).alias("held_out"), *figures)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 100-byte strings are kept only where they first occur."""
+    cut = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(or_empty("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 35-word passage that occurs twice is removed."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = F.sha2(F.array_join(words("kept_text"), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the rules on length, repetition and perplexity, with the figures behind that."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    figures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    band = "log_perplexity", "band_low", "band_high"
+    return apply_quality_rules(docs, train_kneser_ney(docs)).select("doc_id", *figures, "base_failed", "kept", *band)

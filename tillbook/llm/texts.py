@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from tillbook.llm.vectors import offsets_of, ramps, scramble
+from tillbook.llm.vectors import covered, offsets_of, ramps, scramble
 
 # Words are separated by ASCII white space, exactly as `bytes.split()` has it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,12 +48,20 @@ def per_text(function: Callable[[bytes], object], result_type: str, text: Column
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between texts."""
-    raw = texts.cast(pa.large_binary())
-    _, offsets, data = (raw := raw.fill_null(b"") if raw.null_count else raw).buffers()
+    raw = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
+    _, offsets, data = raw.buffers()
     offsets = np.frombuffer(offsets, np.int64)[raw.offset : raw.offset + len(raw) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_out(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The `utf8` texts as binary values, without the given sorted byte ranges, each of which lies within a text."""
+    kept = data[~covered(starts, stops, len(data))]
+    kept_offsets = offsets - offsets_of(stops - starts)[np.searchsorted(starts, offsets)]
+    buffers = [None, pa.py_buffer(kept_offsets.astype(np.int32)), pa.py_buffer(kept)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into even parts of about `size` bytes of `text` at most. No text is cut."""
     for batch in batches:

@@ -49,10 +49,10 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def merge_ranges(starts: np.ndarray, stops: np.ndarray, touching: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted, disjoint ranges that cover the same positions. `touching` also joins those that merely meet."""
+def merge_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest sorted ranges that cover the same positions."""
     starts, stops = np.sort(starts), np.sort(stops)
-    apart = starts[1:] > stops[:-1] if touching else starts[1:] >= stops[:-1]
+    apart = starts[1:] > stops[:-1]
     return starts[np.append(True, apart)[: len(starts)]], stops[np.append(apart, True)[: len(stops)]]
 
 
