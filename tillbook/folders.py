@@ -24,6 +24,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    files, located = locate(spark, path)
+    return files.exists(located)
+
+
+def has_other_entries(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Whether a folder holds anything, hidden entries aside, whose name does not start with `prefix`."""
+    files, located = locate(spark, folder)
+    entries = files.listStatus(located) if files.exists(located) else []
+    return any(not entry.getPath().getName().startswith((prefix, "_", ".")) for entry in entries)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that nothing has yet."""
+    files, located = locate(spark, target)
+    files.mkdirs(located.getParent())
+    if files.exists(located) or not files.rename(locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}")
+
+
 class Commits:
     """The finished writes to a folder, one small JSON file each under `_commits`.
 
