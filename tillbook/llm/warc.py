@@ -14,17 +14,17 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.folders import locate, qualified
+from tillbook.folders import exists, qualified
 from tillbook.llm.staging import stage
 from tillbook.llm.texts import or_empty
 from tillbook.llm.warc_records import WarcError, encode_record, read_records
 from tillbook.operators.joins import lookup
+from tillbook.task_files import open_store, publish_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = "path string, offset long, headers map<string,string>, payload binary, error string"
@@ -49,10 +49,8 @@ def write_warc(
     and it appears in one step, so a task that runs twice does no harm. The result has `path` and `n_records`.
     """
     spark = pages.sparkSession
-    files, target = locate(spark, folder)
-    if files.exists(target):
+    if exists(spark, folder):
         raise FileExistsError(f"{folder} exists; archives are only written to a new folder")
-    files.mkdirs(target)
 
     payload = or_empty("html").cast("binary")
     records = pages.select("page_id", "url", F.sha1(payload).alias("sha1"), payload.alias("payload"))
@@ -76,7 +74,7 @@ def write_warc(
         for archive, own in groupby(rows, itemgetter("archive")):
             path = f"{root}/pages-{archive:08d}.warc.gz"
             members = (_encode_page(same, date) for _, same in groupby(own, itemgetter("record")))
-            yield pa.record_batch({"path": [path], "n_records": [_publish(path, members)]})
+            yield pa.record_batch({"path": [path], "n_records": [publish_file(path, members)]})
 
     return stage(arranged.mapInArrow(write, "path string, n_records long"))
 
@@ -111,22 +109,6 @@ def _encode_page(rows: Iterator[dict], date: str) -> bytes:
     return encode_record(headers, http if original else http + page["payload"])
 
 
-def _open_store(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
-
-
-def _publish(path: str, members: Iterable[bytes]) -> int:
-    """Write under a hidden name of this attempt's own, then take the final name."""
-    store, final = _open_store(path)
-    draft = f"{final.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
-    count = 0
-    with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for count, member in enumerate(members, 1):
-            stream.write(member)
-    store.move(draft, final)
-    return count
-
-
 def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
     """One row for each record in the archives named by the column `path`, with lengths and digests verified.
 
@@ -168,7 +150,7 @@ def read_warc(archives: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def _archive_rows(path: str, strict: bool) -> Iterator[dict]:
-    store, name = _open_store(path)
+    store, name = open_store(path)
     with store.open_input_stream(name, compression=None, buffer_size=1 << 20) as stream:
         try:
             yield from ({"path": path, **record._asdict()} for record in read_records(stream))
