@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.json_fields import integer, member, relation_id, relation_name
+from tillbook.functions.json_fields import flag, integer, integer_list, member, real, relation_id, relation_name, text
 from tillbook.operators import shaping
 from tillbook.plans.defaults import SEASON
 from tillbook.retail import ledger, orders, payments, sales, stock
@@ -16,24 +16,33 @@ from tillbook.sources.tables import Tables
 
 
 def _fetched_records(responses: DataFrame, which: Column) -> DataFrame:
-    record = F.col("record")
-    fetched = records(responses.where(which)).where(F.col("position").isNotNull())
-    return fetched.select(
+    record, value = F.col("record"), F.col("value")
+    fields = records(responses.where(which)).select(
         "response_id",
         "position",
         "model",
         integer(member(record, "$.id")).alias("record_id"),
-        F.array_size(F.map_keys(record.try_cast("map<string,variant>"))).alias("field_count"),
+        F.explode_outer(record.try_cast("map<string,variant>")).alias("field", "value"),
     )
+    related = text(member(value, "$[1]"))
+    typed = {
+        "text_value": text(value),
+        "number_value": real(value),
+        "flag_value": flag(value),
+        "id_values": integer_list(value),
+        "related_id": F.when(related.isNotNull(), relation_id(value)),
+        "related_name": related,
+    }
+    return fields.where(F.col("position").isNotNull()).withColumns(typed).drop("value")
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index of every record that a search fetched: where it is, its id and how many fields it has."""
+    """Every field of every record that a search fetched, with its value in the column for its type."""
     return _fetched_records(Tables(spark, data_dir).erp_responses, F.col("method") == "search_read")
 
 
 def ingest_result_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same index for grouped and by-id answers, whose result is itself the list of records."""
+    """The same for grouped and by-id answers, whose result is itself the list of records."""
     return _fetched_records(Tables(spark, data_dir).erp_responses, F.col("method") != "search_read")
 
 

@@ -5,10 +5,20 @@ from tillbook.plans import sql_parts as sql
 
 
 def _fetched_records(condition: str) -> str:
+    number, related = responses_sql.number("value", "DOUBLE"), responses_sql.text("value[1]")
     return f"""
-        SELECT response_id, position, model, {responses_sql.integer("id")} AS record_id,
-            CASE WHEN json_type(rec) = 'OBJECT' THEN len(json_keys(rec))::INT END AS field_count
-        FROM {responses_sql.records_of(condition)}"""
+        SELECT response_id, position, model, record_id, field, {responses_sql.text("value")} AS text_value,
+            CASE WHEN isfinite({number}) THEN {number} END AS number_value,
+            CASE WHEN json_type(rec, '$.value') = 'BOOLEAN' THEN (rec ->> 'value')::BOOLEAN END AS flag_value,
+            {responses_sql.integers("value")} AS id_values,
+            CASE WHEN {related} IS NOT NULL THEN {responses_sql.integer("value[0]")} END AS related_id,
+            {related} AS related_name
+        FROM (
+            SELECT * REPLACE (json_object('value', rec -> ('/' || field)) AS rec)
+            FROM (
+                SELECT *, {responses_sql.integer("id")} AS record_id,
+                    unnest(CASE WHEN len(json_keys(rec)) > 0 THEN json_keys(rec) ELSE [NULL] END) AS field
+                FROM {responses_sql.records_of(condition)}))"""
 
 
 INGEST_RECORDS = _fetched_records("method = 'search_read'")

@@ -40,26 +40,26 @@ def integer(path: str) -> str:
     return _typed(path, "'BIGINT', 'UBIGINT'", "BIGINT")
 
 
-def _text(path: str) -> str:
+def text(path: str) -> str:
     return _typed(path, "'VARCHAR'", "VARCHAR")
 
 
-def _number(path: str, kind: str) -> str:
+def number(path: str, kind: str) -> str:
     return _typed(path, "'BIGINT', 'UBIGINT', 'DOUBLE'", kind)
 
 
 def relation_name(path: str) -> str:
     """The name in the relation at a path of `rec`."""
     return f"""CASE WHEN json_array_length(rec, '$.{path}') = 1 THEN ({integer(path + "[0]")})::VARCHAR
-        ELSE {_text(path + "[1]")} END"""
+        ELSE {text(path + "[1]")} END"""
 
 
 def _time(path: str, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
-    parsed = f"try_strptime({_text(path)}, '{pattern}')"
-    return f"CASE WHEN strftime({parsed}, '{pattern}') = {_text(path)} THEN {parsed} END"
+    parsed = f"try_strptime({text(path)}, '{pattern}')"
+    return f"CASE WHEN strftime({parsed}, '{pattern}') = {text(path)} THEN {parsed} END"
 
 
-def _integers(path: str) -> str:
+def integers(path: str) -> str:
     return rf"""CASE WHEN regexp_full_match(json_extract(rec, '$.{path}')::VARCHAR, '\[(-?\d+,?)*\]')
         THEN json_extract(rec, '$.{path}')::BIGINT[] END"""
 
@@ -87,22 +87,22 @@ INGEST_ORDERS = _latest(
     "pos.order",
     f"""{integer("id")} AS order_id, {_time("date_order")} AS ts, {integer("session_id[0]")} AS session_id,
     {integer("partner_id[0]")} AS customer_id, {relation_name("partner_id")} AS customer,
-    {_number("amount_total", "DECIMAL(18,2)")} AS amount_total, {_text("state")} AS state""",
+    {number("amount_total", "DECIMAL(18,2)")} AS amount_total, {text("state")} AS state""",
 )
 
 INGEST_PAYMENTS = _latest(
     "pos.payment",
     f"""{integer("id")} AS payment_id, {_time("payment_date")} AS ts,
     {relation_name("payment_method_id")} AS method, {integer("pos_order_id[0]")} AS order_id,
-    {_number("amount", "DECIMAL(18,2)")} AS amount""",
+    {number("amount", "DECIMAL(18,2)")} AS amount""",
 )
 
 INGEST_MOVES = _latest(
     "stock.move.line",
-    f"""{integer("id")} AS move_id, {_time("date")} AS ts, {_text("reference")} AS reference,
+    f"""{integer("id")} AS move_id, {_time("date")} AS ts, {text("reference")} AS reference,
     {integer("product_id[0]")} AS product_id, {relation_name("product_id")} AS label,
     {relation_name("location_id")} AS src, {relation_name("location_dest_id")} AS dst,
-    {_number("qty_done", "DECIMAL(18,3)")} AS qty, {_text("state")} AS state""",
+    {number("qty_done", "DECIMAL(18,3)")} AS qty, {text("state")} AS state""",
 )
 
 
@@ -113,7 +113,7 @@ def fetched_quants() -> str:
         f"""{integer("id")} AS quant_id, {integer("product_id[0]")} AS product_id,
         {relation_name("product_id")} AS label, {relation_name("product_categ_id")} AS category,
         {relation_name("location_id")} AS location, 'internal' AS usage, {relation_name("product_uom_id")} AS uom,
-        {_number("quantity", "DECIMAL(18,3)")} AS quantity,
+        {number("quantity", "DECIMAL(18,3)")} AS quantity,
         ({_time("inventory_date", "%Y-%m-%d")})::DATE AS inventory_date,
         {integer("package_id[0]")} AS package_id, {integer("lot_id[0]")} AS lot_id,
         {integer("owner_id[0]")} AS owner_id, response_id, fetched_at""",
@@ -123,27 +123,27 @@ def fetched_quants() -> str:
 INGEST_QUANTS = f"SELECT * EXCLUDE (response_id, fetched_at) FROM ({fetched_quants()})"
 
 _VARIANT_COLUMNS = f"""
-    {integer("id")} AS product_id, {integer("product_tmpl_id[0]")} AS template_id, {_text("name")} AS name,
-    {_integers("product_template_variant_value_ids")} AS value_ids, {relation_name("categ_id")} AS category,
-    {relation_name("uom_id")} AS uom, {_number("lst_price", "DECIMAL(18,2)")} AS list_price,
+    {integer("id")} AS product_id, {integer("product_tmpl_id[0]")} AS template_id, {text("name")} AS name,
+    {integers("product_template_variant_value_ids")} AS value_ids, {relation_name("categ_id")} AS category,
+    {relation_name("uom_id")} AS uom, {number("lst_price", "DECIMAL(18,2)")} AS list_price,
     {_typed("active", "'BOOLEAN'", "BOOLEAN")} AS active"""
 
 INGEST_VARIANTS = _latest("product.product", _VARIANT_COLUMNS)
 
 INGEST_ATTRIBUTE_VALUES = _latest(
-    "product.template.attribute.value", f"{integer('id')} AS value_id, {_text('display_name')} AS display_name"
+    "product.template.attribute.value", f"{integer('id')} AS value_id, {text('display_name')} AS display_name"
 )
 
 INGEST_GROUPED_SALES = f"""
     SELECT response_id, position, {integer("product_id[0]")} AS product_id, {relation_name("product_id")} AS label,
-        {relation_name("product_categ_id")} AS category, {_number("product_qty", "DECIMAL(18,3)")} AS qty,
-        {_number("average_price", "DOUBLE")} AS unit_price, {_number("price_total", "DECIMAL(18,2)")} AS total_price
+        {relation_name("product_categ_id")} AS category, {number("product_qty", "DECIMAL(18,3)")} AS qty,
+        {number("average_price", "DOUBLE")} AS unit_price, {number("price_total", "DECIMAL(18,2)")} AS total_price
     FROM {records_of("model = 'report.pos.order'")}"""
 
 
 def fetched_categories() -> str:
     """The latest copy of each category."""
-    return _latest("product.category", f"{integer('id')} AS category_id, {_text('display_name')} AS category")
+    return _latest("product.category", f"{integer('id')} AS category_id, {text('display_name')} AS category")
 
 
 CATEGORY_PICK_LIST = f"""
@@ -152,8 +152,8 @@ CATEGORY_PICK_LIST = f"""
 
 _TEMPLATES = _latest(
     "product.template",
-    f"""{integer("id")} AS template_id, {_text("name")} AS name, {_text("type")} AS product_type,
-    {integer("product_variant_count")} AS variant_count, {_integers("product_variant_ids")} AS variant_ids""",
+    f"""{integer("id")} AS template_id, {text("name")} AS name, {text("type")} AS product_type,
+    {integer("product_variant_count")} AS variant_count, {integers("product_variant_ids")} AS variant_ids""",
 )
 
 STOCKABLE_TEMPLATES = f"SELECT * FROM ({_TEMPLATES}) WHERE product_type IN ('consu', 'product')"

@@ -1,11 +1,12 @@
 """Saved answers of the ERP's web interface: which are usable, and the records they hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.folders import literally
 from tillbook.functions.json_fields import member, text
 from tillbook.operators.shaping import spread
+from tillbook.sources import second_parse
 from tillbook.sources.tables import SCHEMAS
 
 # The fields that the reports cannot do without, by ERP model.
@@ -18,6 +19,9 @@ NEEDED_FIELDS = {
     "report.pos.order": ["product_id", "product_categ_id", "product_qty", "average_price", "price_total"],
 }
 
+_DETAILS = ["response_id", "fetched_at", "model"]
+# With this many decimals a number may pass the 38 digits that Spark reads exactly.
+_LONG_NUMBER = r"\.[0-9]{22}"
 _FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -36,17 +40,34 @@ def triage(responses: DataFrame) -> DataFrame:
     """Add each answer's `status`, its `error_message` and, if it is `ok`, its `records`.
 
     The other statuses are `empty`, `malformed`, `error` (even beside a result) and `no_records`.
-    The body is kept, as `raw`, only where the answer is not `ok`.
+    The body is kept, as `raw`, only where the answer is not `ok`. Spark parses the bodies; only one that
+    looks complete and that Spark refuses, or that holds a very long number, is read again in Python.
     """
-    # An object that repeats a key is still JSON, and its last value counts. Only the session can be told so.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body, parsed = F.col("body"), F.col("_parsed")
     # The parser stops after the first JSON value and ignores what follows. Parsed as a list together
     # with its own hash, a body counts as complete only if that hash comes right after the first value.
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_one_object = body.rlike(r"\A[ \t\r\n]*\{") & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
+    trimmed = F.btrim(body, F.lit(" \t\r\n"))
+    in_braces = trimmed.startswith("{") & trimmed.endswith("}")
 
+    def is_hard(parse: Column) -> Column:
+        return (in_braces & (parse.isNull() | body.rlike(_LONG_NUMBER))).eqNullSafe(True)
+
+    answers = responses.select(*_DETAILS, "method", "body")
+    is_one_object = in_braces & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
+    plain = _judged(spread(answers).withColumn("_parsed", sealed), is_one_object, F.col("_listed"), ~is_hard(parsed))
+
+    columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
+    hard = answers.where(is_hard(sealed)).mapInArrow(second_parse.read_again, columns)
+    outlined = hard.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), "outline", F.lit("]"))))
+    parsed_records = F.transform("records", lambda record: F.try_parse_json(record))
+    return plain.union(_judged(outlined, parsed.isNotNull(), parsed_records, F.lit(True)))
+
+
+def _judged(answers: DataFrame, is_one_object: Column, listed_records: Column, wanted: Column) -> DataFrame:
+    """The result of `triage` for the wanted answers, each parsed as the first element of `_parsed`."""
+    body, parsed = F.col("body"), F.col("_parsed")
     listed = F.when(
         F.col("method") == "search_read", F.try_variant_get(parsed, "$[0].result.records", "array<variant>")
     ).otherwise(F.try_variant_get(parsed, "$[0].result", "array<variant>"))
@@ -57,23 +78,26 @@ def triage(responses: DataFrame) -> DataFrame:
         .when(F.col("_listed").isNull(), "no_records")
         .otherwise("ok")
     )
-    judged = spread(responses).withColumn("_parsed", sealed).withColumn("_listed", listed)
-    return judged.withColumn("status", status).select(
-        "response_id",
-        "fetched_at",
-        "model",
+    return _rows_where(
+        answers.withColumn("_listed", listed).withColumn("status", status),
+        wanted,
+        *_DETAILS,
         "status",
         F.when(F.col("status") == "error", text(member(parsed, "$[0].error.message"))).alias("error_message"),
-        F.when(F.col("status") == "ok", F.col("_listed")).alias("records"),
+        F.when(F.col("status") == "ok", listed_records).alias("records"),
         F.when(F.col("status") != "ok", body).alias("raw"),
     )
 
 
+def _rows_where(rows: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
+    """Filter and select. Spark would move a plain filter below the parse, and then parse again above it."""
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def failed_responses(responses: DataFrame) -> DataFrame:
     """The answers that are not `ok`, with their status, error message and `raw` body."""
     judged = triage(responses).drop("records")
-    # Spark would move a plain filter below the parse and then parse the failed bodies again above it.
-    return judged.select(F.inline(F.when(F.col("status") != "ok", F.array(F.struct(*judged.columns)))))
+    return _rows_where(judged, F.col("status") != "ok", *judged.columns)
 
 
 def records(responses: DataFrame) -> DataFrame:
