@@ -113,7 +113,7 @@ def test_handed_over_files_lose_nothing_and_a_new_edition_replaces_the_old(spark
     handover.publish(spark.createDataFrame(rows, schema), ["month"])
     assert_same_rows(handover.read().collect(), [(name, *row) for name in ("csv", "json", "parquet") for row in rows])
 
-    (written,) = (tmp_path / handover.current_edition() / "csv" / "month=Mar 24").glob("*.csv")
+    (written,) = (tmp_path / "csv" / "month=Mar 24").glob("*.csv")
     with written.open(newline="", encoding="utf-8") as text:
         by_another_tool = {int(row["n"]): row["customer"] for row in csv.DictReader(text)}
     assert by_another_tool == {n: name or "" for n, _, name, _ in rows}

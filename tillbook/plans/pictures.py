@@ -21,7 +21,7 @@ def match_product_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_picture_links(spark: SparkSession, data_dir: str, use_drive: bool = True) -> DataFrame:
     """The link to print for every sold product: its cloud copy if there is one, else its local picture."""
     tables = Tables(spark, data_dir)
-    listing = tables.drive_files if use_drive else None
+    listing = tables.if_present("drive_files") if use_drive else None
     return pictures.picture_links(pictures.products_in(tables.pos_lines), tables.picture_files, listing)
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import or_zero
 from tillbook.functions.times import local_month
+from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import numbered
 from tillbook.operators.shaping import once, stack
 from tillbook.retail.orders import not_cancelled, with_customer
 from tillbook.settings import LOCAL_ZONE, Zone
+from tillbook.workspace import checkpoint
 
 # A theta sketch keeps 2**15 hashes (256 KiB). It is exact up to that many customers, and beyond them has
 # a standard error of 0.55%.
@@ -60,7 +62,13 @@ def order_value_quantiles(orders: DataFrame, zone: Zone = LOCAL_ZONE) -> DataFra
     billed = not_cancelled(orders).where(F.col("amount_total") > 0)
     counted = once(billed, "order_id", "company_id", month, "amount_total")
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("amount_total", list(shares.values()), QUANTILE_ACCURACY)
-    return counted.groupBy("company_id", "month").agg(
-        F.count("*").alias("order_count"), *(quantiles[index].alias(name) for index, name in enumerate(shares))
+    group, rough = ["company_id", "month"], F.col("amount_total").cast("double")
+    quantiles = F.percentile_approx(rough, list(shares.values()), QUANTILE_ACCURACY).alias("quantiles")
+    estimates = checkpoint(counted.groupBy(*group).agg(F.count("*").alias("order_count"), quantiles))
+    # The summary holds doubles, so each estimate is traced back to an exact amount of its group.
+    amounts = lookup(billed.select("company_id", month, "amount_total").distinct(), estimates, group)
+    exact = (
+        F.min(F.when(rough == F.col("quantiles")[index], F.col("amount_total"))).alias(name)
+        for index, name in enumerate(shares)
     )
+    return amounts.groupBy(*group, "order_count").agg(*exact)

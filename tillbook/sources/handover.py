@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.folders import Commits, literally
+from tillbook.folders import Commits, exists, literally, move
 from tillbook.operators.shaping import stack
 from tillbook.workspace import checkpoint, side_by_side
 
@@ -19,9 +19,10 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 
 
 class Handover:
-    """A folder of editions, each laid out as `<edition>/<format>/<partition>=<value>/`.
+    """A folder whose current files are always at `<format>/<partition>=<value>/`.
 
-    A new edition replaces the one before as a whole, once all its formats are written.
+    A new edition is written under `_editions/` and swaps places with the one before once all its formats are
+    complete. Earlier editions stay there for their owner to remove; readers pass over that hidden folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -31,35 +32,50 @@ class Handover:
 
     def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), formats: Sequence[str] = FORMATS) -> Self:
         """Write `rows` as the new edition, in a folder per format and value of `partition_by`."""
+        if self._commits.versions():
+            self._swap_in()
+        elif any(exists(self.spark, f"{self.folder}/{name}") for name in FORMATS):
+            raise FileExistsError(f"{self.folder} holds files that were not published by this library")
         edition = self._commits.next_version()
         arranged = checkpoint(rows.hint("rebalance", *partition_by))
 
         def write_format(name: str) -> None:
             writer = arranged.write.partitionBy(*partition_by).options(**(_CSV if name == "csv" else {}))
-            writer.save(f"{self.folder}/{edition}/{name}", format=name)
+            writer.save(self._shelf(edition, name), format=name)
 
         side_by_side(self.spark, *(partial(write_format, name) for name in formats))
         self._commits.record(edition, {"formats": list(formats), "schema": rows.schema.jsonValue()})
+        self._swap_in()
         return self
 
-    def current_edition(self) -> str:
-        """The name of the folder that holds the current files."""
-        editions = self._commits.versions()
-        if not editions:
-            raise FileNotFoundError(f"nothing has been published to {self.folder}")
-        return editions[-1]
+    def _shelf(self, edition: str, name: str) -> str:
+        return f"{self.folder}/_editions/{edition}/{name}"
+
+    def _swap_in(self) -> None:
+        """Put the newest edition in place and the one before back on its shelf. Finishes a swap that was stopped."""
+        *earlier, newest = self._commits.versions()
+        for name in FORMATS:
+            current, waiting = f"{self.folder}/{name}", self._shelf(newest, name)
+            is_due = exists(self.spark, waiting)
+            is_dropped = name not in self._commits.details(newest)["formats"]
+            if (is_due or is_dropped) and earlier and exists(self.spark, current):
+                move(self.spark, current, self._shelf(earlier[-1], name))
+            if is_due:
+                move(self.spark, waiting, current)
 
     def read(self) -> DataFrame:
         """The current edition read back with its declared schema, once per `format`."""
-        edition = self.current_edition()
-        details = self._commits.details(edition)
+        if not (editions := self._commits.versions()):
+            raise FileNotFoundError(f"nothing has been published to {self.folder}")
+        details = self._commits.details(editions[-1])
         schema = StructType.fromJson(details["schema"])
         # By default the reader takes "" for null as well. Given another `nullValue`, only an empty field is.
-        csv = {**_CSV, "multiLine": True, "lineSep": "\n", "nullValue": f"null in {edition}"}
+        csv = {**_CSV, "multiLine": True, "lineSep": "\n", "nullValue": f"null in {editions[-1]}"}
 
         def read_format(name: str) -> DataFrame:
+            shelf = self._shelf(editions[-1], name)
             reader = self.spark.read.schema(schema).options(**(csv if name == "csv" else {}))
-            rows = reader.load(literally(f"{self.folder}/{edition}/{name}"), format=name)
+            rows = reader.load(literally(shelf if exists(self.spark, shelf) else f"{self.folder}/{name}"), format=name)
             return rows.select(F.lit(name).alias("format"), *schema.names)
 
         return stack(*map(read_format, details["formats"]))
