@@ -14,18 +14,18 @@ def once(rows: DataFrame, key: str, *columns: Column | str) -> DataFrame:
 
     Rows that share `key` must be exact copies. They then stay equal under any projection, so only
     the wanted columns are shuffled, and each task drops its own copies before it sends anything.
-    Rows that went through `without_repeats` are not shuffled at all.
+    Rows that are `marked_unrepeated` are not shuffled at all.
     """
     wanted = rows.select(key, *columns)
     return wanted if rows.schema[key].metadata.get(_NO_REPEATS) else wanted.distinct()
 
 
-def without_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Drop all copies, and note that on the `key` column, where it survives being written as Parquet.
+def marked_unrepeated(rows: DataFrame, key: str, is_so: bool = True) -> DataFrame:
+    """Note on the `key` column whether the rows are known to hold no copies.
 
-    The note would also survive a union with overlapping rows, so call this after any such union.
+    The note would survive a union with overlapping rows, so take it off after any such union.
     """
-    return rows.distinct().withMetadata(key, {_NO_REPEATS: True})
+    return rows.withMetadata(key, {_NO_REPEATS: is_so})
 
 
 def greatest_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.shaping import without_repeats
+from tillbook.folders import Commits
 from tillbook.operators.time_filters import DAY_COLUMN
-from tillbook.sources.tables import SCHEMAS, Tables
+from tillbook.sources.tables import SCHEMAS, Tables, record_without_repeats
 from tillbook.workspace import side_by_side
 
 
@@ -21,12 +21,13 @@ def _write_prepared(rows: DataFrame, folder: str) -> None:
     if "ts" not in rows.columns or rows.isEmpty():
         rows.write.parquet(folder)
         return
-    dated = without_repeats(rows, key=rows.columns[0]).withColumn(DAY_COLUMN, F.col("ts").cast("date"))
+    dated = rows.distinct().withColumn(DAY_COLUMN, F.col("ts").cast("date"))
     dated.hint("rebalance", DAY_COLUMN).write.parquet(folder, partitionBy=DAY_COLUMN)
+    record_without_repeats(rows.sparkSession, folder, Commits(rows.sparkSession, folder).next_version(), part="")
 
 
 def prepare_exports(tables: Tables, target_dir: str) -> None:
-    """Copy the tables that are present to a new folder. Add nothing to it later: prepare a new one instead."""
+    """Copy the tables that are present to a new folder. If files are added later, repeats are looked for again."""
     present = {name: rows for name in SCHEMAS if (rows := tables.if_present(name)) is not None}
     if not present:
         raise FileNotFoundError(f"{tables.data_dir} holds none of the exported tables")

@@ -1,5 +1,6 @@
 """The exported tables and their declared schemas. All times are UTC."""
 
+import hashlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.folders import literally, locate
-from tillbook.operators.shaping import require_columns
+from tillbook.folders import Commits, exists, literally
+from tillbook.operators.shaping import marked_unrepeated, require_columns
 from tillbook.operators.time_filters import DAY_COLUMN
 from tillbook.workspace import side_by_side
 
@@ -54,12 +55,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared columns and types, and its days if it has them.
 
     Handing Spark the schema would fill a missing column with nulls and yield a plausible, wrong report,
-    so the columns are checked against the files first.
+    so the columns are checked against the files first. A prepared or loaded table counts as free of
+    repeats only while its files are exactly those that were recorded.
     """
-    declared = StructType.fromDDL(SCHEMAS[name])
-    rows = spark.read.parquet(literally(f"{data_dir}/{name}.parquet"))
+    declared, folder = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    commits = Commits(spark, folder)
+    records = [commits.details(version) for version in commits.versions()]
+    parts = [f"{folder}/{record['part']}" for record in records if record["part"] is not None] if records else [folder]
+    if not parts:
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in declared))
+    rows = (spark.read.option("basePath", folder) if records else spark.read).parquet(*map(literally, parts))
     require_columns(rows, declared.names, name)
-    return rows.to(declared.add(DAY_COLUMN, "date") if DAY_COLUMN in rows.columns else declared)
+    key, is_intact = declared.names[0], bool(records) and _seal(rows) == sum(record["seal"] for record in records)
+    rows = rows.to(declared.add(DAY_COLUMN, "date") if DAY_COLUMN in rows.columns else declared)
+    # Files that were written from marked rows carry the mark too, and it must not be trusted.
+    return marked_unrepeated(rows, key, is_intact) if is_intact or rows.schema[key].metadata else rows
+
+
+def record_without_repeats(spark: SparkSession, folder: str, version: str, part: str | None, **details) -> None:
+    """Make the subfolder `part` of a table visible, and vouch that it repeats no row of the table. None adds none."""
+    seal = 0 if part is None else _seal(spark.read.parquet(literally(f"{folder}/{part}")))
+    Commits(spark, folder).record(version, {"part": part, "seal": seal, **details})
+
+
+def _seal(rows: DataFrame) -> int:
+    """A number that stands for the files behind `rows`, and adds up over parts. Spark never reuses a file name."""
+    names = (path.rpartition("/")[2].encode() for path in rows.inputFiles())
+    return sum(int.from_bytes(hashlib.sha256(name).digest()[:8]) for name in names)
 
 
 def of_companies(rows: DataFrame, companies: Sequence[int] | None) -> DataFrame:
@@ -86,8 +108,7 @@ class Tables:
 
     def if_present(self, name: str) -> DataFrame | None:
         """A table that not every shop has, or None."""
-        files, path = locate(self.spark, f"{self.data_dir}/{name}.parquet")
-        return getattr(self, name) if files.exists(path) else None
+        return getattr(self, name) if exists(self.spark, f"{self.data_dir}/{name}.parquet") else None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
