@@ -3,28 +3,55 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.folders import literally
+from tillbook.folders import Commits, literally, locate
+from tillbook.operators.shaping import require_columns
 from tillbook.sources.tables import SCHEMAS, read_table
 
+# A batch takes whole files up to this size, and at least one, however long the backlog is.
+BATCH_BYTES = 4 << 30
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(literally(folder))
 
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`.
 
-def replay(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
-    """A whole exported table as a stream of about `batches` batches, to backfill a live table with.
+    Spark would read a missing column as null. The columns of what has landed are therefore checked now, and
+    a row without an id, from whichever file, stops the stream.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    feed = spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(literally(folder))
+    if spark.read.schema(feed.schema).parquet(literally(folder)).inputFiles():
+        require_columns(spark.read.parquet(literally(folder)), feed.columns, table)
+    key = feed.columns[0]
+    return feed.withColumn(key, F.coalesce(key, F.raise_error(f"a row of {table} lacks its {key}")))
+
+
+def replay(
+    spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A whole exported table as a stream of `batches` batches or more, to backfill a live table with.
 
-    A batch is made of whole files, so a table with too few of them is first split up under `landing`.
+    A batch is made of whole files, so a table with too few of them is first split up under `landing`, once.
     """
     rows = read_table(spark, data_dir, table)
     folder, files = f"{data_dir}/{table}.parquet", len(rows.inputFiles())
     if files < max(batches, 2):
         folder = f"{landing}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, mode="append")
+        _land_once(rows, folder, batches)
         files = len(spark.read.schema(rows.schema).parquet(literally(folder)).inputFiles())
+    system, path = locate(spark, folder)
+    if system.getContentSummary(path).getLength() > batches * batch_bytes:
+        return read_feed(spark, folder, table, batch_bytes=batch_bytes)
     return read_feed(spark, folder, table, files_per_batch=max(1, files // batches))
+
+
+def _land_once(rows: DataFrame, folder: str, parts: int) -> None:
+    """Copy `rows` to a landing folder, unless the last copy was of the same rows."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))).first()
+    commits, content = Commits(rows.sparkSession, folder), {"rows": count, "checksum": str(checksum)}
+    if content not in map(commits.details, commits.versions()[-1:]):
+        rows.write.option("maxRecordsPerFile", math.ceil(count / parts)).parquet(folder, mode="append")
+        commits.record(commits.next_version(), content)

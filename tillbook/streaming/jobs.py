@@ -23,9 +23,9 @@ from tillbook.sources.store import StoredTable
 from tillbook.streaming.upkeep import Journal, Upkeep
 from tillbook.workspace import side_by_side
 
-# A stream's join is never split at run time, so each order's payments are spread over this many keys.
+# A stream's join is never split at run time, so each order's payments are spread over up to this many keys.
 # The keys are part of the stored state: a stream must be started afresh if this changes.
-ORDER_SPREAD = 4
+ORDER_SPREAD = 65_536
 
 
 def _first_copies(stream: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -37,9 +37,12 @@ def _first_copies(stream: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def _with_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each payment with its order as soon as both have come, whichever comes first."""
+    """Each payment with its order as soon as both have come, whichever comes first.
+
+    An order is copied only to the keys that its payments fall on: one for most orders, many for a hot one.
+    """
     spread = payments.withColumn("_part", F.pmod(F.hash("payment_id"), F.lit(ORDER_SPREAD)))
-    copies = orders.withColumn("_part", F.explode(F.lit(list(range(ORDER_SPREAD)))))
+    copies = spread.select("order_id", "_part").dropDuplicates().join(orders, "order_id")
     return spread.join(copies, ["order_id", "_part"]).drop("_part")
 
 

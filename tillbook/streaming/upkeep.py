@@ -1,8 +1,7 @@
 """Running streams into the tables of an archive, exactly once."""
 
 import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillbook.folders import literally
+from tillbook.session import configured
 from tillbook.sources.store import Archive, StoredTable
 
 # Rows count however late they come, so no state ever expires. It is therefore kept on disk, not on the heap.
@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows for a metric would cost a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per join and partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # A table is written out afresh once reading it means merging more than this many batches.
 COMPACT_BEYOND = 32
@@ -50,7 +52,7 @@ class Upkeep:
 
     By default each stream works off what has landed and ends, which suits a scheduled run. With `every`,
     like `"1 minute"`, the streams keep running and are found in `queries`. `state_partitions` is fixed
-    by a stream's first run; the default is one per core.
+    by a stream's first run; the default is `spark.sql.shuffle.partitions`, or if that is not set one per core.
     """
 
     archive: Archive
@@ -84,26 +86,12 @@ class Upkeep:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         spark = self.archive.spark
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or spark.conf.get("spark.sql.shuffle.partitions", None)
+        partitions = partitions or spark.sparkContext.defaultParallelism
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.archive.folder}/progress/{name}")
         # A stream copies the session's settings as it starts.
-        with _STARTING, _settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with _STARTING, configured(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             self.queries.append(writer.start())
         if not self.every:
             self.queries[-1].awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
