@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tillbook.workspace import checkpoint
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-SALTS = 32
+# Beyond a broadcast, no task repeats a row more often than about this.
+FAN_OUT_PER_TASK = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,8 +34,8 @@ class FanOut:
     """The side of a many-to-many join that repeats each row of the other side many times.
 
     Adaptive execution judges skew by a partition's input, so it cannot see that a few keys produce
-    most of the output. This side is therefore measured: it is broadcast if it is small, and
-    otherwise every key is spread over `SALTS` tasks.
+    most of the output. This side is therefore measured, and broadcast if it is small. Otherwise the rows
+    of each heavy key are dealt over as many salts as that key needs, and other keys are joined as they are.
     """
 
     table: DataFrame
@@ -44,19 +45,31 @@ class FanOut:
     def measure(cls, table: DataFrame) -> "FanOut":
         """Compute `table` once and find out whether it is small enough to broadcast."""
         kept = checkpoint(table)
-        size = kept.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-        return cls(kept, size <= BROADCAST_BYTES)
+        return cls(kept, _fits_a_broadcast(kept))
 
     def prefilter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Drop early the rows whose keys this side lacks, if that can be done without a shuffle."""
-        if not self.is_small:
-            return rows
-        return rows.join(F.broadcast(self.table.select(*keys)), list(keys), "left_semi")
+        """Drop early the rows whose keys this side lacks."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table.select(*keys)), list(keys), "left_semi")
+        present = self.table.select(*keys).distinct()
+        return lookup(rows, F.broadcast(present) if _fits_a_broadcast(present) else present, keys, "left_semi")
 
     def join(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every row once for each row of this side that has its keys."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+        copies, dealt = self.salted(rows, keys)
+        return copies.join(dealt, [*keys, "_salt"]).drop("_salt")
+
+    def salted(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """`rows` once per `_salt` of their key, and this side with each row under one of those salts."""
+        needed = self.table.groupBy(*keys).agg(F.ceil(F.count("*") / FAN_OUT_PER_TASK).alias("_salts"))
+        heavy = checkpoint(needed.where(F.col("_salts") > 1))
+        salts = F.coalesce("_salts", F.lit(1))
+        copies = lookup(rows, heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        dealt = lookup(self.table, heavy, keys, "left").withColumn("_salt", F.pmod(F.hash(*self.table.columns), salts))
+        return copies.drop("_salts"), dealt.drop("_salts")
+
+
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES

@@ -1,14 +1,14 @@
 """Row numbers, running sums and as-of joins over groups of any size.
 
-A plain window hands each group to one task. Here the rows are cut by range into slices of about equal
-size, so a large group spans many slices. Each slice is worked through alone and then corrected by what
-the slices before it add up to. The cuts come from a sample, so the sliced rows are checkpointed: the
-corrections and the rows they correct must see the same cuts, also after an executor is lost.
+A plain window hands each group to one task, which is right for all but the few groups that would fill more than a
+task's share. Those are cut by range into slices of about equal size. Each slice is worked through alone and then
+corrected by what the slices before it add up to. The cuts come from a sample, so the sliced rows are checkpointed:
+the corrections and the rows they correct must see the same cuts, also after an executor is lost.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.operators.shaping import stack
@@ -17,6 +17,10 @@ from tillbook.workspace import checkpoint
 Order = Sequence[Column | str]
 
 _FEW_TASKS_PER_CORE = 4
+# A group is large if it has over this many times the rows of an average task, and is not tiny.
+_TASK_SHARES = 2
+_TINY_GROUP = 256
+_BINS_PER_TASK = 16
 
 
 def running(
@@ -33,6 +37,34 @@ def running(
     last non-null value before the row. `order` should leave no ties between rows that contribute.
     """
     sums, earlier = sums or {}, earlier or {}
+    if not keys:
+        return _across_slices(rows, keys, order, sums, earlier)
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Groups are counted in a fixed number of bins. The few small ones that share a large one's bin go with it.
+    in_bin = F.pmod(F.xxhash64(*keys), F.lit(_BINS_PER_TASK * tasks))
+    sizes = dict(rows.groupBy(in_bin).count().collect())
+    limit = max(_TASK_SHARES * sum(sizes.values()) / tasks, _TINY_GROUP)
+    large = [number for number, size in sizes.items() if size > limit]
+    is_large = in_bin.isin(large)
+    parts = [_across_slices(rows.where(is_large), keys, order, sums, earlier)] if large else []
+    if not large or len(large) < len(sizes):
+        parts.append(rows.where(~is_large).withColumns(_over(Window.partitionBy(*keys).orderBy(*order), sums, earlier)))
+    return stack(*parts)
+
+
+def _over(window: WindowSpec, sums: Mapping[str, Column], earlier: Mapping[str, Column]) -> dict[str, Column]:
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        **{name: F.sum(F.coalesce(value, F.lit(0))).over(so_far) for name, value in sums.items()},
+        **{name: F.last(value, ignorenulls=True).over(before) for name, value in earlier.items()},
+    }
+
+
+def _across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, Column], earlier: Mapping[str, Column]
+) -> DataFrame:
     sliced = _in_slices(rows, [*keys, *order])
     local = checkpoint(_within_slices(sliced, keys, order, sums, earlier), partition_by=["_slice"])
     # One file is one slice, which needs no correcting.
@@ -71,15 +103,8 @@ def _within_slices(
 ) -> DataFrame:
     """The running values as if each slice stood alone. A group's last row in it has them as `_closing`."""
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    windowed = sliced.withColumns(
-        {
-            **{name: F.sum(F.coalesce(value, F.lit(0))).over(so_far) for name, value in sums.items()},
-            **{name: F.last(value, ignorenulls=True).over(before) for name, value in earlier.items()},
-            "_is_last": F.lead(F.lit(False), default=True).over(in_slice),
-        }
-    )
+    is_last = F.lead(F.lit(False), default=True).over(in_slice)
+    windowed = sliced.withColumns({**_over(in_slice, sums, earlier), "_is_last": is_last})
     latest = (F.coalesce(value, name).alias(name) for name, value in earlier.items())
     closing = F.struct(_group(keys).alias("_group"), *sums, *latest)
     return windowed.withColumn("_closing", F.when(F.col("_is_last"), closing)).drop("_is_last")

@@ -1,13 +1,17 @@
 """Report requests as they were typed: their periods and names, their validity, and which of them are filed."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.times import at_clock_time, day_text, local_day, month_text, to_utc
 from tillbook.operators.joins import lookup
 from tillbook.reports.layout import FILED_UNDER, INVENTORY_NAME, movement_name, period_heading, sales_name
 from tillbook.retail.catalog import with_product_status
 from tillbook.settings import LOCAL_ZONE, Zone
+from tillbook.sources.tables import SCHEMAS
 
 SALES, INVENTORY, MOVEMENT = "sales", "inventory", "movement"
 KINDS = (SALES, INVENTORY, MOVEMENT)
@@ -18,6 +22,18 @@ def of_kind(requests: DataFrame, kind: str) -> DataFrame:
     return requests.where(F.col("kind") == kind)
 
 
+def movement_request(
+    spark: SparkSession, product: str, location: str, start: datetime, end: datetime, now: datetime
+) -> DataFrame:
+    """A request table for one movement report between two local times. Its id is 0."""
+    fields = {"request_id": 0, "requested_at": now, "kind": MOVEMENT, "product": product, "location": location}
+    for side, bound in (("start", start), ("end", end)):
+        fields |= {f"{side}_date": bound.date(), f"{side}_time": f"{bound:%H:%M:%S}"}
+    declared = StructType.fromDDL(SCHEMAS["report_requests"])
+    texts = {name: str(value) for name, value in fields.items()}
+    return spark.range(1).select(*(F.lit(texts.get(own.name)).cast(own.dataType).alias(own.name) for own in declared))
+
+
 def _local_bound(side: str) -> Column:
     return at_clock_time(F.col(f"{side}_date"), F.col(f"{side}_time"))
 
@@ -69,22 +85,23 @@ def unknown_products(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     return checked.where(F.col("product_status") == "unknown").select(F.col("product").alias("search_text"))
 
 
-def with_outcome(requests: DataFrame) -> DataFrame:
-    """Add the `outcome` of labelled requests that have a `status` and say whether they have `has_rows`.
+def with_outcome(requests: DataFrame, with_rows: DataFrame) -> DataFrame:
+    """Add the `outcome` of labelled requests that have a `status`, given the ids of those with something to show.
 
     A request is `rejected` if invalid and `empty` if it has nothing to show; neither replaces anything.
     Of the others that share a month and name, the last is `filed` and the earlier ones are `replaced`.
     """
     is_valid = F.col("status") == "ok"
-    contenders = requests.where(is_valid & F.col("has_rows"))
+    contenders = requests.where(is_valid).join(with_rows, "request_id", "left_semi")
     last = contenders.groupBy(*FILED_UNDER).agg(F.max("request_id").alias("_last"))
     outcome = (
         F.when(~is_valid, "rejected")
-        .when(~F.col("has_rows"), "empty")
+        .when(F.col("has_rows").isNull(), "empty")
         .when(F.col("request_id") < F.col("_last"), "replaced")
         .otherwise("filed")
     )
-    return lookup(requests, last, FILED_UNDER, "left").withColumn("outcome", outcome).drop("_last", "has_rows")
+    judged = requests.join(with_rows.withColumn("has_rows", F.lit(True)), "request_id", "left")
+    return lookup(judged, last, FILED_UNDER, "left").withColumn("outcome", outcome).drop("_last", "has_rows")
 
 
 def filed(decided: DataFrame) -> DataFrame:
