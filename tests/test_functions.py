@@ -62,11 +62,6 @@ def test_a_pack_rule_needs_a_size_and_one_thing_to_match(wrong):
         PackRule(short=("p", "u"), long=("pack", "unit"), **wrong)
 
 
-def test_a_cell_that_is_no_number_passes_through(evaluate):
-    expected = {("--", "LACE", "Yards"): "--", ("20", "LACE", "Yards"): "1 B - 5 Y", (None, "LACE", "Yards"): None}
-    assert evaluate(packs.cell_in_packs, expected) == expected
-
-
 def test_short_labels(evaluate):
     expected = {
         "Bag": ("Bag", "Bag", None),

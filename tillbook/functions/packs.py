@@ -6,7 +6,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY, QTY_SUM, formatted
+from tillbook.functions.numbers import MONEY, formatted
 from tillbook.settings import PACK_RULES, PackRule
 
 Style = Literal["short", "long"]
@@ -74,10 +74,3 @@ def in_packs(
 def pack_text(qty: str, rules: Sequence[PackRule] = PACK_RULES) -> Column:
     """The column `qty` worded as the reports print it, by the row's `category` and `uom`."""
     return in_packs(F.col(qty), F.col("category"), F.col("uom"), rules).text
-
-
-def cell_in_packs(
-    cell: Column, category: Column, uom: Column, rules: Sequence[PackRule] = PACK_RULES
-) -> Column:
-    """Word a text cell that holds a number; any other text, such as `--`, passes through."""
-    return F.coalesce(in_packs(cell.try_cast(QTY_SUM), category, uom, rules).text, cell)
