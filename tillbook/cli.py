@@ -6,17 +6,23 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.times import day_text, local_day, moment, month_text
+from tillbook.plans.defaults import COMPANY
 from tillbook.plans.directory import all_queries
 from tillbook.plans.reports import inventory_report, sales_report
-from tillbook.reports.printing import pages
+from tillbook.reports.layout import INVENTORY_NAME
+from tillbook.reports.printing import pages, print_documents, printed_rows
 from tillbook.reports.queue import ReportQueue
-from tillbook.reports.requests import KINDS
+from tillbook.reports.requests import INVENTORY, KINDS, MOVEMENT, SALES, movement_request
 from tillbook.retail.sessions import default_period
 from tillbook.session import build_session
+from tillbook.settings import SHOP, WAREHOUSE
 from tillbook.sources import ingest
 from tillbook.sources.handover import FORMATS, Handover
-from tillbook.sources.models import ALL_MODELS
+from tillbook.sources.loading import load_delivery, load_log
+from tillbook.sources.models import ALL_MODELS, SESSIONS
 from tillbook.sources.picture_folder import list_pictures
 from tillbook.sources.prepare import prepare_exports
 from tillbook.sources.responses import read_responses
@@ -28,6 +34,7 @@ from tillbook.streaming.upkeep import Upkeep
 from tillbook.workspace import checkpoint, discarding_checkpoints
 
 _STREAM_JOBS = {job.__name__: job for job in INPUTS}
+_LOCATIONS = {"shop": SHOP, "warehouse": WAREHOUSE}
 
 
 def _run_queue(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -35,17 +42,48 @@ def _run_queue(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("outcome", "reason").count().orderBy("outcome", "reason").show(truncate=False)
 
 
+def _period(spark: SparkSession, args: argparse.Namespace) -> tuple[datetime, datetime]:
+    """The given period; a missing end of it comes from the exported sessions, or else from saved answers."""
+    if args.start and args.end:
+        return args.start, args.end
+    tables = Tables(spark, args.input)
+    sessions, answers = tables.if_present("pos_sessions"), tables.if_present("erp_responses")
+    if answers is not None and (sessions is None or sessions.isEmpty()):
+        sessions = ingest.current_records(answers, SESSIONS)
+    offered = default_period(tables.pos_sessions if sessions is None else sessions, args.now).first()
+    return args.start or offered.start_local, args.end or offered.end_local
+
+
+def _print_and_show(spark: SparkSession, args: argparse.Namespace, rows: DataFrame) -> None:
+    documents = print_documents(rows, Archive(spark, args.output), args.company, args.pictures)
+    rows.orderBy("section_no", "row_no").select("title", "cells").show(truncate=100)
+    for document in documents.take(1):
+        print(f"printed to {document.path}")
+
+
 def _file_sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    start, end = args.start, args.end
-    if start is None or end is None:
-        offered = default_period(Tables(spark, args.input).pos_sessions, args.now).first()
-        start, end = start or offered.start_local, end or offered.end_local
-    cells = sales_report(spark, args.input, start, end, args.output)
-    cells.orderBy("section_no", "row_no", "col_no").show(truncate=40)
+    cells = sales_report(spark, args.input, *_period(spark, args), args.output)
+    _print_and_show(spark, args, printed_rows(SALES, cells))
 
 
 def _file_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    inventory_report(spark, args.input, args.now, args.output).orderBy("section_no", "row_no").show(truncate=40)
+    locations = [_LOCATIONS[name] for name in args.locations]
+    lines = inventory_report(spark, args.input, args.now, args.output, args.categories, locations)
+    today = local_day(moment(args.now))
+    labels = {"month": month_text(today), "report": F.lit(INVENTORY_NAME), "period": day_text(today)}
+    _print_and_show(spark, args, printed_rows(INVENTORY, lines.withColumns(labels)))
+
+
+def _file_movement(spark: SparkSession, args: argparse.Namespace) -> None:
+    location = _LOCATIONS.get(args.location, args.location)
+    tables = Tables(spark, args.input)
+    tables.report_requests = movement_request(spark, args.product, location, *_period(spark, args), args.now)
+    queue = ReportQueue(tables, Archive(spark, args.output))
+    request = (decided := queue.decide(MOVEMENT)).first()
+    if request.outcome != "filed":
+        reason = "no moves in those days, the last not counted" if request.status == "ok" else request.status
+        raise SystemExit(f"nothing to report for {args.product!r}: {reason}")
+    _print_and_show(spark, args, printed_rows(MOVEMENT, queue.file(MOVEMENT, decided).read(), decided))
 
 
 def _print_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -53,17 +91,23 @@ def _print_report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = filed.where((filed["month"] == args.month) & (filed["report"] == args.report))
     if report.isEmpty():
         raise SystemExit(f"no {args.kind} report is filed as {args.report!r} under {args.month!r}")
-    in_order = pages(args.kind, report, args.pictures).orderBy("section_no", "page_no")
+    in_order = pages(args.kind, report, args.pictures, args.company).orderBy("section_no", "page_no")
     in_order.select("html").write.text(args.output)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = Archive(spark, args.output)
+    load_delivery(Tables(spark, args.input), args.delivery, store)
+    load_log(store).read().where(F.col("delivery") == args.delivery).orderBy("table_name", "month").show(100)
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query: Callable[..., DataFrame] = all_queries()[args.name]
     writes = {"out_dir": args.output} if "out_dir" in inspect.signature(query).parameters else {}
     result = query(spark, args.input, **writes)
     if args.output:
         handover = Handover(spark, f"{args.output}/handover/{args.name}").publish(result, formats=[args.format])
-        print(f"written to {handover.folder}/{handover.current_edition()}/{args.format}")
+        print(f"written to {handover.folder}/{args.format}")
     else:
         result.show(truncate=40)
 
@@ -108,25 +152,35 @@ def _parser() -> argparse.ArgumentParser:
     queue.add_argument("--companies", type=int, nargs="+", help="limit payments and stock to these companies")
     queue.add_argument("--refile", action="store_true", help="also make the filed reports again, with late rows")
 
-    sales = command("sales", _file_sales, "file the sales report of one period")
-    sales.add_argument("--start", type=datetime.fromisoformat, help="local time; default: the latest session's start")
-    sales.add_argument("--end", type=datetime.fromisoformat, help="local time; default: now")
-    inventory = command("inventory", _file_inventory, "file the whole inventory list")
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    for sub in (sales, inventory):
-        sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="the UTC time to take as now")
-
+    sales = command("sales", _file_sales, "file and print the sales report of one period")
+    movement = command("movement", _file_movement, "file and print one product's ledger at one location")
+    movement.add_argument("product", help="as in the catalog, like 'LC5 (Red)'")
+    movement.add_argument("--location", default="shop", help="shop, warehouse or any location's name")
+    inventory = command("inventory", _file_inventory, "file and print an inventory list")
+    inventory.add_argument("--categories", nargs="+", help="in the order to print them; default: all")
+    inventory.add_argument("--locations", nargs="+", choices=_LOCATIONS, default=list(_LOCATIONS))
     printer = command("print", _print_report, "write a report filed in <input> as HTML parts to a new folder")
     printer.add_argument("kind", choices=KINDS)
     printer.add_argument("month", help="like 'Mar 24'")
     printer.add_argument("report", help="like 'Inventory List'")
-    printer.add_argument("--pictures", default=".", help="the address of the picture catalog, for thumbnails")
+
+    for sub in (sales, movement):
+        sub.add_argument("--start", type=datetime.fromisoformat, help="local time; default: the latest session's start")
+        sub.add_argument("--end", type=datetime.fromisoformat, help="local time; default: now")
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    for sub in (sales, movement, inventory):
+        sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="the UTC time to take as now")
+    for sub in (sales, movement, inventory, printer):
+        sub.add_argument("--company", default=COMPANY, help="the name to head every page with")
+        sub.add_argument("--pictures", default=".", help="the address of the picture catalog, for thumbnails")
 
     query = command("query", _run_query, "show a ready-made query, or write it given an output", needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
     query.add_argument("--format", choices=FORMATS, default="parquet")
 
     command("prepare", _prepare, "copy the exports to a new folder, without repeats and split by day")
+    load = command("load", _load, "add a delivery of till and stock exports to the tables in <output>")
+    load.add_argument("delivery", type=int, help="its number; loading the same delivery again changes nothing")
     command("ingest", _ingest, "turn a folder of saved ERP answers (JSON lines) into typed tables")
     command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
 

@@ -8,6 +8,7 @@ from tillbook.settings import Period
 from tillbook.sources.store import Archive
 from tillbook.workspace import fresh_folder
 
+COMPANY = "Kezomi Fabrics & Co"
 YEAR = 2024
 # When the stock was exported, in UTC.
 NOW = datetime(2025, 1, 1)

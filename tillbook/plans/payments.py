@@ -40,6 +40,12 @@ def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.statements(tables.pos_payments, tables.pos_orders)
 
 
+def settle_customer_accounts(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Each customer's purchases on account settled against their deposits, with what is still owed and since when."""
+    tables = Tables(spark, data_dir)
+    return payments.settlements(tables.pos_payments, tables.pos_orders, now.date())
+
+
 def export_deposit_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All account payments, handed over by month as CSV, JSON and Parquet, as they read back."""
     tables = Tables(spark, data_dir)

@@ -36,6 +36,23 @@ CUSTOMER_STATEMENTS = f"""
         (sum(-amount) OVER (PARTITION BY customer_id ORDER BY ts, payment_id))::DECIMAL(28,2) AS balance
     FROM {_POSTED}"""
 
+SETTLE_CUSTOMER_ACCOUNTS = f"""
+    WITH laid_out AS (
+        SELECT *, sum(abs(amount)) OVER (PARTITION BY customer_id, amount < 0 ORDER BY ts, payment_id) AS stop
+        FROM {_POSTED} WHERE amount <> 0),
+    shared AS (
+        SELECT customer_id, d.payment_id AS deposit_id, p.payment_id AS purchase_id, d.ts AS paid, p.ts AS bought,
+            least(d.stop, p.stop) - greatest(d.stop + d.amount, p.stop - p.amount) AS money
+        FROM laid_out d JOIN laid_out p USING (customer_id) WHERE d.amount < 0 AND p.amount > 0 AND money > 0),
+    rests AS (
+        SELECT customer_id, if(amount < 0, payment_id, NULL), if(amount > 0, payment_id, NULL),
+            TIMESTAMP '2025-01-01', if(amount > 0, ts, NULL),
+            abs(amount) - (SELECT coalesce(sum(money), 0) FROM shared WHERE payment_id IN (deposit_id, purchase_id))
+        FROM laid_out)
+    SELECT customer_id, deposit_id, purchase_id, money::DECIMAL(18,2) AS amount,
+        if(bought IS NULL, NULL, greatest(paid::DATE - bought::DATE, 0))::INT AS days_owed
+    FROM (FROM shared UNION ALL FROM rests) WHERE money > 0"""
+
 EXPORT_DEPOSIT_FILES = f"""
     SELECT unnest(['csv', 'json', 'parquet']) AS format, payment_id,
         strftime(ts + INTERVAL 1 HOUR, '%b %y') AS month, customer, amount_in, amount_out

@@ -1,5 +1,6 @@
 """The printed reports and the requests for them. Reports are filed, and returned as filed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from tillbook.plans.defaults import NOW, SEASON_END, SEASON_START, open_archive
 from tillbook.reports import inventory, requests, sales
 from tillbook.reports.layout import FILED_UNDER, sales_name
 from tillbook.reports.queue import ReportQueue
+from tillbook.reports.reprints import missed_rows
 from tillbook.retail.payments import method_totals_by_period
 from tillbook.retail.sales import VARIANT, sales_by_period_and_variant
 from tillbook.sources.tables import Tables
@@ -34,10 +36,16 @@ def sales_report(
 
 
 def inventory_report(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    out_dir: str | None = None,
+    categories: Sequence[str] | None = None,
+    locations: Sequence[str] = tuple(inventory.PLACES),
 ) -> DataFrame:
     """The whole inventory list: shop and warehouse stock in trade units, in a section per category."""
-    lines = inventory.stock_lines(variant_catalog(spark, data_dir), Tables(spark, data_dir).stock_quants)
+    quants = Tables(spark, data_dir).stock_quants
+    lines = inventory.stock_lines(variant_catalog(spark, data_dir), quants, locations, categories)
     return inventory.file_inventory_list(lines, open_archive(spark, out_dir), month_text(local_day(moment(now))))
 
 
@@ -75,6 +83,11 @@ def run_report_queue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ReportQueue(Tables(spark, data_dir), open_archive(spark, out_dir)).run()
 
 
+def reports_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filed sales and movement reports, and what each missed because rows arrived after it was asked for."""
+    return missed_rows(ReportQueue(Tables(spark, data_dir), open_archive(spark, None)))
+
+
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is `ok`, or the first thing wrong with its kind, period, selection or product."""
     checked = requests.with_status(Tables(spark, data_dir).report_requests, variant_catalog(spark, data_dir))

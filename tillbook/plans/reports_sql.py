@@ -108,6 +108,30 @@ RUN_REPORT_QUEUE = f"""
         CASE WHEN status = 'ok' THEN month END AS month, CASE WHEN status = 'ok' THEN report END AS report
     FROM judged"""
 
+FILED_REQUESTS = f"""(
+    SELECT * FROM {_LABELLED}
+    WHERE request_id IN (SELECT request_id FROM ({RUN_REPORT_QUEUE}) WHERE outcome = 'filed'))"""
+
+REPORTS_TO_REPRINT = f"""
+    WITH kept AS (SELECT * FROM {FILED_REQUESTS} WHERE kind <> 'inventory'),
+    covered AS (
+        SELECT request_id, 'line' AS what, price_total AS money, synced_at
+        FROM kept JOIN {sql.LINES} ON kind = 'sales' AND ts >= start_utc AND ts < end_utc
+        WHERE category IN (SELECT category FROM product_variants)
+        UNION ALL
+        SELECT request_id, 'payment', if(method = 'Customer Account', 0, amount), synced_at
+        FROM kept JOIN {sql.PAYMENTS} ON kind = 'sales' AND ts BETWEEN start_utc AND end_utc
+        WHERE method IN ('Cash', 'Transfer', 'POS', 'Customer Account')
+        UNION ALL
+        SELECT request_id, 'move', 0, synced_at FROM ({MOVEMENT_REPORT}) JOIN {sql.DONE_MOVES} USING (move_id))
+    SELECT kept.request_id, month, report, count(what) > 0 AS reprint,
+        count(*) FILTER (what = 'line') AS late_lines, {sql.money_sum("money", "what = 'line'")} AS late_sales,
+        count(*) FILTER (what = 'payment') AS late_payments,
+        {sql.money_sum("money", "what = 'payment'")} AS late_takings,
+        count(*) FILTER (what = 'move') AS late_moves, max(synced_at) AS complete_at
+    FROM kept LEFT JOIN covered ON covered.request_id = kept.request_id AND synced_at > requested_at
+    GROUP BY ALL"""
+
 SALES_REPORT = f"""
     WITH printed AS (
         SELECT 1 AS section_no, row_number() OVER (ORDER BY product, product_id, label, category) AS row_no,

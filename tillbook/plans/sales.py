@@ -10,12 +10,14 @@ from tillbook.functions.times import moment
 from tillbook.plans.defaults import NOW, SEASON, YEAR, open_archive
 from tillbook.reports.sales import with_pictures
 from tillbook.retail import baskets, catalog, sales, sales_analysis
+from tillbook.retail.facts import sales_facts
 from tillbook.retail.monthly_sales import file_monthly_sales
 from tillbook.retail.sessions import current_shift
 from tillbook.settings import PACK_RULES, PackRule, Period
 from tillbook.sources import ingest
 from tillbook.sources.models import VARIANTS
 from tillbook.sources.tables import Tables
+from tillbook.workspace import checkpoint
 
 _SALES_COLUMNS = [*sales.VARIANT, "product", "uom", "qty", "qty_text", "unit_price", "total_price"]
 
@@ -44,7 +46,14 @@ def current_shift_sales(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """What sold since the latest till session began, with each product's picture and link."""
     tables = Tables(spark, data_dir)
     sold = sales_by_variant(spark, data_dir, current_shift(tables.pos_sessions, now))
-    return with_pictures(sold, tables)
+    return with_pictures(checkpoint(sold), tables)
+
+
+def sales_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All sold lines with their till, customer, product and share of each payment method, stored by month."""
+    facts = sales_facts(Tables(spark, data_dir)).withColumn("month", F.trunc("day", "month"))
+    table = open_archive(spark, out_dir).table("sales_facts", partition_by=["month"])
+    return table.replace_all(facts.hint("rebalance", "month")).read().drop("month")
 
 
 def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:

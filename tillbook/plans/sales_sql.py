@@ -138,3 +138,18 @@ PRODUCT_FAMILIES = f"""
         SELECT one AS product_id, one AS relative FROM links
         UNION SELECT product_id, other FROM reach JOIN links ON one = relative)
     SELECT product_id, min(relative) AS family_id, count(*) AS family_size FROM reach GROUP BY product_id"""
+
+_SHARES = ", ".join(
+    f"price_total::DOUBLE / nullif(sum(price_total) OVER whole_order, 0) * coalesce({name}, 0) AS {name}"
+    for name in ("cash", "transfer", "pos", "account", "other")
+)
+
+SALES_FACT_TABLE = f"""
+    SELECT line_id, (l.ts + INTERVAL 1 HOUR)::DATE AS day, order_id, session_id, till, o.company_id, customer_id,
+        o.state, product_id, template_id, c.product, c.category, qty, price_total, {_SHARES}
+    FROM {sql.LINES} l LEFT JOIN {sql.ORDERS} o USING (order_id) LEFT JOIN pos_sessions USING (session_id)
+    LEFT JOIN product_variants USING (product_id) LEFT JOIN ({catalog_sql.VARIANT_CATALOG}) c USING (product_id)
+    LEFT JOIN (
+        SELECT order_id, {sql.TAKINGS_SUMS}, {sql.ACCOUNT_SUM}, {sql.OTHER_SUM} FROM {sql.PAYMENTS} GROUP BY order_id
+    ) USING (order_id)
+    WINDOW whole_order AS (PARTITION BY order_id)"""

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import day_text, heading_text
-from tillbook.operators.ordered import numbered
 from tillbook.operators.shaping import stack
 
 # A report replaces the one filed before under the same month and name.
@@ -32,11 +31,10 @@ def period_heading(start: Column, end: Column) -> Column:
 
 @dataclass(frozen=True)
 class Section:
-    """A titled table. `texts` gives each heading its printed text; `picture` belongs to the last cell."""
+    """A titled table of rows with a `row_no`. `texts` gives each heading its text; `picture` goes in the last cell."""
 
     title: str
     rows: DataFrame
-    order: Sequence[str]
     texts: Mapping[str, Column]
     picture: Column | None = None
 
@@ -54,17 +52,16 @@ def assemble(sections: Sequence[Section], reports: DataFrame | None = None) -> D
         section.rows.select(
             *reports.columns,
             F.lit(number).alias("section_no"),
-            F.struct(*section.order).alias(f"_order_{number}"),
+            F.col("row_no").cast("bigint"),
             F.array(*section.texts.values()).alias("texts"),
             (F.lit(None) if section.picture is None else section.picture).cast("string").alias("picture"),
         )
         for number, section in enumerate(sections, start=1)
     ]
-    order = [f"_order_{number}" for number in range(1, len(sections) + 1)]
     index, section_index = F.col("index"), F.col("section_no") - 1
     headings = F.array(*(F.lit(list(section.texts)) for section in sections))
     cells = (
-        numbered(stack(*lines), "row_no", order, keys)
+        stack(*lines)
         .select(*keys, "row_no", "picture", F.posexplode("texts").alias("index", "text"))
         .select(
             *keys,

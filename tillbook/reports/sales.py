@@ -3,50 +3,58 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import number_text
 from tillbook.functions.times import moment, month_text
 from tillbook.operators.joins import lookup
+from tillbook.operators.ordered import numbered
 from tillbook.reports.layout import Section, assemble, period_heading, sales_name
 from tillbook.reports.requests import periods_of
 from tillbook.retail import payments, pictures, sales
 from tillbook.settings import LOCAL_ZONE, METHODS, PACK_RULES, PackRule, PaymentMethods, Period, Zone
 from tillbook.sources.tables import Tables
-from tillbook.workspace import checkpoint, side_by_side
+from tillbook.workspace import side_by_side
 
 INPUT_TABLES = ("pos_lines", "pos_orders", "pos_payments", "product_variants", "picture_files")
+# The title and the headings of each section, in printed order.
+HEADINGS = {
+    "Products": ["Product", "Qty", "Unit Price", "Total Price", "Image"],
+    "Customer Deposits": ["Customer", "In", "Out"],
+    "Payments": ["Name", "Total"],
+}
+
+
+def _section(title: str, rows: DataFrame, *texts: Column, picture: Column | None = None) -> Section:
+    return Section(title, rows, dict(zip(HEADINGS[title], texts, strict=True)), picture)
 
 
 def with_pictures(sold: DataFrame, tables: Tables) -> DataFrame:
-    """Add the `path` of each row's own picture and its `link`, which is local if there is no drive listing."""
-    sold = checkpoint(sold)
-    links = pictures.picture_links(pictures.products_in(sold), tables.picture_files, tables.if_present("drive_files"))
+    """Add the `path` of each row's own picture and its `link`, which is local if there is no drive listing.
+
+    `sold` is read several times, so it should rest on a checkpoint.
+    """
+    links = pictures.picture_links(pictures.names_in(sold), tables.picture_files, tables.if_present("drive_files"))
     return lookup(sold, links.drop("source"), ["label", "category"], "left")
 
 
-def products_section(pictured: DataFrame) -> Section:
+def products_section(sold: DataFrame, tables: Tables, *report: str) -> Section:
     """Sales by variant with pictures, in the order of their short labels."""
-    texts = {
-        "Product": F.col("product"),
-        "Qty": F.col("qty_text"),
-        "Unit Price": F.col("price_text"),
-        "Total Price": number_text("total_price"),
-        "Image": F.col("link"),
-    }
-    return Section("Products", pictured, ["product", *sales.VARIANT], texts, picture=F.col("path"))
+    pictured = with_pictures(numbered(sold, "row_no", ["product", *sales.VARIANT], report), tables)
+    texts = F.col("product"), F.col("qty_text"), F.col("price_text"), number_text("total_price"), F.col("link")
+    return _section("Products", pictured, *texts, picture=F.col("path"))
 
 
-def deposits_section(deposit_rows: DataFrame) -> Section:
+def deposits_section(deposit_rows: DataFrame, *report: str) -> Section:
     """Account payments one by one, with their total last."""
-    texts = {"Customer": F.col("customer"), "In": number_text("amount_in"), "Out": number_text("amount_out")}
-    return Section("Customer Deposits", deposit_rows, ["is_total", "payment_id"], texts)
+    rows = numbered(deposit_rows, "row_no", ["is_total", "payment_id"], report)
+    return _section("Customer Deposits", rows, F.col("customer"), number_text("amount_in"), number_text("amount_out"))
 
 
 def payments_section(summary: DataFrame) -> Section:
     """Takings by method, with their total last."""
-    return Section("Payments", summary, ["position"], {"Name": F.col("name"), "Total": number_text("total")})
+    return _section("Payments", summary.withColumnRenamed("position", "row_no"), F.col("name"), number_text("total"))
 
 
 def sales_report(
@@ -60,13 +68,19 @@ def sales_report(
     """The cells of the report for the period between two local times, with its month, name and heading."""
     tables.check(*INPUT_TABLES)
     period = Period.from_local(start, end, zone)
-    sold = sales.sales_by_variant(tables.pos_lines, tables.product_variants, period, rules)
-    posted = payments.deposits(tables.pos_payments, tables.pos_orders, period, methods.account)
-    sections = [
-        products_section(with_pictures(sold, tables)),
-        deposits_section(payments.with_total_row(posted)),
-        payments_section(payments.payment_summary(tables.pos_payments, period, methods)),
-    ]
+
+    def products() -> Section:
+        sold = sales.sales_by_variant(tables.pos_lines, tables.product_variants, period, rules)
+        return products_section(sold, tables)
+
+    def deposits() -> Section:
+        posted = payments.deposits(tables.pos_payments, tables.pos_orders, period, methods.account)
+        return deposits_section(payments.with_total_row(posted))
+
+    def takings() -> Section:
+        return payments_section(payments.payment_summary(tables.pos_payments, period, methods))
+
+    sections = side_by_side(tables.spark, products, deposits, takings)
     return assemble(sections).select(
         month_text(moment(start)).alias("month"),
         sales_name(moment(start), moment(end)).alias("report"),
@@ -86,11 +100,11 @@ def requested_sales_reports(
 
     def products() -> Section:
         sold = sales.sales_by_period_and_variant(tables.pos_lines, tables.product_variants, periods, rules)
-        return products_section(with_pictures(sold, tables))
+        return products_section(sold, tables, "request_id")
 
     def deposits() -> Section:
         posted = payments.deposits_by_period(tables.pos_payments, tables.pos_orders, periods, methods.account)
-        return deposits_section(payments.with_total_row(posted, reports))
+        return deposits_section(payments.with_total_row(posted, reports), "request_id")
 
     def takings() -> Section:
         totals = payments.method_totals_by_period(tables.pos_payments, periods, methods)

@@ -1,11 +1,12 @@
 """Takings by payment method, and the money that customers keep on account."""
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY_SUM, money_sum
+from tillbook.functions.numbers import MONEY, MONEY_SUM, money_sum
 from tillbook.operators.intervals import rows_in_periods
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running
@@ -13,6 +14,7 @@ from tillbook.operators.shaping import once, stack
 from tillbook.operators.time_filters import days_around, during
 from tillbook.retail.orders import of_known_customers, placed_in, with_customer
 from tillbook.settings import METHODS, PaymentMethods, Period
+from tillbook.workspace import checkpoint
 
 TOTAL = "TOTAL"
 
@@ -151,3 +153,30 @@ def statements(payments: DataFrame, orders: DataFrame, account: str = METHODS.ac
     return balanced.select(
         "payment_id", "customer_id", "ts", "amount_in", "amount_out", F.col("balance").cast(MONEY_SUM)
     )
+
+
+def settlements(payments: DataFrame, orders: DataFrame, today: date, account: str = METHODS.account) -> DataFrame:
+    """Which deposit paid how much of which purchase, oldest first, and the rests that are unpaid or unspent.
+
+    Laid end to end, a customer's deposits cover one stretch of money and the purchases another. Every piece
+    between two neighbouring ends belongs to at most one of each, so no deposit is ever paired with all purchases.
+    """
+    amount, point, is_deposit = F.col("amount"), F.col("point"), F.col("is_deposit")
+    entries = with_customer(account_payments(payments, account), orders).where(amount != 0)
+    entries = entries.select("customer_id", "payment_id", "ts", "amount", (amount < 0).alias("is_deposit"))
+    laid_out = running(entries, ["customer_id", "is_deposit"], ["ts", "payment_id"], sums={"end": F.abs(amount)})
+
+    opens, day = F.col("opens"), F.col("ts").cast("date")
+    ends = laid_out.withColumn("opens", F.explode(F.lit([True, False])))
+    ends = ends.withColumn("point", F.col("end") - F.when(opens, F.abs(amount)).otherwise(0))
+    payment = F.struct(F.when(opens, F.col("payment_id")).alias("id"), F.when(opens, day).alias("day"))
+    under_way = {"deposit": F.when(is_deposit, payment), "purchase": F.when(~is_deposit, payment), "since": point}
+    pieces = running(checkpoint(ends), ["customer_id"], ["point", "opens", "is_deposit"], earlier=under_way)
+    paid_on, bought_on = F.coalesce("deposit.day", F.lit(today)), F.col("purchase.day")
+    return pieces.where(point > F.col("since")).select(
+        "customer_id",
+        F.col("deposit.id").alias("deposit_id"),
+        F.col("purchase.id").alias("purchase_id"),
+        (point - F.col("since")).cast(MONEY).alias("amount"),
+        F.datediff(F.greatest(paid_on, bought_on), bought_on).alias("days_owed"),
+    )

@@ -34,12 +34,14 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def products_in(sales: DataFrame) -> DataFrame:
-    """The distinct labels and categories of some sales, with the names that their pictures may have.
+def names_in(sales: DataFrame) -> DataFrame:
+    """The distinct labels and categories of some sales, with the names that their pictures may have."""
+    return with_short_label(sales.select("label", "category").distinct()).select(*_PRODUCT)
 
-    Every function below reads these several times, so they are computed once.
-    """
-    return checkpoint(with_short_label(sales.select("label", "category").distinct()).select(*_PRODUCT))
+
+def products_in(sales: DataFrame) -> DataFrame:
+    """`names_in`, computed once, since every function below reads them several times."""
+    return checkpoint(names_in(sales))
 
 
 def _folded_name() -> Column:

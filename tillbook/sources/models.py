@@ -145,6 +145,19 @@ CATEGORIES = Model(
     fields={"category_id": ("id", integer), "category": ("display_name", text)},
 )
 
+SESSIONS = Model(
+    name="pos.session",
+    table="sessions",
+    key="session_id",
+    fields={
+        "session_id": ("id", integer),
+        "till": ("config_id", relation_name),
+        "start_at": ("start_at", timestamp),
+        "stop_at": ("stop_at", timestamp),
+        "state": ("state", text),
+    },
+)
+
 # Grouped sales have no id: each answer is the result of one report run and stands alone.
 GROUPED_SALES = Model(
     name="report.pos.order",
@@ -160,4 +173,8 @@ GROUPED_SALES = Model(
     },
 )
 
-ALL_MODELS = (ORDERS, PAYMENTS, MOVES, QUANTS, VARIANTS, TEMPLATES, ATTRIBUTE_VALUES, CATEGORIES, GROUPED_SALES)
+ALL_MODELS = (
+    *(ORDERS, PAYMENTS, SESSIONS, GROUPED_SALES),
+    *(MOVES, QUANTS),
+    *(VARIANTS, TEMPLATES, ATTRIBUTE_VALUES, CATEGORIES),
+)
