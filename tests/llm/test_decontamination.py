@@ -8,7 +8,8 @@ from tillbook.llm.decontamination import BROADCAST_ROWS, drop_contaminated, find
 
 
 def items_of(spark, rows):
-    return spark.createDataFrame([(*row, "x", "y") for row in rows], "item_id long, text string, window string, at string")
+    columns = "item_id long, text string, window string, at string"
+    return spark.createDataFrame([(*row, "x", "y") for row in rows], columns)
 
 
 def split(text: str | None) -> list[bytes]:
@@ -48,7 +49,8 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     docs = documents(spark, [leaked, clean, clean, leaked, clean, None], [1, 1, 1, None, None, 2])
     kept = drop_contaminated(docs, items_of(spark, [(1, leaked)]))
     assert kept.schema == docs.schema
-    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == [(0, clean), (1, clean), (1, clean), (2, None)]
+    expected = [(0, clean), (1, clean), (1, clean), (2, None)]
+    assert sorted((row.doc_id or 0, row.text) for row in kept.collect()) == expected
 
 
 def test_empty_tables(spark):

@@ -38,7 +38,8 @@ def test_links_connect_exactly_what_near_pairs_do_also_in_crowded_cells(spark, m
     draw, prints = random.Random(0), set()
     for size, loose_bits in [(400, 18), (60, 64), *[(3, 64)] * 40]:
         centre, bits = draw.getrandbits(64), draw.sample(range(64), loose_bits)
-        prints |= {(centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randrange(6)))) - 2**63 for _ in range(size)}
+        flips = (sum(1 << bit for bit in draw.sample(bits, draw.randrange(6))) for _ in range(size))
+        prints |= {(centre ^ flipped) - 2**63 for flipped in flips}
     table = spark.createDataFrame([(value,) for value in prints], "fingerprint long")
     links, pairs = near_links(table, max_distance, cell_limit).collect(), near_pairs(prints, max_distance)
     assert set(links) <= set(pairs)

@@ -58,7 +58,8 @@ def test_odd_pages_make_the_round_trip_through_several_archives(spark, tmp_path)
     folder = tmp_path / "crawl [1] 50%"
     archives = write_warc(pages_of(spark, rows), str(folder), archive_bytes=200_000)
     assert 1 < archives.count() == len(list(folder.iterdir())) == len(list(folder.glob("*.warc.gz")))
-    assert sum(gzip.decompress(path.read_bytes()).count(b"WARC-Record-ID") for path in folder.iterdir()) == len(rows) - 1
+    by_another_tool = b"".join(gzip.decompress(path.read_bytes()) for path in folder.iterdir())
+    assert by_another_tool.count(b"WARC-Record-ID") == len(rows) - 1
 
     records = {row.page_id: row for row in read_warc(archives.union(archives)).collect()}
     assert [records[10 + at].payload.decode() for at in range(len(bodies))] == bodies

@@ -5,7 +5,9 @@ MLlib's ALS, their records are grouped by destination before Spark shuffles them
 Every sender first reduces its records to one per key, so a hot key costs its receiver one record per sender.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -21,56 +23,91 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from tillbook.llm.staging import stage
 from tillbook.llm.texts import slices
-from tillbook.llm.vectors import runs
-
-_SCHEMA = StructType().add("kind", "string").add("to", "long").add("weight", "long")
-_SCHEMA = _SCHEMA.add("columns", ArrayType(BinaryType())).add("sender", "long")
+from tillbook.llm.vectors import bucket_of, runs
+
+# The most parcels that one sender cuts its records into, roughly.
+FAN_OUT = 2048
+
+_SCHEMA = (
+    StructType()
+    .add("kind", "string")
+    .add("to", "long")
+    .add("weight", "long")
+    .add("columns", ArrayType(BinaryType()))
+    .add("route", ArrayType(BinaryType()))
+    .add("sender", "long")
+)
 _ARROW_SCHEMA = to_arrow_schema(_SCHEMA)
 _BLOCKS_PER_PARTITION = 1 << 24
 
 
 class Parcel(NamedTuple):
-    """`weight` is a figure that the job wants to add up without opening the parcel."""
+    """`weight` is a figure that the job wants to add up without opening parcels.
+
+    A parcel that mixes several senders or destinations names each record's two in `route`.
+    """
 
     kind: str
     to: int
     weight: int
     columns: list[bytes]
+    route: list[bytes] | None = None
+
+
+class Scattered(NamedTuple):
+    """Records that each have their own address."""
+
+    kind: str
+    to: np.ndarray
+    weight: int
+    columns: list[np.ndarray]
+
+
+Mail = Iterable[Parcel | Scattered]
+
+
+def _as_bytes(column, dtype: np.dtype) -> np.ndarray:
+    """A row of bytes for each record."""
+    values = np.ascontiguousarray(column, dtype)
+    return values.view(np.uint8).reshape(len(values), values.itemsize * math.prod(values.shape[1:]))
+
+
+def _compress(columns: Iterable[np.ndarray], compressor: zstandard.ZstdCompressor) -> list[bytes]:
+    # Bytes of equal significance are put together, which makes small numbers cheap in any width.
+    return [column.shape[1].to_bytes(4) + compressor.compress(column.T.tobytes()) for column in columns]
+
+
+def _decompress(parcels: list[list[bytes]]) -> tuple[list[int], list[np.ndarray]]:
+    """The length of each parcel's first column, and the columns of all the parcels as rows of bytes."""
+    inflate, lengths, columns = zstandard.ZstdDecompressor().decompress, [], []
+    for parts in zip(*parcels):
+        planes = [np.frombuffer(inflate(part[4:]), np.uint8).reshape(int.from_bytes(part[:4]), -1) for part in parts]
+        lengths = lengths or [plane.shape[1] for plane in planes]
+        columns.append(np.stack(np.concatenate(planes, axis=1), axis=1))
+    return lengths, columns
+
+
+def _stable_order(addresses: np.ndarray) -> np.ndarray:
+    return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
 class Kind:
-    """A sort of parcel, with the names and types of its columns."""
+    """A sort of record, with the names and types of its columns."""
 
     def __init__(self, name: str, **dtypes: type):
         self.name = name
         self.dtypes = [np.dtype(dtype) for dtype in dtypes.values()]
 
     def parcel(self, to: int, *columns, weight: int = 0) -> Parcel:
-        return self._pack(zstandard.ZstdCompressor(1), to, weight, columns)
+        """Send columns, which may differ in length, to one address."""
+        return Parcel(self.name, int(to), int(weight), _compress(self._as_bytes(columns), zstandard.ZstdCompressor(1)))
 
-    def scatter(self, to: np.ndarray, *columns: np.ndarray, weights: np.ndarray | None = None) -> Iterator[Parcel]:
+    def scatter(self, to: np.ndarray, *columns: np.ndarray, weight: int = 0) -> Scattered:
         """Send each record to its own address, keeping their order."""
-        order = delivery_order(to)
-        compressor = zstandard.ZstdCompressor(1)
-        for start, length in zip(*runs(to[order])):
-            chosen = order[start : start + length]
-            weight = 0 if weights is None else weights[chosen].sum()
-            yield self._pack(compressor, to[chosen[0]], weight, [column[chosen] for column in columns])
-
-    def _pack(self, compressor: zstandard.ZstdCompressor, to: int, weight: int, columns: Iterable) -> Parcel:
-        # Bytes of equal significance are put together, which makes small numbers cheap in any width.
-        planes = (
-            np.ascontiguousarray(column, dtype).reshape(-1).view(np.uint8).reshape(-1, dtype.itemsize).T
-            for column, dtype in zip(columns, self.dtypes, strict=True)
-        )
-        return Parcel(self.name, int(to), int(weight), [compressor.compress(plane.tobytes()) for plane in planes])
-
-    def unpack(self, columns: list[bytes], decompressor: zstandard.ZstdDecompressor) -> list[np.ndarray]:
-        planes = (np.frombuffer(decompressor.decompress(column), np.uint8) for column in columns)
-        return [
-            np.stack(plane.reshape(dtype.itemsize, -1), axis=1).reshape(-1).view(dtype)
-            for plane, dtype in zip(planes, self.dtypes)
-        ]
+        return Scattered(self.name, to, int(weight), self._as_bytes(columns))
+
+    def _as_bytes(self, columns: Iterable) -> list[np.ndarray]:
+        return [_as_bytes(column, dtype) for column, dtype in zip(columns, self.dtypes, strict=True)]
 
     def of(self, parcels: DataFrame) -> DataFrame:
         return parcels.where(F.col("kind") == self.name)
@@ -90,60 +127,48 @@ def rows_parcel(block: int, rows: pa.RecordBatch, weight: int = 0) -> Parcel:
     return ROWS.parcel(block, np.frombuffer(sink.getvalue(), np.uint8), weight=weight)
 
 
-def delivery_order(to: np.ndarray) -> np.ndarray:
-    """The order in which `scatter` sends records, and so the order in which their answers are read."""
-    return np.argsort(to.astype(np.min_scalar_type(to.max(initial=0))), kind="stable")
-
-
 class Inbox:
-    """The parcels for one address, in order of sender."""
+    """The parcels for one address. Records are read in order of sender."""
 
     def __init__(self, parcels: pa.Table):
         self.address: int = parcels["to"][0].as_py()
         self._parcels = parcels
 
-    def parcels(self, kind: Kind) -> Iterator[tuple[int, list[np.ndarray]]]:
-        """The sender and the columns of each parcel of a kind."""
-        own = self._parcels.filter(pc.equal(self._parcels["kind"], kind.name)).sort_by("sender")
-        decompressor = zstandard.ZstdDecompressor()
-        for sender, columns in zip(own["sender"].to_pylist(), own["columns"].to_pylist()):
-            yield sender, kind.unpack(columns, decompressor)
-
     def read_with_senders(self, kind: Kind) -> list[np.ndarray]:
-        """Each record's sender, followed by the columns of all parcels of a kind."""
-        parts = [[np.full(len(columns[0]), sender), *columns] for sender, columns in self.parcels(kind)]
-        empty = [np.empty(0, dtype) for dtype in (np.int64, *kind.dtypes)]
-        return [np.concatenate(column) for column in zip(empty, *parts)]
+        """The sender of each entry of the first column, followed by the columns of all parcels of a kind."""
+        own = self._parcels.filter(pc.equal(self._parcels["kind"], kind.name)).sort_by("sender")
+        if not len(own):
+            return [np.empty(0, dtype) for dtype in (np.int64, *kind.dtypes)]
+        lengths, columns = _decompress(own["columns"].to_pylist())
+        if not own["route"].null_count:
+            senders, _ = _routes(own)
+            order = _stable_order(senders)
+            senders, columns = senders[order], [column.take(order, axis=0) for column in columns]
+        elif len(own) == 1:
+            senders = np.broadcast_to(own["sender"][0].as_py(), lengths)
+        else:
+            senders = np.repeat(own["sender"].to_numpy(), lengths)
+        return [senders, *(column.reshape(-1).view(dtype) for column, dtype in zip(columns, kind.dtypes))]
 
     def read(self, kind: Kind) -> list[np.ndarray]:
-        empty = [np.empty(0, dtype) for dtype in kind.dtypes]
-        return [np.concatenate(column) for column in zip(empty, *(columns for _, columns in self.parcels(kind)))]
+        return self.read_with_senders(kind)[1:]
 
     def answers(self, kind: Kind, asked: np.ndarray) -> list[np.ndarray]:
         """The replies to records that were scattered to `asked`, in those records' order; one row for each."""
         place = np.empty(len(asked), np.int64)
-        place[delivery_order(asked)] = np.arange(len(asked))
-        return [column.reshape(len(asked), -1)[place] for column in self.read(kind)]
+        place[_stable_order(asked)] = np.arange(len(asked))
+        return [column.reshape(len(asked), -1).take(place, axis=0) for column in self.read(kind)]
 
     def rows(self) -> pa.RecordBatch:
         return pa.ipc.open_stream(pa.py_buffer(*self.read(ROWS))).read_next_batch()
 
 
-def _table(sender: int, parcels: Iterable[Parcel]) -> pa.Table:
-    return pa.Table.from_pylist([{**parcel._asdict(), "sender": sender} for parcel in parcels], _ARROW_SCHEMA)
-
+def _routes(parcels: pa.Table) -> list[np.ndarray]:
+    return [column.reshape(-1).view(np.int64) for column in _decompress(parcels["route"].to_pylist())[1]]
 
-def in_blocks(docs: DataFrame, size: int, step: Callable[[int, pa.RecordBatch], Iterable[Parcel]]) -> DataFrame:
-    """Cut documents where they lie into numbered blocks of about `size` bytes of text, and keep what `step` sends.
-
-    The result is stored at once, so that a block's number means the same rows for the rest of the job.
-    """
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in enumerate(slices(batches, size), TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION):
-            yield from _table(block, step(block, rows)).to_batches()
-
-    return keep(docs.mapInArrow(run, _SCHEMA))
+def _table(sender: int, parcels: Iterable[Parcel]) -> pa.Table:
+    return pa.Table.from_pylist([{**parcel._asdict(), "sender": sender} for parcel in parcels], _ARROW_SCHEMA)
 
 
 def gather(step: Callable[[Inbox], pa.Table], schema: StructType, *parcels: DataFrame) -> DataFrame:
@@ -152,16 +177,78 @@ def gather(step: Callable[[Inbox], pa.Table], schema: StructType, *parcels: Data
     return grouped.applyInArrow(lambda received: step(Inbox(received)), schema)
 
 
-def relay(step: Callable[[Inbox], Iterable[Parcel]], *parcels: DataFrame) -> DataFrame:
-    """Group parcels by address and let each group send new ones."""
-    return gather(lambda inbox: _table(inbox.address, step(inbox)), _SCHEMA, *parcels)
-
-
 def keep(parcels: DataFrame) -> DataFrame:
     """Store parcels so that each kind can be read alone."""
     return stage(parcels, partition_by=["kind"])
 
 
-def returned(parcels: DataFrame) -> DataFrame:
-    """The same parcels, addressed back to their senders."""
-    return parcels.withColumns({"to": F.col("sender"), "sender": F.col("to")})
+@dataclass(frozen=True)
+class Exchange:
+    """The shuffles between the steps of a job.
+
+    If each of a million blocks wrote to each of a million buckets, parcels would shrink to single records. A large
+    job therefore shuffles in several `hops`, like a tree aggregation: each hop settles one digit, in base `radix`,
+    of the destination and merges the records of that many senders. What arrives is the same either way.
+    """
+
+    hops: int = 1
+    radix: int = 1
+
+    @classmethod
+    def among(cls, blocks: int) -> "Exchange":
+        hops = max(math.ceil(math.log(blocks, FAN_OUT)), 1)
+        return cls(hops, math.ceil(blocks ** (1 / hops)))
+
+    def in_blocks(self, docs: DataFrame, size: int, step: Callable[[int, pa.RecordBatch], Mail]) -> DataFrame:
+        """Cut documents where they lie into numbered blocks of about `size` bytes of text; keep what `step` sends.
+
+        The result is stored at once, so that a block's number means the same rows for the rest of the job.
+        """
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
+            for block, rows in enumerate(slices(batches, size), first):
+                yield from self._post(block, step(block, rows)).to_batches()
+
+        sent = keep(docs.mapInArrow(run, _SCHEMA))
+        return sent if self.hops == 1 else keep(self._deliver(sent))
+
+    def relay(self, step: Callable[[Inbox], Mail], *parcels: DataFrame) -> DataFrame:
+        """Group parcels by address and let each group send new ones."""
+        return self._deliver(gather(lambda inbox: self._post(inbox.address, step(inbox)), _SCHEMA, *parcels))
+
+    def _post(self, sender: int, mail: Mail) -> pa.Table:
+        parcels = []
+        for sent in mail:
+            parcels += [sent] if isinstance(sent, Parcel) else self._split(1, np.full(len(sent.to), sender), sent)
+        return _table(sender, parcels)
+
+    def _split(self, hop: int, senders: np.ndarray, records: Scattered) -> Iterator[Parcel]:
+        """A parcel for each stop that the records reach in this hop. The first carries their weight."""
+        stops, unsettled = records.to, self.radix ** (self.hops - hop)
+        if hop < self.hops:
+            stops = bucket_of(records.to, self.radix**hop) * unsettled + bucket_of(senders, unsettled)
+        routes = [_as_bytes(ends, np.dtype(np.int64)) for ends in (senders, records.to)] if self.hops > 1 else []
+        order, compressor = _stable_order(stops), zstandard.ZstdCompressor(1)
+        for start, length in zip(*runs(stops[order])):
+            chosen = order[start : start + length]
+            columns = _compress((column.take(chosen, axis=0) for column in records.columns), compressor)
+            route = _compress((column.take(chosen, axis=0) for column in routes), compressor) or None
+            yield Parcel(records.kind, int(stops[chosen[0]]), 0 if start else records.weight, columns, route)
+
+    def _deliver(self, parcels: DataFrame, hop: int = 2) -> DataFrame:
+        if hop > self.hops:
+            return parcels
+        forwarded = parcels.groupBy("to").applyInArrow(lambda received: self._forward(hop, received), _SCHEMA)
+        return self._deliver(forwarded, hop + 1)
+
+    def _forward(self, hop: int, parcels: pa.Table) -> pa.Table:
+        underway = parcels.filter(parcels["route"].is_valid())
+        onward = []
+        for kind in underway["kind"].unique().to_pylist():
+            own = underway.filter(pc.equal(underway["kind"], kind))
+            senders, to = _routes(own)
+            records = Scattered(kind, to, pc.sum(own["weight"]).as_py(), _decompress(own["columns"].to_pylist())[1])
+            onward += self._split(hop, senders, records)
+        arrived = parcels.filter(parcels["route"].is_null()).select(_ARROW_SCHEMA.names).cast(_ARROW_SCHEMA)
+        return pa.concat_tables([arrived, _table(parcels["to"][0].as_py(), onward)])

@@ -22,21 +22,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.parcels import ROWS, Inbox, Kind, Parcel, gather, in_blocks, keep, relay, returned, rows_parcel
+from tillbook.llm.parcels import ROWS, Exchange, Inbox, Kind, Mail, gather, keep, rows_parcel
 from tillbook.llm.seating import draw_tables
 from tillbook.llm.texts import hashed_words
-from tillbook.llm.vectors import bucket_of, offsets_of, runs, scramble, sum_by
+from tillbook.llm.vectors import bucket_of, offsets_of, scramble, sum_by
 from tillbook.workspace import discard
 
 # What a block keeps: its tokens as numbers of its own, and the bucket that knows each of its words.
 _TOKENS = Kind("tokens", token=np.int32, text_length=np.int64, word_bucket=np.int32)
 _WORDS = Kind("words", hash=np.uint64, count=np.int32)
 _WORD_IDS = Kind("word_ids", word=np.int64)
+_WORDS_ASKED = Kind("words_asked", block=np.int64, word=np.int32)
 _VOCABULARY = Kind("vocabulary", count=np.int64)
 _PAIRS = Kind("pairs", context=np.int64, word=np.int64, count=np.int32)
 # Only pairs seen twice or more have a choice of seating. `dish` is 2 + their place, or else the count itself.
 _DISHES = Kind("dishes", context=np.int32, word=np.int32, customers=np.int64, involved=np.int64)
-_ASKED = Kind("asked", block=np.int64, dish=np.int32)
+_PAIRS_ASKED = Kind("pairs_asked", block=np.int64, dish=np.int32)
 _TABLES = Kind("tables", tables=np.int64)
 # Customers less tables, in a word's own restaurant and where it is the dish.
 _SHARING = Kind("sharing", word=np.int64, as_context=np.int64, as_dish=np.int64)
@@ -100,17 +101,19 @@ def score_with_pitman_yor(
     texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trained"), "text")
     expected_blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     corpus = _Corpus(expected_blocks // _BLOCKS_PER_WORD_BUCKET + 1, expected_blocks)
+    exchange = Exchange.among(expected_blocks)
+    relay = exchange.relay
 
-    blocks = in_blocks(texts, block_bytes, partial(_tokenise, corpus))
+    blocks = exchange.in_blocks(texts, block_bytes, partial(_tokenise, corpus))
     words = keep(relay(partial(_number_words, corpus), _WORDS.of(blocks)))
     corpus = corpus._replace(tokens=_TOKENS.total_weight(blocks), vocabulary=_VOCABULARY.total_weight(words))
     listed = relay(partial(_list_pairs, corpus), ROWS.of(blocks), _TOKENS.of(blocks), _WORD_IDS.of(words))
     pairs = keep(relay(partial(_count_pairs, corpus, model), listed))
 
-    samples = list(_run_chain(corpus, model, _VOCABULARY.of(words), pairs))
+    samples = list(_run_chain(exchange, corpus, model, _VOCABULARY.of(words), pairs))
     parents, seatings = [_PARENT.of(s.parent) for s in samples], [_TABLES.of(s.contexts) for s in samples]
-    word_facts = relay(partial(_describe_words, corpus), returned(_WORD_IDS.of(words)), _VOCABULARY.of(words), *parents)
-    pair_facts = relay(_describe_pairs, _ASKED.of(pairs), _DISHES.of(pairs), *seatings)
+    word_facts = relay(_describe_words, _WORDS_ASKED.of(words), _VOCABULARY.of(words), *parents)
+    pair_facts = relay(partial(_describe_pairs, model.samples), _PAIRS_ASKED.of(pairs), _DISHES.of(pairs), *seatings)
     facts = keep(word_facts.unionByName(pair_facts))
     discard(pairs, *(sample.contexts for sample in samples), *(sample.parent for sample in samples))
 
@@ -131,7 +134,7 @@ def _trained_tokens(rows: pa.RecordBatch, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(rows["trained"].to_numpy(zero_copy_only=False), lengths)
 
 
-def _tokenise(corpus: _Corpus, block: int, rows: pa.RecordBatch) -> Iterator[Parcel]:
+def _tokenise(corpus: _Corpus, block: int, rows: pa.RecordBatch) -> Mail:
     hashes, offsets = hashed_words(pc.ascii_lower(rows["text"]))
     words, tokens = _distinct(np.insert(hashes, offsets[1:], _END))
     lengths = np.diff(offsets) + 1
@@ -139,17 +142,19 @@ def _tokenise(corpus: _Corpus, block: int, rows: pa.RecordBatch) -> Iterator[Par
     buckets = bucket_of(words, corpus.word_buckets)
     yield rows_parcel(block, rows.drop_columns("text"))
     yield _TOKENS.parcel(block, tokens, lengths, buckets, weight=counts.sum())
-    yield from _WORDS.scatter(buckets, words, counts)
+    yield _WORDS.scatter(buckets, words, counts)
 
 
-def _number_words(corpus: _Corpus, inbox: Inbox) -> Iterator[Parcel]:
+def _number_words(corpus: _Corpus, inbox: Inbox) -> Mail:
     """Give each word an id that names its bucket and its place there. Frequent words get the small ones."""
     blocks, hashes, counts = inbox.read_with_senders(_WORDS)
     distinct, word = np.unique(hashes, return_inverse=True)
     totals = sum_by(word, counts, len(distinct))
     by_count = np.argsort(-totals, kind="stable")
     yield _VOCABULARY.parcel(inbox.address, totals[by_count], weight=np.count_nonzero(totals))
-    yield from _WORD_IDS.scatter(blocks, np.argsort(by_count)[word] * corpus.word_buckets + inbox.address)
+    place = np.argsort(by_count)[word]
+    yield _WORDS_ASKED.parcel(inbox.address, blocks, place)
+    yield _WORD_IDS.scatter(blocks, place * corpus.word_buckets + inbox.address)
 
 
 class _BlockPairs:
@@ -168,19 +173,19 @@ def _pair_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return scramble(context) + word.view(np.uint64)
 
 
-def _list_pairs(corpus: _Corpus, inbox: Inbox) -> Iterator[Parcel]:
+def _list_pairs(corpus: _Corpus, inbox: Inbox) -> Mail:
     pairs = _BlockPairs(corpus, inbox)
     counts = np.bincount(pairs.pair_of_token[_trained_tokens(inbox.rows(), pairs.lengths)], minlength=len(pairs.word))
-    return _PAIRS.scatter(pairs.buckets, pairs.ids[pairs.context], pairs.ids[pairs.word], counts)
+    yield _PAIRS.scatter(pairs.buckets, pairs.ids[pairs.context], pairs.ids[pairs.word], counts)
 
 
-def _count_pairs(corpus: _Corpus, model: PitmanYor, inbox: Inbox) -> Iterator[Parcel]:
+def _count_pairs(corpus: _Corpus, model: PitmanYor, inbox: Inbox) -> Mail:
     """Total the pairs, and start the chain with as many tables as the power law expects."""
     blocks, context, word, counts = inbox.read_with_senders(_PAIRS)
     distinct, pair = np.unique(_pair_keys(context, word), return_inverse=True)
     totals = sum_by(pair, counts, len(distinct))
     has_choice = totals > 1
-    yield _ASKED.parcel(inbox.address, blocks, np.where(has_choice, 1 + np.cumsum(has_choice), totals)[pair])
+    yield _PAIRS_ASKED.parcel(inbox.address, blocks, np.where(has_choice, 1 + np.cumsum(has_choice), totals)[pair])
 
     example = np.empty(len(distinct), np.int64)
     example[pair] = np.arange(len(pair))
@@ -191,15 +196,17 @@ def _count_pairs(corpus: _Corpus, model: PitmanYor, inbox: Inbox) -> Iterator[Pa
     yield from _report_seating(corpus, dishes, np.rint(customers**model.discount).astype(np.int64))
 
 
-def _report_seating(corpus: _Corpus, dishes: tuple[np.ndarray, ...], tables: np.ndarray) -> Iterator[Parcel]:
+def _report_seating(corpus: _Corpus, dishes: tuple[np.ndarray, ...], tables: np.ndarray) -> Mail:
     context, word, customers, involved = dishes
     as_context, as_dish = (sum_by(place, customers - tables, len(involved)) for place in (context, word))
     place, bucket = np.divmod(involved, corpus.word_buckets)
-    return _SHARING.scatter(bucket, place, as_context, as_dish, weights=as_dish)
+    yield _SHARING.scatter(bucket, place, as_context, as_dish, weight=as_dish.sum())
 
 
-def _run_chain(corpus: _Corpus, model: PitmanYor, vocabulary: DataFrame, pairs: DataFrame) -> Iterator[_Sample]:
-    random = np.random.default_rng(model.seed)
+def _run_chain(
+    exchange: Exchange, corpus: _Corpus, model: PitmanYor, vocabulary: DataFrame, pairs: DataFrame
+) -> Iterator[_Sample]:
+    random, relay = np.random.default_rng(model.seed), exchange.relay
     contexts, parent_tables = pairs, corpus.vocabulary
     last = model.burn_in + model.samples
     for sweep in range(last + 1):
@@ -217,7 +224,7 @@ def _run_chain(corpus: _Corpus, model: PitmanYor, vocabulary: DataFrame, pairs:
             discard(*(stored for stored in (sample.contexts, parent) if stored is not pairs))
 
 
-def _seat_parent(model: PitmanYor, sweep: int, new_table: float, all_customers: int, inbox: Inbox) -> Iterator[Parcel]:
+def _seat_parent(model: PitmanYor, sweep: int, new_table: float, all_customers: int, inbox: Inbox) -> Mail:
     """Seat the parent's customers, and tell the pair buckets how appealing a new table is."""
     random = np.random.default_rng([model.seed, 2 * sweep + 1, inbox.address])
     (counts,) = inbox.read(_VOCABULARY)
@@ -229,10 +236,10 @@ def _seat_parent(model: PitmanYor, sweep: int, new_table: float, all_customers:
 
     of_context = model.discount * random.gamma(model.strength / model.discount + context_tables)
     mass = random.gamma(customers - model.parent_discount * tables) + new_table
-    yield from _APPEAL.scatter(askers, of_context[word], mass[word] / (model.parent_strength + all_customers))
+    yield _APPEAL.scatter(askers, of_context[word], mass[word] / (model.parent_strength + all_customers))
 
 
-def _seat_contexts(corpus: _Corpus, model: PitmanYor, sweep: int, inbox: Inbox) -> Iterator[Parcel]:
+def _seat_contexts(corpus: _Corpus, model: PitmanYor, sweep: int, inbox: Inbox) -> Mail:
     random = np.random.default_rng([model.seed, 2 * sweep + 2, inbox.address])
     context, word, customers, involved = dishes = inbox.read(_DISHES)
     if len(customers):
@@ -243,21 +250,19 @@ def _seat_contexts(corpus: _Corpus, model: PitmanYor, sweep: int, inbox: Inbox)
         yield from _report_seating(corpus, dishes, tables)
 
 
-def _describe_words(corpus: _Corpus, inbox: Inbox) -> Iterator[Parcel]:
-    blocks, ids = inbox.read_with_senders(_WORD_IDS)
+def _describe_words(inbox: Inbox) -> Mail:
+    blocks, word = inbox.read(_WORDS_ASKED)
     (counts,) = inbox.read(_VOCABULARY)
     sweeps, *seatings = inbox.read(_PARENT)
-    by_sample = [column.reshape(len(sweeps), -1)[np.argsort(sweeps)].T.copy() for column in seatings]
-    for start, length in zip(*runs(blocks)):
-        place = ids[start : start + length] // corpus.word_buckets
-        yield _WORD_FACTS.parcel(blocks[start], counts[place], *(column[place] for column in by_sample))
+    by_sample = (column.reshape(len(sweeps), -1)[np.argsort(sweeps)].T for column in seatings)
+    yield _WORD_FACTS.scatter(blocks, counts[word], *(column.take(word, axis=0) for column in by_sample))
 
 
-def _describe_pairs(inbox: Inbox) -> Iterator[Parcel]:
-    blocks, dish = inbox.read(_ASKED)
+def _describe_pairs(samples: int, inbox: Inbox) -> Mail:
+    blocks, dish = inbox.read(_PAIRS_ASKED)
     customers = inbox.read(_DISHES)[2]
-    sharing = sum((customers - tables for _, (tables,) in inbox.parcels(_TABLES)), np.zeros_like(customers))
-    return _PAIR_FACTS.scatter(blocks, np.append([0, 1], customers)[dish], np.append([0, 0], sharing)[dish])
+    sharing = (customers - inbox.read(_TABLES)[0].reshape(samples, -1)).sum(axis=0)
+    yield _PAIR_FACTS.scatter(blocks, np.append([0, 1], customers)[dish], np.append([0, 0], sharing)[dish])
 
 
 def _score(

@@ -3,7 +3,7 @@
 An index per shard only sees repeats whose two ends lie in that shard. So each block of documents is completed with
 excerpts from other blocks, such that every window of it that occurs elsewhere finds a witness next to it:
 
-1. Each window is anchored at its least short piece, by hash (winnowing: Schleimer, Wilkerson and Aiken 2003).
+1. Each window is anchored at that of its short pieces which hashes lowest (winnowing: Schleimer et al. 2003).
    Equal windows have equal anchors and neighbouring windows mostly share theirs, so few anchors are shuffled.
 2. Where an anchor has few holders, they send each other the text around it.
 3. Where it has many, each block hashes the distinct windows around it, and each holder of a window hands it on to
@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.parcels import ROWS, Inbox, Kind, Parcel, gather, in_blocks, keep, relay, rows_parcel
+from tillbook.llm.parcels import ROWS, Exchange, Inbox, Kind, Mail, gather, keep, rows_parcel
 from tillbook.llm.vectors import bucket_of, find, merge_ranges, offsets_of, ranges, runs, scramble, true_runs
+from tillbook.workspace import discard
 
 _ANCHORS = Kind("anchors", key=np.uint64, doc_id=np.int64, start=np.int32, windows=np.int32, count=np.int32)
 _CROWDED = Kind("crowded", key=np.uint64)
@@ -79,17 +80,20 @@ def search_repeats(docs: DataFrame, search: RepeatSearch, block_bytes: int) -> D
     added = StructType.fromDDL(search.added)
     names = (docs := docs.drop(*added.names)).columns
     docs = docs.toDF(*(name if name in ("doc_id", "text") else f"column_{at}" for at, name in enumerate(names)))
-    blocks = in_blocks(docs, block_bytes, _pack)
+    blocks = Exchange().in_blocks(docs, block_bytes, _pack)
+    text_bytes = ROWS.total_weight(blocks)
+    relay = Exchange.among(text_bytes // block_bytes + 1).relay
 
     symbols_per_anchor = (search.window - search.anchor + 2) / 2
-    anchors = int(ROWS.total_weight(blocks) / search.bytes_per_symbol / symbols_per_anchor)
+    anchors = int(text_bytes / search.bytes_per_symbol / symbols_per_anchor)
     by_anchor = keep(relay(partial(_match_anchors, search), relay(partial(_list_anchors, search, anchors), blocks)))
-    orders = [_ORDERS.of(by_anchor)]
+    ordering = [by_anchor]
     if windows := _CROWDED.total_weight(by_anchor):
         listed = relay(partial(_list_windows, search, windows), blocks, _CROWDED.of(by_anchor))
-        orders.append(keep(relay(partial(_chain_windows, search), listed)))
+        ordering.append(keep(relay(partial(_chain_windows, search), listed)))
 
-    excerpts = keep(relay(partial(_cut_excerpts, search), blocks, *orders))
+    excerpts = keep(relay(partial(_cut_excerpts, search), blocks, *map(_ORDERS.of, ordering)))
+    discard(*ordering)
     schema = StructType([*docs.schema, *added])
     searched = gather(partial(_search_block, search, to_arrow_schema(added)), schema, blocks, excerpts)
     return searched.toDF(*names, *added.names)
@@ -103,7 +107,7 @@ def spans_by_text(offsets: np.ndarray, starts: np.ndarray, stops: np.ndarray) ->
     return pa.ListArray.from_arrays(first_spans.astype(np.int32), spans)
 
 
-def _pack(block: int, rows: pa.RecordBatch) -> Iterator[Parcel]:
+def _pack(block: int, rows: pa.RecordBatch) -> Mail:
     yield rows_parcel(block, rows.sort_by("doc_id"), weight=rows["text"].nbytes)
 
 
@@ -167,7 +171,7 @@ def _buckets(keys: np.ndarray, expected: int) -> np.ndarray:
     return bucket_of(keys, expected // _RECORDS_PER_BUCKET + 1)
 
 
-def _list_anchors(search: RepeatSearch, expected: int, inbox: Inbox) -> Iterator[Parcel]:
+def _list_anchors(search: RepeatSearch, expected: int, inbox: Inbox) -> Mail:
     block = _Block(search, inbox)
     keys, starts, windows = _anchors(search, block.symbols, block.offsets)
     order = np.argsort(keys)
@@ -177,7 +181,7 @@ def _list_anchors(search: RepeatSearch, expected: int, inbox: Inbox) -> Iterator
     in_order = np.argsort(first)
     keys, starts = keys[first[in_order]], starts[first[in_order]]
     listed = keys, block.doc_id_at(starts), starts, windows[in_order], counts[in_order]
-    return _ANCHORS.scatter(_buckets(keys, expected), *listed)
+    yield _ANCHORS.scatter(_buckets(keys, expected), *listed)
 
 
 def _shared_in_corpus_order(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -188,24 +192,24 @@ def _shared_in_corpus_order(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray
     return shared[np.lexsort((doc_ids[shared], keys[shared]))]
 
 
-def _match_anchors(search: RepeatSearch, inbox: Inbox) -> Iterator[Parcel]:
+def _match_anchors(search: RepeatSearch, inbox: Inbox) -> Mail:
     """Have the few holders of an anchor exchange its text, and tell many holders that it is crowded."""
     blocks, keys, doc_ids, starts, windows, counts = inbox.read_with_senders(_ANCHORS)
     shared = _shared_in_corpus_order(keys, doc_ids)
     groups, holders = runs(keys[shared])
     is_crowded = np.repeat((holders > _FEW_HOLDERS) | (np.maximum.reduceat(counts[shared], groups) > 1), holders)
     crowd, few = shared[is_crowded], shared[~is_crowded]
-    yield from _CROWDED.scatter(blocks[crowd], keys[crowd], weights=windows[crowd])
+    yield _CROWDED.scatter(blocks[crowd], keys[crowd], weight=windows[crowd].sum())
 
     gaps = range(1, _FEW_HOLDERS)
     source, target = np.concatenate([few[:-gap] for gap in gaps]), np.concatenate([few[gap:] for gap in gaps])
     if not search.earlier_only:
         source, target = np.append(source, target), np.append(target, source)
     source, target = (side[keys[source] == keys[target]] for side in (source, target))
-    yield from _ORDERS.scatter(blocks[source], starts[source], windows[source], blocks[target])
+    yield _ORDERS.scatter(blocks[source], starts[source], windows[source], blocks[target])
 
 
-def _list_windows(search: RepeatSearch, expected: int, inbox: Inbox) -> Iterator[Parcel]:
+def _list_windows(search: RepeatSearch, expected: int, inbox: Inbox) -> Mail:
     """Send the first occurrence of each distinct window around the block's crowded anchors."""
     (crowded,) = inbox.read(_CROWDED)
     if len(crowded):
@@ -220,10 +224,10 @@ def _list_windows(search: RepeatSearch, expected: int, inbox: Inbox) -> Iterator
         order = np.argsort(hashes)
         first = np.sort(np.minimum.reduceat(order, runs(hashes[order])[0]))
         at = ranges(starts, stops - starts)[first]
-        yield from _WINDOWS.scatter(_buckets(hashes[first], expected), hashes[first], block.doc_id_at(at), at)
+        yield _WINDOWS.scatter(_buckets(hashes[first], expected), hashes[first], block.doc_id_at(at), at)
 
 
-def _chain_windows(search: RepeatSearch, inbox: Inbox) -> Iterator[Parcel]:
+def _chain_windows(search: RepeatSearch, inbox: Inbox) -> Mail:
     """Have each holder of a window send it to the next, and the last to the first if that needs a witness too."""
     blocks, keys, doc_ids, starts = inbox.read_with_senders(_WINDOWS)
     shared = _shared_in_corpus_order(keys, doc_ids)
@@ -232,10 +236,10 @@ def _chain_windows(search: RepeatSearch, inbox: Inbox) -> Iterator[Parcel]:
     target[shared[:-1]] = shared[1:]
     target[shared[groups + holders - 1]] = -1 if search.earlier_only else shared[groups]
     source = np.flatnonzero(target >= 0)
-    return _ORDERS.scatter(blocks[source], starts[source], np.ones_like(source), blocks[target[source]])
+    yield _ORDERS.scatter(blocks[source], starts[source], np.ones_like(source), blocks[target[source]])
 
 
-def _cut_excerpts(search: RepeatSearch, inbox: Inbox) -> Iterator[Parcel]:
+def _cut_excerpts(search: RepeatSearch, inbox: Inbox) -> Mail:
     first, windows, destinations = inbox.read(_ORDERS)
     if len(first):
         block = _Block(search, inbox)

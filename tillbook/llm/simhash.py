@@ -97,7 +97,8 @@ def _link_within_cells(members: DataFrame, size: int, max_distance: int) -> Data
         return pa.table({"a": a, "b": b})
 
     task = F.pmod(F.xxhash64("mask", "bits"), F.lit(size // _ROWS_PER_TASK + 1))
-    return members.select(task.alias("task"), "mask", "fingerprint").groupBy("task").applyInArrow(link, "a long, b long")
+    by_task = members.select(task.alias("task"), "mask", "fingerprint").groupBy("task")
+    return by_task.applyInArrow(link, "a long, b long")
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
