@@ -76,6 +76,17 @@ def table(spark):
     return lambda name, *rows: spark.createDataFrame(made_up.arrow_table(name, rows), SCHEMAS[name])
 
 
+@pytest.fixture
+def answer_to(spark, tmp_path):
+    """Runs a query over tables made of the given rows, and gives its rows sorted with nulls last."""
+
+    def run(query, **rows) -> list:
+        found = query(spark, made_up.write_tables(tmp_path / "exports", **rows)).collect()
+        return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+    return run
+
+
 @pytest.fixture
 def archive(spark, tmp_path) -> Archive:
     return Archive(spark, str(tmp_path / "archive"))

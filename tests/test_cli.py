@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -62,3 +63,38 @@ def test_a_filed_inventory_list_can_be_printed(archive, tmp_path):
     assert "<h2>Bags-Shop</h2>" in html and "<td>Bag</td><td>0.0 Units</td>" in html
     with pytest.raises(SystemExit, match="no inventory report"):
         cli.main(["print", "inventory", "May 24", "Inventory List", *folders])
+
+
+def printed(archive) -> str:
+    (document,) = Path(archive.folder).glob("printed/*/*.html")
+    return document.read_text()
+
+
+def test_an_inventory_list_is_printed_for_chosen_categories_and_locations(archive, tmp_path):
+    held = [dict(product_id=key, category=name, location="WH/Stock") for key, name in enumerate("ABC", start=1)]
+    variants = [dict(category=name) for name in "ABC"]
+    exports = made_up.write_tables(tmp_path / "exports", product_variants=variants, stock_quants=held)
+    choice = ["--categories", "C", "A", "--locations", "warehouse", "--company", "Ada & Sons", "--now", "2024-06-01"]
+    cli.main(["inventory", "--input", exports, "--output", archive.folder, *choice])
+    assert re.findall("<h1>(.*)</h1><p>(.*)</p><h2>(.*)</h2>", printed(archive)) == [
+        ("Ada &amp; Sons", "01 Jun 24", f"{name}-Warehouse") for name in "CA"
+    ]
+
+
+def test_one_movement_report_is_printed_for_the_period_of_the_saved_sessions(archive, tmp_path):
+    sessions = [dict(id=1, start_at="2024-05-01 08:00:00"), dict(id=2, start_at="2024-06-01 08:00:00")]
+    exports = made_up.write_tables(
+        tmp_path / "exports",
+        product_variants=[{}],
+        stock_quants=[dict(quantity=4)],
+        stock_moves=[dict(ts="2024-05-31"), dict(qty=2)],
+        erp_responses=[made_up.answer(*sessions, model="pos.session")],
+        pos_sessions=None,
+        report_requests=None,
+    )
+    options = ["--input", exports, "--output", archive.folder, "--now", "2024-06-02 10:00"]
+    cli.main(["movement", "Bag", *options])
+    assert "<p>01 Jun 24_09-00 AM - 02 Jun 24_11-00 AM</p><h2>Bag</h2>" in printed(archive)
+    assert re.findall("<td>(.*?)</td>", printed(archive)) == ["2024-06-01 12:00:00", "", "--", "2.00", "4.00"]
+    with pytest.raises(SystemExit, match="unknown_product"):
+        cli.main(["movement", "Bug", *options])

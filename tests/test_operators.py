@@ -97,6 +97,23 @@ def test_as_of_join(spark, many_slices, strictly_before):
     assert_same_rows(result.collect(), [(key, ts, n, latest(key, ts)) for key, ts, n in probes])
 
 
+def test_beyond_a_broadcast_only_heavy_keys_are_spread_and_rows_are_still_prefiltered(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    heavy = 10 * joins.FAN_OUT_PER_TASK
+    side = joins.FanOut.measure(spark.range(1 - heavy, 50).select(F.greatest("id", F.lit(0)).alias("key"), "id"))
+    rows = spark.range(100).toDF("key")
+    copies, dealt = (part.collect() for part in side.salted(rows, ["key"]))
+    assert Counter(row.key for row in copies) == {0: 10, **dict.fromkeys(range(1, 100), 1)}
+    assert len(dealt) == heavy + 49 == side.join(rows, ["key"]).count()
+    assert max(Counter(row["_salt"] for row in dealt if row.key == 0).values()) < 2 * joins.FAN_OUT_PER_TASK
+    assert side.prefilter(rows, ["key"]).count() == 50
+
+
+def test_groups_of_ordinary_size_need_no_checkpoint(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 100)
+    assert ordered.numbered(rows, "number", ["id"], ["key"]).inputFiles() == []
+
+
 def test_rows_and_totals_in_overlapping_periods(spark, either_join):
     chance = random.Random(4)
     # Times around cell boundaries of every size, before and after 1970.

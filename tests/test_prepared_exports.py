@@ -50,6 +50,13 @@ def test_repeats_are_not_looked_for_again(spark, awkward_dir, awkward_days):
     assert ready.count("HashAggregate") == raw.count("HashAggregate") - 2 and "line_id" not in ready
 
 
+def test_an_overlapping_file_in_a_prepared_folder_changes_no_total(spark, tmp_path):
+    ready = prepared(made_up.write_tables(tmp_path / "exports", pos_payments=[dict(amount=5)]), tmp_path / "ready")
+    (written,) = Path(ready).glob("pos_payments.parquet/*/*.parquet")
+    written.with_name("sent-again.parquet").write_bytes(written.read_bytes())
+    assert EXACT["payment_summary"](spark, ready).where("name = 'TOTAL'").first().total == 5
+
+
 def test_an_existing_table_is_never_overwritten(spark, awkward_dir, awkward_days):
     with pytest.raises(Exception, match="already exists"):
         prepared(awkward_dir, Path(awkward_days))

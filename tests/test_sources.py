@@ -1,6 +1,7 @@
 """Reading tables, answers and folders, and writing tables and hand-over files."""
 
 import csv
+import os
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,8 +15,10 @@ from tests import awkward_tables, made_up
 from tests.comparing import assert_same_rows
 from tests.made_up import answer
 from tillbook import workspace
+from tillbook.folders import move
+from tillbook.plans.payments import export_deposit_files
 from tillbook.sources import ingest, models
-from tillbook.sources.handover import Handover
+from tillbook.sources.handover import FORMATS, Handover
 from tillbook.sources.picture_folder import list_pictures
 from tillbook.sources.responses import read_responses, save_responses, triage
 from tillbook.sources.store import StoredTable
@@ -119,6 +122,41 @@ def test_handed_over_files_lose_nothing_and_a_new_edition_replaces_the_old(spark
     assert by_another_tool == {n: name or "" for n, _, name, _ in rows}
 
 
+def test_other_tools_find_only_the_current_deposit_files_at_a_fixed_path(spark, archive, tmp_path):
+    for paid in ([dict(ts="2024-02-01"), {}], [dict(payment_id=5)]):
+        on_account = [payment | {"method": "Customer Account"} for payment in paid]
+        exports = made_up.write_tables(tmp_path / "in", pos_orders=[dict(customer_id=7)], pos_payments=on_account)
+        export_deposit_files(spark, exports, archive.folder)
+    folder = Path(archive.folder, "handover", "monthly_deposits")
+    assert pq.read_table(folder / "parquet", columns=["payment_id"]).to_pylist() == [{"payment_id": 5}]
+    assert set(folder.glob("*/month=*")) == {folder / name / "month=Jun 24" for name in FORMATS}
+
+
+def test_a_swap_that_was_stopped_still_reads_whole_and_is_finished_later(spark, tmp_path, monkeypatch):
+    def move_only_aside(spark, source: str, target: str) -> None:
+        if "_editions" not in target:
+            raise InterruptedError
+        move(spark, source, target)
+
+    files = Handover(spark, str(tmp_path)).publish(spark.range(1), formats=["csv", "json"])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tillbook.sources.handover.move", move_only_aside)
+        files.publish(spark.range(5, 6), formats=["csv", "json"])
+    assert sorted(files.read().collect()) == [("csv", 5), ("json", 5)]
+    assert files.publish(spark.range(9, 10), formats=["json"]).read().collect() == [("json", 9)]
+    assert not (tmp_path / "csv").exists() and len(list(tmp_path.glob("_editions/*/*"))) == 4
+
+
+def test_empty_and_hidden_pictures_are_listed_too(spark, tmp_path):
+    sizes = {"A/x.jpg": 1, "A/empty.jpg": 0, "A/_DSC1.jpg": 1, "_old/y.jpg": 1, "A/z._COPYING_": 1, ".b/.c": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+        os.utime(tmp_path / name, (0, 86_400))
+    expected = [(name, size, datetime(1970, 1, 2)) for name, size in sizes.items()]
+    assert_same_rows(list_pictures(spark, str(tmp_path)).collect(), expected)
+
+
 def test_a_picture_tree_is_listed_with_its_paths_as_they_are(spark, tmp_path):
     root = tmp_path / "my [pictures] 100% {new}*"
     names = ["top.jpg", "CRÊPE/Moiré 🌸.jpg", "A/b/c/50% #2 *.png", "month=3/%20.jpg", "A/[x].jpg"]
@@ -151,6 +189,30 @@ def test_the_status_of_an_answer(table):
     assert [row.status for row in judged.orderBy("response_id").collect()] == list(expected.values())
 
 
+def test_an_extreme_value_costs_only_itself(spark, table):
+    # Amounts made up to pass each limit of the native parser.
+    amounts = ["9" * 1001, "[" * 1500 + "]" * 1500, "0.004" + "9" * 40, '1, "amount": 2.5', f'7, "{"k" * 60_000}": 1']
+    template = '{"result": {"records": [{"id": 1, "amount": AMOUNT}, {"id": 2, "amount": 0.125}]}}'
+    bodies = [template.replace("AMOUNT", amount) for amount in amounts]
+    broken = [bodies[0][:-2] + "}", bodies[1].replace("[]", "[,]"), bodies[0] + " {}", bodies[3].replace("2.5", "NaN")]
+    settings = spark.conf.getAll
+    responses = table("erp_responses", *(dict(body=body, model="pos.payment") for body in bodies + broken))
+    parsed = ingest.parse(responses, models.PAYMENTS).orderBy("response_id", "position").select("amount", "reason")
+    firsts = [None, None, 0, Decimal("2.5"), 7]
+    expected = [(amount, None) for first in firsts for amount in (first, Decimal("0.13"))]
+    assert parsed.collect() == expected + [(None, "malformed")] * len(broken)
+    assert spark.conf.getAll == settings
+
+
+def test_an_answer_beyond_the_size_of_a_variant_yields_all_its_records(spark):
+    record = F.concat(F.lit('{"id": 1, "note": "'), F.repeat(F.col("id").cast("string"), 1 << 20), F.lit('"},'))
+    body = F.concat(F.lit('{"result": ['), F.repeat(record, 130), F.lit('{"id": 2}]}'))
+    details = dict(response_id=F.col("id"), fetched_at=F.localtimestamp(), model=F.lit("any"), method=F.lit("read"))
+    judged = triage(spark.range(1).withColumns({**details, "body": body}))
+    ids = F.transform("records", lambda each: F.try_variant_get(each, "$.id", "int"))
+    assert judged.select("status", ids).collect() == [("ok", [1] * 130 + [2])]
+
+
 def test_answers_survive_being_saved_as_files(spark, table, tmp_path):
     saved = [dict(body=body, fetched_at="2024-03-10 02:30:00.000001") for body in awkward_tables.BROKEN_BODIES]
     responses = table("erp_responses", *saved)

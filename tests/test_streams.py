@@ -47,6 +47,42 @@ def test_a_single_export_is_replayed_in_several_batches(spark, archive, small_di
     assert len(running.queries[0].recentProgress) == 3
 
 
+def test_a_second_replay_lands_nothing_new(spark, small_dir, tmp_path):
+    replay(spark, small_dir, "pos_payments", str(tmp_path))
+    landed = set(tmp_path.rglob("*.parquet"))
+    replay(spark, small_dir, "pos_payments", str(tmp_path))
+    assert set(tmp_path.rglob("*.parquet")) == landed
+
+
+def test_a_larger_table_is_replayed_in_more_batches_not_in_larger_ones(spark, table, archive, tmp_path):
+    table("pos_payments", *[{}] * 6).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/pos_payments.parquet")
+    running = upkeep.Upkeep(archive)
+    running.append("copy", replay(spark, str(tmp_path), "pos_payments", str(tmp_path / "landing"), batch_bytes=100))
+    assert max(batch.numInputRows for batch in running.queries[0].recentProgress) == 1
+
+
+def test_a_feed_that_lacks_a_column_is_an_error(spark, archive, tmp_path):
+    (folder := tmp_path / "feed").mkdir()
+    opened_before = read_feed(spark, str(folder), "pos_payments")
+    pq.write_table(made_up.arrow_table("pos_payments", [{}]).drop("payment_id"), folder / "export.parquet")
+    with pytest.raises(ValueError, match="lacks the column.* payment_id"):
+        read_feed(spark, str(folder), "pos_payments")
+    with pytest.raises(StreamingQueryException, match="lacks its payment_id"):
+        upkeep.Upkeep(archive).append("copy", opened_before)
+
+
+def test_a_hot_order_uses_every_task_and_an_ordinary_one_is_copied_once(spark, archive, land):
+    paid = [dict(method="Customer Account", order_id=order) for order in [1] * 300 + [2]]
+    landed = {"pos_payments": paid, "pos_orders": [dict(customer_id=7)] * 50}
+    running = upkeep.Upkeep(archive)
+    feeds = [read_feed(spark, land(name, rows), name) for name, rows in landed.items()]
+    posted = jobs.customer_deposits(*feeds, running).read()
+    assert posted.count() == 301
+    assert posted.where("order_id = 1").select("_metadata.file_name").distinct().count() == 8
+    (batch,) = running.queries[0].recentProgress
+    assert all(state.numRowsUpdated <= 2 * len(paid) for state in batch.stateOperators)
+
+
 def test_a_late_line_corrects_its_day_and_a_late_copy_does_not(deliver):
     first = dict(line_id=1, ts="2024-01-01 23:30", unit_price=10, price_total=10)
     deliver(jobs.daily_variant_sales, pos_lines=[first, dict(line_id=2, ts="2024-12-01")])

@@ -59,7 +59,9 @@ def triage(responses: DataFrame) -> DataFrame:
     plain = _judged(spread(answers).withColumn("_parsed", sealed), is_one_object, F.col("_listed"), ~is_hard(parsed))
 
     columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
-    hard = answers.where(is_hard(sealed)).mapInArrow(second_parse.read_again, columns)
+    hard = answers.where(is_hard(sealed))
+    # The shuffle spreads huge bodies out, and where there are none lets Spark skip Python altogether.
+    hard = (hard if hard.isStreaming else hard.hint("rebalance")).mapInArrow(second_parse.read_again, columns)
     outlined = hard.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), "outline", F.lit("]"))))
     parsed_records = F.transform("records", lambda record: F.try_parse_json(record))
     return plain.union(_judged(outlined, parsed.isNotNull(), parsed_records, F.lit(True)))
