@@ -15,7 +15,7 @@ from tillbook.llm.staging import stage
 from tillbook.llm.texts import or_empty
 from tillbook.operators.joins import lookup
 
-# Rows of at most 16 bytes; a larger benchmark is joined by shuffling.
+# The most rows to broadcast, each of at most 16 bytes. A larger table is joined by shuffling.
 BROADCAST_ROWS = 2_000_000
 
 _SHINGLE_WORDS = 3
@@ -49,18 +49,7 @@ def find_contamination(
     """
     texts = docs.select("doc_id", _doc_key().alias("doc_key"), "text")
     windows = stage(_windows(benchmark, window_words))
-    candidates = _candidates(texts, windows, broadcast_rows)
-
-    # The words are split off before the places are unfolded, so once per document.
-    checked = texts.join(candidates, "doc_key", "left").select(
-        "doc_id", "doc_key", benchmark_words("text").alias("words"), "places"
-    )
-    passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ")
-    passages = stage(
-        checked.select("doc_id", "doc_key", "words", F.inline_outer("places")).select(
-            "doc_id", "doc_key", F.size("words").cast("long").alias("n_words"), "start", "length", passage.alias("window")
-        )
-    )
+    passages = stage(_candidate_passages(texts, windows, broadcast_rows))
 
     sizes = passages.select("doc_id", "doc_key", "n_words").distinct()
     spans, n_hit = F.coalesce("hit_spans", F.array()), F.col("n_hit")
@@ -81,7 +70,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     found = find_contamination(docs, benchmark, window_words, percent)
     contaminated = stage(found.where("contaminated").select("doc_key"))
     keyed = docs.select(_doc_key().alias("doc_key"), F.struct("*").alias("doc"))
-    return keyed.join(contaminated, "doc_key", "left_anti").select("doc.*")
+    return keyed.join(_sized(contaminated, BROADCAST_ROWS), "doc_key", "left_anti").select("doc.*")
 
 
 def _doc_key() -> Column:
@@ -96,37 +85,55 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.withColumn("start", F.explode(starts)).select("item_id", window.alias("window")).distinct()
 
 
+def _sized(table: DataFrame, broadcast_rows: int) -> DataFrame:
+    return F.broadcast(table) if table.count() <= broadcast_rows else table
+
+
 def _shingles(rows: DataFrame, widths: Column) -> DataFrame:
-    """Replace `words` by their number, `length`, and each `shingle` of the given widths with its position `at`."""
+    """Add each `shingle` of `words` of the given widths, with its position `at`; that is null if none fits."""
     width, at = F.col("width"), F.col("at")
     positions = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
     shingle = F.xxhash64(*(F.when(width > step, F.get("words", at + step)) for step in range(_SHINGLE_WORDS)))
-    placed = rows.withColumn("width", F.explode(widths)).withColumn("at", F.explode(positions))
-    return placed.withColumns({"shingle": shingle, "length": F.size("words")}).drop("words", "width")
-
+    placed = rows.withColumn("width", F.explode(widths)).withColumn("at", F.explode_outer(positions))
+    return placed.withColumn("shingle", shingle).drop("width")
 
-def _candidates(texts: DataFrame, windows: DataFrame, broadcast_rows: int) -> DataFrame:
-    """For each `doc_key`, the `places` (start and length) at which the prefix of some window allows it."""
 
-    def probe(rows: DataFrame, table: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(table) if table.count() <= broadcast_rows else table, "shingle")
+def _candidate_passages(texts: DataFrame, windows: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Each place (`start`, `length`) at which the prefix of some window allows it, with the words there as `window`.
 
+    Every document has at least one row, if need be without a place, which tells its `n_words`.
+    """
     distinct = windows.select("window").distinct().withColumn("words", F.split("window", " "))
     own_width = F.least(F.size("words"), F.lit(_SHINGLE_WORDS))
     widths = distinct.agg(F.collect_set(own_width)).first()[0] or [_SHINGLE_WORDS]
-    in_windows = _shingles(distinct, F.array(own_width))
-    in_docs = _shingles(texts.select("doc_key", benchmark_words("text").alias("words")), F.lit(widths))
-    in_docs = in_docs.withColumnsRenamed({"at": "position", "length": "n_words"})
-
-    wanted = stage(in_windows.select("shingle").distinct())
-    frequencies = probe(in_docs, wanted).groupBy("shingle").agg(F.count("*").alias("frequency"))
-    by_rarity = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "at", "length")
-    rarest = lookup(in_windows, frequencies, ["shingle"], "left").groupBy("window").agg(F.min(by_rarity).alias("prefix"))
-    prefixes = stage(rarest.select("prefix.*").where("frequency > 0").drop("frequency").distinct())
+    in_docs = _shingles(texts.withColumn("words", benchmark_words("text")), F.lit(widths))
+    in_docs = in_docs.withColumnRenamed("at", "position").withColumn("n_words", F.size("words"))
+    prefixes = _prefixes(_shingles(distinct, F.array(own_width)), in_docs, broadcast_rows)
 
     start = F.col("position") - F.col("at")
-    fitting = probe(in_docs, prefixes).where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-    return stage(fitting.groupBy("doc_key").agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places")))
+    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    if prefixes.count() <= broadcast_rows:
+        # The documents stay where they are, so their words are still at hand.
+        probed = in_docs.join(F.broadcast(prefixes), "shingle", "left")
+        places = probed.where(fits | (F.coalesce("position", F.lit(0)) == 0)).withColumn("start", F.when(fits, start))
+    else:
+        fitting = in_docs.join(prefixes, "shingle").where(fits).groupBy("doc_key")
+        per_document = fitting.agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
+        rejoined = texts.join(per_document, "doc_key", "left").withColumn("words", benchmark_words("text"))
+        places = rejoined.select("doc_id", "doc_key", "words", F.inline_outer("places"))
+
+    passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")
+    return places.select("doc_id", "doc_key", F.size("words").cast("long").alias("n_words"), "start", "length", passage)
+
+
+def _prefixes(in_windows: DataFrame, in_docs: DataFrame, broadcast_rows: int) -> DataFrame:
+    """The rarest `shingle` of each window whose shingles all occur, its position `at`, and the window's `length`."""
+    wanted = _sized(stage(in_windows.select("shingle").distinct()), broadcast_rows)
+    frequencies = in_docs.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequency, length = F.coalesce("frequency", F.lit(0)).alias("frequency"), F.size("words").alias("length")
+    counted = lookup(in_windows, frequencies, ["shingle"], "left")
+    rarest = counted.groupBy("window").agg(F.min(F.struct(frequency, "shingle", "at", length)).alias("prefix"))
+    return stage(rarest.select("prefix.*").where("frequency > 0").drop("frequency").distinct())
 
 
 def _verified(passages: DataFrame, windows: DataFrame) -> DataFrame:
