@@ -182,6 +182,44 @@ def keep(parcels: DataFrame) -> DataFrame:
     return stage(parcels, partition_by=["kind"])
 
 
+@dataclass(frozen=True)
+class _Routing:
+    """The part of an `Exchange` that runs in tasks."""
+
+    hops: int
+    radix: int
+
+    def post(self, sender: int, mail: Mail) -> pa.Table:
+        parcels = []
+        for sent in mail:
+            parcels += [sent] if isinstance(sent, Parcel) else self._split(1, np.full(len(sent.to), sender), sent)
+        return _table(sender, parcels)
+
+    def _split(self, hop: int, senders: np.ndarray, records: Scattered) -> Iterator[Parcel]:
+        """A parcel for each stop that the records reach in this hop. The first carries their weight."""
+        stops, unsettled = records.to, self.radix ** (self.hops - hop)
+        if hop < self.hops:
+            stops = bucket_of(records.to, self.radix**hop) * unsettled + bucket_of(senders, unsettled)
+        routes = [_as_bytes(ends, np.dtype(np.int64)) for ends in (senders, records.to)] if self.hops > 1 else []
+        order, compressor = _stable_order(stops), zstandard.ZstdCompressor(1)
+        for start, length in zip(*runs(stops[order])):
+            chosen = order[start : start + length]
+            columns = _compress((column.take(chosen, axis=0) for column in records.columns), compressor)
+            route = _compress((column.take(chosen, axis=0) for column in routes), compressor) or None
+            yield Parcel(records.kind, int(stops[chosen[0]]), 0 if start else records.weight, columns, route)
+
+    def forward(self, hop: int, parcels: pa.Table) -> pa.Table:
+        underway = parcels.filter(parcels["route"].is_valid())
+        onward = []
+        for kind in underway["kind"].unique().to_pylist():
+            own = underway.filter(pc.equal(underway["kind"], kind))
+            senders, to = _routes(own)
+            records = Scattered(kind, to, pc.sum(own["weight"]).as_py(), _decompress(own["columns"].to_pylist())[1])
+            onward += self._split(hop, senders, records)
+        arrived = parcels.filter(parcels["route"].is_null()).select(_ARROW_SCHEMA.names).cast(_ARROW_SCHEMA)
+        return pa.concat_tables([arrived, _table(parcels["to"][0].as_py(), onward)])
+
+
 @dataclass(frozen=True)
 class Exchange:
     """The shuffles between the steps of a job.
@@ -204,51 +242,24 @@ class Exchange:
 
         The result is stored at once, so that a block's number means the same rows for the rest of the job.
         """
+        routing = _Routing(self.hops, self.radix)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
             for block, rows in enumerate(slices(batches, size), first):
-                yield from self._post(block, step(block, rows)).to_batches()
+                yield from routing.post(block, step(block, rows)).to_batches()
 
         sent = keep(docs.mapInArrow(run, _SCHEMA))
         return sent if self.hops == 1 else keep(self._deliver(sent))
 
     def relay(self, step: Callable[[Inbox], Mail], *parcels: DataFrame) -> DataFrame:
         """Group parcels by address and let each group send new ones."""
-        return self._deliver(gather(lambda inbox: self._post(inbox.address, step(inbox)), _SCHEMA, *parcels))
-
-    def _post(self, sender: int, mail: Mail) -> pa.Table:
-        parcels = []
-        for sent in mail:
-            parcels += [sent] if isinstance(sent, Parcel) else self._split(1, np.full(len(sent.to), sender), sent)
-        return _table(sender, parcels)
-
-    def _split(self, hop: int, senders: np.ndarray, records: Scattered) -> Iterator[Parcel]:
-        """A parcel for each stop that the records reach in this hop. The first carries their weight."""
-        stops, unsettled = records.to, self.radix ** (self.hops - hop)
-        if hop < self.hops:
-            stops = bucket_of(records.to, self.radix**hop) * unsettled + bucket_of(senders, unsettled)
-        routes = [_as_bytes(ends, np.dtype(np.int64)) for ends in (senders, records.to)] if self.hops > 1 else []
-        order, compressor = _stable_order(stops), zstandard.ZstdCompressor(1)
-        for start, length in zip(*runs(stops[order])):
-            chosen = order[start : start + length]
-            columns = _compress((column.take(chosen, axis=0) for column in records.columns), compressor)
-            route = _compress((column.take(chosen, axis=0) for column in routes), compressor) or None
-            yield Parcel(records.kind, int(stops[chosen[0]]), 0 if start else records.weight, columns, route)
+        routing = _Routing(self.hops, self.radix)
+        return self._deliver(gather(lambda inbox: routing.post(inbox.address, step(inbox)), _SCHEMA, *parcels))
 
     def _deliver(self, parcels: DataFrame, hop: int = 2) -> DataFrame:
         if hop > self.hops:
             return parcels
-        forwarded = parcels.groupBy("to").applyInArrow(lambda received: self._forward(hop, received), _SCHEMA)
+        routing = _Routing(self.hops, self.radix)
+        forwarded = parcels.groupBy("to").applyInArrow(lambda received: routing.forward(hop, received), _SCHEMA)
         return self._deliver(forwarded, hop + 1)
-
-    def _forward(self, hop: int, parcels: pa.Table) -> pa.Table:
-        underway = parcels.filter(parcels["route"].is_valid())
-        onward = []
-        for kind in underway["kind"].unique().to_pylist():
-            own = underway.filter(pc.equal(underway["kind"], kind))
-            senders, to = _routes(own)
-            records = Scattered(kind, to, pc.sum(own["weight"]).as_py(), _decompress(own["columns"].to_pylist())[1])
-            onward += self._split(hop, senders, records)
-        arrived = parcels.filter(parcels["route"].is_null()).select(_ARROW_SCHEMA.names).cast(_ARROW_SCHEMA)
-        return pa.concat_tables([arrived, _table(parcels["to"][0].as_py(), onward)])
