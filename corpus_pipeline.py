@@ -2,8 +2,12 @@
 
 Each stage takes what the one before it kept. All but the last return the columns they were given. A null text
 counts as empty, other nulls and further columns pass through, and no documents give no rows.
+
+Run it as `python corpus_pipeline.py <input folder> <new output folder>`, or the same with `spark-submit`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillbook.llm.queries import SOURCE_WEIGHTS, read_corpus_table, trained_qual
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.staging import stage
 from tillbook.llm.substring_dedup import without_repeated_passages
+from tillbook.session import build_session
 from tillbook.workspace import discard, discarding_checkpoints
 
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if given is not raw:
             discard(given)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("input", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args, spark = parser.parse_args(), build_session()
+    with discarding_checkpoints(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
