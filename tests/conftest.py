@@ -1,6 +1,10 @@
+import io
 import os
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 
 from tests import awkward_tables, made_up
 from tillbook.session import build_session
@@ -26,6 +30,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def task_code_travels_with_its_job():
+    """Fails any job whose Python tasks would have to import this package, which executors need not have."""
+
+    class Watchful(cloudpickle.Pickler):
+        def reducer_override(self, value):
+            reduced = super().reducer_override(value)
+            if reduced is NotImplemented and isinstance(value, (type, FunctionType)):
+                assert not value.__module__.startswith("tillbook"), f"{value} would be imported by a task"
+            return reduced
+
+    def dumps(serializer, value) -> bytes:
+        Watchful(pickled := io.BytesIO()).dump(value)
+        return pickled.getvalue()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", dumps)
+        yield
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

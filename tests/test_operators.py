@@ -109,9 +109,10 @@ def test_beyond_a_broadcast_only_heavy_keys_are_spread_and_rows_are_still_prefil
     assert side.prefilter(rows, ["key"]).count() == 50
 
 
-def test_groups_of_ordinary_size_need_no_checkpoint(spark):
-    rows = spark.range(20_000).withColumn("key", F.col("id") % 100)
-    assert ordered.numbered(rows, "number", ["id"], ["key"]).inputFiles() == []
+def test_groups_of_ordinary_size_are_shuffled_once_and_not_sliced(spark):
+    result = ordered.numbered(spark.range(20_000).withColumn("key", F.col("id") % 100), "number", ["id"], ["key"])
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "_slice" not in plan
 
 
 def test_rows_and_totals_in_overlapping_periods(spark, either_join):

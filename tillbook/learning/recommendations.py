@@ -18,7 +18,7 @@ MIN_CONFIDENCE = 0.02
 PRIOR_STEPS = 5
 
 
-def _rules(sequences: DataFrame) -> DataFrame:
+def _rules(sequences: DataFrame, min_confidence: float) -> DataFrame:
     """How likely a buyer of `product_id` is to buy `offer` right before or after it.
 
     Only neighbouring purchases are paired, so there are fewer pairs than purchases however much one
@@ -29,7 +29,7 @@ def _rules(sequences: DataFrame) -> DataFrame:
     totals = steps.groupBy("product_id").agg(F.sum("count").alias("steps"))
     confidence = (F.col("count") / (F.col("steps") + PRIOR_STEPS)).cast("decimal(8,7)")
     rated = lookup(steps, totals, ["product_id"]).select("product_id", "offer", confidence.alias("confidence"))
-    return rated.where(F.col("confidence") >= MIN_CONFIDENCE)
+    return rated.where(F.col("confidence") >= min_confidence)
 
 
 def _best_sellers(owned: DataFrame, places: int) -> DataFrame:
@@ -44,7 +44,9 @@ def _best_sellers(owned: DataFrame, places: int) -> DataFrame:
     return lookup(owned.select("customer_id", F.explode(needed).alias("popularity")), chart, ["popularity"])
 
 
-def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int = 10) -> DataFrame:
+def recommend(
+    lines: DataFrame, orders: DataFrame, now: datetime, places: int = 10, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """The `places` best products that each customer has not bought, learned only from purchases before `now`.
 
     A product scores the summed confidence of the rules that lead to it from what the customer owns.
@@ -66,7 +68,7 @@ def recommend(lines: DataFrame, orders: DataFrame, now: datetime, places: int =
 
     purchases = owned.select("customer_id", "product_id")
     candidates = stack(
-        lookup(purchases, _rules(owned), ["product_id"]).drop("product_id"),
+        lookup(purchases, _rules(owned, min_confidence), ["product_id"]).drop("product_id"),
         _best_sellers(owned, places),
         purchases.toDF("customer_id", "offer").withColumn("is_owned", F.lit(True)),
     )

@@ -40,6 +40,7 @@ def running(
     if not keys:
         return _across_slices(rows, keys, order, sums, earlier)
 
+    rows = checkpoint(rows)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Groups are counted in a fixed number of bins. The few small ones that share a large one's bin go with it.
     in_bin = F.pmod(F.xxhash64(*keys), F.lit(_BINS_PER_TASK * tasks))

@@ -14,7 +14,6 @@ from tillbook.operators.shaping import once, stack
 from tillbook.operators.time_filters import days_around, during
 from tillbook.retail.orders import of_known_customers, placed_in, with_customer
 from tillbook.settings import METHODS, PaymentMethods, Period
-from tillbook.workspace import checkpoint
 
 TOTAL = "TOTAL"
 
@@ -171,7 +170,7 @@ def settlements(payments: DataFrame, orders: DataFrame, today: date, account: st
     ends = ends.withColumn("point", F.col("end") - F.when(opens, F.abs(amount)).otherwise(0))
     payment = F.struct(F.when(opens, F.col("payment_id")).alias("id"), F.when(opens, day).alias("day"))
     under_way = {"deposit": F.when(is_deposit, payment), "purchase": F.when(~is_deposit, payment), "since": point}
-    pieces = running(checkpoint(ends), ["customer_id"], ["point", "opens", "is_deposit"], earlier=under_way)
+    pieces = running(ends, ["customer_id"], ["point", "opens", "is_deposit"], earlier=under_way)
     paid_on, bought_on = F.coalesce("deposit.day", F.lit(today)), F.col("purchase.day")
     return pieces.where(point > F.col("since")).select(
         "customer_id",
