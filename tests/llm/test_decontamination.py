@@ -4,7 +4,8 @@ import pytest
 
 from tests.llm.corpus import by_id, documents, prose, repetitive_texts
 from tillbook.llm import queries, queries_sql
-from tillbook.llm.decontamination import BROADCAST_ROWS, drop_contaminated, find_contamination
+from tillbook.llm.decontamination import drop_contaminated, find_contamination
+from tillbook.llm.staging import BROADCAST_ROWS
 
 
 def items_of(spark, rows):

@@ -11,13 +11,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.staging import stage
+from tillbook.llm.staging import BROADCAST_ROWS, broadcast_if_few, stage
 from tillbook.llm.texts import or_empty
 from tillbook.operators.joins import lookup
 
-# The most rows to broadcast, each of at most 16 bytes. A larger table is joined by shuffling.
-BROADCAST_ROWS = 2_000_000
-
 _SHINGLE_WORDS = 3
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
@@ -70,7 +67,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     found = find_contamination(docs, benchmark, window_words, percent)
     contaminated = stage(found.where("contaminated").select("doc_key"))
     keyed = docs.select(_doc_key().alias("doc_key"), F.struct("*").alias("doc"))
-    return keyed.join(_sized(contaminated, BROADCAST_ROWS), "doc_key", "left_anti").select("doc.*")
+    return keyed.join(broadcast_if_few(contaminated), "doc_key", "left_anti").select("doc.*")
 
 
 def _doc_key() -> Column:
@@ -85,10 +82,6 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.withColumn("start", F.explode(starts)).select("item_id", window.alias("window")).distinct()
 
 
-def _sized(table: DataFrame, broadcast_rows: int) -> DataFrame:
-    return F.broadcast(table) if table.count() <= broadcast_rows else table
-
-
 def _shingles(rows: DataFrame, widths: Column) -> DataFrame:
     """Add each `shingle` of `words` of the given widths, with its position `at`; that is null if none fits."""
     width, at = F.col("width"), F.col("at")
@@ -128,7 +121,7 @@ def _candidate_passages(texts: DataFrame, windows: DataFrame, broadcast_rows: in
 
 def _prefixes(in_windows: DataFrame, in_docs: DataFrame, broadcast_rows: int) -> DataFrame:
     """The rarest `shingle` of each window whose shingles all occur, its position `at`, and the window's `length`."""
-    wanted = _sized(stage(in_windows.select("shingle").distinct()), broadcast_rows)
+    wanted = broadcast_if_few(stage(in_windows.select("shingle").distinct()), broadcast_rows)
     frequencies = in_docs.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
     frequency, length = F.coalesce("frequency", F.lit(0)).alias("frequency"), F.size("words").alias("length")
     counted = lookup(in_windows, frequencies, ["shingle"], "left")

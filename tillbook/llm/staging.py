@@ -1,12 +1,16 @@
-"""Checkpoints for jobs whose shuffles are as large as the corpus."""
+"""Checkpoints and broadcasts for jobs whose shuffles would be as large as the corpus."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.session import configured
 from tillbook.workspace import checkpoint
 
+# The most rows to broadcast, each of at most 16 bytes.
+BROADCAST_ROWS = 2_000_000
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -14,3 +18,8 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Keep `rows` in the shared folder, and free at once the shuffle files that led to them."""
     with configured(rows.sparkSession, _RELEASE_SHUFFLES):
         return checkpoint(rows, partition_by)
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of keys, and have it broadcast if it is small. A larger one is joined by shuffling."""
+    return F.broadcast(keys) if keys.count() <= limit else keys
