@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import paths
+from tillbook.functions.labels import base_name
 from tillbook.functions.numbers import or_zero
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import stack
@@ -34,14 +35,17 @@ def manifest(files: DataFrame) -> DataFrame:
     )
 
 
-def names_in(sales: DataFrame) -> DataFrame:
-    """The distinct labels and categories of some sales, with the names that their pictures may have."""
-    return with_short_label(sales.select("label", "category").distinct()).select(*_PRODUCT)
+def names_in(printed_sales: DataFrame) -> DataFrame:
+    """`products_in` for sales that are stored already and have their short label as `product`."""
+    return printed_sales.withColumn("base_name", base_name(F.col("product"))).select(*_PRODUCT).distinct()
 
 
 def products_in(sales: DataFrame) -> DataFrame:
-    """`names_in`, computed once, since every function below reads them several times."""
-    return checkpoint(names_in(sales))
+    """The distinct labels and categories of some sales, with the names that their pictures may have.
+
+    Every function below reads these several times, so they are computed once.
+    """
+    return checkpoint(with_short_label(sales.select("label", "category").distinct()).select(*_PRODUCT))
 
 
 def _folded_name() -> Column:

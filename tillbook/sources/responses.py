@@ -22,6 +22,7 @@ NEEDED_FIELDS = {
 _DETAILS = ["response_id", "fetched_at", "model"]
 # With this many decimals a number may pass the 38 digits that Spark reads exactly.
 _LONG_NUMBER = r"\.[0-9]{22}"
+_ALL_BUT_BRACES = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"{}]++'
 _FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -48,20 +49,21 @@ def triage(responses: DataFrame) -> DataFrame:
     # with its own hash, a body counts as complete only if that hash comes right after the first value.
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    trimmed = F.btrim(body, F.lit(" \t\r\n"))
-    in_braces = trimmed.startswith("{") & trimmed.endswith("}")
+    opens, braces = body.rlike(r"\A[ \t\r\n]*\{"), F.regexp_replace(body, _ALL_BUT_BRACES, "")
+    closes = 2 * F.length(F.replace(braces, F.lit("{"))) == F.length(braces)
+    is_hard = (opens & (parsed.isNull() | body.rlike(_LONG_NUMBER)) & closes).eqNullSafe(True)
 
-    def is_hard(parse: Column) -> Column:
-        return (in_braces & (parse.isNull() | body.rlike(_LONG_NUMBER))).eqNullSafe(True)
-
-    answers = responses.select(*_DETAILS, "method", "body")
-    is_one_object = in_braces & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
-    plain = _judged(spread(answers).withColumn("_parsed", sealed), is_one_object, F.col("_listed"), ~is_hard(parsed))
+    answers = spread(responses.select(*_DETAILS, "method", "body"))
+    tried = answers.withColumn("_parsed", sealed)
+    is_one_object = opens & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
+    plain = _judged(tried, is_one_object, F.col("_listed"), ~is_hard)
 
     columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
-    hard = answers.where(is_hard(sealed))
-    # The shuffle spreads huge bodies out, and where there are none lets Spark skip Python altogether.
-    hard = (hard if hard.isStreaming else hard.hint("rebalance")).mapInArrow(second_parse.read_again, columns)
+    hard = _rows_where(tried, is_hard, *answers.columns)
+    if not hard.isStreaming:
+        # This spreads huge bodies out. Where there are none, Spark drops the sort and starts no Python at all.
+        hard = hard.hint("rebalance").sortWithinPartitions("response_id")
+    hard = hard.mapInArrow(second_parse.read_again, columns)
     outlined = hard.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), "outline", F.lit("]"))))
     parsed_records = F.transform("records", lambda record: F.try_parse_json(record))
     return plain.union(_judged(outlined, parsed.isNotNull(), parsed_records, F.lit(True)))
