@@ -13,13 +13,22 @@ def labels_of(spark, rows):
     return spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, quality int, features string")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def fitted(spark):
     marks = [(index, int(index < len(GOOD))) for index in range(len(GOOD + POOR))]
     noise = [marks[0], (None, 0), (1, None), (2, 7), (999, 0)]
     return fit_quality_model(documents(spark, GOOD + POOR), labels_of(spark, marks + noise), pooling=0.2, ridge=0.3)
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return fitted(spark)
+
+
+def test_too_many_labels_to_broadcast_give_the_same_model(spark, model, monkeypatch):
+    monkeypatch.setattr("tillbook.llm.quality_classifier.BROADCAST_ROWS", 0)
+    assert fitted(spark).poor.whitening == pytest.approx(model.poor.whitening, abs=1e-4)
+
+
 def test_log_odds_equal_those_of_plainly_computed_shrunken_gaussians(model):
     classes = [np.array([text_statistics(text.encode()) for text in texts]) for texts in (POOR, GOOD)]
     covariances = [np.cov(rows.T, bias=True) for rows in classes]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.staging import BROADCAST_ROWS, stage
 from tillbook.llm.texts import per_text
 
 _BYTE_CLASSES = {
@@ -89,11 +90,15 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.05,
     overall variances. Null ids and other labels are ignored, and a repeated label counts once. Unless both
     classes have examples, the model gives every text the same score: the smoothed share of good labels.
     """
-    marks = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct()
-    # Statistics are taken before the join, so that no text is shuffled.
-    measured = docs.select("doc_id", per_text(text_statistics, "array<double>", "text").alias("features"))
-    moments = _moments(measured.join(marks, "doc_id").select("quality", "features"))
-
+    marks = stage(labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct())
+    features = per_text(text_statistics, "array<double>", "text").alias("features")
+    # No text is shuffled: a few labels go to the documents, and else the documents are measured before the join.
+    if marks.count() <= BROADCAST_ROWS:
+        examples = docs.select("doc_id", "text").join(F.broadcast(marks), "doc_id").select("quality", features)
+    else:
+        examples = docs.select("doc_id", features).join(marks, "doc_id").select("quality", "features")
+
+    moments = _moments(stage(examples))
     counts = moments[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
