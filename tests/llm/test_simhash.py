@@ -3,9 +3,10 @@ import random
 import pytest
 import xxhash
 
-from tests.llm.corpus import by_id, documents, prose, repetitive_texts
+from tests.llm.corpus import by_id, documents, plan_of, prose, repetitive_texts
 from tillbook.llm import queries
 from tillbook.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from tillbook.llm.staging import BROADCAST_ROWS
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -54,14 +55,22 @@ def test_groups_match_brute_force_on_odd_texts(spark):
     assert all(row.is_first == (row.doc_id == row.component_id) for row in found)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.parametrize("broadcast_rows", [BROADCAST_ROWS, 0])
+def test_one_row_of_each_group_stays_with_all_its_columns(spark, configure, broadcast_rows):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     a, b, c = (prose(seed, 50) for seed in range(3))
     docs = documents(spark, [a, a, a.upper(), b, b, c, None, " "], [5, 5, 6, None, 7, None, 2, 1])
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, broadcast_rows=broadcast_rows)
     assert kept.schema == docs.schema
     assert {doc_id: row.text for doc_id, row in by_id(kept).items()} == {5: a, 7: b, None: c, 1: " "}
 
 
+def test_a_few_copies_are_dropped_without_shuffling_any_text(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(seed // 2, 50) for seed in range(6)]))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert set(by_id(kept)) == {0, 2, 4}
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

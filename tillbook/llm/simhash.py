@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.staging import stage
+from tillbook.llm.staging import BROADCAST_ROWS, broadcast_if_few, stage
 from tillbook.llm.texts import per_text
 from tillbook.llm.vectors import scramble
 from tillbook.operators.graphs import connected_components
@@ -182,10 +182,23 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep the first document of each group of `near_duplicate_groups`, once and with all its columns."""
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Keep the first document of each group of `near_duplicate_groups`, once and with all its columns.
+
+    Only the keys of copies are joined to the documents. While there are at most `broadcast_rows` of them, the only
+    texts to be shuffled are those of first documents whose rows repeat.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = stage(groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key")).distinct())
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    kept = docs.select(key.alias("key"), F.struct("*").alias("doc")).join(firsts, "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("doc.*")
+    counted = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_first").count()
+    copies = stage(counted.where(~F.col("is_first") | (F.col("count") > 1)))
+    keyed = docs.select(
+        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"), F.struct("*").alias("doc")
+    )
+    kept = keyed.join(broadcast_if_few(copies.select("key"), broadcast_rows), "key", "left_anti")
+    repeated_firsts = copies.where("is_first").select("key")
+    if not repeated_firsts.isEmpty():
+        repeats = keyed.join(broadcast_if_few(repeated_firsts, broadcast_rows), "key", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("doc.*")
