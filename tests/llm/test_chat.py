@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+import hashlib
 import json
 import random
 
@@ -81,6 +82,26 @@ def test_any_roles_and_texts_are_read_back_exactly(spark):
         assert masked == [said for role, said in expected if role == "assistant"]
 
 
+def test_spans_are_read_wherever_they_start_and_stop(spark):
+    text = "".join(random.Random(0).choices("aé😀\n\r\u2028", k=4096))
+    edges = [0, 1, 1023, 1024, 1025, 2048, 4095, 4096]
+    spans = [(start, stop) for start in edges for stop in edges if start <= stop]
+    schema = "formatted string, spans array<struct<start: long, stop: long>>"
+    table = spark.createDataFrame([(text, spans), (text, []), ("", [(0, 0)])], schema)
+    found = table.select(INSTRUCTION_TEMPLATE.read_masked(F.col("formatted"), F.col("spans"))).collect()
+    assert [masked for (masked,) in found] == [[text[start:stop] for start, stop in spans], [], [""]]
+
+
+def test_a_conversation_of_very_many_turns_is_read_back(spark):
+    role = F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role")
+    text = F.format_string("turn %d é</s>", "id").alias("text")
+    rows = spark.range(60_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), role, text)
+    (found,) = read_back_digests(format_conversations(canonical_turns(table_records(rows, position="turn")))).collect()
+    learned = "".join(f"turn {turn} é</s>" for turn in range(1, 60_000, 2))
+    assert (found.n_turns, found.loss_chars) == (60_000, len(learned))
+    assert found.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back_digests(formatted(spark, [])).collect() == []
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.texts import or_empty
 
+_PAGE_CHARS = 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -69,10 +71,20 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, closings), ""), read)
 
     def read_masked(self, formatted: Column, spans: Column) -> Column:
-        """The texts under the loss mask, unescaped."""
-        return F.transform(
-            spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["stop"] - span["start"]))
-        )
+        """The texts under the loss mask, unescaped.
+
+        Spark finds a code point by walking from the start of a text, which for all spans of a long conversation
+        would take quadratic time. The text is therefore cut into pages once, and a span is read from its own pages.
+        """
+
+        def read(pages: Column, span: Column) -> Column:
+            first, last = (F.floor(span[end] / _PAGE_CHARS).cast("int") for end in ("start", "stop"))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page)), "")
+            return self.unescape(F.substr(around, span["start"] % _PAGE_CHARS + 1, span["stop"] - span["start"]))
+
+        # As the argument of a lambda the pages are computed once, and not again for each span.
+        paged = F.array(F.regexp_extract_all(formatted, F.lit(rf"(?s).{{1,{_PAGE_CHARS}}}+"), 0))
+        return F.transform(paged, lambda pages: F.transform(spans, lambda span: read(pages, span)))[0]
 
 
 def _any_of(texts: Iterable[str]) -> str:
