@@ -98,6 +98,30 @@ class TestStoredTable:
         assert_same_rows(stored.read().collect(), earlier_read.collect())
         assert len(stored.superseded_versions()) == 2 and files < set(Path(stored.folder).rglob("*.parquet"))
 
+    def test_small_changes_are_folded_without_rewriting_the_table(self, spark, stored, rows):
+        def many(value: int):
+            columns = F.lit("01"), F.sha1(F.hex("id")), F.lit(value)
+            return spark.range(5000).select(*columns).toDF("month", "name", "value")
+
+        stored.replace(many(0)).compact()
+        stored.replace(rows(("03", "a", 5))).replace(rows(("05", "c", 6)))
+        stored.replace(rows(), keys=rows(("04", "a", 0), ("05", "c", 0))).compact(beyond=3)
+        assert len(stored.superseded_versions()) == 5
+        newest = max(Path(stored.folder, "rows").iterdir())
+        assert sum(pq.read_metadata(file).num_rows for file in newest.rglob("*.parquet")) == 1
+        assert_same_rows(stored.read().where("month != '01'").collect(), [("03", "a", 5), ("03", "b", 3)])
+
+        # A key stays cleared when the fold that cleared it is folded again.
+        stored.replace(rows(("03", "b", 7))).compact(beyond=2)
+        expected = [("03", "a", 5), ("03", "b", 7)]
+        assert len(stored.superseded_versions()) == 7
+        assert_same_rows(stored.read().where("month != '01'").collect(), expected)
+
+        stored.replace(many(1)).compact(beyond=2)
+        assert len(stored.superseded_versions()) == 10
+        assert_same_rows(stored.read().where("value != 1").collect(), expected)
+        assert stored.read().count() == 5002
+
     def test_the_folder_is_all_that_a_reader_needs(self, spark, stored, rows):
         stored.replace(rows(("03", "a", 5)))
         assert_same_rows(StoredTable(spark, stored.folder).read().collect(), stored.read().collect())

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    files, located = locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
 def has_other_entries(spark: SparkSession, folder: str, prefix: str) -> bool:
     """Whether a folder holds anything, hidden entries aside, whose name does not start with `prefix`."""
     files, located = locate(spark, folder)

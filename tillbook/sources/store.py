@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillbook.folders import Commits, literally
+from tillbook.folders import Commits, literally, size_in_bytes
 from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import stack
 
@@ -53,44 +53,74 @@ class StoredTable:
         live = self._live_versions()
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        newest = live[max(live)]
-        schema, key = StructType.fromJson(newest["schema"]), newest["key"]
-        rows = self._scan("rows", list(live), schema)
-        if len(live) > 1:
-            replaced = [
-                self._scan(part, versions, StructType([schema[name] for name in key])).select(*key, "_version")
-                for part in ("rows", "keys")
-                if (versions := [version for version in live if live[version]["replaces"] == part])
-            ]
-            latest = stack(*replaced).groupBy(*key).agg(F.max("_version").alias("_latest"))
-            is_current = F.col("_latest").isNull() | (F.col("_version") >= F.col("_latest"))
-            rows = lookup(rows, latest, key, "left").where(is_current)
-        return rows.select(*schema.names)
+        return self._current_rows(live)
 
     def compact(self, beyond: int = 1) -> None:
-        """Write the table out as one version if reading it takes more than `beyond` of them."""
-        if len(self._live_versions()) > beyond:
-            self.replace_all(self.read().hint("rebalance", *self.partition_by))
+        """If reading the table takes more than `beyond` versions, fold the newer ones into one; by default, all.
+
+        An old version is left alone while it is over twice as large as all that came after it. Small changes
+        to a large table thus cost writes in proportion to the changes, and not to the table.
+        """
+        live = self._live_versions()
+        if len(live) <= beyond:
+            return
+        newest_first, count = list(live), len(live) - (beyond // 2 if self.key else 0)
+        sizes = [size_in_bytes(self.spark, self._path("rows", version)) for version in newest_first]
+        while count < len(live) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        folded = {version: live[version] for version in newest_first[:count]}
+        rows = self._current_rows(folded).hint("rebalance", *self.partition_by)
+        if count == len(live):
+            self.replace_all(rows)
+        else:
+            self._write(rows, replaces="keys", keys=self._replaced_keys(folded), follows=newest_first[count])
 
     def superseded_versions(self) -> list[str]:
         """The versions that new reads no longer touch, for the owner's retention policy to remove."""
         live = self._live_versions()
         return [version for version in self._commits.versions() if version not in live]
 
-    def _write(self, rows: DataFrame, replaces: str, keys: DataFrame | None = None) -> Self:
+    def _current_rows(self, versions: dict[str, dict]) -> DataFrame:
+        """The rows of the given versions that no later one of them replaces."""
+        newest = versions[max(versions)]
+        schema = StructType.fromJson(newest["schema"])
+        rows = self._scan("rows", list(versions), schema)
+        if len(versions) > 1:
+            is_current = F.col("_latest").isNull() | (F.col("_version") >= F.col("_latest"))
+            rows = lookup(rows, self._replaced_keys(versions), newest["key"], "left").where(is_current)
+        return rows.select(*schema.names)
+
+    def _replaced_keys(self, versions: dict[str, dict]) -> DataFrame:
+        """Each key that one of the given versions replaces, with the `_latest` of those that do."""
+        newest = versions[max(versions)]
+        schema, key = StructType.fromJson(newest["schema"]), newest["key"]
+        replaced = [
+            self._scan(part, chosen, StructType([schema[name] for name in key])).select(*key, "_version")
+            for part in ("rows", "keys")
+            if (chosen := [version for version, details in versions.items() if details["replaces"] == part])
+        ]
+        return stack(*replaced).groupBy(*key).agg(F.max("_version").alias("_latest"))
+
+    def _write(self, rows: DataFrame, replaces: str, keys: DataFrame | None = None, follows: str | None = None) -> Self:
+        """Add a version. If it `follows` an earlier one, it stands for all the versions between the two."""
         version = self._commits.next_version()
         rows.write.parquet(self._path("rows", version), partitionBy=self.partition_by)
         if keys is not None:
             keys.select(*self.key).write.parquet(self._path("keys", version))
-        self._commits.record(version, {"replaces": replaces, "key": self.key, "schema": rows.schema.jsonValue()})
+        details = {"replaces": replaces, "follows": follows, "key": self.key, "schema": rows.schema.jsonValue()}
+        self._commits.record(version, details)
         return self
 
     def _live_versions(self) -> dict[str, dict]:
-        live = {}
+        """What was recorded of each version that a read needs, newest first."""
+        live, follows = {}, None
         for version in reversed(self._commits.versions()):
+            if follows and version > follows:
+                continue
             live[version] = self._commits.details(version)
             if live[version]["replaces"] == "all":
                 break
+            follows = live[version].get("follows")
         return live
 
     def _path(self, part: str, version: str) -> str:

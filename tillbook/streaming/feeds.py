@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.folders import Commits, literally, locate
+from tillbook.folders import Commits, literally, size_in_bytes
 from tillbook.operators.shaping import require_columns
 from tillbook.sources.tables import SCHEMAS, read_table
 
@@ -42,8 +42,7 @@ def replay(
         folder = f"{landing}/{table}"
         _land_once(rows, folder, batches)
         files = len(spark.read.schema(rows.schema).parquet(literally(folder)).inputFiles())
-    system, path = locate(spark, folder)
-    if system.getContentSummary(path).getLength() > batches * batch_bytes:
+    if size_in_bytes(spark, folder) > batches * batch_bytes:
         return read_feed(spark, folder, table, batch_bytes=batch_bytes)
     return read_feed(spark, folder, table, files_per_batch=max(1, files // batches))
 

@@ -23,7 +23,7 @@ _STATE_SETTINGS = {
     # One store per join and partition instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# A table is written out afresh once reading it means merging more than this many batches.
+# A table's latest batches are folded together once reading it means merging more than this many versions.
 COMPACT_BEYOND = 32
 
 _STARTING = threading.Lock()
