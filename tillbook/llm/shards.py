@@ -95,7 +95,7 @@ def search_repeats(docs: DataFrame, search: RepeatSearch, block_bytes: int) -> D
     excerpts = keep(relay(partial(_cut_excerpts, search), blocks, *map(_ORDERS.of, ordering)))
     discard(*ordering)
     schema = StructType([*docs.schema, *added])
-    searched = gather(partial(_search_block, search, to_arrow_schema(added)), schema, blocks, excerpts)
+    searched = gather(partial(_search_block, search, to_arrow_schema(schema)), schema, blocks, excerpts)
     return searched.toDF(*names, *added.names)
 
 
@@ -251,7 +251,7 @@ def _cut_excerpts(search: RepeatSearch, inbox: Inbox) -> Mail:
             yield search.excerpts.parcel(destinations[wanted[0]], block.doc_id_at(starts), lengths, text)
 
 
-def _search_block(search: RepeatSearch, added: pa.Schema, inbox: Inbox) -> pa.Table:
+def _search_block(search: RepeatSearch, schema: pa.Schema, inbox: Inbox) -> pa.Table:
     block = _Block(search, inbox)
     shard, origins = _assemble(search, block, inbox)
     starts = stops = np.empty(0, np.int64)
@@ -266,7 +266,8 @@ def _search_block(search: RepeatSearch, added: pa.Schema, inbox: Inbox) -> pa.Ta
         apart = np.searchsorted(block.offsets + np.arange(len(block.offsets)), starts, "right") - 1
         starts, stops = starts - apart, stops - apart
     columns = [*block.rows.columns, *search.report(block.rows["text"], starts, stops)]
-    return pa.Table.from_arrays(columns, schema=pa.schema([*block.rows.schema, *added]))
+    # Times arrive labelled with the session's zone, but Spark takes them back only as `schema` labels them.
+    return pa.Table.from_arrays(columns, schema=schema)
 
 
 def _assemble(search: RepeatSearch, block: _Block, inbox: Inbox) -> tuple[Shard, np.ndarray]:

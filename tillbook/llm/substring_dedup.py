@@ -36,8 +36,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
 
 def without_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     """`docs` with repeated passages cut out of `text`. Documents that lose all their words go; untouched ones stay."""
-    others = [name for name in docs.columns if name != "text"]
-    packed = docs.select("doc_id", "text", F.struct(*(F.col(f"`{name}`") for name in others)).alias("doc"))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    packed = packed.withColumn("doc", F.col("doc").dropFields("text"))
     untouched = F.col("n_removed") == 0
     cut = remove_repeated_passages(packed, window).where(untouched | (F.col("n_removed") < F.col("n_words")))
     text = F.when(untouched, F.col("text")).otherwise(F.col("kept_text"))
