@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.shaping import greatest_per, stack
 from tillbook.sources.models import Model
-from tillbook.sources.responses import records
+from tillbook.sources.responses import DEFERRED, Reading, first_reading, records, second_reading, triage
 from tillbook.sources.store import Archive, StoredTable
 from tillbook.workspace import checkpoint, side_by_side
 
@@ -17,12 +17,12 @@ ORIGIN = ["fetched_at", "response_id", "position"]
 _REJECT_COLUMNS = ["model", "response_id", "position", "reason", "raw"]
 
 
-def parse(responses: DataFrame, model: Model) -> DataFrame:
+def parse(responses: DataFrame, model: Model, reading: Reading = triage) -> DataFrame:
     """Every copy of every record of a model, typed, and every failed answer of it.
 
     `reason` is null for a usable record. Otherwise it says what is wrong and `raw` holds the JSON.
     """
-    fetched = records(responses.where(F.col("model") == model.name))
+    fetched = records(responses.where(F.col("model") == model.name), reading)
     failed = F.col("status") != "ok"
     typed = fetched.where(failed | F.col("position").isNotNull()).select("*", *model.columns(F.col("record")))
     lacks_id = F.col(model.key).isNull() if model.key else F.lit(False)
@@ -83,8 +83,17 @@ class Ingested:
 
 
 def ingest(responses: DataFrame, model: Model) -> Ingested:
-    """Parse a model's answers once, and sort the records into latest copies and rejects."""
-    parsed = checkpoint(parse(responses, model))
+    """Parse a model's answers once, and sort the records into latest copies and rejects.
+
+    Only if some are beyond Spark's parser are the answers scanned again, and then just those are parsed.
+    """
+    parsed = checkpoint(parse(responses, model, first_reading))
+    is_deferred = F.col("reason").eqNullSafe(DEFERRED)
+    deferred = parsed.where(is_deferred).select(F.col("response_id").alias("_deferred"))
+    if not deferred.isEmpty():
+        # Stored, the ids have a known size, so Spark broadcasts a few of them and shuffles no body.
+        hard = responses.join(checkpoint(deferred), F.col("response_id").eqNullSafe(F.col("_deferred")), "left_semi")
+        parsed = stack(parsed.where(~is_deferred), checkpoint(parse(hard, model, second_reading)))
     return Ingested(model, latest_copies(parsed, model), rejected(parsed))
 
 

@@ -1,5 +1,7 @@
 """Saved answers of the ERP's web interface: which are usable, and the records they hold."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,12 @@ NEEDED_FIELDS = {
     "report.pos.order": ["product_id", "product_categ_id", "product_qty", "average_price", "price_total"],
 }
 
+DEFERRED = "deferred"
+# `triage`, or one of its two halves.
+Reading = Callable[[DataFrame], DataFrame]
+
 _DETAILS = ["response_id", "fetched_at", "model"]
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 # With this many decimals a number may pass the 38 digits that Spark reads exactly.
 _LONG_NUMBER = r"\.[0-9]{22}"
 _ALL_BUT_BRACES = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"{}]++'
@@ -44,47 +51,63 @@ def triage(responses: DataFrame) -> DataFrame:
     The body is kept, as `raw`, only where the answer is not `ok`. Spark parses the bodies; only one that
     looks complete and that Spark refuses, or that holds a very long number, is read again in Python.
     """
-    body, parsed = F.col("body"), F.col("_parsed")
-    # The parser stops after the first JSON value and ignores what follows. Parsed as a list together
-    # with its own hash, a body counts as complete only if that hash comes right after the first value.
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    opens, braces = body.rlike(r"\A[ \t\r\n]*\{"), F.regexp_replace(body, _ALL_BUT_BRACES, "")
-    closes = 2 * F.length(F.replace(braces, F.lit("{"))) == F.length(braces)
-    is_hard = (opens & (parsed.isNull() | body.rlike(_LONG_NUMBER)) & closes).eqNullSafe(True)
+    first = first_reading(responses)
+    return _rows_where(first, F.col("status") != DEFERRED, *first.columns).union(second_reading(responses))
 
-    answers = spread(responses.select(*_DETAILS, "method", "body"))
-    tried = answers.withColumn("_parsed", sealed)
-    is_one_object = opens & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
-    plain = _judged(tried, is_one_object, F.col("_listed"), ~is_hard)
 
-    columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
-    hard = _rows_where(tried, is_hard, *answers.columns)
+def first_reading(responses: DataFrame) -> DataFrame:
+    """`triage` by Spark's parser alone. The answers that it leaves to `second_reading` have the status `DEFERRED`."""
+    is_sealed = F.try_variant_get(F.col("_parsed"), "$[1]", "bigint").eqNullSafe(F.xxhash64("body"))
+    unread = F.when(_is_hard(), DEFERRED).when(~(F.col("body").rlike(_OPENS_OBJECT) & is_sealed), "malformed")
+    return _judged(_with_parse(responses), unread, F.col("_listed"))
+
+
+def second_reading(responses: DataFrame) -> DataFrame:
+    """`triage` of just the answers that `first_reading` defers."""
+    hard = _rows_where(_with_parse(responses), _is_hard(), *_DETAILS, "method", "body")
     if not hard.isStreaming:
         # This spreads huge bodies out. Where there are none, Spark drops the sort and starts no Python at all.
         hard = hard.hint("rebalance").sortWithinPartitions("response_id")
-    hard = hard.mapInArrow(second_parse.read_again, columns)
+    hard = hard.mapInArrow(second_parse.read_again, f"{hard.schema.toDDL()}, {second_parse.ADDED_COLUMNS}")
     outlined = hard.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), "outline", F.lit("]"))))
     parsed_records = F.transform("records", lambda record: F.try_parse_json(record))
-    return plain.union(_judged(outlined, parsed.isNotNull(), parsed_records, F.lit(True)))
+    return _judged(outlined, F.when(F.col("_parsed").isNull(), "malformed"), parsed_records)
+
+
+def _with_parse(responses: DataFrame) -> DataFrame:
+    """Add `_parsed`, the list of the body and its own hash.
+
+    The parser stops after the first JSON value and ignores what follows. A body counts as complete only if its
+    hash comes right after that value.
+    """
+    sealed = F.concat(F.lit("["), "body", F.lit(","), F.xxhash64("body").cast("string"), F.lit("]"))
+    return spread(responses.select(*_DETAILS, "method", "body")).withColumn("_parsed", F.try_parse_json(sealed))
+
+
+def _is_hard() -> Column:
+    """Whether a body looks complete, but was refused by Spark's parser or holds a very long number."""
+    body = F.col("body")
+    braces = F.regexp_replace(body, _ALL_BUT_BRACES, "")
+    closes = 2 * F.length(F.replace(braces, F.lit("{"))) == F.length(braces)
+    is_doubtful = F.col("_parsed").isNull() | body.rlike(_LONG_NUMBER)
+    return F.when(body.rlike(_OPENS_OBJECT) & is_doubtful, closes).otherwise(False)
 
 
-def _judged(answers: DataFrame, is_one_object: Column, listed_records: Column, wanted: Column) -> DataFrame:
-    """The result of `triage` for the wanted answers, each parsed as the first element of `_parsed`."""
+def _judged(answers: DataFrame, unread: Column, listed_records: Column) -> DataFrame:
+    """The result of `triage` for answers parsed as the first element of `_parsed`. `unread` says why one is not."""
     body, parsed = F.col("body"), F.col("_parsed")
     listed = F.when(
         F.col("method") == "search_read", F.try_variant_get(parsed, "$[0].result.records", "array<variant>")
     ).otherwise(F.try_variant_get(parsed, "$[0].result", "array<variant>"))
     status = (
         F.when(body.isNull() | body.rlike(r"\A[ \t\r\n]*\z"), "empty")
-        .when(~is_one_object, "malformed")
+        .when(F.col("_unread").isNotNull(), F.col("_unread"))
         .when(member(parsed, "$[0].error").isNotNull(), "error")
         .when(F.col("_listed").isNull(), "no_records")
         .otherwise("ok")
     )
-    return _rows_where(
-        answers.withColumn("_listed", listed).withColumn("status", status),
-        wanted,
+    judged = answers.withColumns({"_unread": unread, "_listed": listed}).withColumn("status", status)
+    return judged.select(
         *_DETAILS,
         "status",
         F.when(F.col("status") == "error", text(member(parsed, "$[0].error.message"))).alias("error_message"),
@@ -104,13 +127,13 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return _rows_where(judged, F.col("status") != "ok", *judged.columns)
 
 
-def records(responses: DataFrame) -> DataFrame:
+def records(responses: DataFrame, reading: Reading = triage) -> DataFrame:
     """One row per `record`, with its `position` from 1. An answer without any keeps one row of nulls.
 
     Keeping that row carries failed answers along in the same pass, and stops Spark from adding a
     filter below the parse, which would parse every body again.
     """
-    listed = triage(responses).select(
+    listed = reading(responses).select(
         "response_id",
         "fetched_at",
         "model",
