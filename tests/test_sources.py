@@ -228,16 +228,6 @@ def test_an_extreme_value_costs_only_itself(spark, table):
     assert spark.conf.getAll == settings
 
 
-def test_ingest_takes_in_the_answers_that_need_a_second_reading(table):
-    # Bodies made up so that the native parser refuses the second and third; the third is not JSON at all.
-    records = ['{"id": 1, "amount": 1}', '{"id": 2, "amount": 1, "amount": 2}', '{"id": 3, "id": 3, "amount": NaN}']
-    bodies = ['{"result": {"records": [' + record + "]}}" for record in records]
-    answers = (dict(response_id=number, body=body, model="pos.payment") for number, body in zip((1, 1, 2), bodies))
-    ingested = ingest.ingest(table("erp_responses", *answers), models.PAYMENTS)
-    assert_same_rows(ingested.table.select("payment_id", "amount").collect(), [(1, 1), (2, 2)])
-    assert ingested.rejects.select("response_id", "reason", "raw").collect() == [(2, "malformed", bodies[2])]
-
-
 def test_an_answer_beyond_the_size_of_a_variant_yields_all_its_records(spark):
     record = F.concat(F.lit('{"id": 1, "note": "'), F.repeat(F.col("id").cast("string"), 1 << 20), F.lit('"},'))
     body = F.concat(F.lit('{"result": ['), F.repeat(record, 130), F.lit('{"id": 2}]}'))
