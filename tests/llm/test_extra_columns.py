@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tillbook.llm.decontamination import drop_contaminated
+from tillbook.llm.fill_in_middle import fill_in_middle
 from tillbook.llm.mixing import mix_sources, rotating_weights
+from tillbook.llm.scaled_sketch import sketch_documents
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.substring_dedup import remove_repeated_passages, without_repeated_passages
 from tillbook.llm.suffix_dedup import remove_repeated_bytes
@@ -25,6 +27,8 @@ OPERATORS = {
     "cut passages": without_repeated_passages,
     "benchmark": lambda docs: drop_contaminated(docs, docs.sparkSession.sql("SELECT 1 AS item_id, 'absent' AS text")),
     "mix": lambda docs: mix_sources(docs, rotating_weights([1]), budget=1),
+    "sketches": sketch_documents,
+    "infilling": fill_in_middle,
 }
 
 

@@ -1,10 +1,12 @@
-"""Ready-made runs of the text operators over the tables of a folder, each reduced to one row of figures per input."""
+"""Ready-made runs of the text operators over the tables of a folder, each reduced to rows of figures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.folders import literally
+from tillbook.llm.collocations import find_collocations
 from tillbook.llm.decontamination import find_contamination
+from tillbook.llm.fill_in_middle import fill_in_middle, restore
 from tillbook.llm.kneser_ney import train_kneser_ney
 from tillbook.llm.mixing import plan_mix, rotating_weights
 from tillbook.llm.pitman_yor import score_with_pitman_yor
@@ -20,6 +22,7 @@ from tillbook.workspace import fresh_folder
 SOURCE_WEIGHTS = (3, 1, 2)
 QUALITY_TEST_FOLD = 0
 LANGUAGE_MODEL_TEST_FOLD = 1
+PHRASES_PER_LANGUAGE = 2000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -106,3 +109,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     band = "log_perplexity", "band_low", "band_high"
     return apply_quality_rules(docs, train_kneser_ney(docs)).select("doc_id", *figures, "base_failed", "kept", *band)
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut between lines for infilling, with digests of the output and of the text restored."""
+    cut = fill_in_middle(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's strongest phrases, with their count `a`, those of their parts `l` and `r`, and its words `n`."""
+    found = find_collocations(read_corpus_table(spark, data_dir, "documents"), top=PHRASES_PER_LANGUAGE)
+    counts = found.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"})
+    return counts.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
