@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tillbook.llm import queries
 from tillbook.llm.quality_classifier import drop_poor_quality, fit_quality_model, score_quality, text_statistics
+from tillbook.llm.texts import in_fold
 
 GOOD = [prose(seed, 30 + seed) for seed in range(60)]
 POOR = [text.upper().replace(" ", "!! ") for text in GOOD[:20]]
@@ -43,6 +45,30 @@ def test_log_odds_equal_those_of_plainly_computed_shrunken_gaussians(model):
     assert log_odds == pytest.approx(densities[1] - densities[0], rel=1e-6)
 
 
+def test_statistics_worked_by_hand():
+    found = text_statistics("a bb a bb\n Hello, é1|$!\n\na bb a bb ".encode())
+    assert np.expm1(found[:2]) == pytest.approx([10, 2.4])
+    words_and_lines, byte_classes = [0.4, 0.3, 0.8, 0.4, 1 / 3], np.array([1, 1, 1, 1, 1, 1, 3, 2]) / 36
+    assert np.sin(found[2:]) ** 2 == pytest.approx([*words_and_lines, *byte_classes])
+
+
+def test_repeated_documents_each_count_and_a_disputed_one_is_in_both_classes(spark):
+    docs = documents(spark, [GOOD[0], GOOD[0], GOOD[1], POOR[0]], [0, 0, 1, 2])
+    model = fit_quality_model(docs, labels_of(spark, [(0, 1), (1, 1), (1, 0), (2, 0)]))
+    good, disputed, poor = (text_statistics(text.encode()) for text in (GOOD[0], GOOD[1], POOR[0]))
+    assert model.good.mean == pytest.approx((2 * good + disputed) / 3)
+    assert model.poor.mean == pytest.approx((disputed + poor) / 2)
+
+
+def test_held_out_labels_do_not_change_the_model(spark):
+    docs = documents(spark, GOOD + POOR)
+    labels = labels_of(spark, [(index, int(index < len(GOOD))) for index in range(len(GOOD + POOR))])
+    held_out = in_fold(F.col("doc_id"), queries.QUALITY_TEST_FOLD)
+    flipped = labels.withColumn("quality", F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality")))
+    first, second = (queries.trained_quality_model(docs, marks) for marks in (labels, flipped))
+    assert [*first.good.mean, *first.poor.mean] == pytest.approx([*second.good.mean, *second.poor.mean])
+
+
 def test_odd_texts_get_scores_and_null_scores_as_empty(spark, model):
     found = by_id(score_quality(documents(spark, [*ODD_TEXTS, prose(1, 200_000)]), model))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())

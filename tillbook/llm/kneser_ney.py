@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.staging import stage
-from tillbook.llm.texts import or_empty, slices
+from tillbook.llm.texts import or_empty
 from tillbook.llm.vectors import find
 
 ORDER = 4
@@ -35,17 +35,33 @@ _SYMBOL_OF = bytes(
 )
 # For counts of 1, 2 and more, where an order has too few rare n-grams to estimate its own.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+_COUNTED_AT_ONCE = 1 << 21
 
 
-def ngrams(data: bytes) -> np.ndarray:
-    """The n-gram that ends at each byte of a text and at its end, as a number in base `SYMBOLS`."""
-    symbols = np.frombuffer(bytes(ORDER - 1) + data.translate(_SYMBOL_OF) + bytes(1), np.uint8)
+def ngrams(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The n-gram that ends at each byte of a text and at its end, or a range of those, as numbers in base `SYMBOLS`."""
+    stop, first = len(data) + 1 if stop is None else stop, start + 1 - ORDER
+    folded = bytes(max(-first, 0)) + data[max(first, 0) : stop].translate(_SYMBOL_OF) + bytes(stop > len(data))
+    symbols = np.frombuffer(folded, np.uint8)
     grams = symbols[: 1 - ORDER].astype(np.uint32)
     for step in range(1, ORDER):
         grams = grams * SYMBOLS + symbols[step : step + len(grams)]
     return grams
 
 
+def _counted_ngrams(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams with their counts, for one bounded stretch of the texts after another."""
+    waiting, size = [], 0
+    for data in texts:
+        for start in range(0, len(data) + 1, _COUNTED_AT_ONCE):
+            waiting.append(ngrams(data, start, start + _COUNTED_AT_ONCE))
+            if (size := size + len(waiting[-1])) >= _COUNTED_AT_ONCE:
+                yield np.unique(np.concatenate(waiting), return_counts=True)
+                waiting, size = [], 0
+    if waiting:
+        yield np.unique(np.concatenate(waiting), return_counts=True)
+
+
 class SortedHashes(NamedTuple):
     """A value per n-gram, found by binary search for its hash, which is one-to-one."""
 
@@ -87,8 +103,7 @@ class KneserNey:
 
     def score(self, data: bytes) -> float:
         """The log10 probability of a whole text, its end included."""
-        grams, counts = np.unique(ngrams(data), return_counts=True)
-        return self.log_probabilities(grams) @ counts
+        return sum(self.log_probabilities(grams) @ counts for grams, counts in _counted_ngrams([data]))
 
     def broadcast_score(self, spark: SparkSession) -> Callable[[bytes], float]:
         """`score` for use in tasks. Only the bare arrays are broadcast, which any executor can unpack."""
@@ -134,8 +149,7 @@ def _adjusted_counts(docs: DataFrame) -> DataFrame:
     """`order`, `gram` and `count`: occurrences at the highest order, and distinct left neighbours below it."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 4 << 20):
-            grams, counts = np.unique(np.concatenate([*map(ngrams, part["text"].to_pylist())]), return_counts=True)
+        for grams, counts in _counted_ngrams(text.as_py() for batch in batches for text in batch["text"]):
             yield pa.record_batch({"gram": grams.astype(np.int32), "count": counts})
 
     counted = docs.select(or_empty("text").cast("binary").alias("text")).mapInArrow(count, "gram int, count long")

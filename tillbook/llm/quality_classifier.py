@@ -5,18 +5,20 @@ so fitting needs no sample. Each covariance is shrunk towards the pooled one and
 variances (Friedman 1989), and is factored once.
 """
 
+import io
 import math
 import string
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.staging import BROADCAST_ROWS, stage
-from tillbook.llm.texts import per_text
+from tillbook.llm.texts import per_text, pieces_of, window_hashes, word_hashes
+from tillbook.llm.vectors import runs
 
 _BYTE_CLASSES = {
     "capitals": string.ascii_uppercase.encode(),
@@ -36,21 +38,32 @@ FEATURES += tuple(_BYTE_CLASSES)
 
 def text_statistics(data: bytes) -> np.ndarray:
     """The `FEATURES` of a UTF-8 text. Sizes are taken as logarithms and shares as arcsine roots, to be near normal."""
-    words = data.split()
-    counts = Counter(words)
-    lines = [line for line in map(bytes.strip, data.split(b"\n")) if line]
-    n_words = max(len(words), 1)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    pairs = max(len(words) - 1, 0)
+    word_bytes, short_words, byte_counts = 0, 0, 0
+    for piece in pieces_of(data):
+        lengths = np.fromiter(map(len, piece.split()), np.int64)
+        word_bytes += lengths.sum()
+        short_words += np.count_nonzero(lengths <= 3)
+        byte_counts += np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
+    lines = np.fromiter(map(xxhash.xxh64_intdigest, filter(None, map(bytes.strip, io.BytesIO(data)))), np.uint64)
+    words = word_hashes(data)
+    repeated_pairs, n_words = _repeats(window_hashes(words, 2)), max(len(words), 1)
+    words.sort()
+    _, counts = runs(words)
     shares = [
         len(counts) / n_words,
-        (max(counts.values(), default=1) - 1) / n_words,
-        np.count_nonzero(lengths <= 3) / n_words,
-        (pairs - len(set(zip(words, words[1:])))) / n_words,
-        (len(lines) - len(set(lines))) / max(len(lines), 1),
-        *np.bincount(np.frombuffer(data, np.uint8), minlength=256) @ _IN_CLASS / max(len(data), 1),
+        (counts.max(initial=1) - 1) / n_words,
+        short_words / n_words,
+        repeated_pairs / n_words,
+        _repeats(lines) / max(len(lines), 1),
+        *byte_counts @ _IN_CLASS / max(len(data), 1),
     ]
-    return np.append([math.log1p(len(words)), math.log1p(lengths.sum() / n_words)], np.arcsin(np.sqrt(shares)))
+    return np.append([math.log1p(len(words)), math.log1p(word_bytes / n_words)], np.arcsin(np.sqrt(shares)))
+
+
+def _repeats(hashes: np.ndarray) -> int:
+    """How many hashes equal an earlier one. Sorts them in place."""
+    hashes.sort()
+    return np.count_nonzero(hashes[1:] == hashes[:-1])
 
 
 @dataclass(frozen=True)
@@ -87,8 +100,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.05,
     """Learn from the documents that `labels` (`doc_id`, `quality`) marks 0 or 1.
 
     `pooling` is the weight of the pooled covariance in each class's own, and `ridge` that of the features'
-    overall variances. Null ids and other labels are ignored, and a repeated label counts once. Unless both
-    classes have examples, the model gives every text the same score: the smoothed share of good labels.
+    overall variances. Null ids and other labels are ignored. A repeated label counts once, a repeated document each
+    time, and one labelled both 0 and 1 is an example of both classes. Unless both classes have examples, the model
+    gives every text the same score: the smoothed share of good labels.
     """
     marks = stage(labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct())
     features = per_text(text_statistics, "array<double>", "text").alias("features")
@@ -136,7 +150,8 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """Add `score`, from 0 to 1, and `predicted`: 1 if the score reaches `threshold`, else 0.
 
-    Every row is scored on its whole text and on nothing else; a null text scores as the empty one.
+    Every row is scored on its whole text and on nothing else; a null text scores as the empty one. A very long
+    text is measured piece by piece, and takes 16 bytes of memory a word. No rows give no rows.
     """
     scored = docs.withColumn("score", per_text(model.probability, "double", "text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

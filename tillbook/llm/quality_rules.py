@@ -4,6 +4,7 @@ Perplexity is taken per word. A low one betrays boilerplate, a high one garbled
 language gets its own band from the quartiles of its documents, so a language that is all clean loses next to nothing.
 """
 
+import io
 import string
 from collections import Counter
 from dataclasses import dataclass
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.kneser_ney import KneserNey
 from tillbook.llm.staging import stage
-from tillbook.llm.texts import per_text
+from tillbook.llm.texts import per_text, pieces_of, window_hashes, word_hashes
+from tillbook.llm.vectors import find, merge_ranges, true_runs
 
+_COMPARED_AT_ONCE = 1 << 18
 _PUNCTUATION = string.punctuation.encode()
 _SYMBOLS = b"#*$%&|<>"
 _BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
@@ -52,7 +55,7 @@ def apply_quality_rules(docs: DataFrame, model: KneserNey, rules: QualityRules =
 
     def measure(data: bytes) -> tuple:
         # Stray punctuation is charged to the words, since counting it as words would make lists look easy.
-        real_words = len(data.translate(None, _PUNCTUATION).split())
+        real_words = sum(len(piece.translate(None, _PUNCTUATION).split()) for piece in pieces_of(data))
         return *_figures(data, rules.repeat_window), -score(data) / (real_words + 1)
 
     figures = per_text(measure, f"struct<{_FIGURES}, log_perplexity: double>", "text")
@@ -89,20 +92,26 @@ def _quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _figures(data: bytes, repeat_window: int) -> tuple[int, ...]:
-    words = data.split()
-    lines = [line for line in data.split(b"\n") if line.strip()]
+    lines = Counter(line.removesuffix(b"\n") for line in io.BytesIO(data) if not line.isspace())
+    repeated_lines = lines.total() - len(lines)
+    del lines
+    words = word_hashes(data)
     return (
         len(words),
         len(data.translate(None, _BLANKS_AND_CONTINUATIONS)),
         len(data) - len(data.translate(None, _SYMBOLS)),
-        len(lines) - len(set(lines)),
-        _words_in_repeated_windows(words, repeat_window),
+        repeated_lines,
+        _words_in_repeated_windows(window_hashes(words, repeat_window), repeat_window),
     )
 
 
-def _words_in_repeated_windows(words: list[bytes], width: int) -> int:
-    windows = list(zip(*(words[skip:] for skip in range(width))))
-    if len(set(windows)) == len(windows):
+def _words_in_repeated_windows(windows: np.ndarray, width: int) -> int:
+    ordered = np.sort(windows)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    del ordered
+    if not len(repeated):
         return 0
-    counts = np.fromiter(map(Counter(windows).get, windows), np.int64, len(windows))
-    return int(np.minimum(np.diff(np.flatnonzero(counts > 1)), width).sum()) + width
+    parts = np.array_split(windows, len(windows) // _COMPARED_AT_ONCE + 1)
+    starts, stops = true_runs(np.concatenate([find(repeated, part)[0] for part in parts]))
+    starts, stops = merge_ranges(starts, stops + width - 1)
+    return int((stops - starts).sum())

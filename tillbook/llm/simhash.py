@@ -7,6 +7,7 @@ dealt into cells that agree on some of their bits, in such a way that every near
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.staging import BROADCAST_ROWS, broadcast_if_few, stage
-from tillbook.llm.texts import per_text
+from tillbook.llm.texts import per_text, pieces_of
 from tillbook.llm.vectors import scramble
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.joins import lookup
@@ -32,15 +33,23 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The SimHash of a text's word shingles, with A-Z lower-cased, as a signed long.
 
     A bit is set if it is set in over half of the shingles' XXH64 hashes. A text of fewer words is one
-    shingle; one without words, or null, has fingerprint 0.
+    shingle; one without words, or null, has fingerprint 0. A very long text votes whole, one piece at a time.
     """
 
+    def ones_among(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        return np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+
     def vote(data: bytes) -> int:
-        words = data.lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return int.from_bytes(np.packbits(ones > len(hashes) // 2), "little", signed=True)
+        ones, voters, words = 0, 0, []
+        for piece in pieces_of(data):
+            words += piece.lower().split()
+            ones += ones_among(zip(*(words[skip:] for skip in range(shingle_words))))
+            voters += (used := max(len(words) - shingle_words + 1, 0))
+            del words[:used]
+        if words and not voters:
+            ones = ones_among([words])
+        return int.from_bytes(np.packbits(ones > voters // 2), "little", signed=True)
 
     return per_text(vote, "long", text)
 

@@ -1,9 +1,12 @@
 """What a word is, and ways to run over whole texts with bounded memory."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,6 +17,8 @@ from tillbook.llm.vectors import covered, offsets_of, ramps, scramble
 # Words are separated by ASCII white space, exactly as `bytes.split()` has it.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BLANK = re.compile(rb"[\x20\x09-\x0D]")
+_PIECE_BYTES = 1 << 18
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,6 +51,28 @@ def per_text(function: Callable[[bytes], object], result_type: str, text: Column
     return F.arrow_udf(apply, spark_type).asNondeterministic()(or_empty(text).cast("binary"))
 
 
+def pieces_of(data: bytes) -> Iterator[bytes]:
+    """A text in pieces whose words take little memory as Python objects. No word is cut."""
+    start = 0
+    while blank := _BLANK.search(data, start + _PIECE_BYTES):
+        yield data[start : (start := blank.start())]
+    yield data[start:]
+
+
+def word_hashes(data: bytes) -> np.ndarray:
+    """A 64-bit hash for every word of one text."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(map(bytes.split, pieces_of(data)))), np.uint64)
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash for every `width` consecutive `word_hashes`."""
+    windows = hashes[width - 1 :].copy()
+    for step in range(width - 1):
+        windows *= _GOLDEN_RATIO
+        windows += hashes[step : step + len(windows)]
+    return windows
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between texts."""
     raw = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_binary())
