@@ -3,12 +3,13 @@
 import hashlib
 import json
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import plan_of
-from tillbook.llm.chat_layouts import LAYOUTS, canonical_turns, json_records, schema_census, table_records
+from tillbook.llm.chat_layouts import LAYOUTS, Said, canonical_turns, json_records, schema_census, table_records
 from tillbook.llm.chat_template import INSTRUCTION_TEMPLATE, ChatTemplate, format_conversations, read_back_digests
 
 TURN_ROWS = "conv_id long, turn long, role string, text string, record string, layout string, step string"
@@ -51,6 +52,46 @@ def test_a_mix_of_layouts_becomes_canonical_turns_and_the_rest_is_reported(spark
     ]
 
 
+def test_a_typed_table_of_mixed_layouts_gives_the_turns_of_its_json(spark, tmp_path):
+    # A column has one type, which leaves out the example whose content is a list.
+    examples = [EXAMPLES[0], *EXAMPLES[2:-1]]
+    lines = (json.dumps({"conv_id": index, **record}) for index, (record, _) in enumerate(examples))
+    (tmp_path / "chats.json").write_text("\n".join(lines))
+    extras = {"votes": F.expr("map(1, 2)"), "took": F.expr("INTERVAL 1 DAY"), "a.b": F.lit(1), "record": F.lit(None)}
+    records = table_records(spark.read.json(str(tmp_path)).withColumns(extras))
+    assert {row.layout for row in schema_census(records).collect()} == set(LAYOUTS)
+    assert [(row.conv_id, row.role, row.text) for row in sorted(canonical_turns(records).collect())] == [
+        (index, *turn) for index, (_, expected) in enumerate(examples) for turn in expected
+    ]
+
+
+def test_columns_outside_the_named_fields_cannot_take_over_the_layout(spark):
+    rows = spark.sql("SELECT 1 AS conv_id, 'user' AS role, 'said' AS text, 'p' AS prompt, 'r' AS response")
+    turns = canonical_turns(table_records(rows, fields=["role", "text"]))
+    assert turns.select("role", "text").collect() == [("user", "said")]
+
+
+def test_a_layout_may_reach_to_any_depth(spark):
+    line = json.dumps({"a": {"b": {"c": {"d": {"asked": "q"}}}}})
+    records = json_records(spark.createDataFrame([(1, line)], "conv_id long, line string"), "line")
+    turns = canonical_turns(records, {"deep": [Said("user", "a.b.c.d.asked")]})
+    assert turns.select("role", "text").collect() == [("user", "q")]
+
+
+def test_both_digests_match_plain_python_on_the_sample_conversations(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    said = defaultdict(list)
+    for row in rows.orderBy("turn", "role", "text").collect():
+        said[row.conv_id].append((row.role, row.text or ""))
+    found = read_back_digests(format_conversations(canonical_turns(table_records(rows, position="turn")))).collect()
+    assert len(found) == len(said)
+    for row in found:
+        everything = "".join(f"{role}\n{text}\n" for role, text in said[row.conv_id])
+        learned = "".join(text for role, text in said[row.conv_id] if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (everything, learned)]
+        assert [row.turns_sha256, row.loss_sha256, row.loss_chars] == [*digests, len(learned)]
+
+
 def test_the_text_and_its_mask(spark):
     rows = [(1, 2, "assistant", "é😀</s>"), (1, 1, "user", "[INST] a\\b"), (1, 0, "system", None), (1, None, None, "")]
     (row,) = formatted(spark, rows).collect()

@@ -7,14 +7,16 @@ it is done with built-in expressions on `variant` values.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillbook.llm.staging import stage
 from tillbook.llm.texts import or_empty
 
-_PATH_DEPTH = 3
+_NULL = "=null"
 
 
 def _text(value: Column, name: str) -> Column:
@@ -84,7 +86,8 @@ Part = Said | Message | Each
 
 _SYSTEM = Said("system", "system", optional=True)
 
-# The first layout whose needed fields a schema has is used; further fields do no harm.
+# Of the layouts whose needed fields a schema has, the first with the fewest nulls among them is used. A typed table of
+# mixed layouts has every field in every row, so there the nulls alone tell the layouts apart.
 LAYOUTS: Mapping[str, Sequence[Part]] = {
     "messages": [_SYSTEM, Each("messages", [Message("role", "content")])],
     "speakers": [_SYSTEM, Each("conversations", [Message("from", "value", {"human": "user", "gpt": "assistant"})])],
@@ -107,9 +110,28 @@ def _turns(parts: Sequence[Part], record: Column) -> Column:
     return F.concat(*(part.turns(record) for part in parts))
 
 
-def table_records(rows: DataFrame, conv_id: str = "conv_id", position: str | None = None) -> DataFrame:
-    """The rows of a typed table as records. `position` orders the rows of a conversation that spans several."""
-    return _records(rows, conv_id, position, F.to_variant_object(F.struct("*")))
+def table_records(
+    rows: DataFrame, conv_id: str = "conv_id", position: str | None = None, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of a typed table as records. `position` orders the rows of a conversation that spans several.
+
+    A record holds the columns named in `fields`, or else all that JSON could hold. Name them where further columns
+    would complete another layout.
+    """
+    if fields is None:
+        fields = [column.name for column in rows.schema if _fits_json(column.dataType)]
+    record = F.struct(*(F.struct("*")[name].alias(name) for name in fields))
+    return _records(rows, conv_id, position, F.to_variant_object(record))
+
+
+def _fits_json(kind: T.DataType) -> bool:
+    if isinstance(kind, T.StructType):
+        return all(_fits_json(member.dataType) for member in kind)
+    if isinstance(kind, T.ArrayType):
+        return _fits_json(kind.elementType)
+    if isinstance(kind, T.MapType):
+        return isinstance(kind.keyType, T.StringType) and _fits_json(kind.valueType)
+    return isinstance(kind, (T.StringType, T.NumericType, T.BooleanType, T.VariantType))
 
 
 def json_records(rows: DataFrame, json: str, conv_id: str = "conv_id", position: str | None = None) -> DataFrame:
@@ -123,10 +145,11 @@ def _records(rows: DataFrame, conv_id: str, position: str | None, record: Column
 
 
 def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
-    """The paths of an object's fields and of what they hold, like `messages[].role`."""
+    """The paths of an object's fields and of what they hold, like `messages[].role` or `input=null`."""
 
     def of_field(entry: Column) -> Column:
-        path = F.concat(prefix, entry["key"])
+        is_null = entry["value"].isNull() | F.is_variant_null(entry["value"])
+        path = F.concat(prefix, entry["key"], F.when(is_null, _NULL).otherwise(""))
         if depth == 1:
             return F.array(path)
         elements = F.try_variant_get(entry["value"], "$", "array<variant>")
@@ -138,26 +161,33 @@ def _paths_below(value: Column, prefix: Column, depth: int) -> Column:
     return F.coalesce(F.flatten(F.transform(fields, of_field)), F.array())
 
 
-def fingerprinted(records: DataFrame) -> DataFrame:
-    """Add each record's sorted field `paths` and their hash, `fingerprint`. A field that is null still counts."""
-    paths = F.sort_array(F.array_distinct(_paths_below(F.col("record"), F.lit(""), _PATH_DEPTH)))
+def fingerprinted(records: DataFrame, layouts: Mapping[str, Sequence[Part]] = LAYOUTS) -> DataFrame:
+    """Add each record's sorted field `paths`, as deep as any layout looks, and their hash, `fingerprint`."""
+    depth = 1 + max((path.count(".") for parts in layouts.values() for path in _needs(parts)), default=0)
+    paths = F.sort_array(F.array_distinct(_paths_below(F.col("record"), F.lit(""), depth)))
     return records.withColumn("paths", paths).withColumn("fingerprint", F.xxhash64("paths"))
 
 
 def schema_census(records: DataFrame, layouts: Mapping[str, Sequence[Part]] = LAYOUTS) -> DataFrame:
     """Each distinct `fingerprint` with its `paths`, its number of `records` and its `layout`, null if none fits."""
-    fitting = (
-        F.when(F.size(F.array_except(F.lit(_needs(parts)), "paths")) == 0, name) for name, parts in layouts.items()
-    )
-    schemas = fingerprinted(records).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
-    return schemas.withColumn("layout", F.coalesce(*fitting))
+
+    def bid(place: int, name: str) -> Column:
+        needs = F.lit(_needs(layouts[name])).cast("array<string>")
+        unfilled = F.array_except(needs, "paths")
+        fits = F.forall(unfilled, lambda path: F.array_contains("paths", F.concat(path, F.lit(_NULL))))
+        nulls = F.try_divide(F.size(unfilled), F.size(needs))
+        return F.when(fits, F.struct(nulls.alias("nulls"), F.lit(place).alias("place"), F.lit(name).alias("name")))
+
+    schemas = fingerprinted(records, layouts).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
+    return schemas.withColumn("layout", F.array_min(F.array(*starmap(bid, enumerate(layouts))))["name"])
 
 
 def with_layout(records: DataFrame, layouts: Mapping[str, Sequence[Part]] = LAYOUTS) -> DataFrame:
     """The records with their `fingerprint` and `layout`. Those with a null layout are the ones to set aside."""
     # A stored table: Spark broadcasts it if it is small, and else splits the partition of a common fingerprint.
     chosen = stage(schema_census(records, layouts).select("fingerprint", "layout"))
-    return fingerprinted(records.select("conv_id", "position", "record")).drop("paths").join(chosen, "fingerprint")
+    marked = fingerprinted(records.select("conv_id", "position", "record"), layouts)
+    return marked.drop("paths").join(chosen, "fingerprint")
 
 
 def canonical_turns(records: DataFrame, layouts: Mapping[str, Sequence[Part]] = LAYOUTS) -> DataFrame:
