@@ -30,8 +30,8 @@ class QualityRules:
     """A band reaches `fence` interquartile ranges of log10 perplexity beyond the quartiles.
 
     That range counts as at least `least_range`. A text of under `steady_words` words has a noisier
-    perplexity, and its margin grows with the square root of the shortfall. A language with under `least_documents`
-    documents that pass the other rules has no band.
+    perplexity, and its margin grows with the square root of the shortfall. Every language's quartiles are taken
+    as if it also had `prior_documents` typical of the whole corpus, so a rare one cannot vouch for itself.
     """
 
     min_words: int = 10
@@ -40,7 +40,7 @@ class QualityRules:
     fence: float = 3.0
     least_range: float = 0.2
     steady_words: int = 200
-    least_documents: int = 10
+    prior_documents: int = 50
 
 
 def apply_quality_rules(docs: DataFrame, model: KneserNey, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -49,7 +49,8 @@ def apply_quality_rules(docs: DataFrame, model: KneserNey, rules: QualityRules =
     Gives `doc_id`, `lang`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `log_perplexity`,
     `base_failed` (too few words, or too many in repeated windows), the band from `band_low` to `band_high`, and
     `kept`. A null text is empty and fails. Null is a language like any other. Repeated rows each count and each
-    get a row, and a text on the band's edge is kept. Other columns are ignored, and no documents give no rows.
+    get a row, and a text on the band's edge is kept. A very long text is judged piece by piece, and takes 24 bytes
+    of memory a word. Other columns are ignored, and no documents give no rows.
     """
     score = model.broadcast_score(docs.sparkSession)
 
@@ -83,10 +84,14 @@ def _quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     # Bins widen with the value, which bounds their number whatever the texts hold.
     level = F.expm1(F.round(F.log1p("log_perplexity"), 4)).alias("level")
     histogram = measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("language"), level).count()
+    histogram = stage(histogram)
+    evenly = [(place + 0.5) / rules.prior_documents for place in range(rules.prior_documents)]
+    typical = histogram.agg(F.percentile("level", evenly, F.col("count"))).scalar()
+    prior = histogram.select("language").distinct().select("language", F.explode(typical), F.lit(1))
     return (
-        histogram.groupBy("language")
-        .agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("quartiles"), F.sum("count").alias("documents"))
-        .where(F.col("documents") >= rules.least_documents)
+        histogram.union(prior)
+        .groupBy("language")
+        .agg(F.percentile("level", [0.25, 0.75], F.col("count")).alias("quartiles"))
         .select("language", F.col("quartiles")[0].alias("lower"), F.col("quartiles")[1].alias("upper"))
     )
 
