@@ -40,6 +40,14 @@ def test_draws_have_the_exact_mean(customers, weight):
     assert drawn.mean() == pytest.approx(exact, rel=0.03) and 1 <= drawn.min() and drawn.max() <= customers
 
 
+@pytest.mark.parametrize("weight", [0.5, 30.0])
+def test_a_large_dish_can_be_seated_exactly(weight):
+    log_odds = log_stirling(900, 0.85) + np.arange(900) * math.log(weight)
+    exact = np.exp(log_odds - np.logaddexp.reduce(log_odds)).cumsum()
+    drawn = draw_tables(np.full(20_000, 900), np.full(20_000, weight), 0.85, np.random.default_rng(0), None)
+    assert np.bincount(drawn, minlength=901)[1:].cumsum() / len(drawn) == pytest.approx(exact, abs=0.012)
+
+
 def test_counts_and_unigram_scores_match_brute_force_on_odd_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS[::-1], *(prose(seed % 9, 80) for seed in range(20)), prose(99, 30_000).upper()]
     ids = [None, 3, 3, *range(4, len(texts) + 1)]

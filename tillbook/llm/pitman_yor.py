@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.llm.parcels import ROWS, Exchange, Inbox, Kind, Mail, gather, keep, rows_parcel
-from tillbook.llm.seating import draw_tables
+from tillbook.llm.seating import ENUMERATED_CUSTOMERS, draw_tables
 from tillbook.llm.texts import hashed_words
 from tillbook.llm.vectors import bucket_of, offsets_of, scramble, sum_by
 from tillbook.workspace import discard
@@ -53,7 +53,10 @@ _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, sc
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """The priors of the context restaurants and of their parent, and the length of the chain."""
+    """The priors of the context restaurants and of their parent, and the length of the chain.
+
+    A dish of over `exact_up_to` customers is seated by a close approximation; None seats all dishes exactly.
+    """
 
     discount: float = 0.85
     strength: float = 10.0
@@ -62,6 +65,7 @@ class PitmanYor:
     burn_in: int = 2
     samples: int = 3
     seed: int = 0
+    exact_up_to: int | None = ENUMERATED_CUSTOMERS
 
     def __post_init__(self):
         if not (0 < self.discount < 1 and 0 < self.parent_discount < 1):
@@ -96,7 +100,8 @@ def score_with_pitman_yor(
     the text), its `perplexity`, and `base_score`, the same for an add-one-half unigram model.
 
     A null or empty text is the end mark alone. Repeated rows are each counted and scored, and ids may be null.
-    Without training text all tokens are the unknown word, so every score is 0. Other columns are ignored.
+    Without training text all tokens are the unknown word, so every score is 0. Other columns are ignored, and no
+    documents give no rows. A very long text is scored whole: memory per task follows it or `block_bytes`.
     """
     texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trained"), "text")
     expected_blocks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
@@ -231,7 +236,7 @@ def _seat_parent(model: PitmanYor, sweep: int, new_table: float, all_customers:
     askers, word, as_context, as_dish = inbox.read_with_senders(_SHARING)
     # A word is a context as often as it occurs, since the end mark also opens each text.
     context_tables, customers = (counts - sum_by(word, sharing, len(counts)) for sharing in (as_context, as_dish))
-    tables = draw_tables(customers, np.full(len(counts), new_table), model.parent_discount, random)
+    tables = draw_tables(customers, np.full(len(counts), new_table), model.parent_discount, random, model.exact_up_to)
     yield _PARENT.parcel(inbox.address, [sweep], context_tables, customers, tables, weight=tables.sum())
 
     of_context = model.discount * random.gamma(model.strength / model.discount + context_tables)
@@ -245,7 +250,7 @@ def _seat_contexts(corpus: _Corpus, model: PitmanYor, sweep: int, inbox: Inbox)
     if len(customers):
         of_context, of_dish = inbox.answers(_APPEAL, involved % corpus.word_buckets)
         appeal = of_context[context, 0].astype(np.float64) * of_dish[word, 0]
-        tables = draw_tables(customers, appeal, model.discount, random)
+        tables = draw_tables(customers, appeal, model.discount, random, model.exact_up_to)
         yield _TABLES.parcel(inbox.address, tables)
         yield from _report_seating(corpus, dishes, tables)
 

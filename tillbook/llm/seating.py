@@ -10,22 +10,30 @@ import numpy as np
 ENUMERATED_CUSTOMERS = 256
 
 
-def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(
+    customers: np.ndarray,
+    weight: np.ndarray,
+    discount: float,
+    random: np.random.Generator,
+    exact_up_to: int | None = ENUMERATED_CUSTOMERS,
+) -> np.ndarray:
     """Seat all customers of each dish anew, and count their tables.
 
-    Up to `ENUMERATED_CUSTOMERS` the draw is exact. Beyond, it is binomial around the saddle-point mean, which takes
-    constant time and memory however many customers there are.
+    The draw is exact up to `exact_up_to` customers, or always if that is None, in time quadratic in their number.
+    Beyond, it is binomial around the saddle-point mean, which takes constant time however many there are.
     """
+    most = int(customers.max(initial=1))
+    enumerated = most if exact_up_to is None else min(exact_up_to, most)
     tables = np.minimum(customers, 1)
-    many = customers > ENUMERATED_CUSTOMERS
+    many = customers > enumerated
     others = customers[many] - 1
     tables[many] += random.binomial(others, np.minimum(_expected_tables(others, weight[many], discount) / others, 1))
 
-    sizes = np.minimum(customers, ENUMERATED_CUSTOMERS + 1).astype(np.int16)
+    sizes = np.minimum(customers, enumerated + 1).astype(np.min_scalar_type(enumerated + 1))
     by_size = np.argsort(sizes, kind="stable")
-    bounds = np.searchsorted(sizes[by_size], np.arange(ENUMERATED_CUSTOMERS + 2))
+    bounds = np.searchsorted(sizes[by_size], np.arange(enumerated + 2))
     log_stirling = np.zeros(1)
-    for size in range(2, min(customers.max(initial=0), ENUMERATED_CUSTOMERS) + 1):
+    for size in range(2, enumerated + 1):
         # The newest customer opens a table or joins one.
         joining = log_stirling + np.log(size - 1 - discount * np.arange(1, size))
         log_stirling = np.logaddexp(np.append(-np.inf, log_stirling), np.append(joining, -np.inf))
