@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import by_id, documents, prose, repetitive_texts
 from tillbook.llm import queries, queries_sql
 from tillbook.llm.decontamination import drop_contaminated, find_contamination
-from tillbook.llm.staging import BROADCAST_ROWS
+from tillbook.llm.staging import BROADCAST_ROWS, sieve
 
 
 def items_of(spark, rows):
@@ -45,6 +45,11 @@ def test_matches_brute_force_with_and_without_broadcasts(spark, configure, broad
     assert [row[-1] for row in actual[-4:]] == [False, True, True, False]
 
 
+def test_the_sieve_loses_no_wanted_row_and_lets_few_others_pass(spark):
+    passing = sieve(spark.range(100_000), spark.range(5000), "id", cells=1000)
+    assert passing.where("id < 5000").count() == 5000 and passing.count() < 5000 + 0.02 * 95_000
+
+
 def test_only_contaminated_rows_go_whatever_their_ids(spark):
     leaked, clean = prose(1, 20), prose(2, 20)
     docs = documents(spark, [leaked, clean, clean, leaked, clean, None], [1, 1, 1, None, None, 2])

@@ -3,7 +3,8 @@
 Benchmark items are cut into windows, and windows into shingles. A document can contain a window only if it holds
 all of the window's shingles, so the prefix that must be joined is a single one: the rarest in the corpus. Where
 that shingle stands in the document fixes where the window would start, and the window must fit the document
-there. Only those places are verified word for word.
+there. Only those places are verified word for word. However large the benchmark is, shingles and texts that cannot
+match are sieved out where they lie, before any shuffle.
 """
 
 import string
@@ -11,9 +12,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.staging import BROADCAST_ROWS, broadcast_if_few, stage
+from tillbook.llm.staging import BROADCAST_ROWS, broadcast_if_few, sieve, stage
 from tillbook.llm.texts import or_empty
 from tillbook.operators.joins import lookup
+from tillbook.operators.shaping import stack
 
 _SHINGLE_WORDS = 3
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -42,7 +44,8 @@ def find_contamination(
 
     Null and empty texts have no words, hits or windows, and an empty benchmark hits nothing. Items that share an
     id count once; one with a null id hits but is not listed. Rows that repeat both `doc_id` and `text` give one
-    row; `doc_key` holds the id and a hash of the text. Other columns are ignored.
+    row; `doc_key` holds the id and a hash of the text. A very long text is searched whole, and its words must fit
+    an executor's heap. Other columns are ignored, and no documents give no rows.
     """
     texts = docs.select("doc_id", _doc_key().alias("doc_key"), "text")
     windows = stage(_windows(benchmark, window_words))
@@ -101,7 +104,7 @@ def _candidate_passages(texts: DataFrame, windows: DataFrame, broadcast_rows: in
     widths = distinct.agg(F.collect_set(own_width)).first()[0] or [_SHINGLE_WORDS]
     in_docs = _shingles(texts.withColumn("words", benchmark_words("text")), F.lit(widths))
     in_docs = in_docs.withColumnRenamed("at", "position").withColumn("n_words", F.size("words"))
-    prefixes = _prefixes(_shingles(distinct, F.array(own_width)), in_docs, broadcast_rows)
+    prefixes = _prefixes(_shingles(distinct, F.array(own_width)), in_docs)
 
     start = F.col("position") - F.col("at")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
@@ -110,19 +113,19 @@ def _candidate_passages(texts: DataFrame, windows: DataFrame, broadcast_rows: in
         probed = in_docs.join(F.broadcast(prefixes), "shingle", "left")
         places = probed.where(fits | (F.coalesce("position", F.lit(0)) == 0)).withColumn("start", F.when(fits, start))
     else:
-        fitting = in_docs.join(prefixes, "shingle").where(fits).groupBy("doc_key")
-        per_document = fitting.agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places"))
-        rejoined = texts.join(per_document, "doc_key", "left").withColumn("words", benchmark_words("text"))
-        places = rejoined.select("doc_id", "doc_key", "words", F.inline_outer("places"))
+        fitting = sieve(in_docs, prefixes, "shingle").join(prefixes, "shingle").where(fits).groupBy("doc_key")
+        per_document = stage(fitting.agg(F.collect_set(F.struct(start.alias("start"), "length")).alias("places")))
+        rejoined = sieve(texts, per_document, "doc_key").join(per_document, "doc_key")
+        worded = stack(texts, rejoined).withColumn("words", benchmark_words("text"))
+        places = worded.select("doc_id", "doc_key", "words", F.inline_outer("places"))
 
     passage = F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("window")
     return places.select("doc_id", "doc_key", F.size("words").cast("long").alias("n_words"), "start", "length", passage)
 
 
-def _prefixes(in_windows: DataFrame, in_docs: DataFrame, broadcast_rows: int) -> DataFrame:
+def _prefixes(in_windows: DataFrame, in_docs: DataFrame) -> DataFrame:
     """The rarest `shingle` of each window whose shingles all occur, its position `at`, and the window's `length`."""
-    wanted = broadcast_if_few(stage(in_windows.select("shingle").distinct()), broadcast_rows)
-    frequencies = in_docs.join(wanted, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
+    frequencies = sieve(in_docs, in_windows, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
     frequency, length = F.coalesce("frequency", F.lit(0)).alias("frequency"), F.size("words").alias("length")
     counted = lookup(in_windows, frequencies, ["shingle"], "left")
     rarest = counted.groupBy("window").agg(F.min(F.struct(frequency, "shingle", "at", length)).alias("prefix"))

@@ -23,3 +23,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of keys, and have it broadcast if it is small. A larger one is joined by shuffling."""
     return F.broadcast(keys) if keys.count() <= limit else keys
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, cells: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows whose `key` is in `wanted` and a few others, without shuffling them, however large `wanted` is.
+
+    This is a blocked Bloom filter: each wanted key sets three bits in one of `cells` 64-bit words, and only those
+    words are broadcast. With five keys to a cell, under 2% of the other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    cell = F.shiftrightunsigned(hashed, 18) % cells
+    one, places = F.lit(1).cast("long"), (F.shiftright(hashed, shift).bitwiseAND(63) for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (cell == F.col("_cell")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
