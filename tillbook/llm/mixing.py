@@ -67,7 +67,8 @@ def plan_mix(docs: DataFrame, weigh: Weighing, budget: float = 1.5, max_rate: fl
 
     A document is taken floor(rate) times, and once more with the probability of the rate's fraction. The lot
     is a hash of the seed, id and text, so reruns agree and repeated rows, which all count, fare alike.
-    A null or empty text has size 0. A source without words or without weight gets no copies.
+    A null or empty text has size 0, and a very long one is taken whole or not at all.
+    A source without words or without weight gets no copies.
     """
     rates = source_rates(docs, weigh, budget, max_rate)
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)

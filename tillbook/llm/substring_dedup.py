@@ -20,6 +20,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
 
     Every row gives one row, whatever its id, so repeated rows remove each other. Null and empty texts have no
     words and an empty `kept_text`. Memory per task follows `block_bytes` or the longest text, whichever is larger.
+    No documents give no rows.
     """
     search = RepeatSearch(
         window=window,

@@ -19,7 +19,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, block_bytes: int =
 
     Every row gives one row. Null and empty texts keep nothing and lose nothing. A null id counts as the largest, and
     of rows that share an id the one read first is the earlier. Memory per task follows `block_bytes` or the longest
-    text, whichever is larger.
+    text, whichever is larger. No documents give no rows.
     """
     search = RepeatSearch(
         window=window,

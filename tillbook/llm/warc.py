@@ -43,7 +43,8 @@ def write_warc(
     Of pages with equal payloads of at least `min_revisit_bytes`, the smallest id is a response and the others
     revisit it. The payload is the HTML in UTF-8, and empty for null. A null id counts as the largest. Rows equal
     in all three columns are one record; other columns are ignored. White space and control characters in a URL
-    are percent-encoded, and a null URL is written as `about:blank`. No pages give no archives.
+    are percent-encoded, and a null URL is written as `about:blank`. No pages give no archives. A very long page
+    is one record, which a task holds whole.
 
     An archive holds about `archive_bytes` before compression. Its name and content follow from the data alone
     and it appears in one step, so a task that runs twice does no harm. The result has `path` and `n_records`.
