@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from tillbook.llm.staging import stage
 from tillbook.llm.texts import slices
 from tillbook.llm.vectors import bucket_of, runs
+from tillbook.llm.worker_memory import release_memory
 
 # The most parcels that one sender cuts its records into, roughly.
 FAN_OUT = 2048
@@ -173,8 +174,13 @@ def _table(sender: int, parcels: Iterable[Parcel]) -> pa.Table:
 
 def gather(step: Callable[[Inbox], pa.Table], schema: StructType, *parcels: DataFrame) -> DataFrame:
     """Group parcels by address and turn each group into rows."""
-    grouped = reduce(DataFrame.unionByName, parcels).groupBy("to")
-    return grouped.applyInArrow(lambda received: step(Inbox(received)), schema)
+
+    def run(received: pa.Table) -> pa.Table:
+        rows = step(Inbox(received))
+        release_memory()
+        return rows
+
+    return reduce(DataFrame.unionByName, parcels).groupBy("to").applyInArrow(run, schema)
 
 
 def keep(parcels: DataFrame) -> DataFrame:
@@ -248,6 +254,7 @@ class Exchange:
             first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
             for block, rows in enumerate(slices(batches, size), first):
                 yield from routing.post(block, step(block, rows)).to_batches()
+                release_memory()
 
         sent = keep(docs.mapInArrow(run, _SCHEMA))
         return sent if self.hops == 1 else keep(self._deliver(sent))
