@@ -1,5 +1,6 @@
 """Choosing rows and columns."""
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -69,3 +70,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than that, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def dealt_out(rows: DataFrame, count: int, per_task: int) -> DataFrame:
+    """Deal `count` rows that each stand for much work, like files, to all cores and at most `per_task` to a task."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(count, cores), math.ceil(count / per_task), 1))

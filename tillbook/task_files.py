@@ -1,22 +1,89 @@
 """Reaching files from inside tasks, through PyArrow's file systems: mounted folders, HDFS and object stores."""
 
+import io
+import os
 import sys
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, FileType
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 
 # These functions travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_BATCH_BYTES = 4 << 20
+
 
 def open_store(path: str) -> tuple[FileSystem, str]:
     """The file system of a path as Spark writes it, like `file:/a b` or `hdfs://host/a`, and the path within it."""
     return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
 
 
+def batches_of(rows: Iterable[dict], schema: pa.Schema, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Rows as batches that end after `most_rows`, or as soon as their binary values reach a few megabytes."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(len(value) for value in row.values() if isinstance(value, bytes))
+        if len(waiting) == most_rows or size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
+def folder_entries(root: str, prefix: str) -> Iterator[dict]:
+    """The `path` below `root` of each file and folder in the folder `prefix`; none if that has gone meanwhile.
+
+    A mounted folder is read name by name and gives no details. Other stores answer for a whole folder, with details.
+    """
+    store, folder = open_store(f"{root}/{prefix}".rstrip("/"))
+    if not isinstance(store, LocalFileSystem):
+        for found in store.get_file_info(FileSelector(folder, allow_not_found=True)):
+            if found.type in (FileType.File, FileType.Directory):
+                yield {**_details(prefix + found.base_name, found), "is_folder": not found.is_file}
+    elif os.path.exists(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                if entry.is_dir() or entry.is_file():
+                    yield {"path": prefix + entry.name, "is_folder": entry.is_dir()}
+
+
+def describe_file(root: str, path: str) -> Iterator[dict]:
+    """The size and time of a file below `root`; nothing if it has gone meanwhile."""
+    store, name = open_store(f"{root}/{path}")
+    if (found := store.get_file_info(name)).is_file:
+        yield _details(path, found)
+
+
+def _details(path: str, found: FileInfo) -> dict:
+    return {"path": path, "size_bytes": found.size, "modified_at": found.mtime_ns and found.mtime_ns // 1000}
+
+
+def read_file(path: str, must_exist: bool = True) -> bytes | None:
+    """A file's bytes; None if it need not exist and cannot be opened."""
+    store, name = open_store(path)
+    try:
+        file = store.open_input_file(name)
+    except OSError:
+        if must_exist:
+            raise
+        return None
+    with file:
+        return file.read()
+
+
+def read_lines(path: str) -> Iterator[bytes]:
+    """A file in blocks of whole lines, each without its last line break."""
+    store, name = open_store(path)
+    with io.BufferedReader(store.open_input_stream(name, compression=None)) as stream:
+        while block := stream.read(1 << 20):
+            yield (block + stream.readline()).removesuffix(b"\n")
+
+
 def publish_file(path: str, pieces: Iterable[bytes], keep_earlier_as: str | None = None) -> int:
     """Write a file under a hidden name of this attempt's own, then give it its name. Returns the number of pieces.
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.folders import literally, locate
 
@@ -48,6 +49,14 @@ def checkpoint(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return kept
 
 
+def counted_checkpoint(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """A `checkpoint`, and how many of its rows meet each condition. They are counted while they are written."""
+    seen = Observation()
+    counts = (F.count_if(condition).alias(str(number)) for number, condition in enumerate(conditions))
+    kept = checkpoint(rows.observe(seen, *counts))
+    return kept, *(seen.get[str(number)] for number in range(len(conditions)))
+
+
 def discard(*kept: DataFrame) -> None:
     """Remove tables that `checkpoint` returned, once nothing will read them again."""
     for rows in kept:
