@@ -2,25 +2,29 @@
 
 import csv
 import os
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests import awkward_tables, made_up
 from tests.comparing import assert_same_rows
 from tests.made_up import answer
-from tillbook import workspace
+from tillbook import task_files, workspace
 from tillbook.folders import move
 from tillbook.plans.payments import export_deposit_files
-from tillbook.sources import ingest, models
+from tillbook.sources import files, ingest, models
 from tillbook.sources.handover import FORMATS, Handover
 from tillbook.sources.picture_folder import list_pictures
-from tillbook.sources.responses import read_responses, save_responses, triage
+from tillbook.sources.responses import read_responses, records, save_responses, triage
 from tillbook.sources.store import StoredTable
 from tillbook.sources.tables import Tables
 
@@ -93,10 +97,10 @@ class TestStoredTable:
 
     def test_compacting_changes_no_row_and_deletes_no_file(self, stored, rows):
         earlier_read = stored.replace(rows(("03", "a", 5))).read()
-        files = set(Path(stored.folder).rglob("*.parquet"))
+        written = set(Path(stored.folder).rglob("*.parquet"))
         stored.compact()
         assert_same_rows(stored.read().collect(), earlier_read.collect())
-        assert len(stored.superseded_versions()) == 2 and files < set(Path(stored.folder).rglob("*.parquet"))
+        assert len(stored.superseded_versions()) == 2 and written < set(Path(stored.folder).rglob("*.parquet"))
 
     def test_small_changes_are_folded_without_rewriting_the_table(self, spark, stored, rows):
         def many(value: int):
@@ -162,12 +166,12 @@ def test_a_swap_that_was_stopped_still_reads_whole_and_is_finished_later(spark,
             raise InterruptedError
         move(spark, source, target)
 
-    files = Handover(spark, str(tmp_path)).publish(spark.range(1), formats=["csv", "json"])
+    handover = Handover(spark, str(tmp_path)).publish(spark.range(1), formats=["csv", "json"])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("tillbook.sources.handover.move", move_only_aside)
-        files.publish(spark.range(5, 6), formats=["csv", "json"])
-    assert sorted(files.read().collect()) == [("csv", 5), ("json", 5)]
-    assert files.publish(spark.range(9, 10), formats=["json"]).read().collect() == [("json", 9)]
+        handover.publish(spark.range(5, 6), formats=["csv", "json"])
+    assert sorted(handover.read().collect()) == [("csv", 5), ("json", 5)]
+    assert handover.publish(spark.range(9, 10), formats=["json"]).read().collect() == [("json", 9)]
     assert not (tmp_path / "csv").exists() and len(list(tmp_path.glob("_editions/*/*"))) == 4
 
 
@@ -192,6 +196,40 @@ def test_a_picture_tree_is_listed_with_its_paths_as_they_are(spark, tmp_path):
     assert dict(listed.dtypes)["modified_at"] == "timestamp_ntz"
 
 
+def test_a_flat_folder_is_described_by_many_tasks_and_by_none_beyond_a_page(spark, tmp_path, monkeypatch):
+    def note_the_task(root: str, path: str) -> list[dict]:
+        return [{"size_bytes": TaskContext.get().partitionId()}]
+
+    for number in range(3000):
+        (tmp_path / f"{number}.jpg").touch()
+    monkeypatch.setattr(files, "describe_file", note_the_task)
+    listed = files.list_files(spark, str(tmp_path), page=100).collect()
+    assert sorted(row.path for row in listed) == sorted(os.listdir(tmp_path))
+    assert max(Counter(row.size_bytes for row in listed).values()) == 100
+
+
+def test_a_page_of_names_is_passed_on_before_the_rest_of_the_folder_is_read(tmp_path):
+    for number in range(250):
+        (tmp_path / f"{number}.jpg").touch()
+    entries = task_files.folder_entries(str(tmp_path), "")
+    assert len(next(task_files.batches_of(entries, pa.schema({"path": pa.string()}), most_rows=100))) == 100
+    assert len(list(entries)) == 150
+
+
+def test_a_store_that_is_not_mounted_gives_the_details_with_the_names(tmp_path, monkeypatch):
+    (tmp_path / "A" / "old").mkdir(parents=True)
+    (tmp_path / "A" / "x.jpg").write_bytes(b"ab")
+    store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    monkeypatch.setattr(task_files, "open_store", lambda path: (store, path.removeprefix("store:/")))
+    found = {(x["path"], x["is_folder"], x["size_bytes"]) for x in task_files.folder_entries("store:", "A/")}
+    assert found == {("A/old", True, None), ("A/x.jpg", False, 2)}
+
+
+def test_a_missing_picture_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        list_pictures(spark, str(tmp_path / "absent"))
+
+
 def test_the_status_of_an_answer(table):
     # Bodies made up for the test, most of them broken on purpose.
     expected = {
@@ -209,7 +247,7 @@ def test_the_status_of_an_answer(table):
         '{"result": 1, "result": {"records": []}}': "ok",
         '\n{"result":\n{"records": [], "error": 1}}\n': "ok",
     }
-    judged = triage(table("erp_responses", *(dict(body=body) for body in expected))).drop("records")
+    judged = triage(table("erp_responses", *(dict(body=body) for body in expected)))
     assert [row.status for row in judged.orderBy("response_id").collect()] == list(expected.values())
 
 
@@ -232,9 +270,9 @@ def test_an_answer_beyond_the_size_of_a_variant_yields_all_its_records(spark):
     record = F.concat(F.lit('{"id": 1, "note": "'), F.repeat(F.col("id").cast("string"), 1 << 20), F.lit('"},'))
     body = F.concat(F.lit('{"result": ['), F.repeat(record, 130), F.lit('{"id": 2}]}'))
     details = dict(response_id=F.col("id"), fetched_at=F.localtimestamp(), model=F.lit("any"), method=F.lit("read"))
-    judged = triage(spark.range(1).withColumns({**details, "body": body}))
-    ids = F.transform("records", lambda each: F.try_variant_get(each, "$.id", "int"))
-    assert judged.select("status", ids).collect() == [("ok", [1] * 130 + [2])]
+    responses = spark.range(1).withColumns({**details, "body": body})
+    read = records(responses, lambda each: [F.try_variant_get(each, "$.id", "int").alias("id")]).orderBy("position")
+    assert read.select("status", "record_count", "id").collect() == [("ok", 131, 1)] * 130 + [("ok", 131, 2)]
 
 
 def test_answers_survive_being_saved_as_files(spark, table, tmp_path):

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    files, located = locate(spark, path)
+    return files.isDirectory(located)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     files, located = locate(spark, path)

@@ -16,24 +16,24 @@ from tillbook.sources.tables import Tables
 
 
 def _fetched_records(responses: DataFrame, which: Column) -> DataFrame:
-    record, value = F.col("record"), F.col("value")
-    fields = records(responses.where(which)).select(
-        "response_id",
-        "position",
-        "model",
-        integer(member(record, "$.id")).alias("record_id"),
-        F.explode_outer(record.try_cast("map<string,variant>")).alias("field", "value"),
-    )
-    related = text(member(value, "$[1]"))
-    typed = {
-        "text_value": text(value),
-        "number_value": real(value),
-        "flag_value": flag(value),
-        "id_values": integer_list(value),
-        "related_id": F.when(related.isNotNull(), relation_id(value)),
-        "related_name": related,
-    }
-    return fields.where(F.col("position").isNotNull()).withColumns(typed).drop("value")
+    def typed(entry: Column) -> Column:
+        value, related = entry["value"], text(member(entry["value"], "$[1]"))
+        return F.struct(
+            entry["key"].alias("field"),
+            text(value).alias("text_value"),
+            real(value).alias("number_value"),
+            flag(value).alias("flag_value"),
+            integer_list(value).alias("id_values"),
+            F.when(related.isNotNull(), relation_id(value)).alias("related_id"),
+            related.alias("related_name"),
+        )
+
+    def fields(record: Column) -> list[Column]:
+        entries = F.map_entries(record.try_cast("map<string,variant>"))
+        return [integer(member(record, "$.id")).alias("record_id"), F.transform(entries, typed).alias("fields")]
+
+    fetched = records(responses.where(which), fields).where(F.col("position").isNotNull())
+    return fetched.select("response_id", "position", "model", "record_id", F.inline_outer("fields"))
 
 
 def ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +54,13 @@ def ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpack_relation(spark: SparkSession, data_dir: str, field: str = "product_id") -> DataFrame:
     """The id and name in one relation field, for every fetched record that has the field."""
-    fetched = records(Tables(spark, data_dir).erp_responses)
-    relation = member(F.col("record"), f"$.{field}")
-    return fetched.where(relation.isNotNull()).select(
-        "response_id", "position", relation_id(relation).alias("id"), relation_name(relation).alias("name")
-    )
+
+    def unpacked(record: Column) -> list[Column]:
+        held = member(record, f"$.{field}")
+        return [held.isNotNull().alias("present"), relation_id(held).alias("id"), relation_name(held).alias("name")]
+
+    fetched = records(Tables(spark, data_dir).erp_responses, unpacked)
+    return fetched.where("present").select("response_id", "position", "id", "name")
 
 
 def scan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,22 +90,23 @@ def scan_done_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_moves_in_period(spark: SparkSession, data_dir: str, period: Period | None = SEASON) -> DataFrame:
     """The completed stock moves of a period, both ends included, each once."""
-    return ledger.done_moves(ledger.moved_in(Tables(spark, data_dir).stock_moves, period), "ts", "reference", "label")
+    moves = Tables(spark, data_dir, period=period).stock_moves
+    return ledger.done_moves(ledger.moved_in(moves, period), "ts", "reference", "label")
 
 
 def scan_orders(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """The orders of a period, both ends included, each once."""
-    return orders.placed_in(Tables(spark, data_dir).pos_orders, period).distinct()
+    return orders.placed_in(Tables(spark, data_dir, period=period).pos_orders, period).distinct()
 
 
 def scan_payments(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """The payments of a period, both ends included, each once."""
-    return payments.made_in(Tables(spark, data_dir).pos_payments, period).distinct()
+    return payments.made_in(Tables(spark, data_dir, period=period).pos_payments, period).distinct()
 
 
 def scan_sale_lines(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """The lines sold in a period, without its end, each once."""
-    return sales.sold_in(Tables(spark, data_dir).pos_lines, period).distinct()
+    return sales.sold_in(Tables(spark, data_dir, period=period).pos_lines, period).distinct()
 
 
 def filter_company(spark: SparkSession, data_dir: str, companies: Sequence[int] = (1,)) -> DataFrame:

@@ -14,15 +14,14 @@ from tillbook.retail.orders import merge_orders
 from tillbook.sources import ingest, models
 from tillbook.sources.responses import missing_fields, read_responses, save_responses, triage
 from tillbook.sources.tables import Tables
-from tillbook.workspace import checkpoint, fresh_folder
+from tillbook.workspace import fresh_folder
 
 
 def triage_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each saved answer's status and number of records. Failed ones are set aside with their body."""
     judged = triage(Tables(spark, data_dir).erp_responses)
-    counted = checkpoint(judged.withColumn("record_count", F.array_size("records")).drop("records"))
-    open_archive(spark, out_dir).quarantine("responses").replace_all(counted.where(F.col("status") != "ok"))
-    return counted.select("response_id", "model", "status", "record_count", "error_message")
+    open_archive(spark, out_dir).quarantine("responses").replace_all(judged.where(F.col("status") != "ok"))
+    return judged.select("response_id", "model", "status", "record_count", "error_message")
 
 
 def check_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:

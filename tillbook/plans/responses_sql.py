@@ -54,7 +54,7 @@ def relation_name(path: str) -> str:
         ELSE {text(path + "[1]")} END"""
 
 
-def _time(path: str, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
+def time(path: str, pattern: str = "%Y-%m-%d %H:%M:%S") -> str:
     parsed = f"try_strptime({text(path)}, '{pattern}')"
     return f"CASE WHEN strftime({parsed}, '{pattern}') = {text(path)} THEN {parsed} END"
 
@@ -85,21 +85,21 @@ CHECK_RESPONSE_FIELDS = f"""
 
 INGEST_ORDERS = _latest(
     "pos.order",
-    f"""{integer("id")} AS order_id, {_time("date_order")} AS ts, {integer("session_id[0]")} AS session_id,
+    f"""{integer("id")} AS order_id, {time("date_order")} AS ts, {integer("session_id[0]")} AS session_id,
     {integer("partner_id[0]")} AS customer_id, {relation_name("partner_id")} AS customer,
     {number("amount_total", "DECIMAL(18,2)")} AS amount_total, {text("state")} AS state""",
 )
 
 INGEST_PAYMENTS = _latest(
     "pos.payment",
-    f"""{integer("id")} AS payment_id, {_time("payment_date")} AS ts,
+    f"""{integer("id")} AS payment_id, {time("payment_date")} AS ts,
     {relation_name("payment_method_id")} AS method, {integer("pos_order_id[0]")} AS order_id,
     {number("amount", "DECIMAL(18,2)")} AS amount""",
 )
 
 INGEST_MOVES = _latest(
     "stock.move.line",
-    f"""{integer("id")} AS move_id, {_time("date")} AS ts, {text("reference")} AS reference,
+    f"""{integer("id")} AS move_id, {time("date")} AS ts, {text("reference")} AS reference,
     {integer("product_id[0]")} AS product_id, {relation_name("product_id")} AS label,
     {relation_name("location_id")} AS src, {relation_name("location_dest_id")} AS dst,
     {number("qty_done", "DECIMAL(18,3)")} AS qty, {text("state")} AS state""",
@@ -114,7 +114,7 @@ def fetched_quants() -> str:
         {relation_name("product_id")} AS label, {relation_name("product_categ_id")} AS category,
         {relation_name("location_id")} AS location, 'internal' AS usage, {relation_name("product_uom_id")} AS uom,
         {number("quantity", "DECIMAL(18,3)")} AS quantity,
-        ({_time("inventory_date", "%Y-%m-%d")})::DATE AS inventory_date,
+        ({time("inventory_date", "%Y-%m-%d")})::DATE AS inventory_date,
         {integer("package_id[0]")} AS package_id, {integer("lot_id[0]")} AS lot_id,
         {integer("owner_id[0]")} AS owner_id, response_id, fetched_at""",
     )

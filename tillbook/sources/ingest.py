@@ -10,7 +10,7 @@ from tillbook.operators.shaping import greatest_per, stack
 from tillbook.sources.models import Model
 from tillbook.sources.responses import records
 from tillbook.sources.store import Archive, StoredTable
-from tillbook.workspace import checkpoint, side_by_side
+from tillbook.workspace import side_by_side
 
 # Where a copy of a record came from; the greatest in this order is the latest.
 ORIGIN = ["fetched_at", "response_id", "position"]
@@ -20,18 +20,23 @@ _REJECT_COLUMNS = ["model", "response_id", "position", "reason", "raw"]
 def parse(responses: DataFrame, model: Model) -> DataFrame:
     """Every copy of every record of a model, typed, and every failed answer of it.
 
-    `reason` is null for a usable record. Otherwise it says what is wrong and `raw` holds the JSON.
+    `reason` is null for a usable record. Otherwise it says what is wrong and `raw` holds the JSON, except for a
+    record that is `too_large` for Spark to hold, which is one of over 128 MiB.
     """
-    fetched = records(responses.where(F.col("model") == model.name))
+
+    def fields(record: Column) -> list[Column]:
+        lacks_id = model.column(model.key, record).isNull() if model.key else F.lit(False)
+        reason = F.when(record.isNull(), "too_large").when(lacks_id, "no_id")
+        return [*model.columns(record), reason.alias("reason"), F.when(lacks_id, F.to_json(record)).alias("record")]
+
     failed = F.col("status") != "ok"
-    typed = fetched.where(failed | F.col("position").isNotNull()).select("*", *model.columns(F.col("record")))
-    lacks_id = F.col(model.key).isNull() if model.key else F.lit(False)
-    return typed.select(
+    fetched = records(responses.where(F.col("model") == model.name), fields)
+    return fetched.where(failed | F.col("position").isNotNull()).select(
         "model",
         *ORIGIN,
         *model.fields,
-        F.when(failed, F.col("status")).when(lacks_id, "no_id").alias("reason"),
-        F.when(failed, F.col("raw")).when(lacks_id, F.to_json("record")).alias("raw"),
+        F.when(failed, F.col("status")).otherwise(F.col("reason")).alias("reason"),
+        F.when(failed, F.col("raw")).otherwise(F.col("record")).alias("raw"),
     )
 
 
@@ -84,7 +89,7 @@ class Ingested:
 
 def ingest(responses: DataFrame, model: Model) -> Ingested:
     """Parse a model's answers once, and sort the records into latest copies and rejects."""
-    parsed = checkpoint(parse(responses, model))
+    parsed = parse(responses, model)
     return Ingested(model, latest_copies(parsed, model), rejected(parsed))
 
 

@@ -24,16 +24,25 @@ from tillbook.functions.json_fields import (
 
 @dataclass(frozen=True)
 class Model:
-    """An ERP model. `fields` gives each column its JSON field and reader; `key` holds the record's id."""
+    """An ERP model. `fields` gives each column its JSON field and reader; `key` holds the record's id.
+
+    `method` is the call by which its records are fetched.
+    """
 
     name: str
     table: str
     key: str | None
     fields: Mapping[str, tuple[str, Callable[[Column], Column]]]
+    method: str = "search_read"
+
+    def column(self, name: str, record: Column) -> Column:
+        """One typed column of a record."""
+        field, read = self.fields[name]
+        return read(member(record, f"$.{field}"))
 
     def columns(self, record: Column) -> list[Column]:
         """The typed columns of one record."""
-        return [read(member(record, f"$.{field}")).alias(name) for name, (field, read) in self.fields.items()]
+        return [self.column(name, record).alias(name) for name in self.fields]
 
 
 ORDERS = Model(
@@ -136,6 +145,7 @@ ATTRIBUTE_VALUES = Model(
     table="attribute_values",
     key="value_id",
     fields={"value_id": ("id", integer), "display_name": ("display_name", text)},
+    method="read",
 )
 
 CATEGORIES = Model(
@@ -171,6 +181,7 @@ GROUPED_SALES = Model(
         "unit_price": ("average_price", real),
         "total_price": ("price_total", money),
     },
+    method="read_group",
 )
 
 ALL_MODELS = (

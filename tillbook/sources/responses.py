@@ -1,13 +1,19 @@
 """Saved answers of the ERP's web interface: which are usable, and the records they hold."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.folders import literally
-from tillbook.functions.json_fields import member, text
-from tillbook.operators.shaping import spread
-from tillbook.sources import second_parse
+from tillbook.folders import literally, qualified
+from tillbook.functions.json_fields import member
+from tillbook.operators.shaping import spread, stack
+from tillbook.sources.bodies import Fields, read_bodies, read_hard_bodies
+from tillbook.sources.files import expand_rows
+from tillbook.sources.large_answers import FEWEST_RANGES, RANGE_BYTES, read_in_ranges
 from tillbook.sources.tables import SCHEMAS
+from tillbook.task_files import publish_file
+from tillbook.workspace import checkpoint, fresh_folder
 
 # The fields that the reports cannot do without, by ERP model.
 NEEDED_FIELDS = {
@@ -20,9 +26,6 @@ NEEDED_FIELDS = {
 }
 
 _DETAILS = ["response_id", "fetched_at", "model"]
-# With this many decimals a number may pass the 38 digits that Spark reads exactly.
-_LONG_NUMBER = r"\.[0-9]{22}"
-_ALL_BUT_BRACES = r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"{}]++'
 _FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -37,98 +40,60 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return reader.json(literally(folder))
 
 
-def triage(responses: DataFrame) -> DataFrame:
-    """Add each answer's `status`, its `error_message` and, if it is `ok`, its `records`.
+def records(responses: DataFrame, fields: Fields, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """One row per record of the saved answers, and one for each answer that has none, as `read_bodies` gives them.
 
-    The other statuses are `empty`, `malformed`, `error` (even beside a result) and `no_records`.
-    The body is kept, as `raw`, only where the answer is not `ok`. Spark parses the bodies; only one that
-    looks complete and that Spark refuses, or that holds a very long number, is read again in Python.
+    Ordinary answers are scanned and parsed once. One of many ranges is put in a file and shared among tasks.
     """
-    body, parsed = F.col("body"), F.col("_parsed")
-    # The parser stops after the first JSON value and ignores what follows. Parsed as a list together
-    # with its own hash, a body counts as complete only if that hash comes right after the first value.
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
-    opens, braces = body.rlike(r"\A[ \t\r\n]*\{"), F.regexp_replace(body, _ALL_BUT_BRACES, "")
-    closes = 2 * F.length(F.replace(braces, F.lit("{"))) == F.length(braces)
-    is_hard = (opens & (parsed.isNull() | body.rlike(_LONG_NUMBER)) & closes).eqNullSafe(True)
-
-    answers = spread(responses.select(*_DETAILS, "method", "body"))
-    tried = answers.withColumn("_parsed", sealed)
-    is_one_object = opens & F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(seal)
-    plain = _judged(tried, is_one_object, F.col("_listed"), ~is_hard)
-
-    columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
-    hard = _rows_where(tried, is_hard, *answers.columns)
-    if not hard.isStreaming:
-        # This spreads huge bodies out. Where there are none, Spark drops the sort and starts no Python at all.
-        hard = hard.hint("rebalance").sortWithinPartitions("response_id")
-    hard = hard.mapInArrow(second_parse.read_again, columns)
-    outlined = hard.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), "outline", F.lit("]"))))
-    parsed_records = F.transform("records", lambda record: F.try_parse_json(record))
-    return plain.union(_judged(outlined, parsed.isNotNull(), parsed_records, F.lit(True)))
-
-
-def _judged(answers: DataFrame, is_one_object: Column, listed_records: Column, wanted: Column) -> DataFrame:
-    """The result of `triage` for the wanted answers, each parsed as the first element of `_parsed`."""
-    body, parsed = F.col("body"), F.col("_parsed")
-    listed = F.when(
-        F.col("method") == "search_read", F.try_variant_get(parsed, "$[0].result.records", "array<variant>")
-    ).otherwise(F.try_variant_get(parsed, "$[0].result", "array<variant>"))
-    status = (
-        F.when(body.isNull() | body.rlike(r"\A[ \t\r\n]*\z"), "empty")
-        .when(~is_one_object, "malformed")
-        .when(member(parsed, "$[0].error").isNotNull(), "error")
-        .when(F.col("_listed").isNull(), "no_records")
-        .otherwise("ok")
-    )
-    return _rows_where(
-        answers.withColumn("_listed", listed).withColumn("status", status),
-        wanted,
-        *_DETAILS,
-        "status",
-        F.when(F.col("status") == "error", text(member(parsed, "$[0].error.message"))).alias("error_message"),
-        F.when(F.col("status") == "ok", listed_records).alias("records"),
-        F.when(F.col("status") != "ok", body).alias("raw"),
-    )
-
-
-def _rows_where(rows: DataFrame, condition: Column, *columns: Column | str) -> DataFrame:
-    """Filter and select. Spark would move a plain filter below the parse, and then parse again above it."""
-    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
-
+    answers = spread(responses.select(*_DETAILS, F.col("method").alias("call"), "body"))
+    if answers.isStreaming:
+        read = read_bodies(answers, fields)
+    else:
+        read = read_bodies(answers, fields, FEWEST_RANGES * range_bytes, partial(_read_deferred, range_bytes))
+    # A body that fits a row cannot overflow these.
+    return read.drop("call").withColumns({name: F.col(name).cast("int") for name in ("record_count", "position")})
+
+
+def _read_deferred(range_bytes: int, answers: DataFrame, fields: Fields) -> DataFrame:
+    spark, is_large = answers.sparkSession, F.octet_length("body") > FEWEST_RANGES * range_bytes
+    folder = qualified(spark, fresh_folder(spark))
+
+    def put_in_a_file(answer: dict) -> list[dict]:
+        publish_file(path := f"{folder}/{answer['response_id']}.json", [answer["body"]])
+        return [{"_path": path, "size_bytes": len(answer["body"])}]
+
+    large = answers.where(is_large).withColumn("body", F.col("body").cast("binary"))
+    columns = f"{answers.drop('body').schema.toDDL()}, _path string, size_bytes long"
+    files = checkpoint(expand_rows(large, put_in_a_file, columns))
+    hard = read_hard_bodies(answers.where(~is_large), fields)
+    if files.isEmpty():
+        return hard
+    read, is_ok = read_in_ranges(files, fields, range_bytes), F.col("status") == "ok"
+    failed = checkpoint(read.where(~is_ok).drop("raw"))
+    return stack(hard, read.where(is_ok), failed.join(answers.selectExpr("response_id", "body AS raw"), "response_id"))
 
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The answers that are not `ok`, with their status, error message and `raw` body."""
-    judged = triage(responses).drop("records")
-    return _rows_where(judged, F.col("status") != "ok", *judged.columns)
 
+def triage(responses: DataFrame) -> DataFrame:
+    """Each answer's `status`, `error_message` and `record_count`, and unless it is `ok` its `raw` body."""
+    listed = records(responses, lambda record: [])
+    return listed.where(F.coalesce("position", F.lit(1)) == 1).drop("position")
 
-def records(responses: DataFrame) -> DataFrame:
-    """One row per `record`, with its `position` from 1. An answer without any keeps one row of nulls.
 
-    Keeping that row carries failed answers along in the same pass, and stops Spark from adding a
-    filter below the parse, which would parse every body again.
-    """
-    listed = triage(responses).select(
-        "response_id",
-        "fetched_at",
-        "model",
-        "status",
-        "raw",
-        F.posexplode_outer("records").alias("position", "record"),
-    )
-    return listed.withColumn("position", F.col("position") + 1)
+def failed_responses(responses: DataFrame) -> DataFrame:
+    """The answers that are not `ok`, with their status, error message and `raw` body."""
+    return triage(responses).where(F.col("status") != "ok").drop("record_count")
 
 
 def missing_fields(responses: DataFrame, needed: dict[str, list[str]] = NEEDED_FIELDS) -> DataFrame:
     """One row per fetched record and needed field whose key it lacks; `false` and `null` are present."""
-    absent = [
-        F.when((F.col("model") == model) & member(F.col("record"), f"$.{field}").isNull(), field)
-        for model, fields in needed.items()
-        for field in fields
-    ]
-    fetched = records(responses.where(F.col("model").isin(*needed))).where(F.col("position").isNotNull())
-    return fetched.select(
-        "response_id", "position", F.explode(F.array_compact(F.array(*absent))).alias("field"), "model"
-    )
+
+    def absent_from(record: Column) -> list[Column]:
+        absent = [
+            F.when((F.col("model") == model) & member(record, f"$.{field}").isNull(), field)
+            for model, fields in needed.items()
+            for field in fields
+        ]
+        return [F.array_compact(F.array(*absent)).alias("absent")]
+
+    fetched = records(responses.where(F.col("model").isin(*needed)), absent_from).where(F.col("position").isNotNull())
+    return fetched.select("response_id", "position", F.explode("absent").alias("field"), "model")

@@ -1,7 +1,7 @@
 """A second reading, in Python, of the few answers that are beyond Spark's own JSON parser.
 
-That parser refuses a whole body if it is very large, repeats a key, or holds one very long number or very deep
-value. Here such a body is cut into records that Spark can take, and only the offending value is given up.
+That parser refuses a whole body if it repeats a key, or holds one very long key, text or number or very deep value.
+Here such a body is cut into records that Spark can take. Whatever that parser would have accepted stays as it is.
 """
 
 import json
@@ -18,9 +18,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ADDED_COLUMNS = "outline string, records array<string>"
 
-_DEEPEST = 100
-_LONGEST_KEY = 10_000
-_LONGEST_VALUE = 16_000_000
+# The limits of Spark's parser. Keys are measured in UTF-16 units.
+_DEEPEST = 1000
+_LONGEST_KEY = 50_000
 _LONGEST_NUMBER = 38
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])', re.DOTALL)
 _ENVELOPE_KEYS = {"result", "records", "error", "message"}
@@ -35,9 +35,10 @@ def read_again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Both are null if the body is not one JSON object.
     """
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 4 * _DEEPEST))
     for batch in batches:
         for answer in (batch.slice(at, 1) for at in range(len(batch))):
-            outline, records = _split(answer["body"][0].as_py(), answer["method"][0].as_py())
+            outline, records = _split(answer["body"][0].as_py(), answer["call"][0].as_py())
             answer = answer.append_column("outline", pa.array([outline], pa.string()))
             yield answer.append_column("records", pa.array([records], pa.list_(pa.string())))
 
@@ -99,9 +100,12 @@ def _object(fields: dict) -> dict | _Json:
 
 def _dump(value: object) -> str:
     if isinstance(value, dict):
-        fields = (f"{json.dumps(key)}:{_dump(held)}" for key, held in value.items() if len(key) <= _LONGEST_KEY)
-        return "{" + ",".join(fields) + "}"
+        fields = {json.dumps(_fitting(key)): _dump(held) for key, held in value.items()}
+        return "{" + ",".join(map(":".join, fields.items())) + "}"
     if isinstance(value, _Json):
         return value
-    written = "[" + ",".join(map(_dump, value)) + "]" if isinstance(value, list) else json.dumps(value)
-    return written if len(written) <= _LONGEST_VALUE else "null"
+    return "[" + ",".join(map(_dump, value)) + "]" if isinstance(value, list) else json.dumps(value)
+
+
+def _fitting(key: str) -> str:
+    return key if len(key.encode("utf-16-le", "surrogatepass")) <= 2 * _LONGEST_KEY else key[: _LONGEST_KEY // 2]

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.folders import Commits, exists, literally
+from tillbook.folders import Commits, exists, is_folder, literally
 from tillbook.operators.shaping import marked_unrepeated, require_columns
 from tillbook.operators.time_filters import DAY_COLUMN
+from tillbook.settings import Period
+from tillbook.sources.file_times import FileTimes
 from tillbook.workspace import side_by_side
 
 SCHEMAS = {
@@ -49,22 +51,28 @@ SCHEMAS = {
         end_date date, end_time string, product string, location string, categories array<string>,
         shop boolean, warehouse boolean""",
 }
+TIMED_TABLES = ("pos_lines", "pos_orders", "pos_payments", "stock_moves")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, period: Period | None = None) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared columns and types, and its days if it has them.
 
     Handing Spark the schema would fill a missing column with nulls and yield a plausible, wrong report,
     so the columns are checked against the files first. A prepared or loaded table counts as free of
-    repeats only while its files are exactly those that were recorded.
+    repeats only while its files are exactly those that were recorded. Given a `period`, a raw table with an
+    index of its file times is read without the files that lie outside it.
     """
     declared, folder = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
     commits = Commits(spark, folder)
     records = [commits.details(version) for version in commits.versions()]
     parts = [f"{folder}/{record['part']}" for record in records if record["part"] is not None] if records else [folder]
-    if not parts:
+    if period and not records and name in TIMED_TABLES and (times := FileTimes(spark, data_dir, name)).table.exists():
+        rows = times.overlapping(period)
+    else:
+        reader = spark.read.option("basePath", folder) if records else spark.read
+        rows = reader.parquet(*map(literally, parts)) if parts else None
+    if rows is None:
         return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in declared))
-    rows = (spark.read.option("basePath", folder) if records else spark.read).parquet(*map(literally, parts))
     require_columns(rows, declared.names, name)
     key, is_intact = declared.names[0], bool(records) and _seal(rows) == sum(record["seal"] for record in records)
     rows = rows.to(declared.add(DAY_COLUMN, "date") if DAY_COLUMN in rows.columns else declared)
@@ -72,6 +80,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return marked_unrepeated(rows, key, is_intact) if is_intact or rows.schema[key].metadata else rows
 
 
+def index_file_times(spark: SparkSession, data_dir: str) -> list[FileTimes]:
+    """Make or refresh the index of each timed table that is a folder of files."""
+    indexes = [FileTimes(spark, data_dir, name) for name in TIMED_TABLES]
+    if indexes := [times for times in indexes if is_folder(spark, times.folder)]:
+        side_by_side(spark, *(times.refresh for times in indexes))
+    return indexes
+
+
 def record_without_repeats(spark: SparkSession, folder: str, version: str, part: str | None, **details) -> None:
     """Make the subfolder `part` of a table visible, and vouch that it repeats no row of the table. None adds none."""
     seal = 0 if part is None else _seal(spark.read.parquet(literally(f"{folder}/{part}")))
@@ -95,12 +111,18 @@ def of_companies(rows: DataFrame, companies: Sequence[int] | None) -> DataFrame:
 
 
 class Tables:
-    """The exported tables of one folder, as attributes that are opened on first use: `tables.pos_lines`."""
+    """The exported tables of one folder, as attributes that are opened on first use: `tables.pos_lines`.
+
+    A job that needs only one `period` may say so. Timed tables can then lack rows outside it, or still have them.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, companies: Sequence[int] | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, companies: Sequence[int] | None = None, period: Period | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.companies = companies
+        self.period = period
 
     def check(self, *names: str) -> None:
         """Open tables now, so that a missing table or column stops a job before it has written anything."""
@@ -113,6 +135,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no table is called {name!r}")
-        rows = of_companies(read_table(self.spark, self.data_dir, name), self.companies)
+        rows = of_companies(read_table(self.spark, self.data_dir, name, self.period), self.companies)
         setattr(self, name, rows)
         return rows
