@@ -13,8 +13,10 @@ from tillbook.reports import inventory, requests, sales
 from tillbook.reports.layout import FILED_UNDER, sales_name
 from tillbook.reports.queue import ReportQueue
 from tillbook.reports.reprints import missed_rows
+from tillbook.reports.takings_gap import takings_gap
 from tillbook.retail.payments import method_totals_by_period
 from tillbook.retail.sales import VARIANT, sales_by_period_and_variant
+from tillbook.settings import Period
 from tillbook.sources.tables import Tables
 
 REQUESTED_INVENTORY_COLUMNS = (
@@ -28,9 +30,10 @@ def sales_report(
     start: datetime = SEASON_START,
     end: datetime = SEASON_END,
     out_dir: str | None = None,
+    companies: Sequence[int] | None = None,
 ) -> DataFrame:
     """The whole sales report between two local times: products with pictures, deposits and takings."""
-    cells = sales.sales_report(Tables(spark, data_dir), start, end)
+    cells = sales.sales_report(Tables(spark, data_dir, companies, Period.from_local(start, end)), start, end)
     month, name = month_text(moment(start)), sales_name(moment(start), moment(end))
     return open_archive(spark, out_dir).file_report(requests.SALES, cells, month, name)
 
@@ -42,9 +45,10 @@ def inventory_report(
     out_dir: str | None = None,
     categories: Sequence[str] | None = None,
     locations: Sequence[str] = tuple(inventory.PLACES),
+    companies: Sequence[int] | None = None,
 ) -> DataFrame:
     """The whole inventory list: shop and warehouse stock in trade units, in a section per category."""
-    quants = Tables(spark, data_dir).stock_quants
+    quants = Tables(spark, data_dir, companies).stock_quants
     lines = inventory.stock_lines(variant_catalog(spark, data_dir), quants, locations, categories)
     return inventory.file_inventory_list(lines, open_archive(spark, out_dir), month_text(local_day(moment(now))))
 
@@ -88,6 +92,14 @@ def reports_to_reprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return missed_rows(ReportQueue(Tables(spark, data_dir), open_archive(spark, None)))
 
 
+def explain_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every filed sales report, each step from the total of its products to its total takings."""
+    tables = Tables(spark, data_dir)
+    kept = requests.filed(ReportQueue(tables, open_archive(spark, None)).decide(requests.SALES))
+    steps = takings_gap(tables.pos_lines, tables.pos_payments, tables.product_variants, requests.periods_of(kept))
+    return kept.select("request_id", *FILED_UNDER).join(steps, "request_id")
+
+
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is `ok`, or the first thing wrong with its kind, period, selection or product."""
     checked = requests.with_status(Tables(spark, data_dir).report_requests, variant_catalog(spark, data_dir))

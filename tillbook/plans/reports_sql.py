@@ -132,6 +132,29 @@ REPORTS_TO_REPRINT = f"""
     FROM kept LEFT JOIN covered ON covered.request_id = kept.request_id AND synced_at > requested_at
     GROUP BY ALL"""
 
+_ACCOUNT = "method = 'Customer Account'"
+
+EXPLAIN_TAKINGS = f"""
+    WITH kept AS (
+        SELECT * FROM {_SALES_PERIODS} QUALIFY request_id = max(request_id) OVER (PARTITION BY month, report)),
+    sold AS (
+        SELECT request_id, order_id, price_total,
+            (category IN (SELECT category FROM product_variants)) IS TRUE AS is_reported
+        FROM kept JOIN {sql.LINES} ON ts >= start_utc AND ts < end_utc),
+    paid AS (
+        SELECT request_id, method, amount,
+            EXISTS (SELECT 1 FROM sold WHERE request_id = kept.request_id AND order_id = p.order_id) AS is_matched
+        FROM kept JOIN {sql.PAYMENTS} p ON ts BETWEEN start_utc AND end_utc)
+    SELECT request_id, month, report,
+        {sql.money_sum("price_total", "is_reported")} AS reported,
+        {sql.money_sum("price_total", "NOT is_reported")} AS unreported,
+        {sql.money_sum("coalesce(price_total, -amount)", "is_matched IS NOT FALSE")} AS unpaid,
+        {sql.money_sum("amount", "NOT is_matched")} AS other_orders,
+        {sql.money_sum("-amount", f"{_ACCOUNT} AND amount < 0")} AS account_in,
+        {sql.money_sum("amount", f"{_ACCOUNT} AND amount > 0")} AS account_out,
+        {sql.OTHER_SUM}_methods, {sql.TAKINGS}
+    FROM kept LEFT JOIN (FROM sold UNION ALL BY NAME FROM paid) USING (request_id) GROUP BY request_id, month, report"""
+
 SALES_REPORT = f"""
     WITH printed AS (
         SELECT 1 AS section_no, row_number() OVER (ORDER BY product, product_id, label, category) AS row_no,

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import MONEY, MONEY_SUM, money_sum
-from tillbook.operators.intervals import rows_in_periods
+from tillbook.functions.numbers import MONEY, MONEY_SUM, money_sum, or_zero
+from tillbook.operators.intervals import rows_in_periods, sums_in_periods
 from tillbook.operators.joins import lookup
 from tillbook.operators.ordered import running
 from tillbook.operators.shaping import once, stack
@@ -55,30 +55,10 @@ def method_totals(payments: DataFrame, *by: str, methods: PaymentMethods = METHO
 def method_totals_by_period(
     payments: DataFrame, periods: DataFrame, methods: PaymentMethods = METHODS
 ) -> DataFrame:
-    """The sum per known method and the takings for each period from `start` to `end`, both included.
-
-    A period's sum is the running total after its end less that before its start. The work therefore
-    grows with payments plus periods, however much the periods overlap.
-    """
-    keys = [name for name in periods.columns if name not in ("start", "end")]
+    """The sum per known method and the takings for each period from `start` to `end`, both included."""
     known = made_by(days_around(payments, periods), *methods.known.values())
-    paid = (
-        once(known, "payment_id", "ts", "method", "amount")
-        .groupBy("ts")
-        .agg(*method_sums(methods.known), F.lit(0).alias("side"))
-    )
-    bounds = periods.select(
-        *keys,
-        (F.col("start") <= F.col("end")).alias("is_forward"),
-        F.stack(F.lit(2), "start", F.lit(-1), "end", F.lit(1)).alias("ts", "side"),
-    )
-    so_far = {f"{name}_so_far": F.col(name) for name in methods.known}
-    timeline = running(stack(paid, bounds), [], ["ts", "side", *keys], sums=so_far)
-    differences = [
-        money_sum(F.when(F.col("is_forward"), F.col("side") * F.col(f"{name}_so_far"))).alias(name)
-        for name in methods.known
-    ]
-    return with_takings(timeline.where(F.col("side") != 0).groupBy(*keys).agg(*differences))
+    sums = sums_in_periods(once(known, "payment_id", "ts", "method", "amount"), periods, method_sums(methods.known))
+    return with_takings(sums.withColumns({name: or_zero(name, MONEY_SUM) for name in methods.known}))
 
 
 def summary_rows(totals: DataFrame, *by: str, methods: PaymentMethods = METHODS) -> DataFrame:
