@@ -1,15 +1,17 @@
 """Queries on current stock and its moves."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.packs import Style, in_packs
+from tillbook.functions.times import moment
 from tillbook.plans.catalog import variant_catalog
-from tillbook.plans.defaults import NOW, SEASON, YEAR
+from tillbook.plans.defaults import NOW, SEASON, YEAR, open_archive
 from tillbook.retail import catalog, ledger, stock, stock_analysis
+from tillbook.retail.ledger_months import LedgerMonths, whole_months
 from tillbook.settings import PACK_RULES, SHOP, WAREHOUSE, PackRule, Period
 from tillbook.sources.tables import Tables
 
@@ -52,7 +54,7 @@ def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def done_moves_in_period(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """The journal of all completed stock moves in a period, numbered from the oldest."""
-    return ledger.journal(Tables(spark, data_dir).stock_moves, period)
+    return ledger.journal(Tables(spark, data_dir, period=period).stock_moves, period)
 
 
 def stock_ledger(
@@ -64,12 +66,34 @@ def stock_ledger(
     products: Sequence[int] | None = None,
 ) -> DataFrame:
     """In, out and balance of every product in shop and warehouse, worked backwards from current stock."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period=start and Period(datetime.combine(start, time.min), datetime.max))
     return ledger.stock_ledger(
         tables.stock_moves, tables.stock_quants, start, end, locations=locations, products=products
     )
 
 
+def refresh_ledger_months(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = datetime(2024, 10, 5), out_dir: str | None = None
+) -> DataFrame:
+    """Monthly stock changes and closing balances, as stored by one run and refreshed for the moves that came later."""
+    tables, months = Tables(spark, data_dir), LedgerMonths(open_archive(spark, out_dir))
+    if not months.table.exists():
+        months.refresh(tables.stock_moves.where(F.col("synced_at") < moment(first_run_at)))
+    months.refresh(tables.stock_moves, arrived_since=first_run_at)
+    return months.closings(tables.stock_quants)
+
+
+def month_ledger(
+    spark: SparkSession, data_dir: str, month: date = SEASON.start.date(), out_dir: str | None = None
+) -> DataFrame:
+    """One month's ledger from its own moves and the stored monthly changes, which are first brought up to date."""
+    tables, months = Tables(spark, data_dir), LedgerMonths(open_archive(spark, out_dir))
+    months.refresh(tables.stock_moves)
+    period = whole_months(month, month)
+    own_moves = Tables(spark, data_dir, period=period).stock_moves
+    return months.ledger(own_moves, tables.stock_quants, period.start.date(), period.end.date())
+
+
 def stock_ledger_netted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history of every own location, with lots summed and moves within a location netted."""
     tables = Tables(spark, data_dir)

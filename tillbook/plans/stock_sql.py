@@ -85,6 +85,18 @@ STOCK_LEDGER = f"""
     SELECT * FROM ({ledger_of(sql.DONE_MOVES, sql.OWN_STOCK)})
     WHERE location IN ('SP/Stock', 'WH/Stock') AND ts >= DATE '2024-03-01' AND ts < DATE '2024-11-30'"""
 
+_WHOLE_LEDGER = f"""(
+    SELECT * FROM ({ledger_of(sql.DONE_MOVES, sql.OWN_STOCK)}) WHERE location IN ('SP/Stock', 'WH/Stock'))"""
+
+MONTH_LEDGER = f"SELECT * FROM {_WHOLE_LEDGER} WHERE date_trunc('month', ts) = DATE '2024-03-01'"
+
+REFRESH_LEDGER_MONTHS = f"""
+    SELECT l.product_id, location, date_trunc('month', l.ts)::DATE AS month, count(*) AS move_count,
+        {sql.qty_sum("CASE WHEN dst = location THEN qty ELSE -qty END")} AS net_change,
+        last(balance ORDER BY l.ts, move_id) AS closing,
+        if(max(max(synced_at)) OVER (PARTITION BY month) >= TIMESTAMP '2024-10-05', 2, 1) AS run_no
+    FROM {_WHOLE_LEDGER} l JOIN {sql.DONE_MOVES} USING (move_id) GROUP BY l.product_id, location, month"""
+
 STOCK_LEDGER_NETTED = f"""
     SELECT location, move_id, product_id, ts, (qty_in - qty_out)::DECIMAL(18,3) AS change,
         (coalesce(quantity, 0) - coalesce(sum(qty_in - qty_out) OVER {_LATER_ROWS}, 0))::DECIMAL(28,3) AS balance

@@ -21,6 +21,7 @@ from tillbook.retail.stock import first_stock_rows, own_locations, own_stock, su
 from tillbook.settings import SHOP, WAREHOUSE, Period
 
 MOVE_ORDER = ("ts", "move_id")
+LEDGER_COLUMNS = ("location", "move_id", "product_id", "ts", "reference", "qty_in", "qty_out", "balance")
 
 
 def newest_first() -> list[Column]:
@@ -58,12 +59,15 @@ def at_each_end(moves: DataFrame) -> DataFrame:
     )
 
 
+def touching(moves: DataFrame, locations: Sequence[str]) -> DataFrame:
+    """The moves that leave or enter one of the locations."""
+    return moves.where(F.col("src").isin(list(locations)) | F.col("dst").isin(list(locations)))
+
+
 def entries_at(moves: DataFrame, locations: Sequence[str], *also: Column | str) -> DataFrame:
     """The entries of the completed moves at the given locations."""
-    chosen = list(locations)
     # Spark cannot push a filter on the exploded column down to the scan, so it is also stated on the moves.
-    touching = moves.where(F.col("src").isin(chosen) | F.col("dst").isin(chosen))
-    return at_each_end(done_moves(touching, *also)).where(F.col("location").isin(chosen))
+    return at_each_end(done_moves(touching(moves, locations), *also)).where(F.col("location").isin(list(locations)))
 
 
 def own_entries(moves: DataFrame, quants: DataFrame, *also: Column | str) -> DataFrame:
@@ -126,7 +130,7 @@ def stock_ledger(
     ledger = with_balance(entries, anchors, match_on)
     if end is not None:
         ledger = ledger.where(F.col("ts") < moment(end))
-    return ledger.select("location", "move_id", "product_id", "ts", "reference", "qty_in", "qty_out", "balance")
+    return ledger.select(*LEDGER_COLUMNS)
 
 
 def netted_ledger(moves: DataFrame, quants: DataFrame) -> DataFrame:
