@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.plans.defaults import open_archive
 from tillbook.reports.requests import unknown_products
 from tillbook.retail import catalog
+from tillbook.retail.search_index import SearchIndex
 from tillbook.sources.tables import Tables
 
 SEARCH_TEXTS = ("lace", "(RED", "100%", "_b", "É", "")
@@ -22,6 +24,13 @@ def search_products(spark: SparkSession, data_dir: str, texts: Sequence[str] = S
     return catalog.search(variant_catalog(spark, data_dir), texts)
 
 
+def indexed_product_search(
+    spark: SparkSession, data_dir: str, texts: Sequence[str] = SEARCH_TEXTS, out_dir: str | None = None
+) -> DataFrame:
+    """The same search in a stored trigram index, which is first brought up to date with the catalog."""
+    return SearchIndex(open_archive(spark, out_dir)).refresh(variant_catalog(spark, data_dir)).search(texts)
+
+
 def search_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was probably meant by each mistyped product in the report requests."""
     labels = variant_catalog(spark, data_dir)

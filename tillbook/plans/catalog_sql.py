@@ -18,6 +18,8 @@ SEARCH_PRODUCTS = f"""
     FROM (VALUES ('lace'), ('(RED'), ('100%'), ('_b'), ('É'), ('')) typed(search_text)
     JOIN ({VARIANT_CATALOG}) ON contains(lower(product), lower(search_text))"""
 
+INDEXED_PRODUCT_SEARCH = SEARCH_PRODUCTS
+
 SEARCH_UNKNOWN_PRODUCTS = f"""
     WITH labels AS ({VARIANT_CATALOG}),
     typed AS (
