@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # Keeps even these small tables in several partitions, as large ones would be.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",

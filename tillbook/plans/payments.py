@@ -11,6 +11,7 @@ from tillbook.plans.defaults import NOW, SEASON, open_archive
 from tillbook.retail import audit, orders, payments, sessions
 from tillbook.settings import METHODS, PaymentMethods, Period
 from tillbook.sources.handover import Handover
+from tillbook.sources.order_buckets import OrderBuckets, TillTables
 from tillbook.sources.tables import Tables
 
 
@@ -18,14 +19,14 @@ def payment_summary(
     spark: SparkSession, data_dir: str, period: Period = SEASON, methods: PaymentMethods = METHODS
 ) -> DataFrame:
     """The takings of a period by payment method, with their total."""
-    return payments.payment_summary(Tables(spark, data_dir).pos_payments, period, methods)
+    return payments.payment_summary(Tables(spark, data_dir, period=period).pos_payments, period, methods)
 
 
 def customer_deposits(
     spark: SparkSession, data_dir: str, period: Period = SEASON, account: str = METHODS.account
 ) -> DataFrame:
     """What customers paid into or drew from their accounts in a period, payment by payment, with a total."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period=period)
     return payments.with_total_row(payments.deposits(tables.pos_payments, tables.pos_orders, period, account))
 
 
@@ -62,6 +63,27 @@ def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.reconcile(tables.pos_orders, tables.pos_lines, tables.pos_payments)
 
 
+def _bucketed(spark: SparkSession, data_dir: str, out_dir: str | None) -> OrderBuckets:
+    return OrderBuckets(open_archive(spark, out_dir)).write(Tables(spark, data_dir))
+
+
+def bucketed_payments_orders(
+    spark: SparkSession, data_dir: str, period: Period = SEASON, out_dir: str | None = None
+) -> DataFrame:
+    """A period's payments with their customers, joined without a shuffle in a new copy that is bucketed by order."""
+
+    def joined(own: TillTables) -> DataFrame:
+        paid, placed = payments.made_in(own.pos_payments, period), orders.placed_in(own.pos_orders, period)
+        return orders.with_customer_in_place(paid, placed, "customer")
+
+    return _bucketed(spark, data_dir, out_dir).per_order(joined, period)
+
+
+def bucketed_order_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The orders that do not add up, found without a shuffle in a new copy that is bucketed by order."""
+    return _bucketed(spark, data_dir, out_dir).per_order(lambda own: orders.reconcile(*own))
+
+
 def session_cash_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-of-shift sheet of every till session."""
     tables = Tables(spark, data_dir)

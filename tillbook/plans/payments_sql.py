@@ -109,3 +109,9 @@ AUDIT_EXPORTS = f"""
     UNION ALL {_audit("pos_orders", "order_id", "session_id NOT IN (SELECT session_id FROM pos_sessions)")}
     UNION ALL {_audit("pos_payments", "payment_id", _NO_ORDER)}
     UNION ALL {_audit("stock_moves", "move_id", _NO_PRODUCT)}"""
+
+BUCKETED_PAYMENTS_ORDERS = f"""
+    SELECT p.*, customer_id, customer FROM {sql.PAYMENTS} p JOIN {sql.ORDERS} o USING (order_id)
+    WHERE p.ts {_IN_SEASON} AND o.ts {_IN_SEASON} AND customer_id IS NOT NULL"""
+
+BUCKETED_ORDER_RECONCILIATION = ORDER_RECONCILIATION

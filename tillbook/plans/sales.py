@@ -26,19 +26,19 @@ def sales_by_variant(
     spark: SparkSession, data_dir: str, period: Period = SEASON, rules: Sequence[PackRule] = PACK_RULES
 ) -> DataFrame:
     """What sold in a period per product variant, with quantities in packs and bundles."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period=period)
     return sales.sales_by_variant(tables.pos_lines, tables.product_variants, period, rules).select(*_SALES_COLUMNS)
 
 
 def unreported_sales(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """The sales that the report leaves out for their category, to explain the gap to the tills' total."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period=period)
     return sales.unreported_sales(tables.pos_lines, tables.product_variants, period)
 
 
 def gross_margin(spark: SparkSession, data_dir: str, period: Period = SEASON) -> DataFrame:
     """What each product earned over its cost in a period."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, period=period)
     return sales_analysis.gross_margin(sales.sold_in(tables.pos_lines, period), tables.product_variants)
 
 

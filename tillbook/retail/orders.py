@@ -35,6 +35,12 @@ def with_customer(rows: DataFrame, orders: DataFrame, *also: str, how: str = "in
     return lookup(rows, once(of_known_customers(orders), "order_id", "customer_id", *also), ["order_id"], how)
 
 
+def with_customer_in_place(rows: DataFrame, orders: DataFrame, *also: str) -> DataFrame:
+    """`with_customer` for tables that are bucketed by order, which a plain join leaves where they are."""
+    customers = once(of_known_customers(orders), "order_id", "customer_id", *also)
+    return rows.join(customers, "order_id").select(*rows.columns, "customer_id", *also)
+
+
 def reconcile(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
     """The orders that are missing, or whose total, lines and payments disagree, with that `finding`."""
     sides = stack(
