@@ -59,7 +59,8 @@ def test_at_scale_one_the_estimates_are_exact(spark):
 def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
     book = prose(1, 30_000).split()
     pages = [" ".join(book[at : at + 300]) for at in range(0, 12_000, 300)]
-    rows = [(pages[0], " ".join(book)), *((f"{page} {prose(-n, 300)}", " ".join(book)) for n, page in enumerate(pages, 2))]
+    quoting = [pages[0], *(f"{page} {prose(seed, 300)}" for seed, page in enumerate(pages, start=2))]
+    rows = [(text, " ".join(book)) for text in quoting]
     quoted, *half_quoted = sorted(compare_texts(pairs(spark, *rows), ["other"]).drop("other").collect())
     assert quoted.in_other == 1 and quoted.like_other < 0.02
     assert np.mean([row.in_other for row in half_quoted]) == pytest.approx(0.5, abs=0.03)
