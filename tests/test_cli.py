@@ -10,6 +10,8 @@ from tillbook import cli
 from tillbook.sources.responses import save_responses
 from tillbook.sources.tables import Tables
 
+JUNE = ["--start", "2024-06-01", "--end", "2024-07-01"]
+
 
 def test_queries_are_listed_with_their_purpose(capsys):
     cli.main(["list"])
@@ -98,3 +100,45 @@ def test_one_movement_report_is_printed_for_the_period_of_the_saved_sessions(arc
     assert re.findall("<td>(.*?)</td>", printed(archive)) == ["2024-06-01 12:00:00", "", "--", "2.00", "4.00"]
     with pytest.raises(SystemExit, match="unknown_product"):
         cli.main(["movement", "Bug", *options])
+
+
+@pytest.mark.parametrize(
+    ("command", "own_figure"),
+    [(["sales", *JUNE], "<td>5.00</td>"), (["inventory"], "5.0 Units"), (["movement", "Bag", *JUNE], "<td>5.00</td>")],
+)
+def test_a_single_report_can_be_limited_to_companies(archive, tmp_path, command, own_figure):
+    def of_both(figure: str) -> list[dict]:
+        return [{"company_id": 1, figure: 700}, {"company_id": 2, figure: 5}]
+
+    exports = made_up.write_tables(
+        tmp_path / "exports",
+        product_variants=[dict(category="BAGS")],
+        pos_payments=of_both("amount"),
+        stock_quants=[row | {"category": "BAGS"} for row in of_both("quantity")],
+        stock_moves=of_both("qty"),
+    )
+    cli.main([*command, "--input", exports, "--output", archive.folder, "--companies", "2"])
+    assert own_figure in printed(archive) and "70" not in printed(archive)
+
+
+def test_bare_answer_files_are_loaded(archive, tmp_path):
+    (tmp_path / "answers").mkdir()
+    (tmp_path / "answers" / "values.json").write_text('{"result": [{"id": 7, "display_name": "Red"}]}')
+    folders = ["--input", str(tmp_path / "answers"), "--output", archive.folder]
+    cli.main(["answers", "product.template.attribute.value", *folders])
+    assert archive.table("fetched_attribute_values").read().collect() == [("values.json", 1, 7, "Red")]
+
+
+def test_once_the_index_is_built_a_search_needs_no_exports(archive, tmp_path, capsys):
+    exports = made_up.write_tables(tmp_path / "exports", product_variants=[dict(name="Soft Lace"), {}])
+    cli.main(["search", "bag", "--input", exports, "--output", archive.folder])
+    cli.main(["search", "LACE", "--input", str(tmp_path / "absent"), "--output", archive.folder])
+    assert re.findall(r"Bag|Soft Lace", capsys.readouterr().out) == ["Bag", "Soft Lace"]
+
+
+def test_a_month_s_ledger_is_written(archive, tmp_path):
+    moves = [dict(ts="2024-03-05"), dict(ts="2024-04-05", qty=3)]
+    exports = made_up.write_tables(tmp_path / "exports", stock_moves=moves, stock_quants=[dict(quantity=4)])
+    cli.main(["ledger", "2024-03", "--input", exports, "--output", archive.folder])
+    lines = [x for file in Path(archive.folder).glob("handover/*/csv/*.csv") for x in file.read_text().splitlines()[1:]]
+    assert [line.rpartition(",")[2] for line in lines] == ["7.000"]

@@ -3,37 +3,45 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import day_text, local_day, moment, month_text
+from tillbook.plans.catalog import variant_catalog
 from tillbook.plans.defaults import COMPANY
 from tillbook.plans.directory import all_queries
 from tillbook.plans.reports import inventory_report, sales_report
-from tillbook.reports.layout import INVENTORY_NAME
+from tillbook.plans.stock import month_ledger
+from tillbook.reports.documents import print_requested
+from tillbook.reports.layout import FILED_UNDER, INVENTORY_NAME
+from tillbook.reports.markup import CATALOG_ROOT
 from tillbook.reports.printing import pages, print_documents, printed_rows
 from tillbook.reports.queue import ReportQueue
 from tillbook.reports.requests import INVENTORY, KINDS, MOVEMENT, SALES, movement_request
+from tillbook.retail.search_index import SearchIndex
 from tillbook.retail.sessions import default_period
 from tillbook.session import build_session
 from tillbook.settings import SHOP, WAREHOUSE
 from tillbook.sources import ingest
+from tillbook.sources.answer_files import AnswerFiles
 from tillbook.sources.handover import FORMATS, Handover
 from tillbook.sources.loading import load_delivery, load_log
 from tillbook.sources.models import ALL_MODELS, SESSIONS
+from tillbook.sources.order_buckets import OrderBuckets
 from tillbook.sources.picture_folder import list_pictures
 from tillbook.sources.prepare import prepare_exports
 from tillbook.sources.responses import read_responses
 from tillbook.sources.store import Archive
-from tillbook.sources.tables import Tables
+from tillbook.sources.tables import Tables, index_file_times
 from tillbook.streaming.feeds import read_feed
 from tillbook.streaming.jobs import INPUTS
 from tillbook.streaming.upkeep import Upkeep
 from tillbook.workspace import checkpoint, discarding_checkpoints
 
 _STREAM_JOBS = {job.__name__: job for job in INPUTS}
+_MODELS = {model.name: model for model in ALL_MODELS}
 _LOCATIONS = {"shop": SHOP, "warehouse": WAREHOUSE}
 
 
@@ -46,7 +54,7 @@ def _period(spark: SparkSession, args: argparse.Namespace) -> tuple[datetime, da
     """The given period; a missing end of it comes from the exported sessions, or else from saved answers."""
     if args.start and args.end:
         return args.start, args.end
-    tables = Tables(spark, args.input)
+    tables = Tables(spark, args.input, args.companies)
     sessions, answers = tables.if_present("pos_sessions"), tables.if_present("erp_responses")
     if answers is not None and (sessions is None or sessions.isEmpty()):
         sessions = ingest.current_records(answers, SESSIONS)
@@ -54,21 +62,32 @@ def _period(spark: SparkSession, args: argparse.Namespace) -> tuple[datetime, da
     return args.start or offered.start_local, args.end or offered.end_local
 
 
+def _pictures(args: argparse.Namespace) -> tuple[str, str | None]:
+    """Where links should lead, and where to read the pictures that are to be embedded."""
+    return args.pictures or args.embed or CATALOG_ROOT, args.embed
+
+
+def _print_requested(spark: SparkSession, args: argparse.Namespace) -> None:
+    queue = ReportQueue(Tables(spark, args.input, args.companies), Archive(spark, args.output))
+    rows = print_requested(queue, args.company, *_pictures(args))
+    print(f"printed {rows.select(*FILED_UNDER).distinct().count()} documents to {args.output}/printed")
+
+
 def _print_and_show(spark: SparkSession, args: argparse.Namespace, rows: DataFrame) -> None:
-    documents = print_documents(rows, Archive(spark, args.output), args.company, args.pictures)
+    documents = print_documents(rows, Archive(spark, args.output), args.company, *_pictures(args))
     rows.orderBy("section_no", "row_no").select("title", "cells").show(truncate=100)
     for document in documents.take(1):
         print(f"printed to {document.path}")
 
 
 def _file_sales(spark: SparkSession, args: argparse.Namespace) -> None:
-    cells = sales_report(spark, args.input, *_period(spark, args), args.output)
+    cells = sales_report(spark, args.input, *_period(spark, args), args.output, args.companies)
     _print_and_show(spark, args, printed_rows(SALES, cells))
 
 
 def _file_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
     locations = [_LOCATIONS[name] for name in args.locations]
-    lines = inventory_report(spark, args.input, args.now, args.output, args.categories, locations)
+    lines = inventory_report(spark, args.input, args.now, args.output, args.categories, locations, args.companies)
     today = local_day(moment(args.now))
     labels = {"month": month_text(today), "report": F.lit(INVENTORY_NAME), "period": day_text(today)}
     _print_and_show(spark, args, printed_rows(INVENTORY, lines.withColumns(labels)))
@@ -76,7 +95,7 @@ def _file_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _file_movement(spark: SparkSession, args: argparse.Namespace) -> None:
     location = _LOCATIONS.get(args.location, args.location)
-    tables = Tables(spark, args.input)
+    tables = Tables(spark, args.input, args.companies)
     tables.report_requests = movement_request(spark, args.product, location, *_period(spark, args), args.now)
     queue = ReportQueue(tables, Archive(spark, args.output))
     request = (decided := queue.decide(MOVEMENT)).first()
@@ -91,7 +110,7 @@ def _print_report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = filed.where((filed["month"] == args.month) & (filed["report"] == args.report))
     if report.isEmpty():
         raise SystemExit(f"no {args.kind} report is filed as {args.report!r} under {args.month!r}")
-    in_order = pages(args.kind, report, args.pictures, args.company).orderBy("section_no", "page_no")
+    in_order = pages(args.kind, report, args.pictures or CATALOG_ROOT, args.company).orderBy("section_no", "page_no")
     in_order.select("html").write.text(args.output)
 
 
@@ -120,6 +139,33 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{model.table}: {rows} rows, {archive.quarantine(model.table).read().count()} set aside")
 
 
+def _load_answers(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = AnswerFiles(Archive(spark, args.output), _MODELS[args.model]).load(args.input).files.read()
+    files.groupBy("status").agg(F.count("*").alias("files"), F.sum("record_count").alias("records")).show()
+
+
+def _write_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = month_ledger(spark, args.input, args.month, args.output)
+    handover = Handover(spark, f"{args.output}/handover/ledger_{args.month:%Y_%m}").publish(rows, formats=[args.format])
+    print(f"written to {handover.folder}/{args.format}")
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+    index = SearchIndex(Archive(spark, args.output))
+    if args.refresh or not index.exists():
+        index.refresh(variant_catalog(spark, args.input))
+    index.search(args.texts).orderBy("search_text", "product", "product_id").show(args.rows, truncate=100)
+
+
+def _index_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    for times in index_file_times(spark, args.input):
+        print(f"{times.folder}: {times.table.read().count()} files")
+
+
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    OrderBuckets(Archive(spark, args.output)).write(Tables(spark, args.input), args.buckets)
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     prepare_exports(Tables(spark, args.input), args.output)
 
@@ -149,9 +195,9 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     queue = command("queue", _run_queue, "file every requested report, resuming after a stop")
-    queue.add_argument("--companies", type=int, nargs="+", help="limit payments and stock to these companies")
     queue.add_argument("--refile", action="store_true", help="also make the filed reports again, with late rows")
 
+    documents = command("documents", _print_requested, "file every requested report afresh and print it")
     sales = command("sales", _file_sales, "file and print the sales report of one period")
     movement = command("movement", _file_movement, "file and print one product's ledger at one location")
     movement.add_argument("product", help="as in the catalog, like 'LC5 (Red)'")
@@ -170,9 +216,22 @@ def _parser() -> argparse.ArgumentParser:
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     for sub in (sales, movement, inventory):
         sub.add_argument("--now", type=datetime.fromisoformat, default=now, help="the UTC time to take as now")
-    for sub in (sales, movement, inventory, printer):
+    for sub in (queue, documents, sales, movement, inventory):
+        sub.add_argument("--companies", type=int, nargs="+", help="limit orders, payments and stock to these companies")
+    for sub in (documents, sales, movement, inventory, printer):
         sub.add_argument("--company", default=COMPANY, help="the name to head every page with")
-        sub.add_argument("--pictures", default=".", help="the address of the picture catalog, for thumbnails")
+        sub.add_argument("--pictures", help="the picture catalog's folder or address, for thumbnails and links")
+        sub.set_defaults(embed=None)
+    for sub in (documents, sales):
+        sub.add_argument("--embed", metavar="FOLDER", help="put the pictures in this folder inside the documents")
+
+    ledger = command("ledger", _write_ledger, "refresh the stored monthly stock changes and write one month's ledger")
+    ledger.add_argument("month", type=lambda text: date.fromisoformat(f"{text}-01"), help="like 2024-03")
+    ledger.add_argument("--format", choices=FORMATS, default="csv")
+    search = command("search", _search, "search the catalog in the index in <output>, building that if need be")
+    search.add_argument("texts", nargs="+", metavar="text")
+    search.add_argument("--refresh", action="store_true", help="first bring the index up to date with the catalog")
+    search.add_argument("--rows", type=int, default=50, help="the most matches to show")
 
     query = command("query", _run_query, "show a ready-made query, or write it given an output", needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `tillbook list`")
@@ -182,6 +241,13 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "add a delivery of till and stock exports to the tables in <output>")
     load.add_argument("delivery", type=int, help="its number; loading the same delivery again changes nothing")
     command("ingest", _ingest, "turn a folder of saved ERP answers (JSON lines) into typed tables")
+    answers = command("answers", _load_answers, "load the new files in a folder of one model's bare JSON answers")
+    answers.add_argument("model", choices=_MODELS)
+    index = commands.add_parser("index", help="note each export file's first and last time, so that periods skip it")
+    index.add_argument("--input", required=True, help="the folder of exports; the index is kept in it")
+    index.set_defaults(run=_index_files)
+    bucket = command("bucket", _bucket, "store the till tables in <output>, bucketed by order")
+    bucket.add_argument("--buckets", type=int, help="default: one per shuffle partition")
     command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
 
     stream = command("stream", _run_stream, "keep a live table from the files landing in <input>/<table>/")
