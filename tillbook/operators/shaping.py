@@ -69,7 +69,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], count: int | None
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than that, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def dealt_out(rows: DataFrame, count: int, per_task: int) -> DataFrame:

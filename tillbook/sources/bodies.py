@@ -28,8 +28,8 @@ def read_hard_bodies(answers: DataFrame, fields: Fields) -> DataFrame:
     def parse(record: Column) -> Column:
         return F.get(F.from_json(F.concat(F.lit("["), record, F.lit("]")), "array<variant>", _WITHOUT_LIMITS), 0)
 
-    hard = answers if answers.isStreaming else answers.hint("rebalance")
-    cut = hard.mapInArrow(second_parse.read_again, f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}")
+    columns = f"{answers.schema.toDDL()}, {second_parse.ADDED_COLUMNS}"
+    cut = answers.hint("rebalance").mapInArrow(second_parse.read_again, columns)
     outlined = cut.withColumn("_parsed", F.to_variant_object(F.array(parse(F.col("outline")))))
     fault = F.when(F.col("outline").isNull(), "malformed")
     return _one_row_per_record(_judged(outlined, answers.columns, fault, F.transform("records", parse)), fields)
@@ -49,22 +49,14 @@ def read_bodies(
 
     The bodies are scanned and parsed once, and the rows are stored. That pass also counts the bodies that it has to
     defer: those of over `largest` bytes, and complete ones that Spark refuses or would round. Only if there are any
-    does `read_deferred` run, on just those. A stream cannot wait for that count, and so looks for them separately.
+    does `read_deferred` run, on just those.
     """
-    judged, is_deferred = _judged_natively(answers, largest), F.col("status") == _DEFERRED
-
-    def deferred_in(rows: DataFrame) -> DataFrame:
-        return rows.where(is_deferred).withColumnRenamed("raw", "body").select(*answers.columns)
-
-    if answers.isStreaming:
-        # Spark would move the filters below the parse, and then parse again above it. It moves none below this.
-        judged = judged.select(F.inline(F.array(F.struct("*"))))
-        ordinary = _one_row_per_record(judged.where(~is_deferred), fields)
-        return ordinary.unionByName(read_deferred(deferred_in(judged), fields))
-    read, deferred = counted_checkpoint(_one_row_per_record(judged, fields), is_deferred)
-    if not deferred:
+    is_deferred = F.col("status") == _DEFERRED
+    read, count = counted_checkpoint(_one_row_per_record(_judged_natively(answers, largest), fields), is_deferred)
+    if not count:
         return read
-    return read.where(~is_deferred).unionByName(checkpoint(read_deferred(deferred_in(read), fields)))
+    deferred = read.where(is_deferred).withColumnRenamed("raw", "body").select(*answers.columns)
+    return read.where(~is_deferred).unionByName(checkpoint(read_deferred(deferred, fields)))
 
 
 def _judged_natively(answers: DataFrame, largest: int | None) -> DataFrame:

@@ -3,8 +3,8 @@
 A range alone cannot tell whether it starts inside a string or a record. So the ranges first tally their quotes and
 brackets, and running sums over those tallies give each range the state at its start. Each then cuts out the records
 that start in it, as a small answer of their own. What remains of the file is its outline, which is judged like any
-other answer and names the pieces that make up its record list. Only tallies and outlines are shuffled, and every
-byte goes through the same parser as that of a small answer.
+other answer and names the pieces that make up its record list. Every byte thus goes through the same parser as
+that of a small answer, in the task that read it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,7 +40,7 @@ def read_in_ranges(files: DataFrame, fields: Fields, range_bytes: int = RANGE_BY
     shares = F.sort_array(F.collect_list(F.struct("_at", F.col("_outline").cast("string").alias("text"))))
     sound = heads.where(is_outline).join(faults, "_path", "left_anti")
     outlines = sound.groupBy("_path").agg(F.array_join(shares["text"], "").alias("body"))
-    outlined = read_bodies(outlines.join(answers, "_path"), lambda offset: [offset.cast("bigint").alias("_at")])
+    outlined = read_bodies(outlines.join(answers, "_path"), lambda offset: [offset.try_cast("bigint").alias("_at")])
 
     in_file, size = Window.partitionBy("_path"), F.col("record_count")
     sizes = heads.where(~is_outline).select("_path", "_at", "record_count")

@@ -26,7 +26,7 @@ NEEDED_FIELDS = {
 }
 
 _DETAILS = ["response_id", "fetched_at", "model"]
-_FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+_FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "maxStringLen": 2**31 - 1}
 
 
 def save_responses(responses: DataFrame, folder: str) -> None:
@@ -46,10 +46,7 @@ def records(responses: DataFrame, fields: Fields, range_bytes: int = RANGE_BYTES
     Ordinary answers are scanned and parsed once. One of many ranges is put in a file and shared among tasks.
     """
     answers = spread(responses.select(*_DETAILS, F.col("method").alias("call"), "body"))
-    if answers.isStreaming:
-        read = read_bodies(answers, fields)
-    else:
-        read = read_bodies(answers, fields, FEWEST_RANGES * range_bytes, partial(_read_deferred, range_bytes))
+    read = read_bodies(answers, fields, FEWEST_RANGES * range_bytes, partial(_read_deferred, range_bytes))
     # A body that fits a row cannot overflow these.
     return read.drop("call").withColumns({name: F.col(name).cast("int") for name in ("record_count", "position")})
 

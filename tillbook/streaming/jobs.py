@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import MONEY, MONEY_SUM, QTY_SUM, money_sum, ratio
 from tillbook.functions.times import local_day, start_of_hour, to_local
+from tillbook.operators.shaping import greatest_per
 from tillbook.retail.ledger import MOVE_ORDER, at_each_end
 from tillbook.retail.orders import not_cancelled, of_known_customers
 from tillbook.retail.payments import made_by, method_sums, with_deposit_sides, with_takings
 from tillbook.settings import LOCAL_ZONE, METHODS, PaymentMethods, Zone
-from tillbook.sources.ingest import latest_copies, parse
+from tillbook.sources.ingest import ORIGIN
 from tillbook.sources.models import QUANTS
-from tillbook.sources.responses import failed_responses
+from tillbook.sources.responses import records
 from tillbook.sources.store import StoredTable
 from tillbook.streaming.upkeep import Journal, Upkeep
 from tillbook.workspace import side_by_side
@@ -126,9 +127,20 @@ def unsettled_orders(
 
 
 def current_stock(responses: DataFrame, upkeep: Upkeep) -> StoredTable:
-    """The latest fetched copy of every stock row. Failed answers go to the journal `failed_responses`."""
-    failed = failed_responses(responses).dropDuplicates(["response_id"])
-    latest = latest_copies(parse(responses, QUANTS), QUANTS)
+    """The latest fetched copy of every stock row. Failed answers go to the journal `failed_responses`.
+
+    Each batch is parsed once, as a table, into a journal that the streams for these two follow.
+    """
+    has_failed, is_stock = F.col("status") != "ok", F.col(QUANTS.key).isNotNull()
+
+    def parse_batch(batch: DataFrame) -> DataFrame:
+        read = records(batch, lambda record: QUANTS.columns(F.when(F.col("model") == QUANTS.name, record)))
+        return read.where(has_failed | is_stock)
+
+    parsed = upkeep.relay("parsed_responses", responses, parse_batch)
+    failed = parsed.follow().where(has_failed)
+    failed = _first_copies(failed, "response_id", "fetched_at", "model", "status", "error_message", "raw")
+    latest = greatest_per(parsed.follow().where(is_stock).select(*ORIGIN, *QUANTS.fields), [QUANTS.key], ORIGIN)
     stock, _ = side_by_side(
         responses.sparkSession,
         partial(upkeep.update, "current_stock", latest, key=[QUANTS.key]),

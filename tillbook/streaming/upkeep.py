@@ -1,7 +1,7 @@
 """Running streams into the tables of an archive, exactly once."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +84,17 @@ class Upkeep:
         self._start(name, rows.writeStream.outputMode("append").format("parquet").option("path", folder))
         return Journal(self.archive.spark, folder, rows.schema)
 
+    def relay(self, name: str, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Journal:
+        """Add what a batch job makes of each batch to `journals/<name>`, for other streams to follow.
+
+        After a stop a batch may be added twice, so this suits only followers that a repeated row does no harm.
+        """
+        spark, folder = self.archive.spark, f"{self.archive.folder}/journals/{name}"
+        of_nothing = step(spark.createDataFrame([], rows.schema).limit(0))
+        of_nothing.write.parquet(folder, mode="ignore")
+        self._start(name, rows.writeStream.foreachBatch(lambda batch, _: step(batch).write.parquet(folder, "append")))
+        return Journal(spark, folder, of_nothing.schema)
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         spark = self.archive.spark
         partitions = self.state_partitions or spark.conf.get("spark.sql.shuffle.partitions", None)
