@@ -60,10 +60,13 @@ def list_files(spark: SparkSession, root: str, page: int = PAGE) -> DataFrame:
     return checkpoint(described.union(stack(*levels).where(~is_folder & ~lacks_details).drop("is_folder")))
 
 
-def with_content(rows: DataFrame, path: Column, *, must_exist: bool = True) -> DataFrame:
-    """Add as `content` the bytes of the file at each row's `path`; null if it need not exist and cannot be opened."""
+def with_content(rows: DataFrame, path: Column, *, must_exist: bool = True, most: int | None = None) -> DataFrame:
+    """Add as `content` the bytes of the file at each row's `path`, or the first `most` of them.
+
+    It is null if the file need not exist and cannot be opened.
+    """
     located, columns = rows.withColumn("_file", path), f"{rows.schema.toDDL()}, content binary"
-    return expand_rows(located, lambda row: [{"content": read_file(row["_file"], must_exist)}], columns)
+    return expand_rows(located, lambda row: [{"content": read_file(row["_file"], must_exist, most)}], columns)
 
 
 def with_lines(rows: DataFrame, path: Column) -> DataFrame:

@@ -63,8 +63,8 @@ def _details(path: str, found: FileInfo) -> dict:
     return {"path": path, "size_bytes": found.size, "modified_at": found.mtime_ns and found.mtime_ns // 1000}
 
 
-def read_file(path: str, must_exist: bool = True) -> bytes | None:
-    """A file's bytes; None if it need not exist and cannot be opened."""
+def read_file(path: str, must_exist: bool = True, most: int | None = None) -> bytes | None:
+    """A file's bytes, or the first `most` of them; None if it need not exist and cannot be opened."""
     store, name = open_store(path)
     try:
         file = store.open_input_file(name)
@@ -73,7 +73,7 @@ def read_file(path: str, must_exist: bool = True) -> bytes | None:
             raise
         return None
     with file:
-        return file.read()
+        return file.read(most)
 
 
 def read_lines(path: str) -> Iterator[bytes]:
