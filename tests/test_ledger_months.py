@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows
+from tillbook import cli
 from tillbook.folders import Commits
 from tillbook.retail.ledger import stock_ledger
 from tillbook.retail.ledger_months import LedgerMonths
@@ -63,6 +64,19 @@ def test_a_ledger_from_the_store_equals_that_from_all_moves(spark, awkward_dir,
     assert_same_rows(months.ledger(tables.stock_moves, tables.stock_quants, start, end, products).collect(), expected)
 
 
+def test_loading_a_delivery_refreshes_its_months_whenever_its_moves_were_synced(spark, archive, tmp_path):
+    def load(number: int, moves: list[dict]) -> None:
+        delivered = made_up.write_tables(tmp_path / str(number), stock_moves=moves)
+        cli.main(["load", str(number), "--input", delivered, "--output", archive.folder])
+
+    load(1, ON_TIME)
+    months = LedgerMonths(archive)
+    months.refresh(Tables(spark, archive.folder).stock_moves)
+    load(2, [*ON_TIME, dict(ts="2024-01-20", qty=4, synced_at="2024-01-20")])
+    stored = months.table.read().select("month", "net_change", "run_no")
+    assert sorted(stored.collect()) == [(JANUARY, 6, 2), (FEBRUARY, -2, 1), (MARCH, -3, 1)]
+
+
 def test_an_old_month_s_ledger_opens_no_move_of_another_month(spark, archive, tmp_path):
     exports = made_up.write_tables(tmp_path / "exports", stock_moves=ON_TIME, stock_quants=[dict(quantity=7)])
     prepare_exports(Tables(spark, exports), str(tmp_path / "days"))

@@ -20,10 +20,11 @@ from tillbook.reports.markup import CATALOG_ROOT
 from tillbook.reports.printing import pages, print_documents, printed_rows
 from tillbook.reports.queue import ReportQueue
 from tillbook.reports.requests import INVENTORY, KINDS, MOVEMENT, SALES, movement_request
+from tillbook.retail.ledger_months import LedgerMonths
 from tillbook.retail.search_index import SearchIndex
 from tillbook.retail.sessions import default_period
 from tillbook.session import build_session
-from tillbook.settings import SHOP, WAREHOUSE
+from tillbook.settings import SHOP, WAREHOUSE, Period
 from tillbook.sources import ingest
 from tillbook.sources.answer_files import AnswerFiles
 from tillbook.sources.handover import FORMATS, Handover
@@ -95,8 +96,9 @@ def _file_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _file_movement(spark: SparkSession, args: argparse.Namespace) -> None:
     location = _LOCATIONS.get(args.location, args.location)
-    tables = Tables(spark, args.input, args.companies)
-    tables.report_requests = movement_request(spark, args.product, location, *_period(spark, args), args.now)
+    start, end = _period(spark, args)
+    tables = Tables(spark, args.input, args.companies, Period.since(start.date()))
+    tables.report_requests = movement_request(spark, args.product, location, start, end, args.now)
     queue = ReportQueue(tables, Archive(spark, args.output))
     request = (decided := queue.decide(MOVEMENT)).first()
     if request.outcome != "filed":
@@ -115,8 +117,10 @@ def _print_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Archive(spark, args.output)
-    load_delivery(Tables(spark, args.input), args.delivery, store)
+    delivered, store = Tables(spark, args.input), Archive(spark, args.output)
+    load_delivery(delivered, args.delivery, store)
+    if (months := LedgerMonths(store)).table.exists():
+        months.refresh(Tables(spark, args.output).stock_moves, delivery=delivered.stock_moves)
     load_log(store).read().where(F.col("delivery") == args.delivery).orderBy("table_name", "month").show(100)
 
 

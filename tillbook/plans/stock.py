@@ -1,7 +1,7 @@
 """Queries on current stock and its moves."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,7 @@ def stock_ledger(
     products: Sequence[int] | None = None,
 ) -> DataFrame:
     """In, out and balance of every product in shop and warehouse, worked backwards from current stock."""
-    tables = Tables(spark, data_dir, period=start and Period(datetime.combine(start, time.min), datetime.max))
+    tables = Tables(spark, data_dir, period=start and Period.since(start))
     return ledger.stock_ledger(
         tables.stock_moves, tables.stock_quants, start, end, locations=locations, products=products
     )

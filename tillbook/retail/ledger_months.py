@@ -41,12 +41,15 @@ class LedgerMonths:
     def __init__(self, archive: Archive):
         self.table = archive.table("ledger_months", key=["month"], partition_by=["month"])
 
-    def refresh(self, moves: DataFrame, arrived_since: datetime | None = None) -> list[date]:
+    def refresh(
+        self, moves: DataFrame, arrived_since: datetime | None = None, delivery: DataFrame | None = None
+    ) -> list[date]:
         """Bring the store up to date, and give the months that changed. The first run stores all of them.
 
         A later run sums again each month with a move that arrived since the given time, or else since the last
-        arrival stored. The months that then differ are replaced in one step under the next `run_no`, and all others
-        stay as written. Repeating a run, also after a stop, therefore changes nothing.
+        arrival stored. Given the `delivery` that brought the new moves, it takes that one's months instead, and
+        need not search the history. The months that then differ are replaced in one step under the next `run_no`,
+        and all others stay as written. Repeating a run, also after a stop, therefore changes nothing.
         """
         moves = touching(moves, LOCATIONS).where(F.col("state") == "done")
         if not self.table.exists():
@@ -55,8 +58,9 @@ class LedgerMonths:
 
         stored = self.table.read()
         last_run, last_arrival = stored.agg(F.max("run_no"), F.max("last_arrival")).first()
-        arrivals = moves.where(F.col("synced_at") >= moment(arrived_since or last_arrival or datetime.min))
-        if not (touched := _months_in(arrivals, _month())):
+        if delivery is None:
+            delivery = moves.where(F.col("synced_at") >= moment(arrived_since or last_arrival or datetime.min))
+        if not (touched := _months_in(delivery, _month())):
             return []
         nearby = during(moves, whole_months(touched[0], touched[-1]), include_end=False)
         summed = checkpoint(_monthly_changes(nearby.where(_month().isin(touched))))

@@ -1,7 +1,7 @@
 """The retailer's conventions. Functions take them as parameters; these are the defaults."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 # A fixed offset from UTC, or a zone name such as "Europe/London".
@@ -77,3 +77,8 @@ class Period:
         """The period between two readings of the shop's clock."""
         clock = ZoneInfo(zone) if isinstance(zone, str) else timezone(zone)
         return cls(start - clock.utcoffset(start), end - clock.utcoffset(end))
+
+    @classmethod
+    def since(cls, day: date) -> "Period":
+        """From the start of a UTC day on, without end."""
+        return cls(datetime(day.year, day.month, day.day), datetime.max)

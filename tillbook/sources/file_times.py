@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.folders import literally
 from tillbook.functions.times import moment
+from tillbook.operators.shaping import stack
 from tillbook.settings import Period
 from tillbook.sources.store import StoredTable
 
@@ -27,11 +28,13 @@ class FileTimes:
 
     def refresh(self) -> None:
         """Read the times in the files that are new or have changed, and forget the files that are gone."""
-        if not self.table.exists():
-            self.table.replace_all(_times_in(self.spark.read.parquet(literally(self.folder))))
-        elif unknown := self._open(self._listing().join(self.table.read(), _FILE, "left_anti")):
-            still_there = self.table.read().join(self._listing(), _FILE, "left_semi")
-            self.table.replace_all(still_there.unionByName(_times_in(unknown)))
+        if self.table.exists():
+            listing, known = self._listing(), self.table.read()
+            kept = [known.join(listing, _FILE, "left_semi")]
+            unknown = self._open(listing.join(known, _FILE, "left_anti"))
+        else:
+            kept, unknown = [], self.spark.read.parquet(literally(self.folder))
+        self.table.replace_all(stack(*kept) if unknown is None else stack(*kept, _times_in(unknown)))
 
     def overlapping(self, period: Period) -> DataFrame | None:
         """All rows of the files that may hold a time within the period, ends included; None if no file may."""
@@ -40,12 +43,11 @@ class FileTimes:
 
     def _listing(self) -> DataFrame:
         """The files that a Parquet read of the folder would take. None of them is opened."""
-        reader = self.spark.read.format("binaryFile")
-        return reader.load(literally(self.folder)).select("path", *_FROM_METADATA)
+        return self.spark.read.format("binaryFile").load(literally(self.folder)).select("path", *_FROM_METADATA)
 
     def _open(self, files: DataFrame) -> DataFrame | None:
         # Spark plans a scan from a list of its files on the driver, so this one is no longer than its own.
-        paths = [literally(file.path) for file in files.select("path").toLocalIterator()]
+        paths = [literally(file.path) for file in files.select("path").collect()]
         return self.spark.read.option("basePath", self.folder).parquet(*paths) if paths else None
 
 

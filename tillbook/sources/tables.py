@@ -81,9 +81,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, period: Period | N
 
 
 def index_file_times(spark: SparkSession, data_dir: str) -> list[FileTimes]:
-    """Make or refresh the index of each timed table that is a folder of files."""
+    """Make or refresh the index of each timed table that is a folder of raw files."""
     indexes = [FileTimes(spark, data_dir, name) for name in TIMED_TABLES]
-    if indexes := [times for times in indexes if is_folder(spark, times.folder)]:
+    if indexes := [x for x in indexes if is_folder(spark, x.folder) and not Commits(spark, x.folder).versions()]:
         side_by_side(spark, *(times.refresh for times in indexes))
     return indexes
 
