@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, de-duplicate, decontaminate and weigh.
 
 Each stage takes what the one before it kept. All but the last return the columns they were given. A null text
-counts as empty, other nulls and further columns pass through, and no documents give no rows.
+counts as empty, a very long one is worked on whole, and no documents give no rows. Other nulls and further columns
+pass through, except for the columns that a stage says it sets.
 
 Run it as `python corpus_pipeline.py <input folder> <new output folder>`, or the same with `spark-submit`.
 """
@@ -23,7 +24,10 @@ from tillbook.workspace import discard, discarding_checkpoints
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the labelled ones, rejects."""
+    """Drop the documents that a classifier, trained on the labelled ones, rejects.
+
+    A score on the threshold is accepted, and repeated rows fare alike.
+    """
     return drop_poor_quality(docs, trained_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
@@ -33,17 +37,23 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that occur twice, drop the documents that this empties, and recount `n_chars`."""
+    """Cut out long passages that occur twice, drop the documents that this empties, and set `n_chars`.
+
+    No occurrence is preferred, so repeated rows that are long enough cut each other out.
+    """
     return without_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth of their words or more from the benchmark."""
+    """Drop the documents that have a twentieth of their words or more from the benchmark, with all their repeats."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source to its weight: one row per `copy` of a document."""
+    """Repeat or thin each source to its weight: one row per `copy` of a document.
+
+    This also sets `size`, `source_size`, `target` and `copies`. Repeated rows each count, and get as many copies.
+    """
     return mix_sources(docs, rotating_weights(SOURCE_WEIGHTS))
 
 
