@@ -1,6 +1,9 @@
+import random
+import struct
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
@@ -28,6 +31,26 @@ def test_documents_are_taken_floor_of_the_rate_times_and_once_more_by_lot(spark)
     assert sorted(mix_sources(docs.repartition(5), weights, budget=1, max_rate=5).collect()) == sorted(mixed)
 
 
+def test_targets_and_copies_match_plain_python(spark):
+    draw, names = random.Random(0), ["B", "a", "b", "c", "é", None]
+    sources = draw.choices(names, [1, 30, 4, 9, 2, 20], k=400)
+    texts = ["w " * draw.randrange(50) for _ in sources]
+    sizes = {name: sum(len(text) // 2 for text, source in zip(texts, sources) if source == name) for name in names}
+    weights, full = dict(zip(names, [3, 1, 2] * 2)), set()
+    for _ in names:
+        left = 1.5 * sum(sizes.values()) - sum(2 * sizes[name] for name in full)
+        share = left / sum(weights[name] for name in names if name not in full)
+        full |= {name for name in names if weights[name] * share > 2 * sizes[name]}
+    assert 1 < len(full) < len(names)
+
+    for row in plan_mix(documents(spark, texts, sources=sources), rotating_weights([3, 1, 2])).collect():
+        lot, target = 42, min(weights[row.source] * share, 2 * sizes[row.source])
+        for part in (struct.pack("<i", 0), struct.pack("<q", row.doc_id), row.text.encode()):
+            lot = xxhash.xxh64_intdigest(part, lot)
+        whole, fraction = divmod(target / sizes[row.source], 1)
+        assert (row.target, row.copies) == (pytest.approx(target), whole + (lot / 2**64 < fraction))
+
+
 def test_odd_and_repeated_rows_and_clashing_columns(spark):
     texts, sources = [None, "", "a b", "a b", "w " * 100_000], ["none", "some", "some", "some", "some"]
     planned = plan_mix(documents(spark, texts, [1, None, 3, 3, 4], sources), rotating_weights([1]), budget=3).collect()

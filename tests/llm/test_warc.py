@@ -1,6 +1,8 @@
 """The pages and the damaged archives here are made up for the tests."""
 
+import base64
 import gzip
+import hashlib
 import io
 import random
 
@@ -70,6 +72,18 @@ def test_odd_pages_make_the_round_trip_through_several_archives(spark, tmp_path)
     assert records[51].payload == b""
 
 
+def test_the_index_matches_plain_python(spark, tmp_path):
+    draw = random.Random(0)
+    pages = dict(zip(draw.sample(range(-50, 500), 120), draw.choices([*ODD_TEXTS, *map(str, range(40))], k=120)))
+    expected = []
+    for page_id, html in sorted(pages.items()):
+        payload, first = (html or "").encode(), min(key for key in pages if (pages[key] or "") == (html or ""))
+        kind = ("response", None) if page_id == first else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    archives = write_warc(pages_of(spark, [(key, "u", html) for key, html in pages.items()]), str(tmp_path / "new"))
+    assert sorted(index_pages(read_warc(archives)).drop("path", "offset").collect()) == expected
+
+
 def test_payloads_below_the_threshold_are_always_stored(spark, tmp_path):
     pages = pages_of(spark, [(1, "u", "abc"), (2, "u", "abc"), (4, "u", "abcd"), (3, "u", "abcd")])
     index = index_pages(read_warc(write_warc(pages, str(tmp_path / "new"), min_revisit_bytes=4)))
