@@ -3,12 +3,13 @@
 By the triangle inequality, two fingerprints are at least as far apart as their distances to any reference
 fingerprint differ. A table of distances to many such pivots therefore discards most pairs unseen, and only the
 survivors are verified. So that no task sees more than a bounded number of fingerprints at once, they are first
-dealt into cells that agree on some of their bits, in such a way that every near pair shares a cell.
+dealt into cells that agree on some of their bits, in such a way that every near pair shares a cell. The cells are
+as coarse as that allows, and only a crowded one is split further.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from tillbook.operators.joins import lookup
 HASH_SEED = 42
 PIVOTS = 32
 
-_AGREEING_BLOCKS = 3
 _ROWS_PER_TASK = 200_000
 
 
@@ -60,7 +60,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, cell_limit: int =
     Links that others already imply are left out, so a dense group gives about as many links as it has
     members, and every near pair is still connected. A cell of over `cell_limit` members is split on more bits.
     """
-    masks = _finer_masks(0, max_distance, _AGREEING_BLOCKS)
+    masks = _finer_masks(0, max_distance)
     members = fingerprints.select(F.explode(_longs(masks)).alias("mask"), "fingerprint")
     size = fingerprints.count() * len(masks)
     links = []
@@ -73,7 +73,7 @@ def near_links(fingerprints: DataFrame, max_distance: int = 3, cell_limit: int =
         links.append(_link_within_cells(roomy, size, max_distance))
         if not crowds:
             break
-        finer = {mask: _finer_masks(mask, max_distance, 1) for mask in crowds}
+        finer = {mask: _finer_masks(mask, max_distance) for mask in crowds}
         finer_of = F.map_from_arrays(_longs(list(finer)), F.array(*map(_longs, finer.values())))
         in_crowds = stage(members.join(crowded, ["mask", "bits"], "left_semi"))
         members = in_crowds.select(F.explode(finer_of[F.col("mask")]).alias("mask"), "fingerprint").distinct()
@@ -91,12 +91,11 @@ def _longs(values: list[int]) -> Column:
     return F.lit(np.array(values, np.int64))
 
 
-def _finer_masks(mask: int, max_distance: int, agreeing: int) -> list[int]:
-    """Cut the bits outside `mask` into blocks, of which a near pair must have `agreeing` in common."""
+def _finer_masks(mask: int, max_distance: int) -> list[int]:
+    """Cut the bits outside `mask` into so many blocks that a near pair must have one in common."""
     free = [bit for bit in range(64) if not mask >> bit & 1]
-    count = max_distance + agreeing
-    blocks = [sum(1 << bit for bit in free[block::count]) for block in range(count)]
-    unsigned = {(mask | sum(chosen)) % 2**64 for chosen in combinations(blocks, agreeing)}
+    count = max_distance + 1
+    unsigned = {(mask | sum(1 << bit for bit in free[block::count])) % 2**64 for block in range(count)}
     return sorted(value - 2**64 * (value >> 63) for value in unsigned)
 
 
