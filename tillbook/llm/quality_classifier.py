@@ -8,6 +8,7 @@ variances (Friedman 1989), and is factored once.
 import io
 import math
 import string
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.staging import BROADCAST_ROWS, stage
-from tillbook.llm.texts import per_text, pieces_of, window_hashes, word_hashes
+from tillbook.llm.texts import per_text, pieces_of, window_hashes
 from tillbook.llm.vectors import runs
 
 _BYTE_CLASSES = {
@@ -38,14 +39,15 @@ FEATURES += tuple(_BYTE_CLASSES)
 
 def text_statistics(data: bytes) -> np.ndarray:
     """The `FEATURES` of a UTF-8 text. Sizes are taken as logarithms and shares as arcsine roots, to be near normal."""
-    word_bytes, short_words, byte_counts = 0, 0, 0
+    hashes, word_bytes, short_words, byte_counts = array("Q"), 0, 0, 0
     for piece in pieces_of(data):
-        lengths = np.fromiter(map(len, piece.split()), np.int64)
+        lengths = np.fromiter(map(len, found := piece.split()), np.int64, len(found))
+        hashes.fromlist([*map(xxhash.xxh64_intdigest, found)])
         word_bytes += lengths.sum()
         short_words += np.count_nonzero(lengths <= 3)
         byte_counts += np.bincount(np.frombuffer(piece, np.uint8), minlength=256)
     lines = np.fromiter(map(xxhash.xxh64_intdigest, filter(None, map(bytes.strip, io.BytesIO(data)))), np.uint64)
-    words = word_hashes(data)
+    words = np.frombuffer(hashes, np.uint64)
     repeated_pairs, n_words = _repeats(window_hashes(words, 2)), max(len(words), 1)
     words.sort()
     _, counts = runs(words)
