@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -74,6 +74,40 @@ def test_without_repeats_the_seating_is_forced_and_the_score_can_be_worked_by_ha
     assert 10 ** found[1].score == pytest.approx((0.5 + 1.5 * known) / 2 * (1.5 * unknown / 2) * known)
 
 
+def test_the_scores_are_those_of_one_of_all_possible_seatings(spark):
+    training, probes = ["a a a a b a b", "a b", "b a a"], ["a", "b", "a a", "a b", "b b", "b a zz", ""]
+    model = PitmanYor(discount=0.5, strength=1, parent_discount=0.4, parent_strength=2, burn_in=1, samples=1)
+    found = by_id(score_with_pitman_yor(documents(spark, probes + training), F.col("doc_id") >= len(probes), model))
+    customers = Counter(pair for text in training for pair in pairwise(["end", *text.split(), "end"]))
+
+    def seatings(dishes: Counter) -> list[Counter]:
+        return [Counter(dict(zip(dishes, tables))) for tables in product(*(range(1, c + 1) for c in dishes.values()))]
+
+    def predicted(dish, seated: Counter, tables: Counter, discount: float, strength: float, base: float) -> float:
+        mass = seated[dish] - discount * tables[dish] + (strength + discount * tables.total()) * base
+        return mass / (strength + seated.total())
+
+    def after(context: str, pairs: Counter) -> Counter:
+        return Counter({word: count for (before, word), count in pairs.items() if before == context})
+
+    def score(text: str, tables: Counter, sent: Counter, parent_tables: Counter) -> float:
+        total = 0.0
+        for context, word in pairwise(["end", *text.split(), "end"]):
+            base = predicted(word, sent, parent_tables, model.parent_discount, model.parent_strength, 1 / 4)
+            own = after(context, customers), after(context, tables)
+            total += math.log10(predicted(word, *own, model.discount, model.strength, base))
+        return total
+
+    possible = [
+        [score(text, tables, sent, parent_tables) for text in probes]
+        for tables in seatings(customers)
+        for sent in [Counter(word for _, word in tables.elements())]
+        for parent_tables in seatings(sent)
+    ]
+    distance = np.abs(np.array(possible) - [found[doc_id].score for doc_id in range(len(probes))]).max(axis=1)
+    assert len(possible) > 1000 and np.count_nonzero(distance < 1e-9) == 1
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     training = [""] * 700 + ["a"] * 300 + ["b", "a b", "b b", "b"]
     probes = [" ".join(words) for length in range(7) for words in product(["a", "b", "unseen"], repeat=length)]
