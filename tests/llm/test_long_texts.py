@@ -3,12 +3,21 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import documents, prose, repetitive_texts
+from tests.llm.corpus import prose, repetitive_texts
 from tillbook.llm import kneser_ney, quality_rules, simhash, texts
 from tillbook.llm.quality_classifier import text_statistics
 
+# Made-up log probabilities for the n-grams of a text, in order of appearance.
+LOGS = -np.random.default_rng(0).random((1 << 18, 2))
+
+
+def probability(data: bytes) -> float:
+    rows = pa.record_batch({"language": [0], "trained": [True], "text": [data]})
+    return kneser_ney._sum_per_text(kneser_ney.KneserNey(), rows, LOGS)[0]
+
 
 @pytest.fixture(scope="module")
 def measures(spark) -> dict:
@@ -18,7 +27,7 @@ def measures(spark) -> dict:
             "fingerprint": simhash.fingerprint("text"),
             "statistics": text_statistics,
             "figures": lambda data: quality_rules._figures(data, 5),
-            "probability": kneser_ney.train_kneser_ney(documents(spark, [prose(1, 500)])).score,
+            "probability": probability,
         }
 
 

@@ -1,164 +1,244 @@
-"""A character n-gram model with modified Kneser-Ney smoothing (Chen and Goodman 1998), counted by Spark.
+"""An n-gram model per language with modified Kneser-Ney smoothing (Chen and Goodman 1998), counted by Spark.
 
-UTF-8 bytes are folded into 64 symbols, so there are at most 64 ** 4 n-grams however large the corpus is. That bound
-lets every n-gram of every document be counted, none be pruned, and the model still be sent to all executors: as
-sorted arrays of hashes beside their log probabilities, it never passes 140 MB.
+The language is the oldest symbol of every context. A large language is thus predicted by its own counts, and a rare
+one backs off to the model of the whole corpus. Every n-gram is counted and none is pruned.
+
+The model is never gathered in one place. The n-grams of each length are dealt into buckets by hash, and a bucket
+stores its share as an array of sorted hashes beside their counts. Counts flow from the longest n-grams to the shortest,
+and probabilities flow back. A sender names each n-gram or context once, so a frequent one burdens no task.
 """
 
-import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from itertools import chain
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.parcels import ROWS, Exchange, Inbox, Kind, Mail, gather, keep, rows_parcel
 from tillbook.llm.staging import stage
-from tillbook.llm.texts import or_empty
-from tillbook.llm.vectors import find
-
-ORDER = 4
-SYMBOLS = 64
-
-# The bytes that share a symbol, from symbol 1 on. Symbol 0 is the edge of a text; the last takes all other bytes.
-_ALPHABET = [
-    *(letter.encode() for letter in string.ascii_lowercase),
-    *(string.ascii_uppercase.encode(), string.digits.encode(), b" \t", b"\n\r"),
-    *(b".", b",;:", b"!?", b"'\"`", b"-_", b"()[]{}<>", b"|/\\", b"#$%&*+=@^~"),
-    *(bytes(range(0x80 + rest, 0xC0, 16)) for rest in range(16)),
-    *(bytes(range(0xC0 + rest, 0x100, 8)) for rest in range(8)),
-]
-_SYMBOL_OF = bytes(
-    next((symbol for symbol, members in enumerate(_ALPHABET, 1) if byte in members), SYMBOLS - 1) for byte in range(256)
-)
-# For counts of 1, 2 and more, where an order has too few rare n-grams to estimate its own.
+from tillbook.llm.texts import or_empty, pieces_of, window_hashes, word_hashes
+from tillbook.llm.vectors import bucket_of, offsets_of, ranges, scramble, sum_by
+from tillbook.operators.shaping import stack
+from tillbook.workspace import discard
+
+_GRAMS = Kind("grams", symbols=np.uint64, count=np.int64)
+_ASKED = Kind("asked", bucket=np.int32)
+_TABLE = Kind("table", hash=np.uint64, count=np.int64)
+# For each n-gram of a table the place of its context and of its suffix, and the buckets that know those.
+_LINKS = Kind("links", context=np.int32, context_bucket=np.int32, suffix=np.int32, suffix_bucket=np.int32)
+# The followers of a context: their total count, and how many of them have a count of 1, of 2 and of more.
+_CONTEXTS = Kind("contexts", hash=np.uint64, followers=np.int64)
+_FOLLOWERS = Kind("followers", followers=np.int64)
+# Addressed to a count from 1 to 5, and weighing as much as there are n-grams with it; 5 stands for all higher ones.
+_SPECTRUM = Kind("spectrum")
+# Two log10 probabilities: by all counts, and with one occurrence of the n-gram left out.
+_ESTIMATES = Kind("estimates", logs=np.float32)
+
+# The start and the end of a text. No code point has this number.
+_EDGE = np.array([0x110000], np.uint64)
+# For counts of 1, 2 and more, where a length has too few rare n-grams to estimate its own.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-_COUNTED_AT_ONCE = 1 << 21
-
-
-def ngrams(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
-    """The n-gram that ends at each byte of a text and at its end, or a range of those, as numbers in base `SYMBOLS`."""
-    stop, first = len(data) + 1 if stop is None else stop, start + 1 - ORDER
-    folded = bytes(max(-first, 0)) + data[max(first, 0) : stop].translate(_SYMBOL_OF) + bytes(stop > len(data))
-    symbols = np.frombuffer(folded, np.uint8)
-    grams = symbols[: 1 - ORDER].astype(np.uint32)
-    for step in range(1, ORDER):
-        grams = grams * SYMBOLS + symbols[step : step + len(grams)]
-    return grams
-
-
-def _counted_ngrams(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct n-grams with their counts, for one bounded stretch of the texts after another."""
-    waiting, size = [], 0
-    for data in texts:
-        for start in range(0, len(data) + 1, _COUNTED_AT_ONCE):
-            waiting.append(ngrams(data, start, start + _COUNTED_AT_ONCE))
-            if (size := size + len(waiting[-1])) >= _COUNTED_AT_ONCE:
-                yield np.unique(np.concatenate(waiting), return_counts=True)
-                waiting, size = [], 0
-    if waiting:
-        yield np.unique(np.concatenate(waiting), return_counts=True)
-
-
-class SortedHashes(NamedTuple):
-    """A value per n-gram, found by binary search for its hash, which is one-to-one."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @staticmethod
-    def hash(grams: np.ndarray) -> np.ndarray:
-        return grams.astype(np.uint32) * np.uint32(0x9E3779B1)
-
-    @classmethod
-    def of(cls, grams: np.ndarray, values: np.ndarray) -> "SortedHashes":
-        keys, first = np.unique(cls.hash(grams), return_index=True)
-        return cls(keys, values[first].astype(np.float32))
-
-    def get(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which n-grams are known, and each one's value, or else 0."""
-        found, at = find(self.keys, self.hash(grams))
-        values = np.zeros(len(grams))
-        values[found] = self.values[at]
-        return found, values
+_COUNTED_AT_ONCE = 1 << 18
+_GRAMS_PER_BUCKET = 1 << 19
+# The texts meet their probabilities in this many turns, so that only part of them is in a shuffle at a time.
+_TURNS = 4
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """For each order from 1, the log10 probabilities of seen n-grams and the log10 back-off weights of contexts."""
-
-    probabilities: tuple[SortedHashes, ...] = ()
-    backoffs: tuple[SortedHashes, ...] = ()
-
-    def log_probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        if order == 0:
-            return np.full(len(grams), -np.log10(SYMBOLS))
-        seen, values = self.probabilities[order - 1].get(grams)
-        if len(unseen := grams[~seen]):
-            _, backoff = self.backoffs[order - 1].get(unseen // SYMBOLS)
-            values[~seen] = backoff + self.log_probabilities(unseen % SYMBOLS ** (order - 1), order - 1)
-        return values
-
-    def score(self, data: bytes) -> float:
-        """The log10 probability of a whole text, its end included."""
-        return sum(self.log_probabilities(grams) @ counts for grams, counts in _counted_ngrams([data]))
-
-    def broadcast_score(self, spark: SparkSession) -> Callable[[bytes], float]:
-        """`score` for use in tasks. Only the bare arrays are broadcast, which any executor can unpack."""
-        arrays = spark.sparkContext.broadcast([tuple(table) for table in (*self.probabilities, *self.backoffs)])
-
-        def score(data: bytes) -> float:
-            tables = tuple(map(SortedHashes._make, arrays.value))
-            return KneserNey(tables[:ORDER], tables[ORDER:]).score(data)
-
-        return score
-
-
-def train_kneser_ney(docs: DataFrame) -> KneserNey:
-    """Estimate the interpolated model from all whole texts. No documents give the uniform distribution."""
-    counts = stage(_adjusted_counts(docs))
-    rare = counts.where("count <= 4").groupBy("order", "count").agg(F.count("*"))
-    spectrum = {(order, count): grams for order, count, grams in rare.collect()}
-    discounts = [_discounts(*(spectrum.get((n + 1, count), 0) for count in (1, 2, 3, 4))) for n in range(ORDER)]
-
-    discount = F.lit(discounts)[F.col("order") - 1][F.least("count", F.lit(3)).cast("int") - 1]
-    same_context = Window.partitionBy("order", F.floor(F.col("gram") / SYMBOLS))
-    total = F.sum("count").over(same_context)
-    estimates = counts.select(
-        F.col("order").cast("byte"),
-        "gram",
-        ((F.col("count") - discount) / total).cast("float").alias("own"),
-        (F.sum(discount).over(same_context) / total).cast("float").alias("backoff"),
-    ).toArrow()
-
-    model = KneserNey()
-    orders, *columns = (column.to_numpy() for column in estimates.columns)
-    for order in range(1, ORDER + 1):
-        grams, own, backoff = (column[orders == order] for column in columns)
-        shorter = 10 ** model.log_probabilities(grams % SYMBOLS ** (order - 1), order - 1)
-        model = KneserNey(
-            (*model.probabilities, SortedHashes.of(grams, np.log10(own + backoff * shorter))),
-            (*model.backoffs, SortedHashes.of(grams // SYMBOLS, np.log10(backoff))),
-        )
-    return model
-
-
-def _adjusted_counts(docs: DataFrame) -> DataFrame:
-    """`order`, `gram` and `count`: occurrences at the highest order, and distinct left neighbours below it."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for grams, counts in _counted_ngrams(text.as_py() for batch in batches for text in batch["text"]):
-            yield pa.record_batch({"gram": grams.astype(np.int32), "count": counts})
-
-    counted = docs.select(or_empty("text").cast("binary").alias("text")).mapInArrow(count, "gram int, count long")
-    level = stage(counted.groupBy("gram").agg(F.sum("count").alias("count")))
-    levels = level.withColumn("order", F.lit(ORDER))
-    for order in range(ORDER - 1, 0, -1):
-        level = level.groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).count()
-        levels = levels.unionByName(level.withColumn("order", F.lit(order)))
-    return levels
+    """N-grams of `order` code points, or of as many words. Words and n-grams are told apart by 64-bit hashes.
+
+    Characters judge spelling, and their n-grams are few. Words also judge word order, but shuffle several times the
+    corpus, and copies of a text predict each other almost perfectly, so remove near copies first.
+    """
+
+    unit: Literal["char", "word"] = "char"
+    order: int = 4
+
+    def __post_init__(self):
+        if self.unit not in ("char", "word") or self.order < 1:
+            raise ValueError("the unit is 'char' or 'word', and the order is at least 1")
+
+    def symbols(self, data: bytes) -> np.ndarray:
+        if self.unit == "word":
+            return word_hashes(data)
+        return np.frombuffer(data.decode(errors="replace").encode("utf-32-le"), "<u4")
+
+
+class _Level(NamedTuple):
+    """The n-grams of one `width`. Only the widest start with a language."""
+
+    width: int
+    has_language: bool
+
+
+def with_log_probability(
+    docs: DataFrame, model: KneserNey = KneserNey(), trains: Column | None = None, block_bytes: int = 8 << 20
+) -> DataFrame:
+    """Learn from the rows for which `trains` is true, or from all, and put `log_probability` in place of every `text`.
+
+    That is the log10 probability of the whole text and its end, given its `lang`. In a training text, each n-gram is
+    scored with its own occurrence left out, so that junk does not look fluent merely for having been counted. The
+    discounts and the vocabulary stay those of the whole corpus.
+
+    A null text is empty, and null is a language like any other. Repeated rows each count and each give a row. Without
+    training text every score is 0, and no rows give none. A very long text is read in pieces, so memory follows its
+    distinct n-grams. Other columns travel with the texts through Arrow, so select only those that are needed.
+    """
+    others = docs.drop("text", "log_probability")
+    row = F.struct("*")
+    texts = docs.select(
+        F.struct(*(row[name].alias(name) for name in others.columns)).alias("others"),
+        F.xxhash64("lang").alias("language"),
+        F.lit(True if trains is None else trains).eqNullSafe(True).alias("trained"),
+        or_empty("text").cast("binary").alias("text"),
+    )
+    expected_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    exchange = Exchange.among(expected_blocks)
+    blocks = exchange.in_blocks(texts, block_bytes, partial(_list_grams, model, expected_blocks))
+    estimates = _estimates(exchange, _Level(model.order + 1, has_language=True), blocks)
+
+    schema = texts.select("others", F.lit(0.0).alias("log_probability")).schema
+    own, turn = stack(ROWS.of(blocks), _ASKED.of(blocks), estimates), F.pmod(F.xxhash64("to"), F.lit(_TURNS))
+    scored = [stage(gather(partial(_score, model), schema, own.where(turn == number))) for number in range(_TURNS)]
+    discard(blocks, estimates)
+    return stack(*scored).select("others.*", "log_probability")
+
+
+def _estimates(exchange: Exchange, level: _Level, asking: DataFrame) -> DataFrame:
+    """Count the n-grams that `asking` has sent, and all shorter ones; then answer it with their probabilities."""
+    grams, buckets = _GRAMS.of(asking), _GRAMS.total_weight(asking) // _GRAMS_PER_BUCKET + 1
+    counted = keep(exchange.relay(partial(_count, level, buckets), grams))
+    spectrum = dict(_SPECTRUM.of(counted).groupBy("to").sum("weight").collect())
+    shorter = [_estimates(exchange, _Level(level.width - 1, has_language=False), counted)] if level.width > 1 else []
+    followers = exchange.relay(_total_followers, _CONTEXTS.of(counted))
+    tables = _TABLE.of(counted), _LINKS.of(counted)
+    answers = keep(exchange.relay(partial(_interpolate, level, spectrum), grams, *tables, followers, *shorter))
+    discard(counted, *shorter)
+    return answers
+
+
+class _Stretch(NamedTuple):
+    """Some tokens of a block: each one's `row` and the number of its `gram`; and the n-grams that are `new` here."""
+
+    row: np.ndarray
+    gram: np.ndarray
+    new: np.ndarray
+
+
+def _bundled_pieces(model: KneserNey, texts: pa.Array) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Bounded lists of pieces of text, each as its row and its symbols, led by the context of the first."""
+    waiting, size, context = [], 0, model.order - 1
+    for row, text in enumerate(texts):
+        symbols = _EDGE.repeat(context)
+        for piece in chain(map(model.symbols, pieces_of(text.as_py())), [_EDGE]):
+            symbols = np.concatenate([symbols[len(symbols) - context :], piece])
+            waiting.append((row, symbols))
+            if (size := size + len(symbols)) >= _COUNTED_AT_ONCE:
+                yield waiting
+                waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def _stretches(model: KneserNey, rows: pa.RecordBatch) -> Iterator[_Stretch]:
+    """All tokens of a block, with its distinct n-grams numbered in order of appearance."""
+    languages, known = rows["language"].to_numpy().view(np.uint64), np.empty(0, np.uint64)
+    for bundle in _bundled_pieces(model, rows["text"]):
+        owners, pieces = zip(*bundle)
+        symbols, sizes = np.concatenate(pieces), np.array([len(piece) for piece in pieces])
+        tokens = sizes + 1 - model.order
+        starts, row = ranges(offsets_of(sizes)[:-1], tokens), np.repeat(owners, tokens)
+        keys = window_hashes(symbols, model.order)[starts] + languages[row]
+        numbered = pa.array(np.append(known, keys)).dictionary_encode()
+        gram = numbered.indices.to_numpy()[len(known) :]
+        example = np.empty(len(numbered.dictionary), np.int64)
+        example[gram] = np.arange(len(gram))
+        new, known = example[len(known) :], numbered.dictionary.to_numpy()
+        windows = symbols[starts[new, None] + np.arange(model.order)]
+        yield _Stretch(row, gram, np.column_stack([languages[row[new]], windows]))
+
+
+def _hashes(grams: np.ndarray) -> np.ndarray:
+    keys = np.zeros(len(grams), np.uint64)
+    for symbols in grams.T:
+        keys = scramble(keys + symbols)
+    return keys
+
+
+def _list_grams(model: KneserNey, buckets: int, block: int, rows: pa.RecordBatch) -> Mail:
+    # In long runs, the languages of the n-grams compress to nearly nothing.
+    rows = rows.sort_by("language")
+    trained, found, counts = rows["trained"].to_numpy(zero_copy_only=False), [], np.empty(0, np.int64)
+    for stretch in _stretches(model, rows):
+        found.append(stretch.new)
+        counts = np.pad(counts, (0, len(stretch.new)))
+        counts += np.bincount(stretch.gram[trained[stretch.row]], minlength=len(counts))
+    grams = np.concatenate(found)
+    asked = bucket_of(_hashes(grams), buckets)
+    yield rows_parcel(block, rows)
+    yield _ASKED.parcel(block, asked)
+    yield _GRAMS.scatter(asked, grams, counts, weight=len(grams))
+
+
+def _count(level: _Level, buckets: int, inbox: Inbox) -> Mail:
+    """Store a bucket's table, and pass on what its n-grams add to their contexts and to their suffixes."""
+    symbols, counts = inbox.read(_GRAMS)
+    grams = symbols.reshape(-1, level.width)
+    keys, example, gram = np.unique(_hashes(grams), return_index=True, return_inverse=True)
+    grams, counts = grams[example], sum_by(gram, counts, len(keys))
+    yield _TABLE.parcel(inbox.address, keys, counts)
+    for count, frequency in enumerate(np.bincount(np.minimum(counts, 5))[1:], 1):
+        yield _SPECTRUM.parcel(count, weight=frequency)
+
+    contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+    suffixes, example, suffix = np.unique(_hashes(grams[:, 1:]), return_index=True, return_inverse=True)
+    context_buckets, suffix_buckets = bucket_of(contexts, buckets), bucket_of(suffixes, buckets)
+    yield _LINKS.parcel(inbox.address, context, context_buckets, suffix, suffix_buckets)
+    followers = [sum_by(context, figure, len(contexts)) for figure in (counts, counts == 1, counts == 2, counts > 2)]
+    yield _CONTEXTS.scatter(context_buckets, contexts, np.column_stack(followers))
+    if level.width > 1:
+        # The model of all languages counts occurrences at its highest order, and distinct left neighbours below it.
+        adjusted = sum_by(suffix, counts if level.has_language else counts > 0, len(suffixes))
+        yield _GRAMS.scatter(suffix_buckets, grams[example, 1:], adjusted, weight=len(suffixes))
+
+
+def _total_followers(inbox: Inbox) -> Mail:
+    askers, keys, followers = inbox.read_with_senders(_CONTEXTS)
+    contexts, context = np.unique(keys, return_inverse=True)
+    totals = [sum_by(context, figure, len(contexts)) for figure in followers.reshape(len(keys), -1).T]
+    yield _FOLLOWERS.scatter(askers, np.column_stack(totals)[context])
+
+
+def _interpolate(level: _Level, spectrum: dict[int, int], inbox: Inbox) -> Mail:
+    """Work out the probabilities of a bucket's table, and look up those that were asked for."""
+    keys, counts = inbox.read(_TABLE)
+    context, context_buckets, suffix, suffix_buckets = inbox.read(_LINKS)
+    discounts = np.array([0, *_discounts(*(spectrum.get(count, 0) for count in (1, 2, 3, 4)))])
+    followers = inbox.answers(_FOLLOWERS, context_buckets)[0][context]
+    others_total = followers[:, 0] - counts
+    others_freed = followers[:, 1:] @ discounts[1:] - discounts[np.minimum(counts, 3)]
+
+    def probability(count: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        discount, total = discounts[np.minimum(count, 3)], others_total + count
+        mass = count - discount + (others_freed + discount) * shorter
+        return np.where(total > 0, mass / np.maximum(total, 1), shorter)
+
+    if level.width > 1:
+        by_all, left_out = 10 ** inbox.answers(_ESTIMATES, suffix_buckets)[0][suffix].T.astype(np.float64)
+    else:
+        # Uniform over the symbols seen and one more, which stands for all unseen ones.
+        by_all = left_out = np.full(len(counts), 1 / (sum(spectrum.values()) + 1))
+    # A suffix loses a left neighbour only with that neighbour's last occurrence.
+    left_out = np.where((counts == 1) | level.has_language, left_out, by_all)
+    logs = np.log10([probability(counts, by_all), probability(np.maximum(counts - 1, 0), left_out)]).T
+    askers, symbols, _ = inbox.read_with_senders(_GRAMS)
+    yield _ESTIMATES.scatter(askers, logs[np.searchsorted(keys, _hashes(symbols.reshape(-1, level.width)))])
 
 
 def _discounts(*with_count: int) -> list[float]:
@@ -168,3 +248,15 @@ def _discounts(*with_count: int) -> list[float]:
     ratio = with_count[0] / (with_count[0] + 2 * with_count[1])
     discounts = [count - (count + 1) * ratio * with_count[count] / with_count[count - 1] for count in (1, 2, 3)]
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
+
+
+def _score(model: KneserNey, inbox: Inbox) -> pa.Table:
+    rows, (logs,) = inbox.rows(), inbox.answers(_ESTIMATES, *inbox.read(_ASKED))
+    return pa.table({"others": rows["others"], "log_probability": _sum_per_text(model, rows, logs)})
+
+
+def _sum_per_text(model: KneserNey, rows: pa.RecordBatch, logs: np.ndarray) -> np.ndarray:
+    trained, sums = rows["trained"].to_numpy(zero_copy_only=False), np.zeros(rows.num_rows)
+    for stretch in _stretches(model, rows):
+        sums += np.bincount(stretch.row, logs.take(2 * stretch.gram + trained[stretch.row]), rows.num_rows)
+    return sums

@@ -10,10 +10,10 @@ from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.kneser_ney import KneserNey
+from tillbook.llm.kneser_ney import KneserNey, with_log_probability
 from tillbook.llm.staging import stage
 from tillbook.llm.texts import per_text, pieces_of, window_hashes, word_hashes
 from tillbook.llm.vectors import find, merge_ranges, true_runs
@@ -43,8 +43,10 @@ class QualityRules:
     prior_documents: int = 50
 
 
-def apply_quality_rules(docs: DataFrame, model: KneserNey, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Judge every row of `docs` (`doc_id`, `text`, `lang`) on its whole text.
+def apply_quality_rules(
+    docs: DataFrame, model: KneserNey = KneserNey(), rules: QualityRules = QualityRules(), trains: Column | None = None
+) -> DataFrame:
+    """Judge every row of `docs` (`doc_id`, `text`, `lang`) on its whole text, by a model of all rows or of `trains`.
 
     Gives `doc_id`, `lang`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `log_perplexity`,
     `base_failed` (too few words, or too many in repeated windows), the band from `band_low` to `band_high`, and
@@ -52,18 +54,24 @@ def apply_quality_rules(docs: DataFrame, model: KneserNey, rules: QualityRules =
     get a row, and a text on the band's edge is kept. A very long text is judged piece by piece, and takes 24 bytes
     of memory a word. Other columns are ignored, and no documents give no rows.
     """
-    score = model.broadcast_score(docs.sparkSession)
 
     def measure(data: bytes) -> tuple:
         # Stray punctuation is charged to the words, since counting it as words would make lists look easy.
         real_words = sum(len(piece.translate(None, _PUNCTUATION).split()) for piece in pieces_of(data))
-        return *_figures(data, rules.repeat_window), -score(data) / (real_words + 1)
+        return *_figures(data, rules.repeat_window), real_words
 
-    figures = per_text(measure, f"struct<{_FIGURES}, log_perplexity: double>", "text")
+    figures = per_text(measure, f"struct<{_FIGURES}, real_words: long>", "text")
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    measured = docs.select("doc_id", "lang", figures.alias("figures")).select("doc_id", "lang", "figures.*")
-    measured = stage(measured.withColumn("base_failed", failed))
+    trained = F.lit(True if trains is None else trains).alias("trained")
+    described = docs.select("doc_id", "lang", "text", trained, figures.alias("figures"))
+    per_word = -F.col("log_probability") / (F.col("figures.real_words") + 1)
+    measured = (
+        with_log_probability(described, model, F.col("trained"))
+        .select("doc_id", "lang", "figures.*", per_word.alias("log_perplexity"))
+        .drop("real_words")
+        .withColumn("base_failed", failed)
+    )
 
     widening = F.sqrt(F.greatest(rules.steady_words / F.greatest(n_words, F.lit(1)), F.lit(1.0)))
     margin = rules.fence * F.greatest(F.col("upper") - F.col("lower"), F.lit(rules.least_range)) * widening

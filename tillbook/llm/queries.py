@@ -7,7 +7,6 @@ from tillbook.folders import literally
 from tillbook.llm.collocations import find_collocations
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.fill_in_middle import fill_in_middle, restore
-from tillbook.llm.kneser_ney import train_kneser_ney
 from tillbook.llm.mixing import plan_mix, rotating_weights
 from tillbook.llm.pitman_yor import score_with_pitman_yor
 from tillbook.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
@@ -108,7 +107,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     figures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     band = "log_perplexity", "band_low", "band_high"
-    return apply_quality_rules(docs, train_kneser_ney(docs)).select("doc_id", *figures, "base_failed", "kept", *band)
+    return apply_quality_rules(docs).select("doc_id", *figures, "base_failed", "kept", *band)
 
 
 def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
