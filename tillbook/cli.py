@@ -121,6 +121,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_delivery(delivered, args.delivery, store)
     if (months := LedgerMonths(store)).table.exists():
         months.refresh(Tables(spark, args.output).stock_moves, delivery=delivered.stock_moves)
+    if (buckets := OrderBuckets(store)).exists():
+        buckets.add(delivered)
     load_log(store).read().where(F.col("delivery") == args.delivery).orderBy("table_name", "month").show(100)
 
 
@@ -167,7 +169,11 @@ def _index_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
-    OrderBuckets(Archive(spark, args.output)).write(Tables(spark, args.input), args.buckets)
+    buckets, tables = OrderBuckets(Archive(spark, args.output)), Tables(spark, args.input)
+    if args.add and buckets.exists():
+        print("months written again:", ", ".join(f"{month:%Y-%m}" for month in buckets.add(tables)) or "none")
+    else:
+        buckets.write(tables, args.buckets)
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -251,7 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--input", required=True, help="the folder of exports; the index is kept in it")
     index.set_defaults(run=_index_files)
     bucket = command("bucket", _bucket, "store the till tables in <output>, bucketed by order")
-    bucket.add_argument("--buckets", type=int, help="default: one per shuffle partition")
+    bucket.add_argument("--buckets", type=int, help="for a new copy; default: one per shuffle partition")
+    bucket.add_argument("--add", action="store_true", help="add <input> as a delivery to the copy that is there")
     command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
 
     stream = command("stream", _run_stream, "keep a live table from the files landing in <input>/<table>/")

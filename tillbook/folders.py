@@ -42,11 +42,15 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(located).getLength()
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """What a folder of few entries holds; nothing if it is not there."""
+    files, located = locate(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(located)] if files.exists(located) else []
+
+
 def has_other_entries(spark: SparkSession, folder: str, prefix: str) -> bool:
     """Whether a folder holds anything, hidden entries aside, whose name does not start with `prefix`."""
-    files, located = locate(spark, folder)
-    entries = files.listStatus(located) if files.exists(located) else []
-    return any(not entry.getPath().getName().startswith((prefix, "_", ".")) for entry in entries)
+    return any(not name.startswith((prefix, "_", ".")) for name in entry_names(spark, folder))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,26 +2,32 @@
 
 A bucket is one task and Spark cannot split it. The few orders that would overfill theirs are therefore kept apart, in
 plain tables where a job treats them like any hot key.
+
+The copy has a folder per table and UTC month. A delivery writes new folders for just the months that gain rows, and
+the record of each write says which folder holds each month now.
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.folders import Commits, literally, qualified
+from tillbook.folders import Commits, entry_names, literally, qualified
 from tillbook.operators.shaping import marked_unrepeated, stack
 from tillbook.operators.time_filters import DAY_COLUMN
 from tillbook.settings import Period
 from tillbook.sources.store import Archive
 from tillbook.sources.tables import SCHEMAS, Tables
-from tillbook.workspace import counted_checkpoint, side_by_side
+from tillbook.workspace import checkpoint, counted_checkpoint, side_by_side
 
 # No order with fewer rows than this is worth keeping apart.
 _SMALL_ORDER = 1000
+_BROADCAST_ORDERS = 1_000_000
+_MONTH_FOLDER = "ts_month="
 
 
 class TillTables(NamedTuple):
@@ -32,8 +38,17 @@ class TillTables(NamedTuple):
     pos_payments: DataFrame
 
 
+class _Copy(NamedTuple):
+    """`parts` gives, for each table and for its `_hot` twin, the version that last wrote each of its months."""
+
+    version: str
+    buckets: int
+    hot_orders: int
+    parts: dict[str, dict[str, str]]
+
+
 class OrderBuckets:
-    """The bucketed copy that an archive keeps under `order_buckets`, with a folder per UTC month.
+    """The bucketed copy that an archive keeps under `order_buckets`.
 
     Spark knows buckets only through its catalog, so a session that reads the copy registers it as external tables.
     """
@@ -43,68 +58,149 @@ class OrderBuckets:
         self.folder = qualified(self.spark, f"{archive.folder}/order_buckets")
         self._commits = Commits(self.spark, self.folder)
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return bool(self._commits.versions())
+
     def write(self, tables: Tables, buckets: int | None = None) -> Self:
         """Make a new copy, which takes effect when it is whole.
 
         By default it has a bucket per shuffle partition, or if their number is not set, one per core.
         """
-        tables.check(*TillTables._fields)
-        partitions = self.spark.conf.get("spark.sql.shuffle.partitions", None)
+        rows, partitions = _exported(tables), self.spark.conf.get("spark.sql.shuffle.partitions", None)
         buckets = int(buckets or partitions or self.spark.sparkContext.defaultParallelism)
-        keys = stack(*(getattr(tables, name).select("order_id") for name in TillTables._fields))
-        # Fewer orders than there are buckets can each have more than one bucket's share of the rows.
-        overfilling = keys.groupBy("order_id").count().where(F.col("count") > max(keys.count() / buckets, _SMALL_ORDER))
-        hot, hot_count = counted_checkpoint(overfilling.select("order_id"), F.lit(True))
-        version = self._commits.next_version()
-
-        def write_table(name: str) -> None:
-            rows, folder = getattr(tables, name).drop(DAY_COLUMN), f"{self.folder}/{version}/{name}"
-            if hot_count:
-                rows.join(F.broadcast(hot), "order_id", "left_semi").distinct().write.parquet(f"{folder}_hot")
-            ordinary = rows.join(F.broadcast(hot), "order_id", "left_anti").select(*rows.columns)
-            dated = ordinary.repartition(buckets, "order_id").distinct()
-            writer = dated.withColumn("ts_month", F.trunc(F.col("ts").cast("date"), "month")).write
-            writer = writer.partitionBy("ts_month").bucketBy(buckets, "order_id").sortBy("order_id")
-            writer.saveAsTable(_name_in_catalog(folder), format="parquet", path=folder)
-
-        side_by_side(self.spark, *(partial(write_table, name) for name in TillTables._fields))
-        self._commits.record(version, {"buckets": buckets, "hot_orders": hot_count})
+        hot, hot_count = counted_checkpoint(_overfilling(rows, buckets), F.lit(True))
+        self._store(rows, hot, _Copy(self._commits.next_version(), buckets, hot_count, {}))
         return self
 
+    def add(self, delivered: Tables) -> list[date]:
+        """Add the rows of a delivery whose ids the copy lacks, and give the months that were written again.
+
+        Only the delivery's months are read. If an order outgrows its bucket in them, its other months are looked up
+        and written again too, so that all its rows move apart together. Everything takes effect in one step, and
+        adding the same delivery again changes nothing.
+        """
+        copy, rows = self._current(), _exported(delivered)
+        stored = self._stored(copy, _months_in(rows))
+        unknown = (own.distinct().join(old, own.columns[0], "left_anti") for own, old in zip(rows, stored))
+        new = side_by_side(self.spark, *(partial(checkpoint, own) for own in unknown))
+        if not (months := _months_in(new)):
+            return []
+
+        def merged(chosen: set[str]) -> TillTables:
+            return TillTables(*map(stack, self._stored(copy, chosen), new))
+
+        hot = self.spark.read.schema("order_id long").parquet(literally(f"{self.folder}/{copy.version}/hot_orders"))
+        overfilling = _overfilling(merged(months), copy.buckets).join(hot, "order_id", "left_anti")
+        grown, grown_count = counted_checkpoint(overfilling, F.lit(True))
+        if grown_count:
+            history = (self._bucketed(copy, name) for name in TillTables._fields)
+            months |= _months_in(own.join(F.broadcast(grown), "order_id", "left_semi") for own in history)
+        kept = {part: {month: own[month] for month in own.keys() - months} for part, own in copy.parts.items()}
+        following = _Copy(self._commits.next_version(), copy.buckets, copy.hot_orders + grown_count, kept)
+        self._store(merged(months), hot.union(grown), following)
+        return sorted(map(date.fromisoformat, months))
+
     def per_order(self, job: Callable[[TillTables], DataFrame], period: Period | None = None) -> DataFrame:
         """The result of a job that treats each order on its own. Its joins and groupings by `order_id` stay in place.
 
         Given a period, the job sees only the months that it touches. It still has to cut the rows to the period.
         """
-        versions = self._commits.versions()
-        if not versions:
+        copy, months = self._current(), None
+        if period is not None:
+            first, last = str(period.start.date().replace(day=1)), str(period.end.date())
+            months = {month for own in copy.parts.values() for month in own if first <= month <= last}
+
+        def run_on(read: Callable[..., DataFrame]) -> DataFrame:
+            tables = (read(copy, name, months) for name in TillTables._fields)
+            return job(TillTables(*(marked_unrepeated(rows, rows.columns[0]) for rows in tables)))
+
+        return stack(*map(run_on, [self._bucketed, self._kept_apart] if copy.hot_orders else [self._bucketed]))
+
+    def _current(self) -> _Copy:
+        if not (versions := self._commits.versions()):
             raise FileNotFoundError(f"no bucketed copy has been written to {self.folder}")
-        details, folder = self._commits.details(versions[-1]), f"{self.folder}/{versions[-1]}"
-
-        def bucketed(name: str) -> DataFrame:
-            rows = self._registered(f"{folder}/{name}", SCHEMAS[name], details["buckets"])
-            if period is not None:
-                rows = rows.where(F.col("ts_month").between(period.start.date().replace(day=1), period.end.date()))
-            return rows.drop("ts_month")
-
-        def kept_apart(name: str) -> DataFrame:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(literally(f"{folder}/{name}_hot"))
-
-        def run_on(read: Callable[[str], DataFrame]) -> DataFrame:
-            return job(TillTables(*(marked_unrepeated(x, x.columns[0]) for x in map(read, TillTables._fields))))
-
-        return stack(*map(run_on, [bucketed, kept_apart] if details["hot_orders"] else [bucketed]))
-
-    def _registered(self, folder: str, columns: str, buckets: int) -> DataFrame:
-        name = _name_in_catalog(folder)
-        if not self.spark.catalog.tableExists(name):
-            location = folder.replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(
-                f"""CREATE TABLE {name} ({columns}, ts_month date) USING parquet PARTITIONED BY (ts_month)
-                CLUSTERED BY (order_id) SORTED BY (order_id) INTO {buckets} BUCKETS LOCATION '{location}'"""
-            )
-            self.spark.catalog.recoverPartitions(name)
-        return self.spark.table(name)
+        return _Copy(**self._commits.details(versions[-1]))
+
+    def _store(self, tables: TillTables, hot: DataFrame, copy: _Copy) -> None:
+        """Write whole months as the version of `copy`, and record them beside the parts that it keeps."""
+        folder = f"{self.folder}/{copy.version}"
+        apart = F.broadcast(hot) if copy.hot_orders <= _BROADCAST_ORDERS else hot
+
+        def write_table(name: str, rows: DataFrame) -> None:
+            rows, path = rows.withColumn("ts_month", _month()), f"{folder}/{name}"
+            if copy.hot_orders:
+                rows.join(apart, "order_id", "left_semi").distinct().write.parquet(f"{path}_hot", partitionBy="ts_month")
+            ordinary = rows.join(apart, "order_id", "left_anti").select(*rows.columns)
+            writer = ordinary.repartition(copy.buckets, "order_id").distinct().write
+            writer = writer.partitionBy("ts_month").bucketBy(copy.buckets, "order_id").sortBy("order_id")
+            # Buckets can be written only as a table. It is external, so its files stay when it is dropped.
+            writer.saveAsTable(written := f"{_name_in_catalog(path)}_written", format="parquet", path=path)
+            self.spark.sql(f"DROP TABLE {written}")
+
+        writes = (partial(write_table, name, rows) for name, rows in tables._asdict().items())
+        side_by_side(self.spark, partial(hot.write.parquet, f"{folder}/hot_orders"), *writes)
+
+        def months_of(part: str) -> dict[str, str]:
+            names = (name for name in entry_names(self.spark, f"{folder}/{part}") if name.startswith(_MONTH_FOLDER))
+            return copy.parts.get(part, {}) | {name.removeprefix(_MONTH_FOLDER): copy.version for name in names}
+
+        parts = {part: months_of(part) for name in TillTables._fields for part in (name, f"{name}_hot")}
+        self._commits.record(copy.version, copy._replace(parts=parts)._asdict())
+
+    def _stored(self, copy: _Copy, months: set[str]) -> TillTables:
+        sides = self._bucketed, self._kept_apart
+        return TillTables(*(stack(*(read(copy, name, months) for read in sides)) for name in TillTables._fields))
+
+    def _month_folders(self, copy: _Copy, part: str) -> dict[str, str]:
+        return {month: f"{self.folder}/{by}/{part}/{_MONTH_FOLDER}{month}" for month, by in copy.parts[part].items()}
+
+    def _kept_apart(self, copy: _Copy, name: str, months: set[str] | None = None) -> DataFrame:
+        folders = self._month_folders(copy, f"{name}_hot")
+        chosen = (literally(folder) for month, folder in folders.items() if months is None or month in months)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*chosen)
+
+    def _bucketed(self, copy: _Copy, name: str, months: set[str] | None = None) -> DataFrame:
+        table = _name_in_catalog(path := f"{self.folder}/{copy.version}/{name}")
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {table} ({SCHEMAS[name]}, ts_month date) USING parquet
+            PARTITIONED BY (ts_month) CLUSTERED BY (order_id) SORTED BY (order_id) INTO {copy.buckets} BUCKETS
+            LOCATION {_quoted(path)}"""
+        )
+        if folders := self._month_folders(copy, name):
+            places = (f"PARTITION (ts_month = '{month}') LOCATION {_quoted(at)}" for month, at in folders.items())
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(places)}")
+        rows = self.spark.table(table)
+        if months is not None:
+            rows = rows.where(F.col("ts_month").isin([*map(date.fromisoformat, months)]))
+        return rows.drop("ts_month")
+
+
+def _exported(tables: Tables) -> TillTables:
+    tables.check(*TillTables._fields)
+    return TillTables(*(getattr(tables, name).drop(DAY_COLUMN) for name in TillTables._fields))
+
+
+def _month() -> Column:
+    """A row's UTC month. One without a time is kept under January 1970."""
+    return F.coalesce(F.trunc(F.col("ts").cast("date"), "month"), F.lit("1970-01-01").cast("date"))
+
+
+def _months_in(tables: Iterable[DataFrame]) -> set[str]:
+    """The calendar bounds this set."""
+    times = stack(*(rows.select("ts") for rows in tables))
+    return set(map(str, times.agg(F.collect_set(_month())).first()[0]))
+
+
+def _overfilling(tables: TillTables, buckets: int) -> DataFrame:
+    """The orders with more than one bucket's share of the rows. They are fewer than the buckets."""
+    keys = stack(*(rows.select("order_id") for rows in tables))
+    share = max(keys.count() / buckets, _SMALL_ORDER)
+    return keys.groupBy("order_id").count().where(F.col("count") > share).select("order_id")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _name_in_catalog(folder: str) -> str:
