@@ -1,20 +1,25 @@
 """With an index of file times, a period opens only the raw files that overlap it, and loses no row."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_queries_against_sql import EXACT, sql_of
 from tillbook import cli
+from tillbook.operators.time_filters import covered_days
 from tillbook.plans import extracts, stock
 from tillbook.plans.defaults import SEASON
+from tillbook.reports.queue import ReportQueue
+from tillbook.retail.ledger_months import LedgerMonths
 from tillbook.settings import Period
-from tillbook.sources.tables import TIMED_TABLES, index_file_times
+from tillbook.sources.file_times import complete_before
+from tillbook.sources.store import Archive
+from tillbook.sources.tables import TIMED_TABLES, Tables, index_file_times
 
 MARCH = Period(datetime(2024, 3, 1), datetime(2024, 4, 1))
 
@@ -40,9 +45,9 @@ def exports(tmp_path) -> Path:
 def deliver(exports):
     """Writes a file with a row for each given time; its id is its day of the year."""
 
-    def write(name: str, *times: str, table: str = "pos_payments") -> Path:
+    def write(name: str, *times: str, table: str = "pos_payments", **columns) -> Path:
         key = made_up.arrow_table(table, []).column_names[0]
-        rows = [{key: datetime.fromisoformat(ts).timetuple().tm_yday, "ts": ts} for ts in times]
+        rows = [{key: datetime.fromisoformat(ts).timetuple().tm_yday, "ts": ts, **columns} for ts in times]
         (file := exports / f"{table}.parquet" / name).parent.mkdir(parents=True, exist_ok=True)
         pq.write_table(made_up.arrow_table(table, rows), file)
         return file
@@ -104,3 +109,62 @@ def test_a_ledger_skips_earlier_files_but_reads_all_later_ones(spark, exports, d
     index_file_times(spark, str(exports))
     ruin(earlier)
     assert [row.balance for row in stock.stock_ledger(spark, str(exports), end=date(2024, 4, 1)).collect()] == [1]
+
+
+def test_periods_are_merged_into_runs_of_whole_days(spark):
+    bounds = [
+        ("2024-03-01 23:00:00", "2024-03-09 00:00:00"),
+        ("2024-03-02 10:00:00", "2024-03-03 10:00:00"),
+        ("2024-03-10 10:00:00", "2024-03-10 10:00:00"),
+        ("2024-03-12 00:00:00", "+20240-01-01 00:00:00"),
+        ("2024-02-02 00:00:00", "2024-02-01 00:00:00"),
+        (None, "2024-01-01 00:00:00"),
+    ]
+    typed = spark.createDataFrame(bounds, "start string, end string")
+    periods = typed.select(*(typed[name].cast("timestamp_ntz") for name in typed.columns))
+    early_march = Period(MARCH.start, datetime.combine(date(2024, 3, 10), time.max))
+    assert covered_days(periods) == [early_march, Period.since(date(2024, 3, 12))]
+    assert covered_days(periods.limit(0)) == []
+
+
+def test_the_queue_opens_no_file_between_its_periods_or_before_its_ledgers(spark, exports, deliver, archive, tmp_path):
+    requests = [made_up.request("sales", f"2024-0{n}-01 0:0:0", f"2024-0{n}-20 0:0:0") for n in (1, 9)]
+    wanted = dict(name="LC1", value_ids=[])
+    requests.append(made_up.request("movement", "2024-04-01 0:0:0", "2024-06-01 0:0:0", product=wanted["name"]))
+    timed = dict.fromkeys(["pos_payments", "pos_lines", "stock_moves"])
+    made_up.write_tables(exports, report_requests=requests, product_variants=[wanted], **timed)
+    files = {(name, n): deliver(f"{9 - n}.parquet", f"2024-0{n}-05", table=name) for name in timed for n in (1, 5, 9)}
+    from_all_files = Archive(spark, str(tmp_path / "from all files"))
+    for kind in ("sales", "movement"):
+        ReportQueue(Tables(spark, str(exports)), from_all_files).run_kind(kind)
+
+    index_file_times(spark, str(exports))
+    for unneeded in (("pos_payments", 5), ("pos_lines", 5), ("stock_moves", 1)):
+        ruin(files[unneeded])
+    assert [row.outcome for row in ReportQueue(Tables(spark, str(exports)), archive).run().collect()] == ["filed"] * 3
+    for kind in ("sales", "movement"):
+        assert_same_rows(archive.reports(kind).read().collect(), from_all_files.reports(kind).read().collect())
+
+
+def test_monthly_changes_are_refreshed_from_the_new_files_and_those_of_their_months(spark, exports, deliver, archive):
+    def arrive(ts: str, synced_at: str) -> Path:
+        return deliver(f"{synced_at}.parquet", ts, table="stock_moves", synced_at=synced_at, qty=1)
+
+    january, _, march, _ = (arrive(f"2024-0{n}-05", f"2024-0{n}-05") for n in (1, 2, 3, 4))
+    index_file_times(spark, str(exports))
+    months = LedgerMonths(archive)
+    assert len(months.refresh_from(Tables(spark, str(exports)))) == 4
+    for file in (january, march):
+        ruin(file)
+    arrive("2024-02-29 23:59:59", "2024-04-10")
+    assert months.refresh_from(Tables(spark, str(exports))) == [date(2024, 2, 1)]
+    assert [row.net_change for row in months.table.read().orderBy("month").collect()] == [-1, -2, -1, -1]
+
+
+def test_an_index_without_arrivals_skips_no_file_by_them(spark, exports, deliver):
+    deliver("old.parquet", "2024-01-05", synced_at="2024-01-05")
+    (times,) = index_file_times(spark, str(exports))
+    assert Tables(spark, str(exports)).skipping(complete_before(MARCH.start)).pos_payments.count() == 0
+    assert Tables(spark, str(exports)).around(spark.createDataFrame([], "start date, end date")).pos_payments.isEmpty()
+    times.table.replace_all(times.table.read().drop("last_arrival"))
+    assert Tables(spark, str(exports)).skipping(complete_before(MARCH.start)).pos_payments.count() == 1

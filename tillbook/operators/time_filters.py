@@ -5,6 +5,8 @@ can therefore also carry `ts_date`, the UTC date of `ts`, usually as its folders
 put on that column too.
 """
 
+from datetime import date, datetime, time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,20 @@ def days_around(rows: DataFrame, periods: DataFrame, *, and_later: bool = False)
         return rows
     rows = rows.where(F.col(DAY_COLUMN) >= periods.agg(F.min("start").cast("date")).scalar())
     return rows if and_later else rows.where(F.col(DAY_COLUMN) <= periods.agg(F.max("end").cast("date")).scalar())
+
+
+def covered_days(periods: DataFrame) -> list[Period]:
+    """The runs of whole UTC days that a table of periods touches, each period from its `start` to its `end` inclusive.
+
+    One that lacks a bound, or ends on a day before its start, touches none. The calendar bounds what is collected.
+    """
+    bounds = [F.col(name).cast("date") for name in ("start", "end")]
+    earliest, latest = (moment(day).cast("date") for day in (date.min, date.max))
+    first, last = (F.least(F.greatest(day, earliest), latest) for day in bounds)
+    runs: list[list[date]] = []
+    for start, end in sorted(periods.where(bounds[0] <= bounds[1]).groupBy(first).agg(F.max(last)).collect()):
+        if runs and (start - runs[-1][1]).days <= 1:
+            runs[-1][1] = max(runs[-1][1], end)
+        else:
+            runs.append([start, end])
+    return [Period(datetime.combine(start, time.min), datetime.combine(end, time.max)) for start, end in runs]

@@ -88,7 +88,7 @@ def month_ledger(
 ) -> DataFrame:
     """One month's ledger from its own moves and the stored monthly changes, which are first brought up to date."""
     tables, months = Tables(spark, data_dir), LedgerMonths(open_archive(spark, out_dir))
-    months.refresh(tables.stock_moves)
+    months.refresh_from(tables)
     period = whole_months(month, month)
     own_moves = Tables(spark, data_dir, period=period).stock_moves
     return months.ledger(own_moves, tables.stock_quants, period.start.date(), period.end.date())

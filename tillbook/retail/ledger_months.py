@@ -17,7 +17,9 @@ from tillbook.operators.time_filters import during
 from tillbook.retail.ledger import LEDGER_COLUMNS, entries_at, touching, with_balance, with_change
 from tillbook.retail.stock import first_stock_rows, own_stock
 from tillbook.settings import SHOP, WAREHOUSE, Period
+from tillbook.sources.file_times import complete_before
 from tillbook.sources.store import Archive
+from tillbook.sources.tables import Tables
 from tillbook.workspace import checkpoint
 
 LOCATIONS = (SHOP, WAREHOUSE)
@@ -51,7 +53,7 @@ class LedgerMonths:
         need not search the history. The months that then differ are replaced in one step under the next `run_no`,
         and all others stay as written. Repeating a run, also after a stop, therefore changes nothing.
         """
-        moves = touching(moves, LOCATIONS).where(F.col("state") == "done")
+        moves = _counted(moves)
         if not self.table.exists():
             self._store(_monthly_changes(moves), run_no=1)
             return _months_in(self.table.read(), F.col("month"))
@@ -69,6 +71,19 @@ class LedgerMonths:
             self._store(summed.where(F.col("month").isin(changed)), run_no=(last_run or 1) + 1)
         return changed
 
+    def refresh_from(self, tables: Tables) -> list[date]:
+        """`refresh` from a folder of exports, without searching its history if it has an index of file times.
+
+        Only the files with arrivals since the last one stored are then opened, and those that overlap their months.
+        """
+        if not (self.table.exists() and tables.has_file_times()):
+            return self.refresh(tables.stock_moves)
+        last_arrival = self.table.read().agg(F.max("last_arrival")).first()[0] or datetime.min
+        recent = _counted(tables.skipping(complete_before(last_arrival)).stock_moves)
+        arrived = recent.where(F.col("synced_at") >= moment(last_arrival))
+        months = arrived.select(_month().alias("start"), F.last_day(_month()).alias("end"))
+        return self.refresh(tables.around(months).stock_moves, delivery=arrived)
+
     def closings(self, quants: DataFrame) -> DataFrame:
         """The stored rows with the `closing` balance of their month. No move is read."""
         later = Window.partitionBy(*_LEDGER).orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
@@ -98,6 +113,10 @@ class LedgerMonths:
         self.table.replace(changes.withColumn("run_no", F.lit(run_no)).hint("rebalance", "month"))
 
 
+def _counted(moves: DataFrame) -> DataFrame:
+    return touching(moves, LOCATIONS).where(F.col("state") == "done")
+
+
 def _monthly_changes(moves: DataFrame) -> DataFrame:
     entries = with_change(entries_at(moves, LOCATIONS, _month().alias("month"), "synced_at"))
     return entries.groupBy(*_LEDGER, "month").agg(

@@ -3,9 +3,14 @@
 Spark cannot skip Parquet data by a time without a zone, and raw exports have no folder per day. Their files still
 follow time roughly, because each holds one delivery. The index leaves them as they are, and only ever saves reading:
 a file that it does not know by path, size and time of change is always opened.
+
+It also notes each file's last arrival, so that a job that follows late rows opens only the files that can bring some.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.folders import literally
@@ -18,6 +23,17 @@ _FILE = ["file_path", "file_size", "file_modification_time"]
 _FROM_METADATA = [f"_metadata.{name}" for name in _FILE]
 
 
+def outside(periods: Sequence[Period]) -> Column:
+    """Whether an indexed file overlaps none of the periods, ends included."""
+    bounds = F.lit([[str(period.start), str(period.end)] for period in periods]).cast("array<array<timestamp_ntz>>")
+    return ~F.exists(bounds, lambda period: (F.col("last_ts") >= period[0]) & (F.col("first_ts") <= period[1]))
+
+
+def complete_before(arrival: datetime) -> Column:
+    """Whether every row of an indexed file had arrived before a time."""
+    return F.col("last_arrival") < moment(arrival)
+
+
 class FileTimes:
     """The index of the folder `<data_dir>/<name>.parquet`, kept in `<data_dir>/_file_times`."""
 
@@ -29,17 +45,21 @@ class FileTimes:
     def refresh(self) -> None:
         """Read the times in the files that are new or have changed, and forget the files that are gone."""
         if self.table.exists():
-            listing, known = self._listing(), self.table.read()
+            listing, known = self._listing(), self._known()
             kept = [known.join(listing, _FILE, "left_semi")]
             unknown = self._open(listing.join(known, _FILE, "left_anti"))
         else:
             kept, unknown = [], self.spark.read.parquet(literally(self.folder))
         self.table.replace_all(stack(*kept) if unknown is None else stack(*kept, _times_in(unknown)))
 
-    def overlapping(self, period: Period) -> DataFrame | None:
-        """All rows of the files that may hold a time within the period, ends included; None if no file may."""
-        lies_outside = (F.col("last_ts") < moment(period.start)) | (F.col("first_ts") > moment(period.end))
-        return self._open(self._listing().join(self.table.read().where(lies_outside), _FILE, "left_anti"))
+    def without(self, skipped: Column) -> DataFrame | None:
+        """All rows but those of the files that the index knows to be `skipped`; None if no file is left."""
+        return self._open(self._listing().join(self._known().where(skipped), _FILE, "left_anti"))
+
+    def _known(self) -> DataFrame:
+        """The index. In one that was made without arrivals they are null, which skips no file."""
+        known, unknown = self.table.read(), F.lit(None).cast("timestamp_ntz")
+        return known if "last_arrival" in known.columns else known.withColumn("last_arrival", unknown)
 
     def _listing(self) -> DataFrame:
         """The files that a Parquet read of the folder would take. None of them is opened."""
@@ -52,5 +72,10 @@ class FileTimes:
 
 
 def _times_in(rows: DataFrame) -> DataFrame:
-    per_file = rows.select(*_FROM_METADATA, F.col("ts").cast("timestamp_ntz")).groupBy(*_FILE)
-    return per_file.agg(F.count("*").alias("row_count"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    times = rows.select(*_FROM_METADATA, *(F.col(name).cast("timestamp_ntz") for name in ("ts", "synced_at")))
+    return times.groupBy(*_FILE).agg(
+        F.count("*").alias("row_count"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max("synced_at").alias("last_arrival"),
+    )

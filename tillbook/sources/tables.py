@@ -2,17 +2,19 @@
 
 import hashlib
 from collections.abc import Sequence
+from copy import copy
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.folders import Commits, exists, is_folder, literally
 from tillbook.operators.shaping import marked_unrepeated, require_columns
-from tillbook.operators.time_filters import DAY_COLUMN
+from tillbook.operators.time_filters import DAY_COLUMN, covered_days
 from tillbook.settings import Period
-from tillbook.sources.file_times import FileTimes
+from tillbook.sources.file_times import FileTimes, outside
 from tillbook.workspace import side_by_side
 
 SCHEMAS = {
@@ -54,20 +56,21 @@ SCHEMAS = {
 TIMED_TABLES = ("pos_lines", "pos_orders", "pos_payments", "stock_moves")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, period: Period | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, skipped: Column | None = None) -> DataFrame:
     """Read `<data_dir>/<name>.parquet` with its declared columns and types, and its days if it has them.
 
     Handing Spark the schema would fill a missing column with nulls and yield a plausible, wrong report,
     so the columns are checked against the files first. A prepared or loaded table counts as free of
-    repeats only while its files are exactly those that were recorded. Given a `period`, a raw table with an
-    index of its file times is read without the files that lie outside it.
+    repeats only while its files are exactly those that were recorded. A raw table with an index of its
+    file times is read without the files for which `skipped` holds there.
     """
     declared, folder = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
     commits = Commits(spark, folder)
     records = [commits.details(version) for version in commits.versions()]
     parts = [f"{folder}/{record['part']}" for record in records if record["part"] is not None] if records else [folder]
-    if period and not records and name in TIMED_TABLES and (times := FileTimes(spark, data_dir, name)).table.exists():
-        rows = times.overlapping(period)
+    may_skip = skipped is not None and not records and name in TIMED_TABLES
+    if may_skip and (times := FileTimes(spark, data_dir, name)).table.exists():
+        rows = times.without(skipped)
     else:
         reader = spark.read.option("basePath", folder) if records else spark.read
         rows = reader.parquet(*map(literally, parts)) if parts else None
@@ -122,7 +125,22 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self.companies = companies
-        self.period = period
+        self._skipped = None if period is None else outside([period])
+        self._opened: dict[str, DataFrame] = {}
+
+    def has_file_times(self) -> bool:
+        """Whether the folder has an index of file times, without which no file is ever skipped."""
+        return exists(self.spark, f"{self.data_dir}/_file_times")
+
+    def skipping(self, files: Column) -> Self:
+        """The same tables, read also without the files for which a condition on the index of file times holds."""
+        narrowed = copy(self)
+        narrowed._skipped, narrowed._opened = files if self._skipped is None else self._skipped | files, {}
+        return narrowed
+
+    def around(self, periods: DataFrame) -> Self:
+        """The same tables for a job that needs only the days of any number of periods, each a `start` and an `end`."""
+        return self.skipping(outside(covered_days(periods))) if self.has_file_times() else self
 
     def check(self, *names: str) -> None:
         """Open tables now, so that a missing table or column stops a job before it has written anything."""
@@ -135,6 +153,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"no table is called {name!r}")
-        rows = of_companies(read_table(self.spark, self.data_dir, name, self.period), self.companies)
-        setattr(self, name, rows)
-        return rows
+        if name not in self._opened:
+            rows = read_table(self.spark, self.data_dir, name, self._skipped)
+            self._opened[name] = of_companies(rows, self.companies)
+        return self._opened[name]
