@@ -130,7 +130,8 @@ class OrderBuckets:
         def write_table(name: str, rows: DataFrame) -> None:
             rows, path = rows.withColumn("ts_month", _month()), f"{folder}/{name}"
             if copy.hot_orders:
-                rows.join(apart, "order_id", "left_semi").distinct().write.parquet(f"{path}_hot", partitionBy="ts_month")
+                of_hot_orders = rows.join(apart, "order_id", "left_semi").distinct()
+                of_hot_orders.write.parquet(f"{path}_hot", partitionBy="ts_month")
             ordinary = rows.join(apart, "order_id", "left_anti").select(*rows.columns)
             writer = ordinary.repartition(copy.buckets, "order_id").distinct().write
             writer = writer.partitionBy("ts_month").bucketBy(copy.buckets, "order_id").sortBy("order_id")
