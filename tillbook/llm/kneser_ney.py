@@ -139,7 +139,7 @@ def _bundled_pieces(model: KneserNey, texts: pa.Array) -> Iterator[list[tuple[in
         for piece in chain(map(model.symbols, pieces_of(text.as_py())), [_EDGE]):
             symbols = np.concatenate([symbols[len(symbols) - context :], piece])
             waiting.append((row, symbols))
-            if (size := size + len(symbols)) >= _COUNTED_AT_ONCE:
+            if (size := size + len(piece)) >= _COUNTED_AT_ONCE:
                 yield waiting
                 waiting, size = [], 0
     if waiting:
@@ -147,21 +147,26 @@ def _bundled_pieces(model: KneserNey, texts: pa.Array) -> Iterator[list[tuple[in
 
 
 def _stretches(model: KneserNey, rows: pa.RecordBatch) -> Iterator[_Stretch]:
-    """All tokens of a block, with its distinct n-grams numbered in order of appearance."""
-    languages, known = rows["language"].to_numpy().view(np.uint64), np.empty(0, np.uint64)
+    """All tokens of a block that is sorted by language, with its distinct n-grams numbered in order of appearance."""
+    languages, known, retired = rows["language"].to_numpy().view(np.uint64), np.empty(0, np.uint64), 0
+    known_languages = known
     for bundle in _bundled_pieces(model, rows["text"]):
         owners, pieces = zip(*bundle)
         symbols, sizes = np.concatenate(pieces), np.array([len(piece) for piece in pieces])
         tokens = sizes + 1 - model.order
         starts, row = ranges(offsets_of(sizes)[:-1], tokens), np.repeat(owners, tokens)
-        keys = window_hashes(symbols, model.order)[starts] + languages[row]
+        keys = window_hashes(symbols, model.order)[starts] + np.repeat(languages.take(owners), tokens)
         numbered = pa.array(np.append(known, keys)).dictionary_encode()
         gram = numbered.indices.to_numpy()[len(known) :]
-        example = np.empty(len(numbered.dictionary), np.int64)
-        example[gram] = np.arange(len(gram))
+        example = np.empty(len(numbered.dictionary), np.int32)
+        example[gram] = np.arange(len(gram), dtype=np.int32)
         new, known = example[len(known) :], numbered.dictionary.to_numpy()
         windows = symbols[starts[new, None] + np.arange(model.order)]
-        yield _Stretch(row, gram, np.column_stack([languages[row[new]], windows]))
+        yield _Stretch(row, retired + gram, np.column_stack([languages[row[new]], windows]))
+        # The n-grams of earlier languages cannot come again.
+        known_languages = np.append(known_languages, languages[row[new]])
+        past = int(np.count_nonzero(known_languages != languages[row[-1]]))
+        known, known_languages, retired = known[past:], known_languages[past:], retired + past
 
 
 def _hashes(grams: np.ndarray) -> np.ndarray:
