@@ -4,7 +4,9 @@ import json
 import os
 import random
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
@@ -13,9 +15,11 @@ from tests import awkward_tables, made_up
 from tests.comparing import assert_same_rows
 from tests.test_queries_against_sql import plan_of
 from tillbook.plans import extracts, responses
-from tillbook.sources import ingest, json_ranges, models
+from tillbook.sources import answer_files, ingest, json_ranges, models
 from tillbook.sources.answer_files import AnswerFiles
+from tillbook.sources.files import list_files
 from tillbook.sources.responses import records
+from tillbook.workspace import discarding_checkpoints
 
 TRICKY_TEXTS = ['"', "\\", '\\"', "\\" * 40, "],[", '"},{"', '{"result": [', "é😀", ",", "\n", ""]
 HARD_BODIES = [
@@ -140,6 +144,39 @@ class TestAnswerFiles:
         assert loaded.records.read().count() == 4 and loaded.failed.read().isEmpty()
         assert sorted(loaded.latest().select("payment_id", "method").collect()) == [(1, "Cash"), (2, "POS"), (3, "POS")]
 
+    def test_compressed_files_give_the_records_of_plain_ones_and_leave_no_copy(self, spark, archive, folder):
+        ids, expected = {"small": range(2), "large": range(10, 200)}, []
+        for ending, codec in {"gz": "gzip", "zst": "zstd", "bz2": "bz2", "lz4": "lz4"}.items():
+            for name, keys in ids.items():
+                with pa.output_stream(folder / f"{name}.json.{ending}", compression=codec) as packed:
+                    packed.write(payments_answer(*keys, method='é "]').encode())
+                expected += [(f"{name}.json.{ending}", at, key, 'é "]') for at, key in enumerate(keys, start=1)]
+            (folder / f"cut off.json.{ending}").write_bytes((folder / f"large.json.{ending}").read_bytes()[:-3])
+
+        shared = Path(spark.conf.get("spark.checkpoint.dir"))
+        before = set(shared.glob("*/*"))
+        with discarding_checkpoints(spark):
+            loaded = AnswerFiles(archive, models.PAYMENTS).load(str(folder), range_bytes=2000)
+        assert set(shared.glob("*/*")) == before
+        stored = loaded.records.read().select("file_name", "position", "payment_id", "method")
+        assert_same_rows(stored.collect(), expected)
+        failed = loaded.failed.read().select(F.substring_index("file_name", ".", 1), "status")
+        assert failed.collect() == [("cut off", "unreadable")] * 4
+
+    def test_a_file_that_cannot_be_opened_stops_no_load_and_is_tried_again(self, spark, archive, folder, monkeypatch):
+        bodies = {"a.json": payments_answer(1), "b.json": payments_answer(2), "c.json": payments_answer(*range(3, 99))}
+        for name, body in bodies.items():
+            (folder / name).write_text(body)
+        listed = list_files(spark, str(folder))
+        monkeypatch.setattr(answer_files, "list_files", lambda *_: listed)
+        # The first load looks for the listed files where only one of them is.
+        (folder.parent / "a.json").write_text(bodies["a.json"])
+        loaded = AnswerFiles(archive, models.PAYMENTS).load(str(folder.parent), range_bytes=500)
+        failed = sorted(loaded.failed.read().select("file_name", "status").collect())
+        assert failed == [("b.json", "unreadable"), ("c.json", "unreadable")] and loaded.records.read().count() == 1
+        loaded.load(str(folder))
+        assert loaded.failed.read().isEmpty() and loaded.records.read().count() == 98
+
     def test_a_record_too_long_to_hold_fails_its_file_and_no_other(self, archive, folder, monkeypatch):
         monkeypatch.setattr(json_ranges, "LONGEST_PIECE", 1000)
         (folder / "long.json").write_text(payments_answer(1, 2, method="x" * 200_000))

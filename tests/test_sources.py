@@ -196,6 +196,28 @@ def test_a_picture_tree_is_listed_with_its_paths_as_they_are(spark, tmp_path):
     assert dict(listed.dtypes)["modified_at"] == "timestamp_ntz"
 
 
+def test_links_are_followed_but_not_round_in_a_circle(spark, tmp_path):
+    for name in ("root/A/a.jpg", "root/B/b.jpg", "elsewhere/c.jpg"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).touch()
+    links = {"A/to_b": "../B", "B/to_a": "../A", "A/up": "..", "C": "../elsewhere", "self": "self", "dead": "nothing"}
+    for name, target in links.items():
+        (tmp_path / "root" / name).symlink_to(target)
+    listed = sorted(row.path for row in list_pictures(spark, str(tmp_path / "root")).collect())
+    assert listed == ["A/a.jpg", "A/to_b/b.jpg", "B/b.jpg", "B/to_a/a.jpg", "C/c.jpg"]
+
+
+def test_names_that_are_not_utf8_are_listed_with_escapes(spark, tmp_path):
+    # Made-up names in Latin-1, as an old Windows share would have them.
+    for size, name in enumerate([b"A/Moir\xe9.jpg", b"A/Moir\xe8.jpg", b"CR\xcaPE/deep/x.jpg"]):
+        (file := tmp_path / os.fsdecode(name)).parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(bytes(size))
+        os.utime(file, (0, 86_400))
+    escaped = [r"A/Moir\xe9.jpg", r"A/Moir\xe8.jpg", r"CR\xcaPE/deep/x.jpg"]
+    expected = [(name, size, datetime(1970, 1, 2)) for size, name in enumerate(escaped)]
+    assert_same_rows(list_pictures(spark, str(tmp_path)).collect(), expected)
+
+
 def test_a_flat_folder_is_described_by_many_tasks_and_by_none_beyond_a_page(spark, tmp_path, monkeypatch):
     def note_the_task(root: str, path: str) -> list[dict]:
         return [{"size_bytes": TaskContext.get().partitionId()}]

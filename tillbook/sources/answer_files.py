@@ -1,6 +1,8 @@
-"""Loading the ERP's answers as it sends them: one bare JSON file each, of any size."""
+"""Loading the ERP's answers as it sends them: one bare JSON file each, of any size and perhaps compressed."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 from tillbook.folders import qualified
 from tillbook.operators.shaping import dealt_out, greatest_per, stack
 from tillbook.sources.bodies import Fields, read_bodies
-from tillbook.sources.files import list_files, with_content
+from tillbook.sources.files import expand_rows, list_files
 from tillbook.sources.large_answers import FEWEST_RANGES, RANGE_BYTES, read_in_ranges
 from tillbook.sources.models import Model
 from tillbook.sources.store import Archive, StoredTable
+from tillbook.task_files import PACKED, read_or_locate
+from tillbook.workspace import counted_checkpoint, scratch_folder
+
+UNREADABLE = "unreadable"
 
 _FILE = ["file_name", "size_bytes", "modified_at"]
 # Drafts, checksums and markers that the tools which deliver files leave beside them.
@@ -20,21 +26,37 @@ _NO_ANSWER = r"(\A|/)(\.|_SUCCESS\z|_temporary/)"
 _BYTES_PER_TASK = 64 << 20
 # Opening a file costs about as much as reading this many bytes.
 _BYTES_PER_OPENING = 64 << 10
+# A guess at how well answers compress, which only serves to size the tasks.
+_UNPACKED_PER_BYTE = 10
 
 
 def read_answer_files(files: DataFrame, folder: str, fields: Fields, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """`read_bodies` for the listed files (`file_name`, `size_bytes`, `call`). Many tasks share a large one."""
-    path = F.concat(F.lit(f"{qualified(files.sparkSession, folder).rstrip('/')}/"), "file_name")
-    size, is_large = F.col("size_bytes"), F.col("size_bytes") > FEWEST_RANGES * range_bytes
-    cost = F.avg(F.when(~is_large, size + _BYTES_PER_OPENING))
-    large, small, mean_cost = files.agg(F.count_if(is_large), F.count_if(~is_large), cost).first()
-
-    per_task = int(_BYTES_PER_TASK // (mean_cost or 1)) + 1
-    opened = with_content(dealt_out(files.where(~is_large).drop("size_bytes"), small, per_task), path)
-    read = read_bodies(opened.withColumn("body", F.col("content").cast("string")).drop("content"), fields)
-    if large:
-        read = stack(read, read_in_ranges(files.where(is_large).withColumn("_path", path), fields, range_bytes))
-    return read
+    """`read_bodies` for the listed files (`file_name`, `size_bytes`, `call`). Many tasks share a large one.
+
+    Compressed files are unpacked. One more status can occur: `unreadable`, if a file cannot be opened or unpacked.
+    """
+    opened = _opened(files, folder, FEWEST_RANGES * range_bytes)
+    read, is_large = read_bodies(opened, fields), F.col("_path").isNotNull()
+    status = F.when(F.col("_is_read"), F.col("status")).otherwise(UNREADABLE)
+    small = read.where(~is_large).withColumn("status", status).drop("_path", "size_bytes", "_is_read")
+    large, count = counted_checkpoint(read.where(is_large).select(*files.columns, "_path"), is_large)
+    return stack(small, read_in_ranges(large, fields, range_bytes)) if count else small
+
+
+def _opened(files: DataFrame, folder: str, largest: int) -> DataFrame:
+    """Each file with its `body`, or the `_path` to read by range if that would be over `largest` bytes."""
+    root, spare = qualified(files.sparkSession, folder).rstrip("/"), scratch_folder(files.sparkSession)
+    size, is_packed = F.col("size_bytes"), reduce(or_, map(F.col("file_name").endswith, PACKED))
+    cost = F.when(is_packed, size * _UNPACKED_PER_BYTE).when(size <= largest, size).otherwise(0) + _BYTES_PER_OPENING
+    count, mean_cost = files.agg(F.count("*"), F.avg(cost)).first()
+    opened = expand_rows(
+        dealt_out(files, count, int(_BYTES_PER_TASK // (mean_cost or 1)) + 1),
+        lambda file: [read_or_locate(f"{root}/{file['file_name']}", largest, spare)],
+        f"{files.schema.toDDL()}, location string, content binary",
+    )
+    content = F.col("content")
+    added = {"_path": F.col("location"), "_is_read": content.isNotNull(), "body": content.cast("string")}
+    return opened.withColumns(added).drop("location", "content")
 
 
 @dataclass(frozen=True)
@@ -63,12 +85,13 @@ class AnswerFiles:
         """Read the files below `folder` that are new or have changed. Records of files that are gone stay.
 
         A file is ticked off after its records are stored, and loading it again replaces them, so a stopped load is
-        finished by the next. A file with a record that Spark cannot hold fails as `too_large`.
+        finished by the next. A file with a record that Spark cannot hold fails as `too_large`. One that was
+        `unreadable` is tried again by every load, since the fault may not have been its own.
         """
         listed = list_files(self.archive.spark, folder).withColumnRenamed("path", "file_name")
         pending, is_first_load = listed.where(~F.col("file_name").rlike(_NO_ANSWER)), not self.files.exists()
         if not is_first_load:
-            pending = pending.join(self.files.read(), _FILE, "left_anti")
+            pending = pending.join(self.files.read().where(F.col("status") != UNREADABLE), _FILE, "left_anti")
         if is_first_load or not pending.isEmpty():
             self._store(pending, folder, range_bytes)
         self.failed.replace_all(self.files.read().where(F.col("status") != "ok"))

@@ -38,7 +38,9 @@ def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], colum
 def list_files(spark: SparkSession, root: str, page: int = PAGE) -> DataFrame:
     """The `path`, `size_bytes` and `modified_at` of every file at any depth below `root`. No file is opened.
 
-    Paths are relative to `root` and not encoded. Empty files and names that Spark's own readers hide are listed too.
+    Paths are relative to `root` and not encoded, except that a byte that is not UTF-8 reads like `\\xe9`. Empty files
+    and names that Spark's own readers hide are listed too. Links are followed, but never round in a circle.
+
     The tree is listed one level at a time. A task passes a folder's names on page by page and asks for no details;
     those are then fetched by many tasks, so one huge folder is shared out like many small ones.
     """

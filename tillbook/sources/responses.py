@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.folders import literally, qualified
+from tillbook.folders import literally
 from tillbook.functions.json_fields import member
 from tillbook.operators.shaping import spread, stack
 from tillbook.sources.bodies import Fields, read_bodies, read_hard_bodies
@@ -13,7 +13,7 @@ from tillbook.sources.files import expand_rows
 from tillbook.sources.large_answers import FEWEST_RANGES, RANGE_BYTES, read_in_ranges
 from tillbook.sources.tables import SCHEMAS
 from tillbook.task_files import publish_file
-from tillbook.workspace import checkpoint, fresh_folder
+from tillbook.workspace import checkpoint, scratch_folder
 
 # The fields that the reports cannot do without, by ERP model.
 NEEDED_FIELDS = {
@@ -52,8 +52,7 @@ def records(responses: DataFrame, fields: Fields, range_bytes: int = RANGE_BYTES
 
 
 def _read_deferred(range_bytes: int, answers: DataFrame, fields: Fields) -> DataFrame:
-    spark, is_large = answers.sparkSession, F.octet_length("body") > FEWEST_RANGES * range_bytes
-    folder = qualified(spark, fresh_folder(spark))
+    folder, is_large = scratch_folder(answers.sparkSession), F.octet_length("body") > FEWEST_RANGES * range_bytes
 
     def put_in_a_file(answer: dict) -> list[dict]:
         publish_file(path := f"{folder}/{answer['response_id']}.json", [answer["body"]])

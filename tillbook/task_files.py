@@ -1,10 +1,13 @@
 """Reaching files from inside tasks, through PyArrow's file systems: mounted folders, HDFS and object stores."""
 
+import hashlib
 import io
 import os
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,9 +17,16 @@ from pyspark import cloudpickle
 # These functions travel with the job, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The endings by which PyArrow knows a compressed file.
+PACKED = (".bz2", ".gz", ".lz4", ".zst")
+
 _BATCH_BYTES = 4 << 20
 
 
+class _Unreadable(Exception):
+    """Tells a fault in reading a given file from one in writing a copy of it."""
+
+
 def open_store(path: str) -> tuple[FileSystem, str]:
     """The file system of a path as Spark writes it, like `file:/a b` or `hdfs://host/a`, and the path within it."""
     return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
@@ -39,17 +49,40 @@ def folder_entries(root: str, prefix: str) -> Iterator[dict]:
     """The `path` below `root` of each file and folder in the folder `prefix`; none if that has gone meanwhile.
 
     A mounted folder is read name by name and gives no details. Other stores answer for a whole folder, with details.
+    Links are followed, except into a folder that the path has already passed through.
     """
     store, folder = open_store(f"{root}/{prefix}".rstrip("/"))
     if not isinstance(store, LocalFileSystem):
         for found in store.get_file_info(FileSelector(folder, allow_not_found=True)):
             if found.type in (FileType.File, FileType.Directory):
                 yield {**_details(prefix + found.base_name, found), "is_folder": not found.is_file}
-    elif os.path.exists(folder):
-        with os.scandir(folder) as entries:
-            for entry in entries:
-                if entry.is_dir() or entry.is_file():
-                    yield {"path": prefix + entry.name, "is_folder": entry.is_dir()}
+    elif os.path.isdir(folder) and not any(map(Path(folder).samefile, Path(folder).parents[: prefix.count("/")])):
+        for name, path, is_folder in _mounted_entries(folder):
+            if name == os.path.basename(path):
+                yield {"path": prefix + name, "is_folder": is_folder}
+            else:
+                yield from _described_in_place(prefix + name, path, is_folder)
+
+
+def _mounted_entries(folder: str) -> Iterator[tuple[str, str, bool]]:
+    """Each entry's name, its full path and whether it is a folder. Bytes of a name that are not UTF-8 are escaped."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # Unlike an entry, a path does not raise for a link that leads only to itself.
+            found = Path(entry) if entry.is_symlink() else entry
+            if found.is_dir() or found.is_file():
+                yield os.fsencode(entry.name).decode(errors="backslashreplace"), entry.path, found.is_dir()
+
+
+def _described_in_place(listed_as: str, path: str, is_folder: bool) -> Iterator[dict]:
+    """The files at or below an escaped name, by which no later task could find them. Linked folders are not entered."""
+    if not is_folder:
+        found = os.stat(path)
+        details = {"size_bytes": found.st_size, "modified_at": found.st_mtime_ns // 1000}
+        yield {"path": listed_as, "is_folder": False, **details}
+    elif not os.path.islink(path):
+        for name, *below in _mounted_entries(path):
+            yield from _described_in_place(f"{listed_as}/{name}", *below)
 
 
 def describe_file(root: str, path: str) -> Iterator[dict]:
@@ -76,6 +109,46 @@ def read_file(path: str, must_exist: bool = True, most: int | None = None) -> by
         return file.read(most)
 
 
+def read_or_locate(path: str, largest: int, spare_folder: str) -> dict:
+    """A file's `content` if it has at most `largest` bytes, or else the `location` and `size_bytes` to read it by.
+
+    A compressed file counts as unpacked. It cannot be read by range, so a large one is streamed into `spare_folder`,
+    which this run must have made. A file that cannot be opened, or unpacked to its end, gives none of the three.
+    """
+    try:
+        if not path.endswith(PACKED) and (size := _size(path)) > largest:
+            return {"location": path, "size_bytes": size}
+        head, blocks = bytearray(), _unpacked_blocks(path)
+        for block in blocks:
+            head += block
+            if len(head) > largest:
+                copy = f"{spare_folder}/{hashlib.sha256(path.encode()).hexdigest()}"
+                publish_file(copy, chain([head], blocks))
+                return {"location": copy, "size_bytes": _size(copy)}
+        return {"content": bytes(head)}
+    except _Unreadable:
+        return {}
+
+
+def _size(path: str) -> int:
+    store, name = open_store(path)
+    try:
+        with store.open_input_file(name) as file:
+            return file.size()
+    except OSError as fault:
+        raise _Unreadable(path) from fault
+
+
+def _unpacked_blocks(path: str) -> Iterator[bytes]:
+    store, name = open_store(path)
+    try:
+        with store.open_input_stream(name, compression="detect") as stream:
+            while block := stream.read(1 << 20):
+                yield block
+    except OSError as fault:
+        raise _Unreadable(path) from fault
+
+
 def read_lines(path: str) -> Iterator[bytes]:
     """A file in blocks of whole lines, each without its last line break."""
     store, name = open_store(path)

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.folders import literally, locate
+from tillbook.folders import literally, locate, qualified
 
 _checkpoints: list[str] = []
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -34,6 +34,12 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tillbook-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A `fresh_folder` for files that tasks write and read, with its scheme. It is discarded like a checkpoint."""
+    _checkpoints.append(folder := qualified(spark, fresh_folder(spark)))
+    return folder
+
+
 def checkpoint(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` now and keep them as a table in the shared folder, where they outlive any executor.
 
