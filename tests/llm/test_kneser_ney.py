@@ -55,6 +55,20 @@ def test_scores_follow_the_definition_and_leave_a_training_text_out(spark, sql_r
     assert len(found) == len(rows) and [found[0][name] for name in CLASHING] == CLASHING
 
 
+def test_one_bucket_gives_the_scores_of_many_in_a_single_step(spark, sql_rows, monkeypatch):
+    def scores(**options) -> list[float]:
+        return [row.log_probability for _, row in sorted(by_id(with_log_probability(docs, **options)).items())]
+
+    corpus = [(text[:200], lang) for text, lang in sql_rows("SELECT text, lang FROM documents")[::8]]
+    texts, langs = zip(*corpus, *((text, None) for text in ODD_TEXTS))
+    docs, steps = documents(spark, texts, langs=langs), []
+    monkeypatch.setattr(kneser_ney, "keep", lambda sent: steps.append(sent) or parcels.keep(sent))
+    alone = scores()
+    assert len(steps) == 1
+    monkeypatch.setattr(kneser_ney, "_GRAMS_PER_BUCKET", 100)
+    assert scores(block_bytes=2500) == pytest.approx(alone, rel=1e-9) and len(steps) == 11
+
+
 def test_by_that_definition_every_context_adds_up_to_one():
     texts = ["abracadabra", "a cab", "barbara", ""]
     counts = Counter(gram for lang, text in zip("xxyy", texts) for gram in plain_grams(KneserNey(), lang, text))

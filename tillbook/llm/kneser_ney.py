@@ -76,6 +76,10 @@ class _Level(NamedTuple):
     width: int
     has_language: bool
 
+    @property
+    def shorter(self) -> "_Level":
+        return _Level(self.width - 1, has_language=False)
+
 
 def with_log_probability(
     docs: DataFrame, model: KneserNey = KneserNey(), trains: Column | None = None, block_bytes: int = 8 << 20
@@ -101,21 +105,24 @@ def with_log_probability(
     expected_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     exchange = Exchange.among(expected_blocks)
     blocks = exchange.in_blocks(texts, block_bytes, partial(_list_grams, model, expected_blocks))
-    estimates = _estimates(exchange, _Level(model.order + 1, has_language=True), blocks)
+    estimates = _estimates(exchange, _Level(model.order + 1, has_language=True), blocks, expected_blocks)
 
     schema = texts.select("others", F.lit(0.0).alias("log_probability")).schema
-    own, turn = stack(ROWS.of(blocks), _ASKED.of(blocks), estimates), F.pmod(F.xxhash64("to"), F.lit(_TURNS))
-    scored = [stage(gather(partial(_score, model), schema, own.where(turn == number))) for number in range(_TURNS)]
+    turns = min(_TURNS, expected_blocks)
+    own, turn = stack(ROWS.of(blocks), _ASKED.of(blocks), estimates), F.pmod(F.xxhash64("to"), F.lit(turns))
+    scored = [stage(gather(partial(_score, model), schema, own.where(turn == number))) for number in range(turns)]
     discard(blocks, estimates)
     return stack(*scored).select("others.*", "log_probability")
 
 
-def _estimates(exchange: Exchange, level: _Level, asking: DataFrame) -> DataFrame:
+def _estimates(exchange: Exchange, level: _Level, asking: DataFrame, asked_buckets: int) -> DataFrame:
     """Count the n-grams that `asking` has sent, and all shorter ones; then answer it with their probabilities."""
+    if asked_buckets == 1:
+        return keep(exchange.relay(partial(_estimate_alone, level), _GRAMS.of(asking)))
     grams, buckets = _GRAMS.of(asking), _GRAMS.total_weight(asking) // _GRAMS_PER_BUCKET + 1
     counted = keep(exchange.relay(partial(_count, level, buckets), grams))
     spectrum = dict(_SPECTRUM.of(counted).groupBy("to").sum("weight").collect())
-    shorter = [_estimates(exchange, _Level(level.width - 1, has_language=False), counted)] if level.width > 1 else []
+    shorter = [_estimates(exchange, level.shorter, counted, buckets)] if level.width > 1 else []
     followers = exchange.relay(_total_followers, _CONTEXTS.of(counted))
     tables = _TABLE.of(counted), _LINKS.of(counted)
     answers = keep(exchange.relay(partial(_interpolate, level, spectrum), grams, *tables, followers, *shorter))
@@ -123,6 +130,16 @@ def _estimates(exchange: Exchange, level: _Level, asking: DataFrame) -> DataFram
     return answers
 
 
+def _estimate_alone(level: _Level, inbox: Inbox) -> Mail:
+    """The same steps where one bucket holds all n-grams of a length. The shorter ones are no more, so they stay too."""
+    counted = list(_count(level, 1, inbox))
+    spectrum = {sent.to: sent.weight for sent in counted if sent.kind == _SPECTRUM.name}
+    own = Inbox.holding(counted)
+    shorter = _estimate_alone(level.shorter, own) if level.width > 1 else []
+    known = Inbox.holding([*counted, *_total_followers(own), *shorter])
+    return _answer(inbox, *_log_probabilities(level, spectrum, known))
+
+
 class _Stretch(NamedTuple):
     """Some tokens of a block: each one's `row` and the number of its `gram`; and the n-grams that are `new` here."""
 
@@ -221,7 +238,17 @@ def _total_followers(inbox: Inbox) -> Mail:
 
 
 def _interpolate(level: _Level, spectrum: dict[int, int], inbox: Inbox) -> Mail:
-    """Work out the probabilities of a bucket's table, and look up those that were asked for."""
+    return _answer(inbox, *_log_probabilities(level, spectrum, inbox))
+
+
+def _answer(inbox: Inbox, keys: np.ndarray, logs: np.ndarray) -> Mail:
+    """Look up the n-grams that a bucket was asked for."""
+    askers, symbols, _ = inbox.read_with_senders(_GRAMS)
+    yield _ESTIMATES.scatter(askers, logs[np.searchsorted(keys, _hashes(symbols.reshape(len(askers), -1)))])
+
+
+def _log_probabilities(level: _Level, spectrum: dict[int, int], inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a bucket's table, and both `_ESTIMATES` for each."""
     keys, counts = inbox.read(_TABLE)
     context, context_buckets, suffix, suffix_buckets = inbox.read(_LINKS)
     discounts = np.array([0, *_discounts(*(spectrum.get(count, 0) for count in (1, 2, 3, 4)))])
@@ -241,9 +268,7 @@ def _interpolate(level: _Level, spectrum: dict[int, int], inbox: Inbox) -> Mail:
         by_all = left_out = np.full(len(counts), 1 / (sum(spectrum.values()) + 1))
     # A suffix loses a left neighbour only with that neighbour's last occurrence.
     left_out = np.where((counts == 1) | level.has_language, left_out, by_all)
-    logs = np.log10([probability(counts, by_all), probability(np.maximum(counts - 1, 0), left_out)]).T
-    askers, symbols, _ = inbox.read_with_senders(_GRAMS)
-    yield _ESTIMATES.scatter(askers, logs[np.searchsorted(keys, _hashes(symbols.reshape(-1, level.width)))])
+    return keys, np.log10([probability(counts, by_all), probability(np.maximum(counts - 1, 0), left_out)]).T
 
 
 def _discounts(*with_count: int) -> list[float]:

@@ -135,6 +135,11 @@ class Inbox:
         self.address: int = parcels["to"][0].as_py()
         self._parcels = parcels
 
+    @classmethod
+    def holding(cls, mail: Mail) -> "Inbox":
+        """What a job's only address has sent to itself, without a shuffle."""
+        return cls(_Routing(1, 1).post(0, mail))
+
     def read_with_senders(self, kind: Kind) -> list[np.ndarray]:
         """The sender of each entry of the first column, followed by the columns of all parcels of a kind."""
         own = self._parcels.filter(pc.equal(self._parcels["kind"], kind.name)).sort_by("sender")
