@@ -66,6 +66,37 @@ def test_a_page_is_found_in_a_book_that_it_hardly_resembles(spark):
     assert np.mean([row.in_other for row in half_quoted]) == pytest.approx(0.5, abs=0.03)
 
 
+def intervals(spark, rows, sketcher: Sketcher = Sketcher()) -> list:
+    sketched = compare_texts(pairs(spark, *rows), ["other"], sketcher).orderBy("doc_id")
+    return [row[0] for row in sketched.select(sketcher.containment_interval("sketch", "other_sketch")).collect()]
+
+
+def test_intervals_hold_the_true_containment_as_often_as_they_claim(spark):
+    rows = [(prose(seed, 40 + seed), edited(prose(seed, 900), seed, seed % 200)) for seed in range(400)]
+    truths = [len(a & b) / len(a) for a, b in (map(shingle_hashes, row) for row in rows)]
+    found = intervals(spark, rows)
+    assert 0.92 < np.mean([low <= truth <= high for truth, (low, high) in zip(truths, found)]) < 0.99
+    assert np.allclose(intervals(spark, rows[:40], Sketcher(scale=1)), np.array(truths[:40])[:, None])
+
+
+def test_a_text_too_short_to_be_sampled_could_lie_anywhere(spark):
+    short = next(text for seed in range(9) if min(shingle_hashes(text := prose(seed, 5))) > Sketcher().highest_hash)
+    assert intervals(spark, [(short, f"{short} {prose(1, 500)}"), (None, "a")]) == [(0, 1), (0, 1)]
+    assert intervals(spark, [("", "")], Sketcher(scale=1)) == [(0, 1)]
+
+
+def test_compared_columns_replace_their_namesakes_and_rows_of_one_id_are_pooled(spark):
+    known, unknown = prose(1, 300), prose(2, 300)
+    clashing = pairs(spark, (known, known)).selectExpr("*", "'x' AS In_Other", "'x' AS other_sketch")
+    assert compare_texts(clashing, ["other"]).select("in_other", "like_other").collect() == [(1, 1)]
+
+    corpus = corpus_sketch(sketch_documents(documents(spark, [known])))
+    asked = sketch_documents(documents(spark, [known, known, unknown], [None] * 3))
+    inside, outside = (len(plain_sketch(shingle_hashes(text))) for text in (known, unknown))
+    sampled = 2 * inside + outside
+    assert containment_in_corpus(asked, corpus).collect() == [(None, sampled, 2 * inside / sampled)]
+
+
 def test_short_and_empty_texts_are_like_their_equals_only(spark):
     rows = [(None, ""), ("a b", "a  b"), ("a b", "a c"), ("", "a"), (prose(1, 99), None)]
     found = compare_texts(pairs(spark, *rows), ["other"]).orderBy("doc_id").select("in_other", "like_other")

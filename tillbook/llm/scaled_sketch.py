@@ -7,6 +7,7 @@ union. Everything here is a built-in expression.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,6 +71,25 @@ class Sketcher:
         shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
         return F.coalesce(shared, (F.size(whole) == 0).cast("double"))
 
+    def containment_interval(self, part: Column | str, whole: Column | str, confidence: float = 0.95) -> Column:
+        """The `low` and `high` end of Wilson's interval around the `containment`, which narrows as `part` grows.
+
+        Only hashes below the threshold are evidence. A text without any has a containment of 0 even in a book that
+        quotes it, and an interval from 0 to 1. At scale 1 nothing is left to chance, and the interval is a point.
+        """
+
+        def interval(sampled: Column) -> Column:
+            size, shared = F.size(sampled), F.size(F.array_intersect(sampled, whole))
+            # Sampling without replacement leaves only this share of the variance.
+            z_squared = NormalDist().inv_cdf((1 + confidence) / 2) ** 2 * (1 - 1 / self.scale)
+            centre = shared + z_squared / 2
+            reach = F.sqrt(z_squared * (shared * (1 - F.try_divide(shared, size)) + z_squared / 4))
+            low = F.when(shared > 0, (centre - reach) / (size + z_squared)).otherwise(0.0)
+            high = F.when(shared < size, (centre + reach) / (size + z_squared)).otherwise(1.0)
+            return F.struct(low.alias("low"), high.alias("high"))
+
+        return _given(F.filter(part, lambda value: value <= self.highest_hash), interval)
+
     def resemblance(self, one: Column | str, other: Column | str) -> Column:
         """The estimated share of two texts' shingles that both have; 1 if neither has any."""
         return self.containment(self.merge(one, other), F.array_intersect(one, other))
