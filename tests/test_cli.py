@@ -48,6 +48,12 @@ def test_a_listed_picture_tree_can_be_read_as_an_export(spark, tmp_path):
     cli.main(["pictures", "--input", str(tmp_path / "pictures"), "--output", str(tmp_path)])
     assert Tables(spark, str(tmp_path)).picture_files.first().path == "BAGS/Bag.jpg"
 
+    (tmp_path / "pictures" / "BAGS").rename(tmp_path / "pictures" / "PURSES")
+    later = tmp_path / "later"
+    cli.main(["pictures", "--input", str(tmp_path / "pictures"), "--output", str(later), "--since", str(tmp_path)])
+    changes = spark.read.parquet(str(later / "picture_changes.parquet")).select("path", "change", "moved_from")
+    assert changes.collect() == [("PURSES/Bag.jpg", "moved", "BAGS/Bag.jpg")]
+
 
 def test_without_a_period_the_sales_report_covers_the_current_shift(archive, tmp_path):
     exports = made_up.write_tables(tmp_path / "exports", pos_sessions=[dict(start_at="2024-05-31 23:30")])

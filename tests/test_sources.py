@@ -196,6 +196,25 @@ def test_a_picture_tree_is_listed_with_its_paths_as_they_are(spark, tmp_path):
     assert dict(listed.dtypes)["modified_at"] == "timestamp_ntz"
 
 
+def test_a_file_counts_as_moved_only_if_no_other_could_be_it(table):
+    def listing(sizes: dict[str, int]):
+        return table("picture_files", *(dict(path=path, size_bytes=size) for path, size in sizes.items()))
+
+    before = {"A/same": 1, "A/moved": 1, "C/moved": 9, "A/twin": 1, "B/twin": 1, "A/resized": 1}
+    after = {"A/same": 1, "B/same": 1, "B/moved": 1, "C/moved": 1, "C/twin": 1, "B/resized": 2}
+    assert sorted(files.listing_changes(listing(before), listing(after)).drop("modified_at").collect()) == [
+        ("A/resized", "removed", None, 1),
+        ("A/twin", "removed", None, 1),
+        ("B/moved", "moved", "A/moved", 1),
+        ("B/resized", "added", None, 2),
+        ("B/same", "added", None, 1),
+        ("B/twin", "removed", None, 1),
+        ("C/moved", "changed", None, 1),
+        ("C/twin", "added", None, 1),
+    ]
+    assert files.listing_changes(listing({}), listing({})).collect() == []
+
+
 def test_links_are_followed_but_not_round_in_a_circle(spark, tmp_path):
     for name in ("root/A/a.jpg", "root/B/b.jpg", "elsewhere/c.jpg"):
         (tmp_path / name).parent.mkdir(parents=True)

@@ -27,6 +27,7 @@ from tillbook.session import build_session
 from tillbook.settings import SHOP, WAREHOUSE, Period
 from tillbook.sources import ingest
 from tillbook.sources.answer_files import AnswerFiles
+from tillbook.sources.files import listing_changes
 from tillbook.sources.handover import FORMATS, Handover
 from tillbook.sources.loading import load_delivery, load_log
 from tillbook.sources.models import ALL_MODELS, SESSIONS
@@ -181,7 +182,11 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _list_pictures(spark: SparkSession, args: argparse.Namespace) -> None:
-    list_pictures(spark, args.input).write.parquet(f"{args.output}/picture_files.parquet")
+    earlier = Tables(spark, args.since).picture_files if args.since else None
+    (listed := list_pictures(spark, args.input)).write.parquet(f"{args.output}/picture_files.parquet")
+    if earlier is not None:
+        (changes := listing_changes(earlier, listed)).write.parquet(f"{args.output}/picture_changes.parquet")
+        changes.groupBy("change").count().orderBy("change").show()
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -259,7 +264,8 @@ def _parser() -> argparse.ArgumentParser:
     bucket = command("bucket", _bucket, "store the till tables in <output>, bucketed by order")
     bucket.add_argument("--buckets", type=int, help="for a new copy; default: one per shuffle partition")
     bucket.add_argument("--add", action="store_true", help="add <input> as a delivery to the copy that is there")
-    command("pictures", _list_pictures, "list a tree of pictures as a new table <output>/picture_files.parquet")
+    lister = command("pictures", _list_pictures, "list a picture tree as a new table <output>/picture_files.parquet")
+    lister.add_argument("--since", metavar="EXPORTS", help="also write picture_changes.parquet, against that listing")
 
     stream = command("stream", _run_stream, "keep a live table from the files landing in <input>/<table>/")
     stream.add_argument("name", choices=_STREAM_JOBS)

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.folders import exists, qualified
+from tillbook.operators.joins import lookup
 from tillbook.operators.shaping import dealt_out, stack
 from tillbook.task_files import batches_of, describe_file, folder_entries, read_file, read_lines
 from tillbook.workspace import checkpoint, counted_checkpoint
@@ -62,6 +63,31 @@ def list_files(spark: SparkSession, root: str, page: int = PAGE) -> DataFrame:
     return checkpoint(described.union(stack(*levels).where(~is_folder & ~lacks_details).drop("is_folder")))
 
 
+def listing_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each `path` that differs between two listings, with its `change`: `added`, `removed`, `changed` or `moved`.
+
+    A file has moved, from `moved_from`, if it is the only one gone and the only new one with its name, size and time.
+    Where several are alike, which went where is unknown, so they count as removed and added.
+    """
+    old, new = F.col("old"), F.col("new")
+    details = F.struct(F.substring_index("path", "/", -1).alias("name"), "size_bytes", "modified_at")
+    both = before.select("path", details.alias("old")).join(after.select("path", details.alias("new")), "path", "full")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change")
+    differing = checkpoint(both.where(~old.eqNullSafe(new)).select("path", change, F.coalesce(new, old).alias("file")))
+
+    gone, come = (F.when(F.col("change") == name, F.col("path")) for name in ("removed", "added"))
+    origin = F.when((F.count(gone) == 1) & (F.count(come) == 1), F.max(gone)).alias("origin")
+    traced = lookup(differing, differing.groupBy("file").agg(origin).dropna(), ["file"], "left")
+    moved_from = F.when(come.isNotNull(), F.col("origin"))
+    return traced.where(~F.col("path").eqNullSafe(F.col("origin"))).select(
+        "path",
+        F.when(moved_from.isNotNull(), "moved").otherwise(F.col("change")).alias("change"),
+        moved_from.alias("moved_from"),
+        "file.size_bytes",
+        "file.modified_at",
+    )
+
+
 def with_content(rows: DataFrame, path: Column, *, must_exist: bool = True, most: int | None = None) -> DataFrame:
     """Add as `content` the bytes of the file at each row's `path`, or the first `most` of them.
 
