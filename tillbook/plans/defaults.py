@@ -18,6 +18,9 @@ SEASON_START = datetime(2024, 3, 1, 9)
 SEASON_END = datetime(2024, 11, 30, 18)
 SEASON = Period.from_local(SEASON_START, SEASON_END)
 
+# The last three weeks, for which orders, payments and moves are all fetched from the ERP.
+FETCHED = Period(datetime(2024, 12, 11), NOW)
+
 # Models learn from what happened before these, which leaves the rest of the year to judge them by.
 FORECAST_FROM = date(2024, 11, 4)
 RECOMMEND_AT = datetime(2024, 10, 1)

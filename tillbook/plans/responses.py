@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import local_day, moment, month_text
 from tillbook.operators.shaping import once
-from tillbook.plans.defaults import NOW, open_archive
+from tillbook.plans.defaults import FETCHED, NOW, open_archive
 from tillbook.reports import from_responses
 from tillbook.retail import catalog
 from tillbook.retail.orders import merge_orders
+from tillbook.settings import Period
 from tillbook.sources import ingest, models
+from tillbook.sources.fetch_health import outages, unfetched_ranges
 from tillbook.sources.responses import missing_fields, read_responses, save_responses, triage
 from tillbook.sources.tables import Tables
 from tillbook.workspace import fresh_folder
@@ -24,6 +26,16 @@ def triage_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return judged.select("response_id", "model", "status", "record_count", "error_message")
 
 
+def fetch_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which every answer for a model failed, why, and whether it has recovered."""
+    return outages(triage(Tables(spark, data_dir).erp_responses))
+
+
+def records_to_refetch(spark: SparkSession, data_dir: str, period: Period = FETCHED) -> DataFrame:
+    """The ranges of exported orders, payments and moves that no usable answer holds, to ask the ERP for again."""
+    return unfetched_ranges(Tables(spark, data_dir, period=period), period)
+
+
 def check_response_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetched records that lack a field the reports need."""
     return missing_fields(Tables(spark, data_dir).erp_responses)

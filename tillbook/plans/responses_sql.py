@@ -70,6 +70,36 @@ TRIAGE_RESPONSES = f"""
             THEN json_extract_string(doc, '$.error.message') END AS error_message
     FROM {_TRIAGED}"""
 
+FETCH_OUTAGES = f"""
+    WITH placed AS (
+        SELECT *, lag(fetched_at) OVER own AS before, lead(fetched_at) OVER own AS after,
+            row_number() OVER own AS place
+        FROM ({TRIAGE_RESPONSES}) JOIN (SELECT response_id, fetched_at FROM erp_responses) USING (response_id)
+        WINDOW own AS (PARTITION BY model ORDER BY fetched_at, response_id)),
+    failed AS (
+        SELECT *, place - row_number() OVER (PARTITION BY model ORDER BY place) AS run FROM placed WHERE status <> 'ok')
+    SELECT model, first(response_id ORDER BY place) AS first_response_id, first(before ORDER BY place) AS last_ok_at,
+        min(fetched_at) AS first_failed_at, max(fetched_at) AS last_failed_at,
+        last(after ORDER BY place) AS recovered_at, count(*) AS failures,
+        count(*) FILTER (status = 'empty') AS empty_count, count(*) FILTER (status = 'malformed') AS malformed_count,
+        count(*) FILTER (status = 'error') AS error_count, count(*) FILTER (status = 'no_records') AS no_records_count,
+        last(error_message ORDER BY place) FILTER (error_message IS NOT NULL) AS last_message
+    FROM failed GROUP BY model, run"""
+
+RECORDS_TO_REFETCH = f"""
+    WITH expected AS (
+        SELECT *, row_number() OVER (PARTITION BY model ORDER BY id) AS place
+        FROM (
+            SELECT 'pos.order' AS model, order_id AS id, ts FROM pos_orders
+            UNION SELECT 'pos.payment', payment_id, ts FROM pos_payments
+            UNION SELECT 'stock.move.line', move_id, ts FROM stock_moves WHERE state = 'done')
+        WHERE ts >= '2024-12-11' AND ts < '2025-01-01'),
+    lost AS (
+        SELECT *, place - row_number() OVER (PARTITION BY model ORDER BY id) AS run
+        FROM expected ANTI JOIN (SELECT model, {integer("id")} AS id FROM {records_of("true")}) USING (model, id))
+    SELECT model, min(id) AS first_id, max(id) AS last_id, count(*) AS missing, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM lost GROUP BY model, run"""
+
 CHECK_RESPONSE_FIELDS = f"""
     SELECT response_id, position, field, model
     FROM {records_of("true")} JOIN (
